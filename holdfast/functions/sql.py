@@ -1,5 +1,7 @@
 """Safe pieces for formulas written as SQL text, which is how wide, generated projections stay readable."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,16 @@ def text(value: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit; a bare ``0.7`` would be read as a decimal."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def literal(value: str | int | float) -> str:
+    """A string, bigint or double literal, after the value's type."""
+    if isinstance(value, str):
+        return text(value)
+    return f"{value}L" if isinstance(value, int) else double(value)
 
 
 def record(**formulas: str) -> str:

@@ -99,7 +99,7 @@ def saved_model(model_terms: DataFrame, version: str = PRODUCTION_VERSION) -> Li
     """One version from a table of terms; an error if it is not there."""
     models = saved_models(model_terms.where(f"model_version = {text(version)}"))
     if version not in models:
-        raise LookupError(f"No saved model has version {version}")
+        raise ValueError(f"No saved model has version {version}")
     return models[version]
 
 
@@ -134,7 +134,6 @@ class Logistic:
             regParam=self.penalty / summaries[label].count,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-8,
         ).fit(with_vector(inputs, features))
         weights = zip(features, fitted.coefficients.toArray().tolist())
         terms = [Term(f, number, weight, *scaling[f]) for number, (f, weight) in enumerate(weights, start=1)]

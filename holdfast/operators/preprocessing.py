@@ -151,15 +151,14 @@ def fit_fills(df: DataFrame, rules: FillRules) -> Preprocessor:
     categories = frequent_categories(df, list(dict.fromkeys([rules.group, *rules.modes])))
     groups, types = categories[rules.group], dict(df.dtypes)
 
-    # The null cohort is the whole table; it shares its scans with the frequent groups.
-    is_frequent = F.col(rules.group).isin(groups.frequent)
-    whole = F.lit(None).cast("string")
-    cohorts = F.when(is_frequent, F.array(whole, rules.group)).otherwise(F.array(whole))
+    # Cohort 0 is the whole table. It shares its scans with the frequent groups, which are numbered from 1.
+    number = F.array_position(F.lit(groups.frequent).cast("array<string>"), F.col(rules.group))
+    cohorts = F.when(number > 0, F.array(F.lit(0), number)).otherwise(F.lit([0]))
     summaries = summarize_cohorts(df, [*rules.medians, *rules.group_medians], cohorts, [0.5])
-    rare = None if groups.complete else group_medians(df.where(~is_frequent), rules.group, rules.group_medians)
+    rare = None if groups.complete else group_medians(df.where(number == 0), rules.group, rules.group_medians)
 
     def by_group(column: str) -> Lookup:
-        frequent = {group: summaries[column, group].median for group in groups.frequent}
+        frequent = {group: summaries[column, cohort].median for cohort, group in enumerate(groups.frequent, start=1)}
         if rare is None:
             return Lookup(frequent)
         medians = rare.where(F.col("column_name") == column).select(rules.group, "median")
@@ -172,7 +171,7 @@ def fit_fills(df: DataFrame, rules: FillRules) -> Preprocessor:
 
     fills = {
         **rules.constants,
-        **{column: summaries[column, None].median for column in (*rules.medians, *rules.group_medians)},
+        **{column: summaries[column, 0].median for column in (*rules.medians, *rules.group_medians)},
         **{column: mode(column) for column in rules.modes},
     }
     return Preprocessor(fills, rules.group, {column: by_group(column) for column in rules.group_medians})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import derived, quoted
-from holdfast.operators.summary import summarize_series
+from holdfast.operators.summary import summarize_ranks
 
 SEED = 42
 
@@ -39,19 +39,18 @@ def stratified_split(
     draw = _draw(keys, seed)
     parts = [Fraction(part, count) for count in (1, *folds) for part in range(count)]
 
-    tested = f"((2 * n * {share.numerator} + {share.denominator}) DIV {2 * share.denominator})"
-    ranks = [f"{tested} + (n - {tested}) * {part.numerator} DIV {part.denominator}" for part in set(parts)]
-    classes = summarize_series(df.selectExpr(quoted(label), f"{draw} AS value"), [label], ranks)
+    def rank(rows: int, part: Fraction) -> int:
+        """The rows of a class that come before a cut: the test rows, and this part of the others."""
+        test_rows = int(rows * share + Fraction(1, 2))
+        return test_rows + int((rows - test_rows) * part)
+
+    draws = df.selectExpr(f"{quoted(label)} AS cohort", f"{draw} AS draw")
+    classes = summarize_ranks(draws, ["draw"], lambda rows: [rank(rows, part) for part in parts], "bigint")
 
     def reaches(part: Fraction) -> str:
-        """Whether a row's draw lies beyond the test rows and this part of the training rows of its class."""
-        conditions = ["false"]
-        for (value,), draws in classes.items():
-            test_rows = int(draws.count * share + Fraction(1, 2))
-            cut = draws.value_at_rank.get(test_rows + int((draws.count - test_rows) * part))
-            if cut is not None:
-                conditions.append(f"{quoted(label)} <=> {'NULL' if value is None else value} AND {draw} >= {cut}L")
-        return f"({' OR '.join(conditions)})"
+        cuts = {value: own.value_at_rank.get(rank(own.count, part)) for (_, value), own in classes.items()}
+        beyond = [f"{quoted(label)} = {value} AND {draw} >= {cut}L" for value, cut in cuts.items() if cut is not None]
+        return f"({' OR '.join(beyond) or 'false'})"
 
     def fold(count: int) -> str:
         return "nullif(" + " + ".join(f"int{reaches(Fraction(part, count))}" for part in range(count)) + ", 0) - 1"

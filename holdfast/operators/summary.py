@@ -1,33 +1,35 @@
 """Exact moments and quantiles of columns of any size.
 
-Spark's exact ``percentile`` gathers every distinct value of a column in one buffer. Here each scan only counts values
-per cell of a fine grid and keeps the cells that hold a wanted rank. The first grid is logarithmic; each later one
-divides the kept cells 65,536-fold. Two or three scans settle a trillion values, no row is shuffled or sorted, and
-only the kept cells are fetched.
+Spark's exact ``percentile`` gathers every distinct value of a column in one buffer. Here a scan only counts the values
+in each cell of a grid, and the next scan looks into the cells that hold a wanted rank. Two or three scans settle a
+trillion values. No row is shuffled or sorted, and the grid, not the table, bounds the counts that are fetched.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite_only
-from holdfast.functions.sql import named, quoted
-from holdfast.operators.frames import melt, small_table
+from holdfast.functions.numeric import finite
+from holdfast.functions.sql import literal, named, quoted
+from holdfast.operators.frames import melt
 from holdfast.operators.running import running
 
 QUARTILES = (0.25, 0.5, 0.75)
-CELLS_PER_OCTAVE = 1024
-CELLS_PER_BRACKET = 65536
 
-# No double is smaller than 2 ** -1074, so the shift keeps the cells of positive and negative values apart.
+# The first grid is logarithmic, so it needs no knowledge of the range. No double is smaller than 2 ** -1074, so the
+# shift keeps the cells of positive and negative values apart.
+CELLS_PER_OCTAVE = 256
 LOG_CELL = f"IF(value = 0, 0, bigint(signum(value) * floor((log2(abs(double(value))) + 1100) * {CELLS_PER_OCTAVE})))"
-_CELL_CONTENT = {"size": "count(value)", "low": "min(value)", "high": "max(value)"}
+
+# Later grids divide the cells in question evenly, into this many in all.
+CELLS_PER_SCAN = 1 << 18
 
 
 def _fraction(quantile: float) -> Fraction:
@@ -84,141 +86,127 @@ class Summary:
 
 
 class _Bracket(NamedTuple):
-    """The ``size`` values of a series from ``low`` to ``high``, above ``below`` others, that hold wanted ranks."""
+    """The values of a column and cohort from ``low`` to ``high``, above ``below`` others, that hide wanted ranks."""
 
-    series: tuple
+    series: tuple[str, Any]
     low: float
     high: float
     below: int
-    size: int
     ranks: list[int]
 
 
 def summarize(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = ()) -> dict[str, Summary]:
     """The exact moments and the given quantiles of each column."""
-    found = summarize_series(melt(finite_only(df), columns), ["column_name"], _quantile_ranks(quantiles))
-    return {column: found[(column,)] for column in columns}
+    found = summarize_ranks(df.selectExpr(*map(quoted, columns), "0 AS cohort"), columns, _quantile_ranks(quantiles))
+    return {column: found[column, 0] for column in columns}
 
 
 def summarize_cohorts(
     df: DataFrame, columns: Sequence[str], cohorts: Column, quantiles: Sequence[float] = ()
-) -> dict[tuple, Summary]:
-    """Like ``summarize``, by ``(column, cohort)``. ``cohorts`` is the array of a row's cohorts, from a small set."""
-    return summarize_series(cohort_values(df, columns, cohorts), ["column_name", "cohort"], _quantile_ranks(quantiles))
+) -> dict[tuple[str, Any], Summary]:
+    """Like ``summarize``, by column and cohort. ``cohorts`` is the array of a row's cohorts, from a small set."""
+    return summarize_ranks(_by_cohort(df, columns, cohorts), columns, _quantile_ranks(quantiles))
 
 
 def cohort_values(df: DataFrame, columns: Sequence[str], cohorts: Column) -> DataFrame:
-    """One row of ``cohort``, ``column_name`` and finite or null ``value`` per input row, cohort and column."""
-    return melt(finite_only(df.select(*map(quoted, columns), F.explode(cohorts).alias("cohort"))), columns, ["cohort"])
+    """One row of ``cohort``, ``column_name`` and ``value`` per finite value and cohort of its row."""
+    return melt(_by_cohort(df, columns, cohorts), columns, ["cohort"]).where(f"{finite('value')} IS NOT NULL")
+
+
+def _by_cohort(df: DataFrame, columns: Sequence[str], cohorts: Column) -> DataFrame:
+    return df.select(*map(quoted, columns), F.explode(cohorts).alias("cohort"))
+
 
+def _quantile_ranks(quantiles: Sequence[float]) -> Callable[[int], list[int]] | None:
+    def ranks(count: int) -> list[int]:
+        return [end(_fraction(quantile) * (count - 1)) for quantile in quantiles for end in (math.floor, math.ceil)]
 
-def _quantile_ranks(quantiles: Sequence[float]) -> list[str]:
-    return [
-        f"((n - 1) * {fraction.numerator} + {rounding}) DIV {fraction.denominator}"
-        for fraction in map(_fraction, quantiles)
-        for rounding in (0, fraction.denominator - 1)
-    ]
+    return ranks if quantiles else None
 
 
-def summarize_series(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> dict[tuple, Summary]:
-    """Summarize ``value``, a finite double or a bigint, for a small number of series.
+def summarize_ranks(
+    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]] | None, data_type: str = "double"
+) -> dict[tuple[str, Any], Summary]:
+    """Summarize ``columns``, as ``double`` or ``bigint``, for each of the few non-null values of ``cohort``.
 
-    ``ranks`` are SQL formulas for the wanted 0-based ranks in terms of ``n``, the number of values in the series. A
-    series without rows has an empty summary.
+    ``ranks`` gives the wanted 0-based ranks for a number of values. A cohort without rows has an empty summary.
     """
-    summaries: dict[tuple, Summary] = defaultdict(Summary)
-    brackets = []
-    for row in (_moments_and_brackets(values, keys, ranks) if ranks else _moments(values, keys)).collect():
-        series = tuple(row[key] for key in keys)
-        # Summing can leave a constant column with a trace of variance, so its extremes decide.
-        mean, squares = (row.low, 0.0) if row.low == row.high else (row.mean, row.squares)
-        summaries[series] = Summary(row.size, row.missing, row.low, row.high, mean, squares)
+
+    def cells(of: Sequence[str], keys: dict[str, str], **figures: str) -> pd.DataFrame:
+        values = melt(df, of, ["cohort"], data_type).selectExpr("column_name", "cohort", f"{finite('value')} AS value")
+        content = named(n="count(value)", low="coalesce(min(value), 0)", high="coalesce(max(value), 0)", **figures)
+        return values.groupBy(*named(**keys)).agg(*content).toArrow().to_pandas()
+
+    summaries: dict[tuple[str, Any], Summary] = defaultdict(Summary)
+    brackets: list[_Bracket] = []
+    keys = {"column_name": "column_name", "cohort": "cohort", **({"cell": LOG_CELL} if ranks else {})}
+    first = cells(columns, keys, rows="count(*)", total="sum(double(value))", variance="var_pop(value)")
+    for (column, cohort), own in first.groupby(["column_name", "cohort"]):
+        series = (column, cohort if isinstance(cohort, str) else int(cohort))
+        summary = summaries[series] = _moments(own)
         if ranks:
-            brackets += [_Bracket(series, *bracket) for bracket in row.brackets]
-    while brackets := _settle(brackets, summaries):
-        brackets = _narrow(values, keys, brackets)
+            wanted = [rank for rank in set(ranks(summary.count)) if 0 <= rank < summary.count]
+            brackets += _locate(_Bracket(series, summary.minimum, summary.maximum, 0, wanted), own, summary)
+
+    while brackets:
+        width = max(CELLS_PER_SCAN // len(brackets), 2)
+        finer = cells(sorted({bracket.series[0] for bracket in brackets}), {"cell": _finer_cell(brackets, width)})
+        brackets = [
+            inner
+            for number, own in finer[finer.cell >= 0].groupby(finer.cell // width)
+            for inner in _locate(brackets[number], own, summaries[brackets[number].series])
+        ]
     return summaries
 
 
-def _moments(values: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        *named(**_CELL_CONTENT, missing="count(*) - count(value)"),
-        *named(mean="avg(value)", squares="var_pop(value) * count(value)"),
-    )
-
-
-def _moments_and_brackets(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    series = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    cells = _moments(values, [*keys, *named(cell=LOG_CELL)]).selectExpr(
-        "*",
-        f"sum(size) OVER ({series} CURRENT ROW) - size AS below",
-        f"sum(size) OVER ({series} UNBOUNDED FOLLOWING) AS n",
-        f"sum(size * mean) OVER ({series} UNBOUNDED FOLLOWING) AS total",
-    )
-    held = f"filter(array_distinct(array({', '.join(ranks)})), rank -> rank >= below AND rank < below + size)"
-    return (
-        cells.selectExpr("*", f"{held} AS ranks")
-        .groupBy(*keys)
-        .agg(
-            *named(
-                size="sum(size)",
-                missing="sum(missing)",
-                low="min(low)",
-                high="max(high)",
-                mean="max(try_divide(total, n))",
-                squares="sum(squares + size * pow(mean - try_divide(total, n), 2))",
-                brackets="collect_list(struct(low, high, below, size, ranks)) FILTER (WHERE cardinality(ranks) > 0)",
-            )
+def _moments(cells: pd.DataFrame) -> Summary:
+    filled = cells[cells.n > 0]
+    count, rows = int(filled.n.sum()), int(cells.rows.sum())
+    if not count:
+        return Summary(missing=rows)
+    low, high = filled.low.min().item(), filled.high.max().item()
+    if low == high:
+        # Summing can leave a constant column with a trace of variance, so its extremes decide.
+        return Summary(count, rows - count, low, high, low)
+    mean = math.fsum(filled.total) / count
+    squares = math.fsum(filled.n * (filled.variance + (filled.total / filled.n - mean) ** 2))
+    return Summary(count, rows - count, low, high, mean, squares)
+
+
+def _locate(bracket: _Bracket, cells: pd.DataFrame, summary: Summary) -> Iterator[_Bracket]:
+    """Record the ranks that the ends of a bracket's cells give away, and yield the cells that still hide some."""
+    cells = cells[cells.n > 0].sort_values("low")
+    sizes, lows, highs = (cells[figure].to_numpy() for figure in ("n", "low", "high"))
+    starts = bracket.below + sizes.cumsum() - sizes
+    hidden = defaultdict(list)
+    for rank, cell in zip(bracket.ranks, starts.searchsorted(bracket.ranks, side="right") - 1):
+        if rank == starts[cell] or lows[cell] == highs[cell]:
+            summary.value_at_rank[rank] = lows[cell].item()
+        elif rank == starts[cell] + sizes[cell] - 1:
+            summary.value_at_rank[rank] = highs[cell].item()
+        else:
+            hidden[cell].append(rank)
+    for cell, ranks in hidden.items():
+        yield _Bracket(bracket.series, lows[cell].item(), highs[cell].item(), int(starts[cell]), ranks)
+
+
+def _finer_cell(brackets: Sequence[_Bracket], width: int) -> str:
+    """A formula that numbers ``width`` equal cells in each bracket in turn; -1 for values outside them all."""
+    branches = []
+    for number, bracket in enumerate(brackets):
+        column, cohort, low, high = map(literal, (*bracket.series, bracket.low, bracket.high))
+        branches.append(
+            f"WHEN value >= {low} AND value <= {high} AND column_name = {column} AND cohort = {cohort} "
+            f"THEN {number * width} + floor((value - {low}) / {literal(bracket.high - bracket.low)} * {width - 1})"
         )
-    )
-
-
-def _settle(brackets: Sequence[_Bracket], summaries: dict[tuple, Summary]) -> list[_Bracket]:
-    """Record the ranks that a bracket's ends give away, and return the brackets that still hide some."""
-    unsettled = []
-    for bracket in brackets:
-        known = summaries[bracket.series].value_at_rank
-        for rank in bracket.ranks:
-            if rank == bracket.below or bracket.low == bracket.high:
-                known[rank] = bracket.low
-            elif rank == bracket.below + bracket.size - 1:
-                known[rank] = bracket.high
-        if hidden := [rank for rank in bracket.ranks if rank not in known]:
-            unsettled.append(bracket._replace(ranks=hidden))
-    return unsettled
-
-
-def _narrow(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
-    """Divide each bracket into equal cells and return the cells that hold its ranks."""
-    types = dict(values.dtypes)
-    bounds = small_table(
-        values.sparkSession,
-        [(*bracket.series, number, bracket.low, bracket.high) for number, bracket in enumerate(brackets)],
-        ", ".join(f"{quoted(key)} {types[key]}" for key in keys)
-        + f", bracket int, first {types['value']}, last {types['value']}",
-    )
-    inside = [*(values[key].eqNullSafe(bounds[key]) for key in keys), F.expr("value BETWEEN first AND last")]
-    wanted = ", ".join(f"array({', '.join(f'{rank - b.below}L' for rank in b.ranks)})" for b in brackets)
-    cells = (
-        values.join(F.broadcast(bounds), inside)
-        .groupBy("bracket", *named(cell=f"floor((value - first) / (last - first) * {CELLS_PER_BRACKET})"))
-        .agg(*named(**_CELL_CONTENT))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY bracket ORDER BY cell) - size AS below")
-        .where(f"exists(array({wanted})[bracket], rank -> rank >= below AND rank < below + size)")
-    )
-    narrowed = []
-    for cell in cells.collect():
-        parent = brackets[cell.bracket]
-        below = parent.below + cell.below
-        ranks = [rank for rank in parent.ranks if below <= rank < below + cell.size]
-        narrowed.append(_Bracket(parent.series, cell.low, cell.high, below, cell.size, ranks))
-    return narrowed
+    return f"CASE {' '.join(branches)} ELSE -1 END"
 
 
 def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """The exact ``median`` per ``group`` and ``column_name`` as a table, for any number of groups of any size."""
     keys = [group, "column_name"]
-    counts = melt(finite_only(df), columns, [group]).dropna().groupBy(*keys, "value").agg(*named(size="count(*)"))
+    values = melt(df, columns, [group]).where(f"{quoted(group)} IS NOT NULL AND {finite('value')} IS NOT NULL")
+    counts = values.groupBy(*keys, "value").agg(*named(size="count(*)"))
     places = running(counts, keys, ["value"], sums={"reached": "size"})
     sizes = places.groupBy(*keys).agg(*named(n="sum(size)"))
     middle = places.join(sizes, keys).where("2 * reached >= n AND 2 * (reached - size) <= n")

@@ -52,10 +52,15 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_customers")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 1 << 38) -> DataFrame:
-    """Read a table as a stream that picks up new files, in micro-batches of at most ``max_batch_bytes``."""
-    path = _table_path(spark, data_dir, name)
-    if not storage.is_folder(spark, path):
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a stream."""
+    return stream_path(spark, _table_path(spark, data_dir, name), name)
+
+
+def stream_path(spark: SparkSession, path: str, name: str, max_batch_bytes: int = 1 << 38) -> DataFrame:
+    """Stream the Parquet files that arrive at ``path``, with the schema of the table ``name``, in bounded batches."""
+    if not storage.is_folder(spark, storage.require(spark, path, f"table {name}")):
         # The file source refuses a single file, but accepts a pattern that matches it.
-        path = f"{data_dir}/{{{name}.parquet}}"
+        folder, slash, file_name = path.rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)

@@ -53,9 +53,12 @@ class Workspace:
             raise FileNotFoundError(f"No finished table {name!r} in {self.root}")
         return self.spark.read.parquet(self.path("tables", name))
 
-    def most_refined_stage(self) -> str | None:
-        """The name of the last stage that has been published, if any."""
-        return next((stage for stage in reversed(STAGES) if self.has_table(stage)), None)
+    def most_refined_stage(self) -> str:
+        """The name of the last stage that has been published; an error if there is none."""
+        for stage in reversed(STAGES):
+            if self.has_table(stage):
+                return stage
+        raise FileNotFoundError(f"No customer stage has been published in {self.root}")
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as JSON lines, and return the stored copy."""
