@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import finite_only
+from holdfast.functions.numeric import float_columns, is_finite
 from holdfast.functions.rules import Rule
+from holdfast.functions.sql import quoted
 
 KEY = "record_id"
 LABEL = "exited"
@@ -104,4 +105,6 @@ def identified(customers: DataFrame) -> DataFrame:
 
 def complete(customers: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """The customers with a present, finite value in each of ``columns``."""
-    return finite_only(customers).dropna(subset=list(columns))
+    floats = float_columns(customers)
+    present = [is_finite(quoted(column)) if column in floats else f"{quoted(column)} IS NOT NULL" for column in columns]
+    return customers.where(" AND ".join(present) or "true")

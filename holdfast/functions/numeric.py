@@ -12,9 +12,14 @@ def float_columns(df: DataFrame) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type in ("float", "double")]
 
 
+def is_finite(value: str) -> str:
+    """Whether the value is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
+    return f"abs(double({value})) < double('inf')"
+
+
 def finite(value: str) -> str:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"IF(abs(double({value})) < double('inf'), {value}, NULL)"
+    """The value, or null if it is NaN or infinite."""
+    return f"IF({is_finite(value)}, {value}, NULL)"
 
 
 def finite_only(df: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import double, quoted
 
@@ -33,7 +34,8 @@ class Learner(Protocol):
 
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the features as the vector column that MLlib reads."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
+    values = ", ".join(f"double({quoted(feature)})" for feature in features)
+    return df.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 def balancing_weight(label: str, churn_rate: float | None) -> str:

@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import derived, double, named, quoted, record
+from holdfast.functions.sql import double, named, quoted, record
 from holdfast.operators.frames import as_matrix
 from holdfast.operators.sampling import SEED
 
-WEIGHT = "_weight"
 SEEDING_POINTS = 8192
 MAX_ITERATIONS = 300
+MIN_ANCHORS_TO_CALIBRATE = 100
 
 # A clustering has converged once no centre is further than this from the mean of its members.
 TOLERANCE = 0.01
@@ -47,14 +47,69 @@ class Clustering:
         return float(np.linalg.norm(self.means - self.centers, axis=1).max())
 
 
+@dataclass(frozen=True)
+class Points:
+    """Distinct points, each with its multiplicity and a random draw, packed into ``blocks`` of matrix rows."""
+
+    blocks: DataFrame
+    dimensions: int
+
+    def sum(self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """Add up ``size`` figures of coordinates and weights, first within tasks and then across them."""
+        dimensions = self.dimensions
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((statistic(x, weights).ravel() for x, weights, _ in _unpack(batches, dimensions)), np.zeros(size))
+            yield pa.record_batch({"slot": np.arange(size), "amount": total})
+
+        sums = self.blocks.mapInArrow(task, "slot bigint, amount double").groupBy("slot").sum("amount").toArrow()
+        return np.bincount(np.asarray(sums.column(0)), np.asarray(sums.column(1)), minlength=size)
+
+    def sample(self, clustering: Clustering, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """About ``size`` points of each cluster, with weights that make them stand for all of it.
+
+        Far points are drawn more often, so that outliers are not missed (Bachem, Lucic and Krause, 2018).
+        """
+        dimensions = self.dimensions
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for x, weights, draws in _unpack(batches, dimensions):
+                place, squared_distance = _nearest(x, clustering.centers)
+                share = 1 / clustering.sizes[place] + squared_distance / np.maximum(clustering.scatter[place], 1e-30)
+                chance = np.minimum(size * weights * share / 2, 1)
+                if (drawn := draws < chance).any():
+                    yield _pack(np.column_stack([x, weights / chance])[drawn])
+
+        drawn = b"".join(row.block for row in self.blocks.mapInArrow(task, self.blocks.schema).collect())
+        rows = np.frombuffer(drawn).reshape(-1, dimensions + 1)
+        rows = np.asfortranarray(rows[np.lexsort(rows.T[::-1])])
+        return rows[:, :-1], rows[:, -1]
+
+
 @contextmanager
-def weighted_points(df: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """The distinct points of gap-free ``columns`` with their multiplicity, cached for the block."""
-    points = df.groupBy(*columns).agg(*named(**{WEIGHT: "count(*)"})).persist()
+def weighted_points(df: DataFrame, columns: Sequence[str], seed: int = SEED) -> Iterator[Points]:
+    """The ``Points`` of gap-free ``columns``, cached for the block. Nothing but their values enters them."""
+    draw = f"pmod(xxhash64({seed}, {', '.join(map(quoted, columns))}), {1 << 53}) / {1 << 53}"
+    points = df.groupBy(*columns).agg(*named(_weight="count(*)", _draw=draw))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(as_matrix(batch, batch.schema.names)) for batch in batches)
+
+    blocks = points.mapInArrow(pack, "block binary").persist()
     try:
-        yield points
+        yield Points(blocks, len(columns))
     finally:
-        points.unpersist()
+        blocks.unpersist()
+
+
+def _pack(matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [matrix.tobytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for block in (block for batch in batches for block in batch.column("block")):
+        rows = np.asfortranarray(np.frombuffer(block.as_buffer()).reshape(-1, dimensions + 2))
+        yield rows[:, :-2], rows[:, -2], rows[:, -1]
 
 
 def nearest_center(columns: Sequence[str], centers: Sequence[Sequence[float]]) -> str:
@@ -68,13 +123,13 @@ def nearest_center(columns: Sequence[str], centers: Sequence[Sequence[float]]) -
 
 
 def fit_kmeans(
-    points: DataFrame, cluster_counts: Sequence[int], starts: int = 10, seed: int = SEED
+    points: Points, cluster_counts: Sequence[int], starts: int = 10, seed: int = SEED
 ) -> dict[int, Clustering]:
     """The best of ``starts`` k-means++ runs for each count, on ``weighted_points`` in standard units.
 
     Clusters are numbered in the order of their centres. There are fewer only if there are too few distinct points.
     """
-    (whole,) = measure(points, [np.zeros((1, len(points.columns) - 1))])
+    (whole,) = measure(points, [np.zeros((1, points.dimensions))])
     if not whole.sizes.any():
         raise ValueError("There are no rows to cluster")
     runs = [(count, start) for count in cluster_counts for start in range(starts)]
@@ -91,85 +146,61 @@ def fit_kmeans(
     return {count: _in_order(clustering) for count, clustering in best.items()}
 
 
-def measure(points: DataFrame, candidates: Sequence[np.ndarray]) -> list[Clustering]:
+def measure(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign every point under each candidate set of centres, in one scan."""
-    totals = _sum_over_points(points, lambda x, weights: np.vstack([_totals(x, weights, c) for c in candidates]))
-    ends = np.cumsum([len(centers) for centers in candidates])
-    return [_clustering(c, own) for c, own in zip(candidates, np.split(totals.reshape(ends[-1], -1), ends[:-1]))]
+    ends, width = np.cumsum([len(centers) for centers in candidates]), points.dimensions + 2
+    totals = points.sum(lambda x, weights: np.vstack([_totals(x, weights, c) for c in candidates]), ends[-1] * width)
+    return [_clustering(c, own) for c, own in zip(candidates, np.split(totals.reshape(-1, width), ends[:-1]))]
 
 
-def silhouette_sums(
-    points: DataFrame, clusterings: Sequence[Clustering], anchors_per_cluster: int, seed: int = SEED
-) -> list[np.ndarray]:
+def silhouette_sums(points: Points, clusterings: Sequence[Clustering], anchors_per_cluster: int) -> list[np.ndarray]:
     """For each clustering, the summed Euclidean silhouette of each cluster's members (Rousseeuw, 1987).
 
     Every point is judged, but against a weighted sample of anchors rather than all other points, which makes the
-    work linear. A cluster's mean is then off by about ``0.25 / sqrt(anchors_per_cluster)``.
+    work linear. A cluster's mean is then off by about ``0.05 / sqrt(anchors_per_cluster)``.
     """
-    finest = max(clusterings, key=lambda clustering: len(clustering.centers))
-    anchors, weights = _weighted_sample(points, finest, anchors_per_cluster, seed)
+    anchors, weights = points.sample(max(clusterings, key=lambda own: len(own.centers)), anchors_per_cluster)
     # Each centre joins with next to no weight, to stand in for a small cluster that the sample missed.
     centers = np.vstack([clustering.centers for clustering in clusterings])
     anchors, weights = np.vstack([anchors, centers]), np.append(weights, np.full(len(centers), 1e-9))
-    members = np.vstack([_membership(_nearest(anchors, c.centers)[0], len(c.centers)) for c in clusterings]) * weights
-    averaging = (members / np.maximum(members.sum(axis=1, keepdims=True), 1e-30)).T.astype(np.float32)
+    averaging = np.vstack([_anchor_shares(anchors, weights, own) for own in clusterings]).T.astype(np.float32)
     ends = np.cumsum([len(clustering.centers) for clustering in clusterings])[:-1]
 
     def sums(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
         distances = np.split(_mean_distances(x, anchors, averaging), ends, axis=1)
         return np.concatenate([_silhouettes(x, weights, c, own) for c, own in zip(clusterings, distances)])
 
-    return np.split(_sum_over_points(points, sums, len(centers)), ends)
+    return np.split(points.sum(sums, len(centers)), ends)
 
 
-def _sum_over_points(
-    points: DataFrame, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int | None = None
-) -> np.ndarray:
-    """Add up a fixed-size statistic of coordinates and weights, first within tasks and then across them."""
-    columns = points.drop(WEIGHT).columns
-    size = size or statistic(np.empty((0, len(columns))), np.empty(0)).size
+def _anchor_shares(anchors: np.ndarray, weights: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """The share of each cluster that each anchor stands for.
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            total += statistic(as_matrix(batch, columns), as_matrix(batch, [WEIGHT])[:, 0]).ravel()
-        yield pa.record_batch({"slot": np.arange(size), "amount": total})
-
-    sums = points.mapInArrow(task, "slot bigint, amount double").groupBy("slot").sum("amount").toArrow()
-    return np.bincount(np.asarray(sums.column(0)), np.asarray(sums.column(1)), minlength=size)
-
-
-def _weighted_sample(points: DataFrame, clustering: Clustering, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` points of each cluster, weighted to stand for all of it.
-
-    Far points are drawn more often, so that outliers are not missed (Bachem, Lucic and Krause, 2018).
+    The shares are adjusted to reproduce the cluster's exact mean and scatter, which removes most of the sampling error
+    (Deville and Sarndal, 1992).
     """
-    columns = points.drop(WEIGHT).columns
-    sizes, scatter = (f"array({', '.join(map(double, v))})[near.place]" for v in (clustering.sizes, clustering.scatter))
-    share = f"(1 / greatest({sizes}, 1) + coalesce(try_divide(near.squared_distance, {scatter}), 0)) / 2"
-    draw = f"pmod(xxhash64({seed}, {', '.join(map(quoted, columns))}), {1 << 53}) / {1 << 53}"
-    sample = (
-        points.withColumns(derived(near=nearest_center(columns, clustering.centers)))
-        .withColumns(derived(chance=f"least({size} * {WEIGHT} * {share}, 1)"))
-        .where(f"{draw} < chance")
-        .select(*columns, *named(**{WEIGHT: f"{WEIGHT} / chance"}))
-        .toArrow()
-        .sort_by([(column, "ascending") for column in columns])
-    )
-    return as_matrix(sample, columns), as_matrix(sample, [WEIGHT])[:, 0]
-
-
-def _seed_centers(points: DataFrame, whole: Clustering, runs: Sequence[tuple[int, int]], seed: int) -> list[np.ndarray]:
+    place, squared_distance = _nearest(anchors, clustering.centers)
+    figures = np.column_stack([np.ones(len(anchors)), squared_distance, anchors])
+    shares = _membership(place, len(clustering.centers)) * weights
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-30)
+    for own, size, scatter, mean in zip(shares, clustering.sizes, clustering.scatter, clustering.means):
+        if np.count_nonzero(own) >= MIN_ANCHORS_TO_CALIBRATE:
+            shortfall = np.array([1, scatter / size, *mean]) - own @ figures
+            own *= 1 + figures @ np.linalg.lstsq(figures.T * own @ figures, shortfall, rcond=1e-9)[0]
+    return shares
+
+
+def _seed_centers(points: Points, whole: Clustering, runs: Sequence[tuple[int, int]], seed: int) -> list[np.ndarray]:
     """Starting centres for each ``(cluster count, start)``; the runs are dealt out to the executors."""
-    x, weights = _weighted_sample(points, whole, SEEDING_POINTS, seed)
+    x, weights = points.sample(whole, SEEDING_POINTS)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (run for batch in batches for run in batch.column("id").to_pylist()):
             centers = _settled_start(x, weights, runs[run][0], np.random.default_rng([seed, *runs[run]]))
             yield pa.record_batch({"run": [run], "centers": [centers.ravel()]})
 
-    seeded = points.sparkSession.range(len(runs)).mapInArrow(task, "run bigint, centers array<double>").collect()
-    return [np.reshape(row.centers, (-1, x.shape[1])) for row in sorted(seeded)]
+    seeded = points.blocks.sparkSession.range(len(runs)).mapInArrow(task, "run bigint, centers array<double>")
+    return [np.reshape(row.centers, (-1, x.shape[1])) for row in sorted(seeded.collect())]
 
 
 def _settled_start(x: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -187,13 +218,16 @@ def _settled_start(x: np.ndarray, weights: np.ndarray, count: int, random: np.ra
 
 
 def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = x @ (-2 * centers.T) + np.square(centers).sum(axis=1)
-    place = offsets.argmin(axis=1)
-    return place, np.maximum(offsets[np.arange(len(x)), place] + np.einsum("ij,ij->i", x, x), 0)
+    """The place of each point's first nearest centre, and the squared distance to it."""
+    offsets = -2 * centers @ x.T + np.square(centers).sum(axis=1, keepdims=True)
+    least = offsets.min(axis=0)
+    # This is argmin, in a form that NumPy vectorizes across the points.
+    place = len(centers) - ((offsets == least) * np.arange(len(centers), 0, -1, dtype=np.int16)[:, None]).max(axis=0)
+    return place, np.maximum(least + np.einsum("ij,ij->i", x, x), 0)
 
 
 def _membership(place: np.ndarray, clusters: int) -> np.ndarray:
-    return place == np.arange(clusters)[:, None]
+    return place == np.arange(clusters, dtype=place.dtype)[:, None]
 
 
 def _totals(x: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:

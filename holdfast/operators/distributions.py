@@ -25,7 +25,7 @@ def _series_table(values: DataFrame, rows: Iterable[tuple], fields: str) -> Data
 
 def histograms(df: DataFrame, columns: Sequence[str], cohorts: Column, bins: int = 30) -> DataFrame:
     """Counts and densities in equal-width bins over each series' own range, empty bins included."""
-    values = cohort_values(df, columns, cohorts).dropna()
+    values = cohort_values(df, columns, cohorts)
     rows = []
     for series, summary in summarize_cohorts(df, columns, cohorts, [0.5]).items():
         if summary.count:
@@ -56,7 +56,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], cohorts: Column, poi
     Values are first pooled in cells a small fraction of the bandwidth wide, and a cell reaches only the points within
     ``KERNEL_REACH`` bandwidths. The work after the scan then hardly grows with the data, at an error far below 1%.
     """
-    values = cohort_values(df, columns, cohorts).dropna()
+    values = cohort_values(df, columns, cohorts)
     grids = _series_table(
         values,
         [
@@ -93,7 +93,7 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], cohorts: Column, poi
 
 def box_plots(df: DataFrame, columns: Sequence[str], cohorts: Column, reach: float = 1.5) -> DataFrame:
     """Exact quartiles, whiskers at the last values within ``reach`` interquartile ranges, and the counts beyond."""
-    values = cohort_values(df, columns, cohorts).dropna()
+    values = cohort_values(df, columns, cohorts)
     boxes = _series_table(
         values,
         [

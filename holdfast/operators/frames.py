@@ -48,10 +48,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, at_most: int | None = None) -> DataFrame:
     """Before costly per-row work, split a scan that is too small to occupy every core. Large ones are not moved."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    tasks = min(cores, at_most or cores)
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, salt: str) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import finite_only, float_columns, nan_as_null, percent
+from holdfast.functions.numeric import finite_only, float_columns, is_finite, nan_as_null, percent
 from holdfast.functions.parsing import is_number
 from holdfast.functions.rules import Rule, failed_columns
-from holdfast.functions.sql import derived, quoted, text
+from holdfast.functions.sql import derived, named, quoted, text
 from holdfast.operators.frames import aggregate_rows
 
 MAX_MISSING_PCT = 10
@@ -78,7 +78,7 @@ def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFr
 
 def _with_finite_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     floats = float_columns(df)
-    return [*rules, *(Rule(rule.column, "abs({}) < double('inf')") for rule in rules if rule.column in floats)]
+    return [*rules, *(Rule(rule.column, is_finite("{}")) for rule in rules if rule.column in floats)]
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -147,8 +147,8 @@ def table_quality(df: DataFrame, label: str, id_column: str) -> DataFrame:
             checks.append(_check("mixed_types", column, f"count_if({is_number(name)})", f"NOT IN (0, count({name}))"))
 
     def repeats(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(*table.columns).agg({"*": "count"}).toDF(*table.columns, "_copies")
-        return aggregate_rows(copies, [_check(name, "*", "coalesce(sum(_copies - 1), 0)", "> 0")])
+        copies = table.selectExpr("struct(*) AS row").groupBy("row").agg(*named(copies="count(*)"))
+        return aggregate_rows(copies, [_check(name, "*", "coalesce(sum(copies - 1), 0)", "> 0")])
 
     reports = [
         aggregate_rows(rows, checks),

@@ -1,6 +1,7 @@
 """Running aggregates that stay parallel when one key holds much of the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 from holdfast.sources.storage import checkpointed
 
 
+class _Measure(NamedTuple):
+    name: str
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 def _add(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 
@@ -24,29 +32,32 @@ def running(
     A plain window would sort each key in one task. Here the table is cut into ranges of similar size, the window runs
     within each range, and what earlier ranges contribute is joined on. ``order`` must be unique within a key.
     """
-    measures = [(name, F.expr(formula), F.sum, _add) for name, formula in (sums or {}).items()]
-    measures += [(name, F.expr(formula), F.min, F.least) for name, formula in (minima or {}).items()]
+    measures = [_Measure(name, F.expr(formula), F.sum, _add) for name, formula in (sums or {}).items()]
+    measures += [_Measure(name, F.expr(formula), F.min, F.least) for name, formula in (minima or {}).items()]
 
     # Range bounds are sampled, so they are pinned before two branches of the plan rely on them.
     ranges = checkpointed(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    count = ranges.rdd.getNumPartitions()
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own = {measure.name: measure.aggregate(measure.value).over(within) for measure in measures}
+    totals = ranges.repartitionById(max(count, 1), "_range").withColumns(own)
+    if count > 1:
+        # Only one key can straddle a bound, so there are fewer carried rows than ranges.
+        carried = F.broadcast(_carried(ranges, keys, measures))
+        totals = totals.join(carried, F.struct(*keys, "_range") == F.col("_piece"), "left").withColumns(
+            {measure.name: measure.combine(F.col(measure.name), F.col("_carry")[measure.name]) for measure in measures}
+        )
+    return totals.select(*df.columns, *own)
 
-    # Only one key can straddle a bound, so there are fewer carried rows than shuffle partitions.
+
+def _carried(ranges: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
+    """For each ``_piece`` of a key that does not start in its range, the ``_carry`` from the pieces before it."""
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carry = [measure.aggregate(measure.name).over(earlier).alias(measure.name) for measure in measures]
+    return (
         ranges.groupBy(*keys, "_range")
-        .agg(*[aggregate(value).alias(name) for name, value, aggregate, _ in measures])
-        .select(
-            F.struct(*keys, "_range").alias("_piece"),
-            F.count("*").over(earlier).alias("_earlier"),
-            F.struct(*[aggregate(name).over(earlier).alias(name) for name, _, aggregate, _ in measures]).alias("_carry"),
-        )
+        .agg(*[measure.aggregate(measure.value).alias(measure.name) for measure in measures])
+        .select(F.struct(*keys, "_range"), F.struct(*carry), F.count("*").over(earlier))
+        .toDF("_piece", "_carry", "_earlier")
         .where("_earlier > 0")
     )
-
-    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        combine(aggregate(value).over(within), F.col("_carry")[name]).alias(name)
-        for name, value, aggregate, combine in measures
-    ]
-    joined = ranges.join(F.broadcast(carried), F.struct(*keys, "_range") == F.col("_piece"), "left")
-    return joined.select(*df.columns, *totals)

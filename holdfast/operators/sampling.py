@@ -47,16 +47,17 @@ def stratified_split(
     draws = df.selectExpr(f"{quoted(label)} AS cohort", f"{draw} AS draw")
     classes = summarize_ranks(draws, ["draw"], lambda rows: [rank(rows, part) for part in parts], "bigint")
 
-    def reaches(part: Fraction) -> str:
+    def precedes(part: Fraction) -> str:
         cuts = {value: own.value_at_rank.get(rank(own.count, part)) for (_, value), own in classes.items()}
-        beyond = [f"{quoted(label)} = {value} AND {draw} >= {cut}L" for value, cut in cuts.items() if cut is not None]
-        return f"({' OR '.join(beyond) or 'false'})"
+        by_class = "".join(f"{value}, {cut}L, " for value, cut in cuts.items() if cut is not None)
+        return f"({draw} < decode({quoted(label)}, {by_class}NULL, bigint(NULL))) IS NOT FALSE"
 
     def fold(count: int) -> str:
-        return "nullif(" + " + ".join(f"int{reaches(Fraction(part, count))}" for part in range(count)) + ", 0) - 1"
+        branches = " ".join(f"WHEN {precedes(Fraction(part, count))} THEN {part - 1}" for part in range(1, count))
+        return f"CASE WHEN {precedes(Fraction(0))} THEN NULL {branches} ELSE {count - 1} END"
 
     fold_columns = {fold_column(count): fold(count) for count in folds}
-    return df.withColumns(derived(is_test=f"NOT {reaches(Fraction(0))}", **fold_columns))
+    return df.withColumns(derived(is_test=precedes(Fraction(0)), **fold_columns))
 
 
 def fold_column(count: int) -> str:

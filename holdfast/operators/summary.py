@@ -16,17 +16,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite
+from holdfast.functions.numeric import finite, is_finite
 from holdfast.functions.sql import literal, named, quoted
 from holdfast.operators.frames import melt
 from holdfast.operators.running import running
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first grid is logarithmic, so it needs no knowledge of the range. No double is smaller than 2 ** -1074, so the
-# shift keeps the cells of positive and negative values apart.
-CELLS_PER_OCTAVE = 256
-LOG_CELL = f"IF(value = 0, 0, bigint(signum(value) * floor((log2(abs(double(value))) + 1100) * {CELLS_PER_OCTAVE})))"
+# The first grid rounds each value to ten significant bits (Veltkamp's splitting), so it needs no knowledge of the range
+# and keeps small integers apart. The clamp prevents an overflow.
+_CLAMPED = "greatest(least(double(value), 1E290), -1E290)"
+_SCALED = f"{_CLAMPED} * {2 ** (53 - 10) + 1}D"
+FIRST_CELL = f"{_SCALED} - ({_SCALED} - {_CLAMPED})"
 
 # Later grids divide the cells in question evenly, into this many in all.
 CELLS_PER_SCAN = 1 << 18
@@ -88,7 +89,9 @@ class Summary:
 class _Bracket(NamedTuple):
     """The values of a column and cohort from ``low`` to ``high``, above ``below`` others, that hide wanted ranks."""
 
-    series: tuple[str, Any]
+    column_no: int
+    cohort: str | int
+    summary: Summary
     low: float
     high: float
     below: int
@@ -110,7 +113,7 @@ def summarize_cohorts(
 
 def cohort_values(df: DataFrame, columns: Sequence[str], cohorts: Column) -> DataFrame:
     """One row of ``cohort``, ``column_name`` and ``value`` per finite value and cohort of its row."""
-    return melt(_by_cohort(df, columns, cohorts), columns, ["cohort"]).where(f"{finite('value')} IS NOT NULL")
+    return melt(_by_cohort(df, columns, cohorts), columns, ["cohort"]).where(is_finite("value"))
 
 
 def _by_cohort(df: DataFrame, columns: Sequence[str], cohorts: Column) -> DataFrame:
@@ -132,30 +135,28 @@ def summarize_ranks(
     ``ranks`` gives the wanted 0-based ranks for a number of values. A cohort without rows has an empty summary.
     """
 
-    def cells(of: Sequence[str], keys: dict[str, str], **figures: str) -> pd.DataFrame:
-        values = melt(df, of, ["cohort"], data_type).selectExpr("column_name", "cohort", f"{finite('value')} AS value")
+    def cells(numbers: Sequence[int], *keys: str | Column, **figures: str) -> pd.DataFrame:
+        stacked = ", ".join(f"{number}, CAST({quoted(columns[number])} AS {data_type})" for number in numbers)
+        values = df.selectExpr("cohort", f"stack({len(numbers)}, {stacked}) AS (column_no, value)")
         content = named(n="count(value)", low="coalesce(min(value), 0)", high="coalesce(max(value), 0)", **figures)
-        return values.groupBy(*named(**keys)).agg(*content).toArrow().to_pandas()
+        return values.withColumn("value", F.expr(finite("value"))).groupBy(*keys).agg(*content).toArrow().to_pandas()
 
     summaries: dict[tuple[str, Any], Summary] = defaultdict(Summary)
     brackets: list[_Bracket] = []
-    keys = {"column_name": "column_name", "cohort": "cohort", **({"cell": LOG_CELL} if ranks else {})}
-    first = cells(columns, keys, rows="count(*)", total="sum(double(value))", variance="var_pop(value)")
-    for (column, cohort), own in first.groupby(["column_name", "cohort"]):
-        series = (column, cohort if isinstance(cohort, str) else int(cohort))
-        summary = summaries[series] = _moments(own)
+    keys = ["column_no", "cohort", *(named(cell=FIRST_CELL) if ranks else [])]
+    first = cells(range(len(columns)), *keys, rows="count(*)", total="sum(double(value))", variance="var_pop(value)")
+    for (number, cohort), own in first.groupby(["column_no", "cohort"]):
+        cohort = cohort if isinstance(cohort, str) else int(cohort)
+        summary = summaries[columns[number], cohort] = _moments(own)
         if ranks:
             wanted = [rank for rank in set(ranks(summary.count)) if 0 <= rank < summary.count]
-            brackets += _locate(_Bracket(series, summary.minimum, summary.maximum, 0, wanted), own, summary)
+            brackets += _locate(_Bracket(int(number), cohort, summary, summary.minimum, summary.maximum, 0, wanted), own)
 
     while brackets:
-        width = max(CELLS_PER_SCAN // len(brackets), 2)
-        finer = cells(sorted({bracket.series[0] for bracket in brackets}), {"cell": _finer_cell(brackets, width)})
-        brackets = [
-            inner
-            for number, own in finer[finer.cell >= 0].groupby(finer.cell // width)
-            for inner in _locate(brackets[number], own, summaries[brackets[number].series])
-        ]
+        width = max(CELLS_PER_SCAN // len(brackets), 3)
+        finer = cells(sorted({bracket.column_no for bracket in brackets}), *named(cell=_finer_cell(brackets, width)))
+        by_bracket = finer[finer.cell >= 0].groupby(finer.cell // width)
+        brackets = [inner for number, own in by_bracket for inner in _locate(brackets[number], own)]
     return summaries
 
 
@@ -173,7 +174,7 @@ def _moments(cells: pd.DataFrame) -> Summary:
     return Summary(count, rows - count, low, high, mean, squares)
 
 
-def _locate(bracket: _Bracket, cells: pd.DataFrame, summary: Summary) -> Iterator[_Bracket]:
+def _locate(bracket: _Bracket, cells: pd.DataFrame) -> Iterator[_Bracket]:
     """Record the ranks that the ends of a bracket's cells give away, and yield the cells that still hide some."""
     cells = cells[cells.n > 0].sort_values("low")
     sizes, lows, highs = (cells[figure].to_numpy() for figure in ("n", "low", "high"))
@@ -181,22 +182,22 @@ def _locate(bracket: _Bracket, cells: pd.DataFrame, summary: Summary) -> Iterato
     hidden = defaultdict(list)
     for rank, cell in zip(bracket.ranks, starts.searchsorted(bracket.ranks, side="right") - 1):
         if rank == starts[cell] or lows[cell] == highs[cell]:
-            summary.value_at_rank[rank] = lows[cell].item()
+            bracket.summary.value_at_rank[rank] = lows[cell].item()
         elif rank == starts[cell] + sizes[cell] - 1:
-            summary.value_at_rank[rank] = highs[cell].item()
+            bracket.summary.value_at_rank[rank] = highs[cell].item()
         else:
             hidden[cell].append(rank)
     for cell, ranks in hidden.items():
-        yield _Bracket(bracket.series, lows[cell].item(), highs[cell].item(), int(starts[cell]), ranks)
+        yield bracket._replace(low=lows[cell].item(), high=highs[cell].item(), below=int(starts[cell]), ranks=ranks)
 
 
 def _finer_cell(brackets: Sequence[_Bracket], width: int) -> str:
     """A formula that numbers ``width`` equal cells in each bracket in turn; -1 for values outside them all."""
     branches = []
     for number, bracket in enumerate(brackets):
-        column, cohort, low, high = map(literal, (*bracket.series, bracket.low, bracket.high))
+        cohort, low, high = map(literal, (bracket.cohort, bracket.low, bracket.high))
         branches.append(
-            f"WHEN value >= {low} AND value <= {high} AND column_name = {column} AND cohort = {cohort} "
+            f"WHEN column_no = {bracket.column_no} AND value >= {low} AND value <= {high} AND cohort = {cohort} "
             f"THEN {number * width} + floor((value - {low}) / {literal(bracket.high - bracket.low)} * {width - 1})"
         )
     return f"CASE {' '.join(branches)} ELSE -1 END"
@@ -205,7 +206,7 @@ def _finer_cell(brackets: Sequence[_Bracket], width: int) -> str:
 def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """The exact ``median`` per ``group`` and ``column_name`` as a table, for any number of groups of any size."""
     keys = [group, "column_name"]
-    values = melt(df, columns, [group]).where(f"{quoted(group)} IS NOT NULL AND {finite('value')} IS NOT NULL")
+    values = melt(df, columns, [group]).where(f"{quoted(group)} IS NOT NULL AND {is_finite('value')}")
     counts = values.groupBy(*keys, "value").agg(*named(size="count(*)"))
     places = running(counts, keys, ["value"], sums={"reached": "size"})
     sizes = places.groupBy(*keys).agg(*named(n="sum(size)"))

@@ -3,8 +3,8 @@
 Refused requests do not count towards the limit, so each verdict depends on earlier verdicts and no window function can
 express it. That sequential part is kept small:
 
-* A request can be refused only if its clock period and the one before hold more than the limit. Counting finds these
-  bursts, and all other requests are admitted unseen.
+* A request can be refused only if its clock period or the one before holds over half the limit. Counting finds these
+  periods, which form bursts together with their neighbours. All other requests are admitted unseen.
 * Bursts do not affect each other, so those of one client are replayed in parallel.
 * A burst is replayed as one row per instant, and a long one in slices of bounded size. Each slice hands the admissions
   of its last period to the next.
@@ -49,15 +49,14 @@ def client_requests(log: DataFrame) -> DataFrame:
 
 def client_verdicts(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """Per client: how many requests the limit admits and refuses, and when it first and last refuses one."""
-    periods = _periods(requests, limit)
     refusals = (
-        _overfull_instants(requests, periods, limit)
+        _overfull_instants(requests, limit)
         .groupBy("client_id")
         .agg(*named(refused="sum(arrived - admitted)", first_refused_at="min(ts)", last_refused_at="max(ts)"))
     )
     return (
-        periods.groupBy("client_id")
-        .agg(*named(requests="sum(arrived)"))
+        requests.groupBy("client_id")
+        .agg(*named(requests="count(DISTINCT request_id)"))
         .join(refusals, "client_id", "left")
         .fillna(0, "refused")
         .select("client_id", "requests", *named(admitted="requests - refused"), *refusals.columns[1:])
@@ -66,8 +65,7 @@ def client_verdicts(requests: DataFrame, limit: RateLimit = RateLimit()) -> Data
 
 def refused_requests(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """The requests that the limit refuses. Within one instant, smaller ids go first."""
-    overfull = _overfull_instants(requests, _periods(requests, limit), limit)
-    contested = requests.join(overfull, ["client_id", "ts"]).distinct()
+    contested = requests.join(_overfull_instants(requests, limit), ["client_id", "ts"]).distinct()
     admitted = (
         contested.where("admitted > 0")
         .withColumns(derived(place="row_number() OVER (PARTITION BY client_id, ts ORDER BY request_id)"))
@@ -77,34 +75,32 @@ def refused_requests(requests: DataFrame, limit: RateLimit = RateLimit()) -> Dat
     return contested.join(admitted.select("request_id"), "request_id", "left_anti").select(requests.columns)
 
 
-def _periods(requests: DataFrame, limit: RateLimit) -> DataFrame:
-    """Each client's requests per clock period, with its ``burst`` and, if it needs replaying, its ``slice``.
+def _burst_periods(requests: DataFrame, limit: RateLimit) -> DataFrame:
+    """The clock periods of each client that need replaying, with their ``burst`` and their ``slice`` of it.
 
-    The windows run over one row per period, so the time covered bounds them, whatever a client's share of the log.
+    A burst starts with a period in which nothing is refused. The windows run over one row per period, so the time
+    covered bounds them, whatever a client's share of the log.
     """
-    in_order = "PARTITION BY client_id ORDER BY period"
     in_burst = "PARTITION BY client_id, burst"
-    return checkpointed(
-        requests.distinct()
-        .groupBy("client_id", *named(period=period_number("ts", limit.seconds)))
+    instants_before = f"sum(instants) OVER ({in_burst} ORDER BY period) - instants"
+    return (
+        requests.groupBy("client_id", *named(middle=period_number("ts", limit.seconds)))
         .agg(*named(arrived="count(*)", instants="approx_count_distinct(ts, 0.25)"))
-        .withColumns(derived(before=f"IF(lag(period) OVER ({in_order}) = period - 1, lag(arrived) OVER ({in_order}), 0)"))
-        .withColumns(derived(busy=f"before + arrived > {limit.requests}"))
-        .withColumns(derived(burst=f"max(IF(busy AND before > 0, NULL, period)) OVER ({in_order})"))
-        .withColumns(
-            derived(
-                part=f"(sum(instants) OVER ({in_burst} ORDER BY period) - instants) DIV {limit.slice_instants}",
-                contested=f"max(busy) OVER ({in_burst})",
-            )
-        )
-        .withColumns(derived(slice=f"IF(contested, dense_rank() OVER ({in_burst} ORDER BY part), NULL)"))
-        .select(*_SLICE, "period", "arrived")
+        .where(f"2 * arrived > {limit.requests}")
+        .withColumns(derived(period="explode(sequence(middle - 1, middle + 1))"))
+        .repartition("client_id")
+        .groupBy("client_id", "period")
+        .agg(*named(instants="max(IF(period = middle, instants, 0))"))
+        .withColumns(derived(burst="period - row_number() OVER (PARTITION BY client_id ORDER BY period)"))
+        .withColumns(derived(part=f"({instants_before}) DIV {limit.slice_instants}"))
+        .withColumns(derived(slice=f"dense_rank() OVER ({in_burst} ORDER BY part)"))
+        .select(*_SLICE, "period")
     )
 
 
-def _overfull_instants(requests: DataFrame, periods: DataFrame, limit: RateLimit) -> DataFrame:
+def _overfull_instants(requests: DataFrame, limit: RateLimit) -> DataFrame:
     """The instants at which more of a client's requests ``arrived`` than were ``admitted``."""
-    sliced = periods.where("slice IS NOT NULL").drop("arrived")
+    sliced = checkpointed(_burst_periods(requests, limit))
     instants = (
         requests.withColumns(derived(period=period_number("ts", limit.seconds)))
         .join(sliced, ["client_id", "period"])
