@@ -42,7 +42,7 @@ MONITORS = {
 OPTIONS = {
     "csv": {"--input": {"required": True, "help": "folder of CSV exports"}},
     "table": {"--input": {"required": True, "help": "Parquet file or folder"}},
-    "customers": {"--input": {"help": "Parquet customer table (default: the stage in the workspace)"}},
+    "customers": {"--input": {"help": "customers in Parquet or a .csv file (default: the workspace's stage)"}},
     "model": {
         "--model-terms": {"help": "Parquet table of saved logistic models (default: the workspace's best model)"},
         "--model-version": {"default": PRODUCTION_VERSION, "help": "the version to take from --model-terms"},
@@ -76,7 +76,11 @@ def _table(path: str, workspace: Workspace) -> DataFrame:
 
 
 def _customers(args: argparse.Namespace, workspace: Workspace, stage: str | None = None) -> DataFrame:
-    return _table(args.input, workspace) if args.input else workspace.read_table(stage or workspace.most_refined_stage())
+    if not args.input:
+        return workspace.read_table(stage or workspace.most_refined_stage())
+    if args.input.lower().endswith(".csv"):
+        return exports_from_folder(workspace.spark, args.input).records()
+    return _table(args.input, workspace)
 
 
 def _model(args: argparse.Namespace, workspace: Workspace) -> VersionedModel:
@@ -157,10 +161,10 @@ def check_models(args: argparse.Namespace, workspace: Workspace) -> None:
     serving.check_models(_customers(args, workspace), workspace, saved_models(_table(args.model_terms, workspace)))
 
 
-@_job("table", "model", "threshold")
+@_job("customers", "model", "threshold")
 def score(args: argparse.Namespace, workspace: Workspace) -> None:
     """Score a customer table and quarantine its invalid rows."""
-    serving.score_table(_table(args.input, workspace), workspace, _model(args, workspace), args.threshold)
+    serving.score_table(_customers(args, workspace), workspace, _model(args, workspace), args.threshold)
 
 
 @_job("table", "model", "threshold")

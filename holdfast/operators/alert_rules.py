@@ -123,10 +123,12 @@ def replay_on_clock(
         .where("now <> before")
         .withColumns(derived(last=f"lead(start) OVER (PARTITION BY rule_name ORDER BY start) - {TICK_SECONDS}"))
         .where("now AND last >= start + hold")
-        .select(
-            *("rule_name", "severity"),
-            *named(pending_at="timestamp_seconds(start)", fired_at="timestamp_seconds(start + hold)"),
-            *named(last_true_at="timestamp_seconds(last)"),
+        .selectExpr(
+            "rule_name",
+            "severity",
+            "timestamp_seconds(start) AS pending_at",
+            "timestamp_seconds(start + hold) AS fired_at",
+            "timestamp_seconds(last) AS last_true_at",
         )
     )
 

@@ -8,7 +8,7 @@ concern their severity form one episode, which the first of them opens; no call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import derived, named
+from holdfast.functions.sql import named
 from holdfast.operators.frames import without_copies
 from holdfast.operators.running import running
 
@@ -37,9 +37,12 @@ def episodes(calls: DataFrame) -> DataFrame:
         .where("call_type = 'create'")
         .groupBy(*ALERT, *named(closing="least(next_sweep, next_resolve)"))
         .agg(*named(**_OPENING, suppressed="count(*) - 1"))
-        .select(
-            *("opening.call_id", *ALERT, "opening.message"),
-            *named(opened_at="opening.ts", resolved_at="closing.ts"),
+        .selectExpr(
+            "opening.call_id",
+            *ALERT,
+            "opening.message",
+            "opening.ts AS opened_at",
+            "closing.ts AS resolved_at",
             "suppressed",
         )
     )
@@ -49,14 +52,14 @@ def live_calls(calls: DataFrame) -> DataFrame:
     """The calls that decide which alerts are open, now or after any late call: the last resolves and later creates."""
     calls = effective_calls(calls)
     last_resolves = calls.where("call_type = 'resolve'").groupBy(*ALERT).agg(*named(resolved=f"max({_MOMENT})"))
-    sweeps = last_resolves.where("severity IS NULL").select(*SUBJECT, *named(swept="resolved"))
+    sweeps = last_resolves.where("severity IS NULL").selectExpr(*SUBJECT, "resolved AS swept")
     pending = (
         calls.where("call_type = 'create'")
         .join(last_resolves, list(ALERT), "left")
         .join(sweeps, list(SUBJECT), "left")
         .where(f"({_MOMENT} < greatest(resolved, swept)) IS NOT TRUE")
     )
-    resolves = last_resolves.select("*", "resolved.*").withColumns(derived(call_type="'resolve'", message="string(NULL)"))
+    resolves = last_resolves.selectExpr("*", "resolved.*", "'resolve' AS call_type", "string(NULL) AS message")
     return pending.select(calls.columns).union(resolves.select(calls.columns))
 
 
@@ -66,5 +69,5 @@ def open_alerts(live: DataFrame) -> DataFrame:
         live.where("call_type = 'create'")
         .groupBy(*ALERT)
         .agg(*named(**_OPENING))
-        .select(*ALERT, "opening.call_id", "opening.message", *named(opened_at="opening.ts"))
+        .selectExpr(*ALERT, "opening.call_id", "opening.message", "opening.ts AS opened_at")
     )

@@ -59,7 +59,9 @@ class Points:
         dimensions = self.dimensions
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((statistic(x, weights).ravel() for x, weights, _ in _unpack(batches, dimensions)), np.zeros(size))
+            total = np.zeros(size)
+            for x, weights, _ in _unpack(batches, dimensions):
+                total += statistic(x, weights).ravel()
             yield pa.record_batch({"slot": np.arange(size), "amount": total})
 
         sums = self.blocks.mapInArrow(task, "slot bigint, amount double").groupBy("slot").sum("amount").toArrow()
@@ -243,9 +245,9 @@ def _clustering(centers: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centers, totals[:, 0], totals[:, 1], means)
 
 
-def _in_order(clustering: Clustering) -> Clustering:
-    kept = [place for place in np.lexsort(clustering.centers.T[::-1]) if clustering.sizes[place]]
-    return Clustering(clustering.centers[kept], clustering.sizes[kept], clustering.scatter[kept], clustering.means[kept])
+def _in_order(fit: Clustering) -> Clustering:
+    kept = [place for place in np.lexsort(fit.centers.T[::-1]) if fit.sizes[place]]
+    return Clustering(fit.centers[kept], fit.sizes[kept], fit.scatter[kept], fit.means[kept])
 
 
 def _mean_distances(x: np.ndarray, anchors: np.ndarray, averaging: np.ndarray) -> np.ndarray:

@@ -29,12 +29,14 @@ def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     return (
         small_table(df.sparkSession, numbered, "pair int, column_a string, column_b string")
         .join(F.broadcast(found), "pair", "left")
-        .select("column_a", "column_b", *named(pairs="coalesce(pairs, 0)", correlation="IF(abs(r) > 1, signum(r), r)"))
+        .selectExpr(
+            "column_a", "column_b", "coalesce(pairs, 0) AS pairs", "IF(abs(r) > 1, signum(r), r) AS correlation"
+        )
     )
 
 
 def correlation_table(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """The full symmetric matrix in long form. ``target_rank`` orders the other columns by strength against ``target``."""
+    """The symmetric matrix in long form. ``target_rank`` orders the other columns by strength against ``target``."""
     half = correlations(df, combinations_with_replacement(columns, 2))
     sides = "array_distinct(array(array(column_a, column_b), array(column_b, column_a)))"
     against_target = f"(column_b = {text(target)} AND column_a <> {text(target)})"

@@ -85,8 +85,11 @@ def daily_missing_rates(exports: Exports, limit_pct: float = MAX_DAILY_MISSING_P
         exports.records()
         .groupBy(*named(received_date=utc_date("received_at")))
         .agg(
-            *named(files="count_if(line_no = 1)", records="count(*)"),
-            *named(**{column: f"count(*) - count({column})" for column in SOURCE_COLUMNS}),
+            *named(
+                files="count_if(line_no = 1)",
+                records="count(*)",
+                **{column: f"count(*) - count({column})" for column in SOURCE_COLUMNS},
+            )
         )
     )
     return (

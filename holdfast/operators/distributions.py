@@ -20,7 +20,8 @@ KERNEL_REACH = 8
 
 
 def _series_table(values: DataFrame, rows: Iterable[tuple], fields: str) -> DataFrame:
-    return small_table(values.sparkSession, rows, f"column_name string, cohort {dict(values.dtypes)['cohort']}, {fields}")
+    cohort_type = dict(values.dtypes)["cohort"]
+    return small_table(values.sparkSession, rows, f"column_name string, cohort {cohort_type}, {fields}")
 
 
 def histograms(df: DataFrame, columns: Sequence[str], cohorts: Column, bins: int = 30) -> DataFrame:
@@ -34,18 +35,25 @@ def histograms(df: DataFrame, columns: Sequence[str], cohorts: Column, bins: int
             rows.append((*series, low, high - low, summary.count, summary.mean, summary.median))
     ranges = _series_table(values, rows, "range_min double, span double, n bigint, mean double, median double")
 
+    bin_no = f"int(least(floor(try_divide({bins} * (value - range_min), span)), {bins - 1}))"
     counts = (
         values.join(F.broadcast(ranges), SERIES)
-        .groupBy(*SERIES, *named(bin_no=f"int(least(floor(try_divide({bins} * (value - range_min), span)), {bins - 1}))"))
+        .groupBy(*SERIES, *named(bin_no=bin_no))
         .agg(*named(customers="count(*)"))
     )
     return (
         ranges.withColumns(derived(bin_no=f"explode(sequence(0, {bins - 1}))", bin_width=f"span / {bins}"))
         .join(F.broadcast(counts), [*SERIES, "bin_no"], "left")
         .fillna(0, "customers")
-        .select(
-            *(*SERIES, "bin_no", "range_min", "bin_width", "customers"),
-            *named(density="try_divide(customers, n * bin_width)", mean_value="mean", median_value="median"),
+        .selectExpr(
+            *SERIES,
+            "bin_no",
+            "range_min",
+            "bin_width",
+            "customers",
+            "try_divide(customers, n * bin_width) AS density",
+            "mean AS mean_value",
+            "median AS median_value",
         )
     )
 
@@ -84,9 +92,12 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], cohorts: Column, poi
     return (
         grids.withColumns(derived(point_no=f"explode(sequence(0, {points - 1}))"))
         .join(F.broadcast(densities), [*SERIES, "point_no"], "left")
-        .select(
-            *(*SERIES, "point_no"),
-            *named(grid_value="start + point_no * step", bandwidth="bandwidth", density="coalesce(density, 0D)"),
+        .selectExpr(
+            *SERIES,
+            "point_no",
+            "start + point_no * step AS grid_value",
+            "bandwidth",
+            "coalesce(density, 0D) AS density",
         )
     )
 

@@ -50,7 +50,7 @@ def stability_index(
         .groupBy(period, "feature")
         .agg(*named(value_count="sum(size)", correction=f"sum({term('now', 'before')} - {term(floor, 'before')})"))
         .join(all_empty, "feature")
-        .select(period, "feature", "value_count", *named(psi="greatest(all_empty + correction, 0D)"))
+        .selectExpr(period, "feature", "value_count", "greatest(all_empty + correction, 0D) AS psi")
     )
 
 

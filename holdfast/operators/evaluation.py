@@ -72,8 +72,12 @@ def classification_metrics(
         _curve_points(scored, groups)
         .groupBy(*groups)
         .agg(
-            *named(cases="sum(positives + negatives)", churners="sum(positives)"),
-            *named(**_confusion_counts("positives", "negatives", threshold), roc_auc=roc_auc),
+            *named(
+                cases="sum(positives + negatives)",
+                churners="sum(positives)",
+                **_confusion_counts("positives", "negatives", threshold),
+                roc_auc=roc_auc,
+            )
         )
         .withColumns(derived(**_RATES))
     )
@@ -90,17 +94,16 @@ def curves(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves of each group, with a point for every distinct score."""
     points = _curve_points(scored, groups)
     totals = points.groupBy(*groups).agg(*named(churners="sum(positives)", stayers="sum(negatives)"))
-    return points.join(totals, list(groups)).select(
-        *(*groups, "point_no"),
-        *named(
-            threshold=PROBABILITY,
-            tp="positives_so_far",
-            fp="negatives_so_far",
-            true_positive_rate="try_divide(positives_so_far, churners)",
-            false_positive_rate="try_divide(negatives_so_far, stayers)",
-            precision_score="positives_so_far / (positives_so_far + negatives_so_far)",
-            prevalence="churners / (churners + stayers)",
-        ),
+    return points.join(totals, list(groups)).selectExpr(
+        *groups,
+        "point_no",
+        f"{PROBABILITY} AS threshold",
+        "positives_so_far AS tp",
+        "negatives_so_far AS fp",
+        "try_divide(positives_so_far, churners) AS true_positive_rate",
+        "try_divide(negatives_so_far, stayers) AS false_positive_rate",
+        "positives_so_far / (positives_so_far + negatives_so_far) AS precision_score",
+        "churners / (churners + stayers) AS prevalence",
     )
 
 
@@ -181,11 +184,17 @@ def fairness_by_group(scored: DataFrame, max_gap: float = MAX_ACCURACY_GAP) -> D
     gap = "max(accuracy) OVER (PARTITION BY attribute) - min(accuracy) OVER (PARTITION BY attribute)"
     return (
         classification_metrics(members, ["attribute", "group_name"])
-        .select(
-            *("attribute", "group_name"),
-            *named(customers="cases", base_rate="churners / cases", prediction_rate="(tp + fp) / cases"),
-            *("accuracy", "precision_score", "recall_score"),
-            *named(roc_auc="coalesce(roc_auc, 0D)", accuracy_gap=gap),
+        .selectExpr(
+            "attribute",
+            "group_name",
+            "cases AS customers",
+            "churners / cases AS base_rate",
+            "(tp + fp) / cases AS prediction_rate",
+            "accuracy",
+            "precision_score",
+            "recall_score",
+            "coalesce(roc_auc, 0D) AS roc_auc",
+            f"{gap} AS accuracy_gap",
         )
         .withColumns(derived(concern=f"accuracy_gap > {double(max_gap)}"))
     )

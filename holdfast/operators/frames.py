@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.sql import quoted, record
 
-TOP_ROWS_SALTS = 256
+LINES_PER_BLOCK = 256
+TOP_ROWS_SETS = 256
 
 
 def melt(
@@ -55,15 +56,33 @@ def spread(df: DataFrame, at_most: int | None = None) -> DataFrame:
     return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, salt: str) -> DataFrame:
+def data_lines(files: DataFrame, lines: str, keep: Sequence[str]) -> DataFrame:
+    """One row of ``line_no`` and ``line`` for each element of the array formula ``lines`` after the first, the header.
+
+    Lines are dealt out in blocks, so that many cores can share the parsing of a long file.
+    """
+    blocks = f"""transform(
+        sequence(0, (size(lines) - 2) DIV {LINES_PER_BLOCK}),
+        block -> slice(lines, block * {LINES_PER_BLOCK} + 2, {LINES_PER_BLOCK})
+    )"""
+    dealt = files.selectExpr(*keep, f"{lines} AS lines").selectExpr(*keep, f"posexplode({blocks}) AS (block, lines)")
+    return (
+        spread(dealt)
+        .selectExpr(*keep, "block", "posexplode(lines) AS (place, line)")
+        .selectExpr(*keep, f"block * {LINES_PER_BLOCK}L + place + 1 AS line_no", "line")
+    )
+
+
+def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group.
 
-    Each group is first cut down within hash slices of the ``salt`` column, so no task sorts a whole hot group.
+    Each group is first cut down within sets of input partitions, so no task sorts a whole hot group.
     """
-    for partition in ([*keys, F.pmod(F.xxhash64(salt), F.lit(TOP_ROWS_SALTS))], keys):
+    rows = df.withColumn("_set", F.spark_partition_id() % TOP_ROWS_SETS)
+    for partition in ([*keys, "_set"], keys):
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        df = df.withColumn("_place", place).where(f"_place <= {limit}").drop("_place")
-    return df
+        rows = rows.withColumn("_place", place).where(f"_place <= {limit}")
+    return rows.drop("_set", "_place")
 
 
 def ranked(df: DataFrame, name: str, order: str) -> DataFrame:

@@ -23,21 +23,26 @@ def gauge_breaches(samples: DataFrame) -> DataFrame:
         .where(f"value > {BREACH_ABOVE_PCT}")
         .groupBy(
             "host_name",
-            *named(gauge="replace(column_name, '_pct')"),
-            *named(severity=f"IF(value < {CRITICAL_FROM_PCT}, 'warning', 'critical')"),
+            *named(
+                gauge="replace(column_name, '_pct')",
+                severity=f"IF(value < {CRITICAL_FROM_PCT}, 'warning', 'critical')",
+            ),
+        )
+        .agg(
+            *named(raised_at="min(ts)", raised_value="min_by(value, ts)", last_breach_at="max(ts)", breaches="count(*)")
         )
-        .agg(*named(raised_at="min(ts)", raised_value="min_by(value, ts)", last_breach_at="max(ts)", breaches="count(*)"))
     )
 
 
 def gauge_metrics(samples: DataFrame) -> DataFrame:
     """Each finite gauge reading as a ``metric_name``, a ``metric_value``, its time and a map of ``tags``."""
     readings = melt(finite_only(without_copies(samples, SAMPLE, GAUGES)), GAUGES, SAMPLE).where("value IS NOT NULL")
-    return readings.select(*named(metric_name="column_name", metric_value="value", ts="ts", tags="map('host', host_name)"))
+    tags = "map('host', host_name)"
+    return readings.selectExpr("column_name AS metric_name", "value AS metric_value", "ts", f"{tags} AS tags")
 
 
 def alive_spells(samples: DataFrame, earlier: DataFrame | None = None, silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
-    """The ``first_beat`` and ``last_beat`` of each stretch in which a host was never silent for over ``silence`` seconds.
+    """The ``first_beat`` and ``last_beat`` of each stretch in which a host paused for ``silence`` seconds at most.
 
     ``earlier`` spells are merged in, so late samples can be added without the samples that came before them.
     """
@@ -65,7 +70,7 @@ def silences(spells: DataFrame, now_micros: int, silence: int = MAX_SILENCE_SECO
     resumed_at = "lead(first_beat) OVER (PARTITION BY host_name ORDER BY first_beat)"
     length = f"(unix_micros(resumed_at) - unix_micros(last_seen_at)) / {MICROS_PER_SECOND}"
     return (
-        spells.select("host_name", *named(last_seen_at="last_beat", resumed_at=resumed_at))
+        spells.selectExpr("host_name", "last_beat AS last_seen_at", f"{resumed_at} AS resumed_at")
         .where(f"resumed_at IS NOT NULL OR {shifted('last_seen_at', silence)} < timestamp_micros({now_micros})")
         .withColumns(derived(silent_seconds=length))
     )

@@ -55,11 +55,14 @@ def score_page(
 def most_recent(log: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` newest predictions, with the country and age from their payloads."""
     newest = log.orderBy(F.desc("ts"), F.desc("prediction_id")).limit(count)
-    return with_payload(ranked(newest, "recency_rank", "ts DESC, prediction_id DESC"), ["geography", "age"]).select(
-        *("prediction_id", "recency_rank"),
-        *named(time_label=utc_clock_text("ts")),
-        *(PROBABILITY, "risk_level", "geography"),
-        *named(age="try_cast(age AS BIGINT)"),
+    return with_payload(ranked(newest, "recency_rank", "ts DESC, prediction_id DESC"), ["geography", "age"]).selectExpr(
+        "prediction_id",
+        "recency_rank",
+        f"{utc_clock_text('ts')} AS time_label",
+        PROBABILITY,
+        "risk_level",
+        "geography",
+        "try_cast(age AS BIGINT) AS age",
     )
 
 

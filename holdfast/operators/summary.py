@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite, is_finite
-from holdfast.functions.sql import literal, named, quoted
+from holdfast.functions.sql import literal, named, quoted, record
 from holdfast.operators.frames import melt
 from holdfast.operators.running import running
 
@@ -135,31 +135,38 @@ def summarize_ranks(
     ``ranks`` gives the wanted 0-based ranks for a number of values. A cohort without rows has an empty summary.
     """
 
-    def cells(numbers: Sequence[int], *keys: str | Column, **figures: str) -> pd.DataFrame:
+    def values(numbers: Sequence[int]) -> DataFrame:
         stacked = ", ".join(f"{number}, CAST({quoted(columns[number])} AS {data_type})" for number in numbers)
-        values = df.selectExpr("cohort", f"stack({len(numbers)}, {stacked}) AS (column_no, value)")
-        content = named(n="count(value)", low="coalesce(min(value), 0)", high="coalesce(max(value), 0)", **figures)
-        return values.withColumn("value", F.expr(finite("value"))).groupBy(*keys).agg(*content).toArrow().to_pandas()
+        long = df.selectExpr("cohort", f"stack({len(numbers)}, {stacked}) AS (column_no, value)")
+        return long.withColumn("value", F.expr(finite("value")))
 
     summaries: dict[tuple[str, Any], Summary] = defaultdict(Summary)
     brackets: list[_Bracket] = []
     keys = ["column_no", "cohort", *(named(cell=FIRST_CELL) if ranks else [])]
-    first = cells(range(len(columns)), *keys, rows="count(*)", total="sum(double(value))", variance="var_pop(value)")
+    moments = {"rows": "count(*)", "total": "sum(double(value))", "variance": "var_pop(value)"}
+    first = _cells(values(range(len(columns))), keys, **moments)
     for (number, cohort), own in first.groupby(["column_no", "cohort"]):
         cohort = cohort if isinstance(cohort, str) else int(cohort)
         summary = summaries[columns[number], cohort] = _moments(own)
         if ranks:
             wanted = [rank for rank in set(ranks(summary.count)) if 0 <= rank < summary.count]
-            brackets += _locate(_Bracket(int(number), cohort, summary, summary.minimum, summary.maximum, 0, wanted), own)
+            everything = _Bracket(int(number), cohort, summary, summary.minimum, summary.maximum, 0, wanted)
+            brackets += _locate(everything, own)
 
     while brackets:
         width = max(CELLS_PER_SCAN // len(brackets), 3)
-        finer = cells(sorted({bracket.column_no for bracket in brackets}), *named(cell=_finer_cell(brackets, width)))
+        finer = _finer_cells(values(sorted({bracket.column_no for bracket in brackets})), brackets, width)
         by_bracket = finer[finer.cell >= 0].groupby(finer.cell // width)
         brackets = [inner for number, own in by_bracket for inner in _locate(brackets[number], own)]
     return summaries
 
 
+def _cells(values: DataFrame, keys: Sequence[str | Column], **figures: str) -> pd.DataFrame:
+    """The number and the extremes of the values in each occupied cell of a grid."""
+    content = named(n="count(value)", low="coalesce(min(value), 0)", high="coalesce(max(value), 0)", **figures)
+    return values.groupBy(*keys).agg(*content).toArrow().to_pandas()
+
+
 def _moments(cells: pd.DataFrame) -> Summary:
     filled = cells[cells.n > 0]
     count, rows = int(filled.n.sum()), int(cells.rows.sum())
@@ -191,16 +198,27 @@ def _locate(bracket: _Bracket, cells: pd.DataFrame) -> Iterator[_Bracket]:
         yield bracket._replace(low=lows[cell].item(), high=highs[cell].item(), below=int(starts[cell]), ranks=ranks)
 
 
-def _finer_cell(brackets: Sequence[_Bracket], width: int) -> str:
-    """A formula that numbers ``width`` equal cells in each bracket in turn; -1 for values outside them all."""
-    branches = []
+def _finer_cells(values: DataFrame, brackets: Sequence[_Bracket], width: int) -> pd.DataFrame:
+    """Count in ``width`` equal cells per bracket, numbered in turn. Values outside all brackets fall in cell -1."""
+    bounds: dict[int, dict[str | int, list[str]]] = defaultdict(lambda: defaultdict(list))
     for number, bracket in enumerate(brackets):
-        cohort, low, high = map(literal, (bracket.cohort, bracket.low, bracket.high))
-        branches.append(
-            f"WHEN column_no = {bracket.column_no} AND value >= {low} AND value <= {high} AND cohort = {cohort} "
-            f"THEN {number * width} + floor((value - {low}) / {literal(bracket.high - bracket.low)} * {width - 1})"
-        )
-    return f"CASE {' '.join(branches)} ELSE -1 END"
+        entry = record(low=literal(bracket.low), high=literal(bracket.high), start=str(number * width))
+        bounds[bracket.column_no][bracket.cohort].append(entry)
+
+    def as_map(entries: dict | list) -> str:
+        if isinstance(entries, list):
+            return f"array({', '.join(entries)})"
+        return "map(" + ", ".join(f"{literal(key)}, {as_map(inner)}" for key, inner in entries.items()) + ")"
+
+    # With the bounds in a constant, the generated code has a branch per bracket of one series, not of all.
+    slots = [f"get(own, {slot})" for slot in range(max(len(own) for of in bounds.values() for own in of.values()))]
+    branches = " ".join(
+        f"WHEN value >= {slot}.low AND value <= {slot}.high "
+        f"THEN {slot}.start + floor((value - {slot}.low) / ({slot}.high - {slot}.low) * {width - 1})"
+        for slot in slots
+    )
+    located = values.withColumn("own", F.expr(f"try_element_at({as_map(bounds)}[column_no], cohort)"))
+    return _cells(located, named(cell=f"CASE {branches} ELSE -1 END"))
 
 
 def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ class RateLimit:
 def client_requests(log: DataFrame) -> DataFrame:
     """The id, time and client of the requests that the limit applies to. Copies of a request may remain."""
     limited = log.where(f"NOT startswith(endpoint, {text(EXEMPT_PREFIX)})")
-    return limited.select("request_id", *named(client_id=_CLIENT_ID), "ts")
+    return limited.selectExpr("request_id", f"{_CLIENT_ID} AS client_id", "ts")
 
 
 def client_verdicts(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
@@ -59,7 +59,7 @@ def client_verdicts(requests: DataFrame, limit: RateLimit = RateLimit()) -> Data
         .agg(*named(requests="count(DISTINCT request_id)"))
         .join(refusals, "client_id", "left")
         .fillna(0, "refused")
-        .select("client_id", "requests", *named(admitted="requests - refused"), *refusals.columns[1:])
+        .selectExpr("client_id", "requests", "requests - refused AS admitted", *refusals.columns[1:])
     )
 
 
@@ -126,7 +126,7 @@ def _overfull_instants(requests: DataFrame, limit: RateLimit) -> DataFrame:
             rows = rows.unionByName(handed_on.drop("arrived").withColumnRenamed("admitted", "arrived"))
         replayed.append(checkpointed(rows.groupBy(*_SLICE).applyInArrow(replay, schema)))
     overfull = reduce(DataFrame.union, replayed).where("admitted < arrived")
-    return overfull.select("client_id", *named(ts="timestamp_micros(micros)"), "arrived", "admitted")
+    return overfull.selectExpr("client_id", "timestamp_micros(micros) AS ts", "arrived", "admitted")
 
 
 def _admissions(micros: np.ndarray, arrived: np.ndarray, limit: RateLimit) -> np.ndarray:

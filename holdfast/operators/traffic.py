@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite
-from holdfast.functions.sql import derived, named, record, text
+from holdfast.functions.sql import named, record, text
 from holdfast.operators.frames import top_rows, without_copies
 from holdfast.sources.payloads import BATCH_ENDPOINT, SINGLE_ENDPOINT
 
@@ -53,7 +53,7 @@ def cumulative_buckets(requests: DataFrame, metric: str, series: str, edges: Seq
     buckets = [record(upper_edge=f"'{edge}'", cumulative_count=f"count_if(value <= {edge})") for edge in edges]
     buckets.append(record(upper_edge="'+Inf'", cumulative_count="count(*)"))
     return (
-        requests.select(*named(series=series, value=f"double({finite(metric)})"))
+        requests.selectExpr(f"{series} AS series", f"double({finite(metric)}) AS value")
         .where("value IS NOT NULL")
         .groupBy("series")
         .agg(*named(buckets=f"array({', '.join(buckets)})", value_sum="sum(value)"))
@@ -74,7 +74,7 @@ def route_performance(log: DataFrame, recent: int = 1000) -> DataFrame:
     timed = without_copies(log.where(f"{DURATION} IS NOT NULL"), REQUEST, [*ROUTE, "duration_ms"])
     figures = {f"{statistic}_duration_ms": f"{statistic}(duration_ms)" for statistic in ("avg", "min", "max")}
     latency = (
-        top_rows(timed, ROUTE, [F.desc("ts"), F.desc("request_id")], recent, salt="request_id")
+        top_rows(timed, ROUTE, [F.desc("ts"), F.desc("request_id")], recent)
         .groupBy(*ROUTE)
         .agg(*named(request_count="count(*)", **figures))
     )
@@ -89,11 +89,13 @@ def sliding_error_rates(log: DataFrame) -> DataFrame:
         without_copies(log.where(IS_SCORING), REQUEST, ["status_code"])
         .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds", "1 minute"))
         .agg(*named(requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})"))
-        .select(
-            *named(window_start="window.start"),
-            *("requests", "errors"),
-            *named(request_rate=f"requests / {WINDOW_SECONDS}", error_rate=f"errors / {WINDOW_SECONDS}"),
-            *named(breached=f"errors > {MAX_ERRORS_PER_WINDOW}"),
+        .selectExpr(
+            "window.start AS window_start",
+            "requests",
+            "errors",
+            f"requests / {WINDOW_SECONDS} AS request_rate",
+            f"errors / {WINDOW_SECONDS} AS error_rate",
+            f"errors > {MAX_ERRORS_PER_WINDOW} AS breached",
         )
     )
 
@@ -105,5 +107,5 @@ def tail_latencies(log: DataFrame, accuracy: int = 2000) -> DataFrame:
         without_copies(log.where(f"{IS_SCORING} AND {DURATION} IS NOT NULL"), REQUEST, ["duration_ms"])
         .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds"))
         .agg(*named(requests="count(*)", p95_ms=f"percentile_approx(duration_ms, 0.95, {accuracy})"))
-        .select(*named(window_start="window.start"), "requests", "p95_ms", *named(severity=severity))
+        .selectExpr("window.start AS window_start", "requests", "p95_ms", f"{severity} AS severity")
     )

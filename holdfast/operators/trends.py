@@ -99,7 +99,8 @@ def days_and_total(log: DataFrame) -> DataFrame:
 
 def risk_counts(log: DataFrame) -> DataFrame:
     """The number of predictions logged with each risk level; all levels appear."""
-    rows = [{"risk_level": text(level), "predictions": f"count_if(risk_level = {text(level)})"} for level in RISK_LEVELS]
+    levels = map(text, RISK_LEVELS)
+    rows = [{"risk_level": name, "predictions": f"count_if(risk_level = {name})"} for name in levels]
     return aggregate_rows(log, rows)
 
 
@@ -112,8 +113,12 @@ def scores_by_dimension(log: DataFrame) -> DataFrame:
         .where("category IS NOT NULL")
         .groupBy("dimension", "category")
         .agg(
-            *named(predictions="count(*)", predicted_churners=_CHURNERS, churn_rate=f"{_CHURNERS} / count(*)"),
-            *named(avg_churn_probability=_MEANS["avg_churn_probability"]),
+            *named(
+                predictions="count(*)",
+                predicted_churners=_CHURNERS,
+                churn_rate=f"{_CHURNERS} / count(*)",
+                avg_churn_probability=_MEANS["avg_churn_probability"],
+            )
         )
     )
 
@@ -124,9 +129,12 @@ def hourly_churn_share(log: DataFrame) -> DataFrame:
     return (
         log.groupBy(F.window("ts", "1 hour"))
         .agg(*named(predictions="count(*)", predicted_churners=_CHURNERS, churn_share=f"{_CHURNERS} / count(*)"))
-        .select(
-            *named(window_start="window.start"),
-            *("predictions", "predicted_churners", "churn_share"),
-            *named(is_unusual=f"churn_share NOT BETWEEN {low}D AND {high}D", is_high=f"churn_share > {HIGH_CHURN_SHARE}D"),
+        .selectExpr(
+            "window.start AS window_start",
+            "predictions",
+            "predicted_churners",
+            "churn_share",
+            f"churn_share NOT BETWEEN {low}D AND {high}D AS is_unusual",
+            f"churn_share > {HIGH_CHURN_SHARE}D AS is_high",
         )
     )

@@ -39,6 +39,8 @@ def score_table(
 
 def check_models(customers: DataFrame, workspace: Workspace, models: Mapping[str, ChurnModel]) -> DataFrame:
     """Run each model over the labelled, complete customers and publish their report cards."""
+    if not models:
+        raise ValueError("There are no saved models to check")
     scored = score_with_each(drop_identifiers(complete(labelled(customers))), models, "model_version")
     # A row without a label counts nowhere, but keeps each model in the report when there is nobody to score.
     versions = small_table(workspace.spark, [(version,) for version in models], "model_version string")
@@ -50,12 +52,13 @@ def screen_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of the uploads that are valid throughout, and the other uploads with the reason."""
     records = checkpointed(upload_records(uploads))
     failures = {rule.column: f"count_if({rule.holds()} IS NOT TRUE) > 0" for rule in SCORING_RULES}
-    invalid = (
-        split_valid(records, SCORING_RULES)[1]
-        .groupBy("upload_id")
-        .agg(*named(invalid_records="count(*)", first_invalid_line="min(line_no)", failed_fields=matching_names(failures)))
-        .withColumns(derived(reason="'invalid_records'"))
+    findings = named(
+        reason="'invalid_records'",
+        invalid_records="count(*)",
+        first_invalid_line="min(line_no)",
+        failed_fields=matching_names(failures),
     )
+    invalid = split_valid(records, SCORING_RULES)[1].groupBy("upload_id").agg(*findings)
     rejected = skipped_uploads(uploads).unionByName(invalid, allowMissingColumns=True)
     return records.join(invalid, "upload_id", "left_anti"), rejected
 
@@ -69,9 +72,15 @@ def score_uploads(
     export = (
         decide(records, model, threshold)
         .withColumns(derived(**wording, churn_prediction="IF(churn_prediction, 'Churn', 'Stay')"))
-        .select(
-            *("upload_id", "line_no", *named(customer_ref=customer_ref("line_no")), *FEATURES),
-            *(PROBABILITY, "churn_prediction", "risk_level", "confidence"),
+        .selectExpr(
+            "upload_id",
+            "line_no",
+            f"{customer_ref('line_no')} AS customer_ref",
+            *FEATURES,
+            PROBABILITY,
+            "churn_prediction",
+            "risk_level",
+            "confidence",
         )
         .sortWithinPartitions("upload_id", "line_no")
     )

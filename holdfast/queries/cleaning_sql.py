@@ -29,7 +29,8 @@ def filled(table: str, keys: str) -> str:
 def cleaned(table: str, keys: str) -> str:
     """A filled table, scaled and encoded."""
     return f"""
-        SELECT {keys}, {each("coalesce((@ - avg(@) OVER ()) / nullif(stddev_pop(@) OVER (), 0), 0) AS @_scaled", MEASURES)},
+        SELECT {keys},
+            {each("coalesce((@ - avg(@) OVER ()) / nullif(stddev_pop(@) OVER (), 0), 0) AS @_scaled", MEASURES)},
             (geography = 'Germany')::INT AS geography_germany, (geography = 'Spain')::INT AS geography_spain,
             (gender = 'Male')::INT AS gender_male, has_cr_card, is_active_member, exited
         FROM {table}"""
@@ -40,13 +41,16 @@ FILL_MISSING_VALUES = filled(CUSTOMERS, "record_id")
 CLEAN_CUSTOMERS = cleaned(f"({FILL_MISSING_VALUES})", "record_id")
 
 _OTHERS = ("has_cr_card", "is_active_member", "geography", "gender")
-_FILLS = f"""{each(f"coalesce(@, {_median('c')}) AS @", MEASURES)}, {each(f"coalesce(@, {_mode('c')}) AS @", _OTHERS)}"""
+_FILLS = f"""
+    {each(f"coalesce(@, {_median('c')}) AS @", MEASURES)}, {each(f"coalesce(@, {_mode('c')}) AS @", _OTHERS)}"""
 _SCALED = "(@ - (SELECT avg(@) FROM fitted)) / (SELECT coalesce(nullif(stddev_pop(@), 0), 1) FROM fitted) AS @_scaled"
-_INDICATOR = "CASE WHEN @ IN (SELECT @ FROM fitted) AND @ > (SELECT min(@) FROM fitted) THEN '@_' || @ END AS @_indicator"
+_INDICATOR = """
+    CASE WHEN @ IN (SELECT @ FROM fitted) AND @ > (SELECT min(@) FROM fitted) THEN '@_' || @ END AS @_indicator"""
 
 APPLY_SAVED_PREPROCESSOR = f"""
     WITH c AS {CUSTOMERS}, fitted AS (SELECT {_FILLS} FROM c)
-    SELECT prediction_id, {each(_SCALED, MEASURES)}, {each("@::BIGINT AS @", _OTHERS[:2])}, {each(_INDICATOR, _OTHERS[2:])}
+    SELECT prediction_id, {each(_SCALED, MEASURES)}, {each("@::BIGINT AS @", _OTHERS[:2])},
+        {each(_INDICATOR, _OTHERS[2:])}
     FROM (SELECT prediction_id, {_FILLS} FROM {PAYLOADS} WHERE customer_data IS NOT NULL)"""
 
 _CLASSES = each("list(DISTINCT @ ORDER BY @) FILTER (@ IS NOT NULL) AS @_classes", _OTHERS[2:])

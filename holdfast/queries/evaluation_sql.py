@@ -9,6 +9,7 @@ _LOGGED = """(
     ) USING (customer_id)
     WHERE model_version IS NOT NULL AND churn_probability BETWEEN 0 AND 1)"""
 _KNOWN = f"(FROM {COMPLETE} WHERE exited IN (0, 1))"
+_GRADE = "if(@_score >= 0.7, 'excellent', if(@_score >= 0.5, 'good', 'poor')) AS @_grade"
 _STATISTICS = ("mean", "min", "max")
 
 EVALUATE_SAVED_MODELS = f"""
@@ -17,14 +18,15 @@ EVALUATE_SAVED_MODELS = f"""
         coalesce(tn / nullif(tn + fp, 0), 0) AS specificity, ranges.* EXCLUDE (model_version),
         CASE WHEN accuracy >= 0.8 THEN 'excellent' WHEN accuracy >= 0.7 THEN 'good' WHEN accuracy >= 0.6 THEN 'fair'
             ELSE 'poor' END AS accuracy_grade,
-        {each("if(@_score >= 0.7, 'excellent', if(@_score >= 0.5, 'good', 'poor')) AS @_grade", ("precision", "recall"))}
+        {each(_GRADE, ("precision", "recall"))}
     FROM {metrics("cases", "model_version")} JOIN (
         SELECT model_version, {each("@(p) FILTER (exited = 1) AS churner_@", _STATISTICS)},
             {each("@(p) FILTER (exited = 0) AS stayer_@", _STATISTICS)}
         FROM cases GROUP BY 1) ranges USING (model_version)"""
 
 MODEL_LEADERBOARD = f"""
-    SELECT * EXCLUDE (tp, fp, fn, tn), row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model_version)::INT AS auc_rank
+    SELECT * EXCLUDE (tp, fp, fn, tn),
+        row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model_version)::INT AS auc_rank
     FROM {metrics(_LOGGED, "model_version")}"""
 
 ROC_PR_CURVES = f"""
@@ -47,7 +49,8 @@ CONFUSION_MATRICES = f"""
     FROM {_LOGGED}, (VALUES (0), (1)) a(actual), (VALUES (0), (1)) b(predicted) GROUP BY 1, 2, 3"""
 
 THRESHOLD_SWEEP = f"""
-    SELECT threshold_pct, count(*) FILTER (is_flagged) AS flagged, count(*) FILTER (is_flagged AND exited = 1) AS caught,
+    SELECT threshold_pct, count(*) FILTER (is_flagged) AS flagged,
+        count(*) FILTER (is_flagged AND exited = 1) AS caught,
         flagged - caught AS false_alarms, count(*) FILTER (exited = 1) - caught AS missed,
         if(threshold_pct = 50, NULL, count(*) FILTER (p >= (threshold_pct - 10) / 100 AND NOT is_flagged)) AS flipped
     FROM (
@@ -63,7 +66,8 @@ FAIRNESS_AUDIT = f"""
             WHEN age <= 65 THEN 'senior' WHEN age <= 100 THEN 'elder' END AS age_group
         FROM {scored(_KNOWN)}),
     members AS ({union(_GROUP_ROWS, ("gender", "geography", "age_group"))})
-    SELECT attribute, group_name, cases AS customers, churners / cases AS base_rate, (tp + fp) / cases AS prediction_rate,
+    SELECT attribute, group_name, cases AS customers, churners / cases AS base_rate, (tp + fp)
+        / cases AS prediction_rate,
         accuracy, precision_score, recall_score, coalesce(roc_auc, 0) AS roc_auc,
         max(accuracy) OVER peers - min(accuracy) OVER peers AS accuracy_gap, accuracy_gap > 0.1 AS concern
     FROM {metrics("members", "attribute, group_name")} WINDOW peers AS (PARTITION BY attribute)"""

@@ -19,7 +19,8 @@ def _production(spark: SparkSession, data_dir: str) -> tuple[LinearModel, DataFr
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete customer's probability, split into one contribution per feature."""
-    explained = shapley.explain(complete(read_customers(spark, data_dir)), [KEY], FEATURES, *_production(spark, data_dir))
+    customers = complete(read_customers(spark, data_dir))
+    explained = shapley.explain(customers, [KEY], FEATURES, *_production(spark, data_dir))
     return explanation.contributions(explained, [KEY], FEATURES)
 
 

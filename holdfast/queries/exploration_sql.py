@@ -14,9 +14,11 @@ def histograms(values: str, bins: int) -> str:
                 max(x) + margin AS hi, count(*) AS n, avg(x) AS mean_value, median(x) AS median_value
             FROM v GROUP BY 1, 2),
         counts AS (
-            SELECT column_name, cohort, least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1})::INT AS bin_no, count(*) AS k
+            SELECT column_name, cohort, least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1})::INT AS bin_no,
+                count(*) AS k
             FROM v JOIN ranges USING (column_name, cohort) GROUP BY ALL)
-        SELECT column_name, cohort, bin_no, lo AS range_min, (hi - lo) / {bins} AS bin_width, coalesce(k, 0) AS customers,
+        SELECT column_name, cohort, bin_no, lo AS range_min, (hi - lo) / {bins} AS bin_width,
+            coalesce(k, 0) AS customers,
             customers / (n * bin_width) AS density, mean_value, median_value
         FROM (SELECT *, unnest(range({bins}))::INT AS bin_no FROM ranges)
         LEFT JOIN counts USING (column_name, cohort, bin_no)"""
@@ -26,7 +28,8 @@ def box_plots(values: str, group: str) -> str:
     """Box-plot statistics of ``x`` by ``column_name`` and a group."""
     return f"""
         WITH v AS (FROM {values} WHERE x IS NOT NULL), boxes AS (
-            SELECT column_name, {group}, count(*) AS value_count, quantile_cont(x, 0.25) AS q1, median(x) AS median_value,
+            SELECT column_name, {group}, count(*) AS value_count, quantile_cont(x, 0.25) AS q1,
+                median(x) AS median_value,
                 quantile_cont(x, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
             FROM v GROUP BY 1, 2)
         SELECT column_name, {group}, value_count, q1, median_value, q3,
@@ -45,7 +48,8 @@ VALUE_SHARES = union(
 
 NUMERIC_HISTOGRAMS = histograms(
     f"""(
-        FROM {long_form(CUSTOMERS, _PLOTTED)}, (VALUES ('all', NULL), ('retained', 0), ('churned', 1)) k(cohort, outcome)
+        FROM {long_form(CUSTOMERS, _PLOTTED)},
+            (VALUES ('all', NULL), ('retained', 0), ('churned', 1)) k(cohort, outcome)
         WHERE outcome IS NULL OR outcome = exited)""",
     30,
 )
@@ -77,11 +81,13 @@ CORRELATION_MATRIX = f"""
             {pearson("a.x", "b.x")} AS correlation
         FROM v a JOIN v b USING (record_id) GROUP BY 1, 2)
     FROM matrix LEFT JOIN (
-        SELECT column_a, column_b, row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, column_a)::INT AS target_rank
+        SELECT column_a, column_b,
+            row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, column_a)::INT AS target_rank
         FROM matrix WHERE column_b = 'exited' AND column_a <> 'exited') USING (column_a, column_b)"""
 
 GEOGRAPHY_PROFILE = f"""
-    SELECT *, {each("avg_@ / nullif(max(avg_@) OVER (), 0) AS relative_@", ("age", "credit_score", "balance", "salary"))}
+    SELECT *,
+        {each("avg_@ / nullif(max(avg_@) OVER (), 0) AS relative_@", ("age", "credit_score", "balance", "salary"))}
     FROM (
         SELECT geography, count(*) AS customers, sum(exited)::BIGINT AS churners, 100 * avg(exited) AS churn_pct,
             {each("avg(@) AS avg_@", ("age", "credit_score", "balance"))}, avg(estimated_salary) AS avg_salary
@@ -91,7 +97,8 @@ _IS_TOP = "@ > (SELECT quantile_cont(@, 0.75) FROM c)"
 
 RULE_SEGMENTS = f"WITH c AS {LABELLED} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS cohort, count(*) AS customers, 100 * count(*) / (SELECT count(*) FROM c) AS share_pct,
-        100 * avg(exited) AS churn_pct, {each("avg(@) AS avg_@", ("age", "balance", "tenure"))} FROM c WHERE {members}"""
+        100 * avg(exited) AS churn_pct, {each("avg(@) AS avg_@", ("age", "balance", "tenure"))} FROM c
+            WHERE {members}"""
     for name, members in {
         "HighValue": each(_IS_TOP, ("balance", "estimated_salary"), " OR "),
         "HighlyActive": "is_active_member = 1 AND has_cr_card = 1 AND num_of_products >= 2",

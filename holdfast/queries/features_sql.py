@@ -28,7 +28,8 @@ def _with_statistics(table: str) -> str:
 
 _AGE_BIN = _fixed_bin("age", [0, 30, 40, 50, 60, 100])
 _RATIOS = """
-    balance / nullif(tenure + 1, 0) AS tenure_balance_ratio, balance / nullif(estimated_salary + 1, 0) AS balance_to_salary,
+    balance / nullif(tenure + 1, 0) AS tenure_balance_ratio, balance
+        / nullif(estimated_salary + 1, 0) AS balance_to_salary,
     credit_score / nullif(age, 0) AS credit_score_to_age, tenure / nullif(age, 0) AS tenure_to_age,
     num_of_products / nullif(tenure + 1, 0) AS products_per_tenure,
     balance / nullif(num_of_products, 0) AS balance_per_product, age::DOUBLE - tenure AS age_when_joined"""
@@ -74,7 +75,8 @@ BUILD_FEATURES = f"WITH filled AS ({FILL_MISSING_VALUES}) {derived_features('fil
 CATEGORY_INDICATORS = f"""
     WITH named AS (
         SELECT record_id, {_AGE_BIN} AS code, CASE WHEN balance = 0 THEN 'Zero' WHEN balance IS NOT NULL THEN
-            ['Low', 'Medium', 'High', 'VeryHigh'][1 + len([e FOR e IN funded_edges[2:-2] IF e < balance])] END AS category
+            ['Low', 'Medium', 'High', 'VeryHigh'][1 + len([e FOR e IN funded_edges[2:-2] IF e < balance])]
+                END AS category
         FROM {_with_statistics(CUSTOMERS)})
     SELECT record_id, ['Young', 'Adult', 'MiddleAge', 'Senior', 'Elder'][code + 1] AS age_band, code AS age_band_code,
         code = 0 AS age_young, code = 1 AS age_adult, code = 2 AS age_middle_age, code = 3 AS age_senior,
@@ -90,7 +92,8 @@ _POWERED = ("age", "credit_score", "balance", "estimated_salary", "tenure")
 INTERACTION_POWER_FEATURES = f"""
     SELECT record_id, {_PRODUCTS}, {each("pow(@, 2) AS @_squared, pow(@, 3) AS @_cubed", _POWERED)} FROM {CUSTOMERS}"""
 
-_ZSCORE_ROWS = f"SELECT record_id, '@_zscore' AS feature, {_ZSCORE} AS feature_value FROM c QUALIFY stddev_samp(@) OVER () > 0"
+_ZSCORE_ROWS = f"""
+    SELECT record_id, '@_zscore' AS feature, {_ZSCORE} AS feature_value FROM c QUALIFY stddev_samp(@) OVER () > 0"""
 _LOG_ROWS = """
     SELECT record_id, '@_log', ln(1 + abs(@)) FROM c WHERE (
         SELECT min(@) > 0 AND abs(avg(pow(@ - mean, 3)) / pow(nullif(stddev_pop(@), 0), 3)) > 1

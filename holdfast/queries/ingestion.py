@@ -26,8 +26,15 @@ def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = preparation.load_exports(_exports(spark, data_dir), Workspace.fresh(spark, "load")).rows
     column_counts = {f"{kind}_columns": f"bigint(cardinality({kind}))" for kind in ("missing", "extra", "mistyped")}
     return verdicts.select(
-        *("file_id", "records", *named(**column_counts), "duplicate_ids", "range_errors", "category_errors"),
-        *("negative_balances", "unusual_churn", "accepted"),
+        "file_id",
+        "records",
+        *named(**column_counts),
+        "duplicate_ids",
+        "range_errors",
+        "category_errors",
+        "negative_balances",
+        "unusual_churn",
+        "accepted",
     )
 
 

@@ -21,7 +21,8 @@ _CELLS = """[
 _NAMES = [spelling(column) for column in SOURCE]
 _FILES = f"""
     files AS (
-        SELECT file_id, received_at, [{_CELLS} FOR line IN regexp_split_to_array(body, '\\r?\\n') IF line <> ''] AS lines
+        SELECT file_id, received_at,
+            [{_CELLS} FOR line IN regexp_split_to_array(body, '\\r?\\n') IF line <> ''] AS lines
         FROM (
             SELECT *, coalesce(regexp_replace(try(decode(content)), '^' || chr(65279), ''), {_LATIN_1}, '') AS body
             FROM customer_files)),
@@ -46,7 +47,8 @@ _VERDICTS = f"""
             + count(*) FILTER (c.gender NOT IN ('Female', 'Male')) AS category_errors,
         count(*) FILTER (r.balance < 0) AS negative_balances,
         coalesce(avg({number("c.exited")}) NOT BETWEEN 0.05 AND 0.5, false) AS unusual_churn,
-        records > 0 AND missing_columns + mistyped_columns + duplicate_ids + range_errors + category_errors = 0 AS accepted
+        records > 0
+            AND missing_columns + mistyped_columns + duplicate_ids + range_errors + category_errors = 0 AS accepted
     FROM (
         SELECT file_id, len([name FOR name IN {_NAMES} IF name NOT IN coalesce(lines[1], [])]) AS missing,
             list_unique([name FOR name IN coalesce(lines[1], []) IF name NOT IN {_NAMES}])::BIGINT AS extra
@@ -59,7 +61,8 @@ READ_CUSTOMER_FILES = f"WITH {_FILES} SELECT * EXCLUDE (received_at) FROM record
 LOAD_CUSTOMER_FILES = f"WITH {_FILES} {_VERDICTS}"
 
 _DAY_ROWS = """
-    SELECT (received_at AT TIME ZONE 'UTC')::DATE AS received_date, '@' AS column_name, count(DISTINCT file_id) AS files,
+    SELECT (received_at AT TIME ZONE 'UTC')::DATE AS received_date, '@' AS column_name,
+        count(DISTINCT file_id) AS files,
         count(*) AS records, count(*) - count(@) AS missing, 100 * missing / count(*) AS missing_pct,
         missing_pct < 5 AS acceptable
     FROM records GROUP BY received_date"""

@@ -13,7 +13,8 @@ BUCKET_HISTOGRAMS = f"""
         count(*) FILTER (edge IS NULL OR x <= edge) AS cumulative_count, sum(x) AS value_sum
     FROM (
         SELECT 'duration_ms' AS metric_name, http_method || ' ' || endpoint AS series, duration_ms AS x,
-            unnest([5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000, NULL]) AS edge FROM {_REQUESTS}
+            unnest([5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000, NULL]) AS edge
+                FROM {_REQUESTS}
         UNION ALL SELECT 'batch_size', 'all', batch_size,
             unnest([1, 5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, NULL]) FROM {_REQUESTS})
     WHERE isfinite(x) GROUP BY 1, 2, 3"""
@@ -31,8 +32,8 @@ def _replay(log: str, events: str, tallies: dict[str, tuple[str, int, int]], rul
     """Rules evaluated at every 15-second tick, over counts of events from and to so many seconds before it."""
     counts = ", ".join(f"count(*) FILTER ({counted}) AS {name}_n" for name, (counted, _, _) in tallies.items())
     sums = ", ".join(
-        f"coalesce(sum({name}_n) OVER (ORDER BY t ROWS BETWEEN {start // 15 - 1} PRECEDING AND {end // 15} PRECEDING), 0)"
-        f" AS {name}"
+        f"""coalesce(sum({name}_n) OVER (
+            ORDER BY t ROWS BETWEEN {start // 15 - 1} PRECEDING AND {end // 15} PRECEDING), 0) AS {name}"""
         for name, (_, start, end) in tallies.items()
     )
     true_ticks = " UNION ALL ".join(
@@ -45,7 +46,8 @@ def _replay(log: str, events: str, tallies: dict[str, tuple[str, int, int]], rul
                 SELECT unnest(range((epoch_us(min(ts)) + 14999999) // 15000000, epoch_us(max(ts)) // 15000000 + 1)) AS t
                 FROM {log})
             LEFT JOIN (SELECT (epoch_us(ts) + 14999999) // 15000000 AS t, {counts} FROM {events} GROUP BY 1) USING (t))
-        SELECT rule_name, severity, to_timestamp(15 * min(t)) AS pending_at, to_timestamp(15 * min(t) + held) AS fired_at,
+        SELECT rule_name, severity, to_timestamp(15 * min(t)) AS pending_at,
+            to_timestamp(15 * min(t) + held) AS fired_at,
             to_timestamp(15 * max(t)) AS last_true_at
         FROM (SELECT *, t - row_number() OVER (PARTITION BY rule_name ORDER BY t) AS run FROM ({true_ticks}))
         GROUP BY rule_name, severity, held, run HAVING 15 * (max(t) - min(t)) >= held"""
@@ -123,7 +125,8 @@ ACTIVE_ALERTS_STREAM = f"""
     SELECT host_name, title, severity, call_id, message, opened_at FROM ({ALERT_EPISODES}) WHERE resolved_at IS NULL"""
 
 APPEND_METRIC_LOG = f"""
-    SELECT host_name, ts, gauge || '_pct' AS metric_name, x AS metric_value, json_object('host', host_name)::VARCHAR AS tags
+    SELECT host_name, ts, gauge || '_pct' AS metric_name, x AS metric_value,
+        json_object('host', host_name)::VARCHAR AS tags
     FROM {_READINGS}"""
 
 EVENT_COUNTERS_STREAM = f"""

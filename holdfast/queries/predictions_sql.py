@@ -79,7 +79,8 @@ RISK_DISTRIBUTION = union(
 WEEK_OVER_WEEK = f"""
     SELECT log_date, total_churners / total_predictions AS daily_rate,
         avg(daily_rate) OVER (ORDER BY log_date ROWS 6 PRECEDING) AS current_rate,
-        coalesce(avg(daily_rate) OVER (ORDER BY log_date ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING), 0) AS previous_rate,
+        coalesce(avg(daily_rate) OVER (ORDER BY log_date ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING), 0)
+            AS previous_rate,
         if(previous_rate = 0, 0, 100 * (current_rate - previous_rate) / previous_rate) AS change_pct,
         (sum(total_predictions) OVER (ORDER BY log_date))::BIGINT AS predictions_to_date,
         (sum(total_churners) OVER (ORDER BY log_date))::BIGINT AS churners_to_date
@@ -98,7 +99,8 @@ def _weekly_psi(feature: str) -> str:
     place = f"list_unique([edge FOR edge IN edges IF edge < {feature}])" if is_measure else feature
     return f"""(
         WITH cuts AS (SELECT {edges} AS edges FROM c),
-        b AS (SELECT {place} AS bin, count(*) / sum(count(*)) OVER () AS b FROM c, cuts WHERE {feature} NOTNULL GROUP BY 1),
+        b AS (SELECT {place} AS bin, count(*) / sum(count(*)) OVER () AS b FROM c, cuts WHERE {feature} NOTNULL
+            GROUP BY 1),
         w AS (SELECT week_start, {place} AS bin, count(*) AS n FROM sent, cuts WHERE {feature} NOTNULL GROUP BY 1, 2),
         weeks AS (SELECT week_start, sum(n)::BIGINT AS value_count FROM w WHERE EXISTS (FROM b) GROUP BY 1)
         SELECT week_start, '{feature}' AS feature, value_count, sum((now - before) * ln(now / before)) AS psi

@@ -30,7 +30,8 @@ def check_customer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_customer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the load rules and of the stricter data-dictionary rules."""
-    return quality.rule_violations(read_customers(spark, data_dir), {"load": LOAD_RULES, "dictionary": DICTIONARY_RULES})
+    rule_sets = {"load": LOAD_RULES, "dictionary": DICTIONARY_RULES}
+    return quality.rule_violations(read_customers(spark, data_dir), rule_sets)
 
 
 def check_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

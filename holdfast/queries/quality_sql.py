@@ -36,10 +36,13 @@ CHECK_CUSTOMER_RULES = " UNION ALL ".join(
     for column, condition in rules.items()
 )
 
-_WITHOUT_NAN = f"(SELECT * EXCLUDE (record_id) REPLACE ({each('if(isnan(@), NULL, @) AS @', AMOUNTS)}) FROM bank_customers)"
+_WITHOUT_NAN = f"""
+    (SELECT * EXCLUDE (record_id) REPLACE ({each('if(isnan(@), NULL, @) AS @', AMOUNTS)}) FROM bank_customers)"""
 _GAPS = each("(@ IS NULL)::INT", SOURCE, " + ")
-_HIGH_MISSING = "SELECT 'high_missing', '@', 100 * count(*) FILTER (@ IS NULL) / nullif(count(*), 0) AS m, m > 10 FROM c"
-_MIXED = f"SELECT 'mixed_types', '@', count(*) FILTER (regexp_full_match(@, {NUMBER})) AS m, m > 0 AND m < count(@) FROM c"
+_HIGH_MISSING = """
+    SELECT 'high_missing', '@', 100 * count(*) FILTER (@ IS NULL) / nullif(count(*), 0) AS m, m > 10 FROM c"""
+_MIXED = f"""
+    SELECT 'mixed_types', '@', count(*) FILTER (regexp_full_match(@, {NUMBER})) AS m, m > 0 AND m < count(@) FROM c"""
 
 CHECK_DATA_QUALITY = f"""
     WITH c AS {_WITHOUT_NAN}, checks(check_name, column_name, measure, failed) AS (
@@ -68,7 +71,8 @@ _MISSING_ROW = """
 
 MISSING_VALUE_REPORT = f"""
     WITH c AS {_WITHOUT_NAN} {union(_MISSING_ROW, SOURCE)}
-    UNION ALL SELECT '*', count(*) FILTER (gaps > 0), coalesce(sum(gaps), 0)::BIGINT, coalesce(100 * avg(sign(gaps)), 0), NULL
+    UNION ALL SELECT '*', count(*) FILTER (gaps > 0), coalesce(sum(gaps), 0)::BIGINT,
+        coalesce(100 * avg(sign(gaps)), 0), NULL
     FROM (SELECT {_GAPS} AS gaps FROM c)"""
 
 _VALUES = f"""

@@ -16,7 +16,8 @@ SCORE_CUSTOMERS = f"""
 _UPLOADS = scored(f"(FROM ({COERCE_UPLOADS}) QUALIFY bool_and({IS_VALID}) OVER (PARTITION BY upload_id))")
 
 SCORE_UPLOADS_TO_CSV = f"""
-    SELECT upload_id, line_no, printf('CUST-%03d', line_no) AS customer_ref, credit_score, geography, gender, age, tenure,
+    SELECT upload_id, line_no, printf('CUST-%03d', line_no) AS customer_ref, credit_score, geography, gender, age,
+        tenure,
         balance, num_of_products, {each("if(@ = 1, 'Yes', 'No') AS @", ("has_cr_card", "is_active_member"))},
         estimated_salary, p AS churn_probability, if(p >= 0.7, 'Churn', 'Stay') AS churn_prediction, {_GRADING}
     FROM {_UPLOADS}"""

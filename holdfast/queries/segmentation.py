@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.customers import KEY, MEASURES
+from holdfast.customers import KEY, MEASURES, labelled
 from holdfast.models.linear import saved_model
 from holdfast.operators import distributions, segments
+from holdfast.operators.exploration import group_profile
 from holdfast.plans import analysis
 from holdfast.sources.tables import read_customers, read_table
 from holdfast.sources.workspace import Workspace
@@ -59,6 +60,17 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.withColumnRenamed("cohort", "segment_id")
 
 
+def segment_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histograms of the six measures in each saved segment."""
+    histograms = distributions.histograms(_assigned(spark, data_dir), MEASURES, F.array("segment_id"), bins=20)
+    return histograms.withColumnRenamed("cohort", "segment_id")
+
+
+def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled customers and churners of each saved segment, with its mean measures relative to the highest."""
+    return group_profile(labelled(_assigned(spark, data_dir)), "segment_id", {measure: measure for measure in MEASURES})
+
+
 def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing actions for every customer, as their segment's profile calls for them."""
     assigned = _assigned(spark, data_dir)

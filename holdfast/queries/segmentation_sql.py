@@ -1,7 +1,17 @@
 """The queries about saved segments in DuckDB SQL."""
 
-from holdfast.queries.exploration_sql import box_plots
-from holdfast.queries.shared_sql import COMPLETE, CUSTOMERS, MEASURES, NUMERIC, RISK_LEVEL, each, long_form, scored, union
+from holdfast.queries.exploration_sql import box_plots, histograms
+from holdfast.queries.shared_sql import (
+    COMPLETE,
+    CUSTOMERS,
+    MEASURES,
+    NUMERIC,
+    RISK_LEVEL,
+    each,
+    long_form,
+    scored,
+    union,
+)
 
 STANDARD_UNITS = f"""
     SELECT record_id, {each("coalesce((@ - avg(@) OVER ()) / nullif(stddev_pop(@) OVER (), 0), 0) AS @", NUMERIC)}
@@ -9,7 +19,8 @@ STANDARD_UNITS = f"""
 
 _MEMBERS = f"""members AS (
     FROM {CUSTOMERS} JOIN (
-        SELECT record_id, first(segment_id ORDER BY {each("pow(z.@ - s.@, 2)", NUMERIC, " + ")}, segment_id) AS segment_id
+        SELECT record_id,
+            first(segment_id ORDER BY {each("pow(z.@ - s.@, 2)", NUMERIC, " + ")}, segment_id) AS segment_id
         FROM ({STANDARD_UNITS}) z, segment_centers s GROUP BY record_id) USING (record_id))"""
 
 SEGMENT_PROFILES = f"""
@@ -28,6 +39,16 @@ SEGMENT_MIX = f"WITH {_MEMBERS} {union(_MIX_ROWS, ('geography', 'gender'))}"
 
 SEGMENT_BOX_STATS = f"WITH {_MEMBERS} FROM ({box_plots(long_form('members', MEASURES), 'segment_id')})"
 
+SEGMENT_HISTOGRAMS = f"""
+    WITH {_MEMBERS} SELECT * RENAME (cohort AS segment_id)
+    FROM ({histograms(long_form("(SELECT *, segment_id AS cohort FROM members)", MEASURES), 20)})"""
+
+SEGMENT_COMPARISON = f"""
+    WITH {_MEMBERS}
+    SELECT segment_id, count(*) AS customers, sum(exited)::BIGINT AS churners, 100 * avg(exited) AS churn_pct,
+        {each("avg(@) AS avg_@", MEASURES)}, {each("avg(@) / nullif(max(avg(@)) OVER (), 0) AS relative_@", MEASURES)}
+    FROM members WHERE exited IN (0, 1) GROUP BY segment_id"""
+
 SEGMENT_ACTIONS = f"""
     WITH {_MEMBERS}
     SELECT record_id, action_code, segment_id

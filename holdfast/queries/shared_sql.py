@@ -79,7 +79,8 @@ TERM_VALUE = f"""CASE t.feature WHEN 'intercept' THEN 1
 def scored(table: str, versions: str = "t.model_version = '2.0.0'") -> str:
     """A table of distinct customers with each chosen model's version and probability ``p``."""
     return f"""(
-        SELECT c.*, t.model_version, 1 / (1 + exp(-sum(weight * ({TERM_VALUE} - center) / spread ORDER BY term_no))) AS p
+        SELECT c.*, t.model_version, 1
+            / (1 + exp(-sum(weight * ({TERM_VALUE} - center) / spread ORDER BY term_no))) AS p
         FROM {table} c, model_terms t WHERE {versions} GROUP BY ALL)"""
 
 
@@ -89,9 +90,11 @@ def metrics(table: str, groups: str) -> str:
         SELECT {groups}, count(*) AS cases, count(*) FILTER (exited = 1) AS churners,
             count(*) FILTER (exited = 1 AND p > 0.5) AS tp, count(*) FILTER (exited = 0 AND p > 0.5) AS fp,
             churners - tp AS fn, cases - churners - fp AS tn, (tp + tn) / cases AS accuracy,
-            coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score, coalesce(tp / nullif(churners, 0), 0) AS recall_score,
+            coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
+                coalesce(tp / nullif(churners, 0), 0) AS recall_score,
             coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1_score,
-            (sum(mid_rank * exited) - churners * (churners + 1) / 2) / nullif(churners * (cases - churners), 0) AS roc_auc
+            (sum(mid_rank * exited) - churners * (churners + 1) / 2)
+                / nullif(churners * (cases - churners), 0) AS roc_auc
         FROM (
             SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY p)
                 + (count(*) OVER (PARTITION BY {groups}, p) - 1) / 2 AS mid_rank

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from holdfast.customers import FEATURES, SCORING_RULES, SPELLINGS, TYPES
 from holdfast.functions.parsing import json_content, json_envelope, to_double, to_whole_number
 from holdfast.functions.rules import failed_columns
-from holdfast.functions.sql import derived, named, record
+from holdfast.functions.sql import derived, record
 from holdfast.operators.frames import spread
 
 SINGLE_ENDPOINT = "/predict"
@@ -86,9 +86,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
             )
         )
         .withColumns(derived(reason=reason))
-        .select(
-            *("request_id", "ts", "endpoint", "prediction_type", "records", "reason", "failed_fields"),
-            *named(body="IF(reason IS NULL, NULL, body)"),
+        .selectExpr(
+            "request_id",
+            "ts",
+            "endpoint",
+            "prediction_type",
+            "records",
+            "reason",
+            "failed_fields",
+            "IF(reason IS NULL, NULL, body) AS body",
         )
     )
 

@@ -52,6 +52,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark wrote a table there to the end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in an existing folder."""
+    file_system, location = _locate(spark, path)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document, such as fitted statistics."""
     file_system, location = _locate(spark, path)

@@ -75,11 +75,9 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after batch ``as_of``, by default after the last one that finished."""
-        state = storage.read_document(self.spark, f"{self.path}/_latest.json", "stored table")
-        last = state["batch"] if as_of is None else as_of
-        schema = StructType.fromJson(state["schema"])
+        last = self._last_finished() if as_of is None else as_of
         folders = [self._folder(batch) for batch in range(last - last % SNAPSHOT_EVERY, last + 1)]
-        changes = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        changes = self.spark.read.option("basePath", self.path).parquet(*folders)
         return (self._newest(changes) if len(folders) > 1 else changes).where("NOT removed").drop("removed", "batch")
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
@@ -92,8 +90,13 @@ class KeyedTable:
             kept = self.read(batch - 1).withColumns({"removed": F.lit(False), "batch": F.lit(batch - 1)})
             changes = self._newest(changes.withColumn("batch", F.lit(batch)).unionByName(kept)).where("NOT removed")
         changes.write.mode("overwrite").parquet(self._folder(batch))
-        state = {"batch": batch, "schema": changes.schema.jsonValue()}
-        storage.write_document(self.spark, f"{self.path}/_latest.json", state)
+
+    def _last_finished(self) -> int:
+        names = storage.children(self.spark, storage.require(self.spark, self.path, "stored table"))
+        for batch in sorted((int(name.removeprefix("batch=")) for name in names if "=" in name), reverse=True):
+            if storage.is_finished(self.spark, self._folder(batch)):
+                return batch
+        raise FileNotFoundError(f"No batch has finished at {self.path}")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

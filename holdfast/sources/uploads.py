@@ -8,7 +8,7 @@ from holdfast.customers import FEATURES, SPELLINGS, TYPES
 from holdfast.functions.numeric import matching_names
 from holdfast.functions.parsing import to_type
 from holdfast.functions.sql import derived, named, text
-from holdfast.operators.frames import spread
+from holdfast.operators.frames import data_lines
 
 _IS_CSV = "file_name RLIKE " + text(r"(?i)\.csv\z")
 _HAS_TEXT = text(r"(?U)\S")
@@ -36,16 +36,11 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     Header names match in any case and order, cells are trimmed, and integers lose their fraction.
     """
     usable_lines = "IF(array_contains(positions, -1), NULL, lines)"
-    lines = (
-        _with_layout(uploads.where(_IS_CSV))
-        .selectExpr("upload_id", "positions", f"posexplode({usable_lines}) AS (line_no, line)")
-        .where("line_no > 0")
-    )
+    lines = data_lines(_with_layout(uploads.where(_IS_CSV)), usable_lines, keep=["upload_id", "positions"])
     cells = {column: f"btrim(get(cells, positions[{place}]), {_PADDING})" for place, column in enumerate(FEATURES)}
     return (
-        spread(lines)
-        .withColumns(derived(cells="split(line, ',')"))
-        .select("upload_id", *named(line_no="bigint(line_no)", **cells))
+        lines.withColumns(derived(cells="split(line, ',')"))
+        .select("upload_id", "line_no", *named(**cells))
         .withColumns(derived(**{column: to_type(column, TYPES[column]) for column in FEATURES}))
     )
 

@@ -35,7 +35,7 @@ class Workspace:
 
     def has_table(self, name: str) -> bool:
         """Whether a table was written to the end."""
-        return storage.exists(self.spark, self.path("tables", name, "_SUCCESS"))
+        return storage.is_finished(self.spark, self.path("tables", name))
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a Parquet table in place of its last edition, and return the stored copy."""

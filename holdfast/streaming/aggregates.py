@@ -23,7 +23,8 @@ def daily_metrics(predictions: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep the daily rollup of the prediction log. The state is one row per date."""
     name = "live_daily_metrics"
     table = DatedTable(workspace.spark, workspace.path("tables", name))
-    return StreamJob(workspace, name, trends.daily_rollup(predictions), lambda days, _: table.replace_dates(days), table)
+    rollup = trends.daily_rollup(predictions)
+    return StreamJob(workspace, name, rollup, lambda changed_days, _: table.replace_dates(changed_days), table)
 
 
 def churn_shares(predictions: DataFrame, workspace: Workspace) -> StreamJob:

@@ -72,7 +72,9 @@ def open_alerts(calls: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(workspace, "open_alerts", calls, store, table)
 
 
-def throttled_requests(log: DataFrame, workspace: Workspace, limit: throttle.RateLimit = throttle.RateLimit()) -> StreamJob:
+def throttled_requests(
+    log: DataFrame, workspace: Workspace, limit: throttle.RateLimit = throttle.RateLimit()
+) -> StreamJob:
     """Keep the requests that the rate limit refuses.
 
     Each client is replayed from its earliest new request, starting from its admissions in the window before. For rows
@@ -82,8 +84,7 @@ def throttled_requests(log: DataFrame, workspace: Workspace, limit: throttle.Rat
     refused = _table(workspace, "refused_requests", ["request_id"])
 
     def store(arrived: DataFrame, batch: int) -> None:
-        arrived = storage.checkpointed(arrived.distinct())
-        history.append(arrived, ["request_id"])
+        history.append(arrived.distinct(), ["request_id"])
         if not batch:
             refused.upsert(throttle.refused_requests(arrived, limit), batch)
             return

@@ -95,6 +95,7 @@ _BODIES = [
     ("/predict/batch", json.dumps({"customers": [payload(Age=18 + n % 80) for n in range(1001)], "note": 1})),
 ]
 
+_PREDICTION = {"ts": at(0), "prediction_type": "single", "customer_id": 77, "model_version": "1.0.0"}
 _PREDICTIONS = [
     *({"churn_probability": p} for p in (0.0, 0.1, 0.3, 0.5, 0.7, 1.0, -0.1, 1.5, NAN, INF, None)),
     {"churn_probability": 0.9, "model_version": "one class", "risk_level": "high", "confidence": NAN},
@@ -114,7 +115,7 @@ _PREDICTIONS = [
 ]
 
 _REQUESTS = [
-    *({"ts": at(DAY + n), "status_code": 500 + n % 4, "duration_ms": 2000.0 + 4000 * (n % 15 == 0)} for n in range(600)),
+    *({"ts": at(DAY + n), "status_code": 500 + n % 4, "duration_ms": 2000 if n % 15 else 6000} for n in range(600)),
     *({"duration_ms": duration} for duration in (NAN, INF, -INF, None, 0.0, 5.0, 10000.0)),
     {"http_method": "post", "status_code": None, "error_type": "", "batch_size": 0},
     {"endpoint": "/never/finished", "status_code": 404},
@@ -141,6 +142,11 @@ _CALLS = [
     ("resolve", "info", 6),
 ]
 
+
+def _delivered_twice(rows) -> list[dict]:
+    return 2 * list(rows)
+
+
 ODD_ROWS = {
     "bank_customers": [{**CUSTOMER, "record_id": n, **row} for n, row in enumerate(_CUSTOMERS * 2)],
     "review_profiles": [{**CUSTOMER, "profile_id": n, **row} for n, row in enumerate(_CUSTOMERS)],
@@ -152,21 +158,18 @@ ODD_ROWS = {
         {"upload_id": n, "file_name": name, "uploaded_at": at(0), "content": content}
         for n, (name, content) in enumerate(_UPLOADS)
     ],
-    "score_requests": 2
-    * [{"request_id": f"odd-{n}", "ts": at(n), "endpoint": path, "body": body} for n, (path, body) in enumerate(_BODIES)],
-    "prediction_log": [
-        {"prediction_id": n, "ts": at(0), "prediction_type": "single", "customer_id": 77, "model_version": "1.0.0", **row}
-        for n, row in enumerate(_PREDICTIONS)
-    ],
-    "request_log": 2
-    * [
+    "score_requests": _delivered_twice(
+        {"request_id": f"odd-{n}", "ts": at(n), "endpoint": endpoint, "body": body}
+        for n, (endpoint, body) in enumerate(_BODIES)
+    ),
+    "prediction_log": [{**_PREDICTION, "prediction_id": n, **row} for n, row in enumerate(_PREDICTIONS)],
+    "request_log": _delivered_twice(
         {"request_id": n, "ts": at(DAY), "http_method": "POST", "endpoint": "/predict", **row}
         for n, row in enumerate(_REQUESTS)
-    ],
-    "host_samples": 2 * [{"host_name": "odd", "is_up": True, **row} for row in _SAMPLES],
-    "alert_calls": 2
-    * [
+    ),
+    "host_samples": _delivered_twice({"host_name": "odd", "is_up": True, **row} for row in _SAMPLES),
+    "alert_calls": _delivered_twice(
         {"call_id": n, "ts": at(seconds), "host_name": "odd", "title": "", "call_type": kind, "severity": severity}
         for n, (kind, severity, seconds) in enumerate(_CALLS)
-    ],
+    ),
 }

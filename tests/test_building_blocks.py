@@ -52,16 +52,16 @@ def test_running_totals_carry_across_ranges(spark, many_partitions):
     rows = pd.DataFrame({"key": random.choice(["hot"] * 6 + ["a", "b", None], 900), "step": random.permutation(900)})
     rows["amount"] = random.integers(-50, 50, 900)
     table = spark.createDataFrame(pa.table(rows))
-    result = running(table, ["key"], [F.desc("step")], sums={"total": "amount"}, minima={"low": "IF(amount > 45, step, NULL)"})
-    window = "OVER (PARTITION BY key ORDER BY step DESC)"
-    assert_same(result, table.selectExpr("*", f"sum(amount) {window} total", f"min(IF(amount > 45, step, NULL)) {window} low"))
+    rare_step, window = "IF(amount > 45, step, NULL)", "OVER (PARTITION BY key ORDER BY step DESC)"
+    result = running(table, ["key"], [F.desc("step")], sums={"total": "amount"}, minima={"low": rare_step})
+    assert_same(result, table.selectExpr("*", f"sum(amount) {window} AS total", f"min({rare_step}) {window} AS low"))
 
 
 def test_top_rows_are_those_of_a_plain_window(spark):
     table = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, id % 7) AS key", "id * 37 % 101 AS score")
     place = "row_number() OVER (PARTITION BY key ORDER BY score DESC, id) AS place"
     expected = table.selectExpr("*", place).where("place <= 3").drop("place")
-    assert_same(top_rows(table, ["key"], [F.desc("score"), "id"], 3, salt="id"), expected)
+    assert_same(top_rows(table, ["key"], [F.desc("score"), "id"], 3), expected)
 
 
 def test_small_tables_are_checked_before_they_are_fetched(spark):

@@ -69,7 +69,8 @@ def test_approximate_profile_keeps_its_error_bounds(spark, medium_dir):
         assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
         assert row.distinct_values == pytest.approx(len(set(values)), rel=0.05, abs=1)
         for q, found in zip((0.25, 0.5, 0.75), (row.q25, row.median_value, row.q75)):
-            assert values[math.floor((q - 0.001) * len(values)) - 2] <= found <= values[math.ceil((q + 0.001) * len(values))]
+            first, last = math.floor((q - 0.001) * len(values)) - 2, math.ceil((q + 0.001) * len(values))
+            assert values[first] <= found <= values[last]
 
 
 def test_column_profile_counts_exactly(spark, odd_dir):
@@ -78,7 +79,8 @@ def test_column_profile_counts_exactly(spark, odd_dir):
     assert {row.column_name for row in result} == set(SOURCE_COLUMNS)
     for row in result:
         values = rows[row.column_name]
-        assert (row.total_rows, row.null_count, row.distinct_values) == (len(rows), values.isna().sum(), values.nunique())
+        assert (row.total_rows, row.null_count) == (len(rows), values.isna().sum())
+        assert row.distinct_values == values.nunique()
         examples = set(row.examples if row.data_type == "string" else map(float, row.examples))
         assert len(examples) == min(3, row.distinct_values) and examples <= set(values)
 
@@ -112,7 +114,8 @@ def test_sample_is_exact_in_size_and_even(spark, medium_dir):
 def test_tokens_follow_the_id_and_the_salt(spark, odd_dir):
     ids = run_sql(odd_dir, "FROM bank_customers ORDER BY record_id").to_pandas().customer_id
     # Both salts are made up for this test.
-    first, second = (to_pandas(cleaning.pseudonymize_customers(spark, odd_dir, salt), KEY) for salt in ("pepper", "thyme"))
+    salts = ("pepper", "thyme")
+    first, second = (to_pandas(cleaning.pseudonymize_customers(spark, odd_dir, salt), KEY) for salt in salts)
     tokens = first.customer_token
     assert not {"row_no", "customer_id", "surname"} & set(first.columns)
     assert tokens.factorize()[0].tolist() == ids.factorize()[0].tolist()

@@ -60,7 +60,8 @@ def production(spark, odd_dir):
 
 def test_logistic_values_are_exact_and_add_up(spark, odd_dir, exact):
     result = to_pandas(explanation.shapley_values(spark, odd_dir), KEY)
-    np.testing.assert_allclose(result.pivot(index=KEY, columns="feature", values="phi")[list(FEATURES)], exact, atol=0.0005)
+    phi = result.pivot(index=KEY, columns="feature", values="phi")
+    np.testing.assert_allclose(phi[list(FEATURES)], exact, atol=0.0005)
     totals = result.groupby(KEY).agg({"phi": "sum", "base_value": "first", "churn_probability": "first"})
     np.testing.assert_allclose(totals.phi + totals.base_value, totals.churn_probability, atol=1e-9)
 

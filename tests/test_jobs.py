@@ -116,7 +116,9 @@ def test_every_customer_is_valid_or_quarantined(spark, odd_dir, workspace):
 def test_scoring_takes_a_version_and_a_threshold(run, odd_dir, workspace):
     command = ("score", "--input", f"{odd_dir}/bank_customers.parquet")
     terms = ("--model-terms", f"{odd_dir}/model_terms.parquet")
-    assert run(*command) == run(*command, *terms, "--model-version", "0") == run(*command, *terms, "--threshold", 2) == 1
+    assert run(*command) == 1
+    assert run(*command, *terms, "--model-version", "0") == 1
+    assert run(*command, *terms, "--threshold", 2) == 1
     assert run(*command, *terms, "--model-version", "2.2.0", "--threshold", 0.4) == 0
     scored = workspace.read_table("scored_customers")
     settings = scored.selectExpr("model_version", "threshold_used", "churn_prediction = (churn_probability >= 0.4)")
@@ -144,7 +146,8 @@ def test_a_load_touches_only_its_dates_and_can_be_repeated(spark, workspace):
     def load(load_id: int, *days: int) -> list[tuple]:
         rows = [{"prediction_id": 10 * load_id + day, "ts": at(day * DAY)} for day in days]
         logs.load_predictions(frame(spark, "prediction_log", rows), workspace, load_id)
-        return rows_of(logs.daily_metrics(workspace).read().selectExpr("day(log_date)", "total_predictions", "last_load"))
+        rollup = logs.daily_metrics(workspace).read()
+        return rows_of(rollup.selectExpr("day(log_date)", "total_predictions", "last_load"))
 
     first_day = Path(workspace.path("tables", "daily_metrics", "log_date=2025-03-01"))
     load(1, 0, 1)
@@ -166,7 +169,9 @@ def test_metric_log_keeps_earlier_rows_and_nulls_empty_tags(spark, workspace):
 
 
 def test_pages_follow_their_parameters(spark):
-    rows = [{"prediction_id": n, "churn_probability": 0.5, "confidence": -n, "churn_prediction": n > 5} for n in range(9)]
+    rows = [
+        {"prediction_id": n, "churn_probability": 0.5, "confidence": -n, "churn_prediction": n > 5} for n in range(9)
+    ]
     page = score_page(frame(spark, "prediction_log", rows), None, False, "confidence", descending=False, page=2, size=4)
     found = rows_of(page.select("position_no", "prediction_id", "matching_rows", "decision_label"))
     assert found == [(5, 1, 6, "Will Stay"), (6, 0, 6, "Will Stay")]

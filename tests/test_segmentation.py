@@ -44,7 +44,8 @@ def exact_silhouettes(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     own = labels[:, None] == np.unique(labels)
     totals = np.vstack([np.sqrt(squared_distances(block, x)) @ own for block in np.array_split(x, len(x) // 500 + 1)])
     sizes = own @ own.sum(axis=0)
-    within, between = totals[own] / np.maximum(sizes - 1, 1), np.where(own, np.inf, totals / own.sum(axis=0)).min(axis=1)
+    within = totals[own] / np.maximum(sizes - 1, 1)
+    between = np.where(own, np.inf, totals / own.sum(axis=0)).min(axis=1)
     return np.where(sizes > 1, (between - within) / np.maximum(within, between), 0)
 
 
@@ -107,4 +108,4 @@ def test_projection_matches_a_singular_value_decomposition(spark, odd_dir):
     plane = np.array([direction * np.sign(max(direction, key=abs)) for direction in directions[:2]]).T
     result = to_pandas(segmentation.pca_projection(spark, odd_dir), "point_type", "point_id")
     np.testing.assert_allclose(result[["pc1", "pc2"]], np.vstack([saved_centers(odd_dir), x]) @ plane, atol=1e-9)
-    np.testing.assert_allclose(result.loc[0, ["pc1_ratio", "pc2_ratio"]].tolist(), (strengths**2 / sum(strengths**2))[:2])
+    np.testing.assert_allclose([result.pc1_ratio[0], result.pc2_ratio[0]], strengths[:2] ** 2 / sum(strengths**2))

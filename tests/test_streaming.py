@@ -75,7 +75,8 @@ def test_a_watermark_bounds_the_state_and_ignores_older_rows(deliver):
     def monitor(rows, workspace):
         return aggregates.churn_shares(rows.withWatermark("ts", "1 hour"), workspace)
 
-    result = deliver(monitor, "prediction_log", [[{"ts": at(0)}, {"ts": at(36000)}], [{"ts": at(1)}, {"ts": at(36001)}]])
+    deliveries = [[{"ts": at(0)}, {"ts": at(36000)}], [{"ts": at(1)}, {"ts": at(36001)}]]
+    result = deliver(monitor, "prediction_log", deliveries)
     assert [row[:2] for row in rows_of(result)] == [(at(0), 1), (at(36000), 2)]
 
 

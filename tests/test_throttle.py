@@ -40,15 +40,17 @@ def crowded_log(seed: int) -> list[dict]:
     random = np.random.default_rng(seed)
     clients = [{"api_key": "hot"}] * 9 + [{"api_key": "HOT"}, {"api_key": "", "forwarded_for": "\t::1 , ::2"}, {}]
     log = [
-        {"request_id": int(number), "ts": at(int(random.integers(100))), "endpoint": "/predict", **random.choice(clients)}
-        for number in random.permutation(500)
+        {"request_id": number, "ts": at(int(random.integers(100))), "endpoint": "/predict", **random.choice(clients)}
+        for number in random.permutation(500).tolist()
     ]
     crowd = [{"request_id": 900 - n, "ts": at(50), "endpoint": "/Health", "client_host": ""} for n in range(40)]
     exempt = [{"request_id": 1000 + n, "ts": at(50), "endpoint": "/health/ready", "api_key": "HOT"} for n in range(9)]
     return log + log[:50] + crowd * 2 + exempt
 
 
-@pytest.mark.parametrize("limit", [RateLimit(1, 1), RateLimit(5, 10), RateLimit(5, 10, slice_instants=25), RateLimit(999)])
+@pytest.mark.parametrize(
+    "limit", [RateLimit(1, 1), RateLimit(5, 10), RateLimit(5, 10, slice_instants=25), RateLimit(999)]
+)
 def test_bursts_and_slices_give_the_sequential_verdicts(spark, limit):
     log = crowded_log(limit.requests)
     refused = refused_requests(client_requests(frame(spark, "request_log", log)), limit)
@@ -63,5 +65,6 @@ def test_audit_and_stream_on_the_access_log(spark, medium_dir):
     expected = []
     for client, count in sorted(Counter(client for _, client, _ in limited_requests(log)).items()):
         times = [ts for _, own, ts in refused if own == client]
-        expected.append((client, count, count - len(times), len(times), min(times, default=None), max(times, default=None)))
+        first, last = min(times, default=None), max(times, default=None)
+        expected.append((client, count, count - len(times), len(times), first, last))
     assert rows_of(monitoring.throttle_audit(spark, medium_dir)) == expected
