@@ -7,6 +7,7 @@ import pytest
 
 from holdfast.customers import KEY, LABEL, NUMERIC_FEATURES, SOURCE_COLUMNS
 from holdfast.queries import cleaning, exploration, features, monitoring, quality
+from holdfast.queries.features_sql import INTERACTION_POWER_FEATURES
 from holdfast.queries.shared_sql import CUSTOMERS, LABELLED
 from tests.support import assert_same, run_sql, to_pandas
 
@@ -17,7 +18,7 @@ def _digamma(x: np.ndarray) -> np.ndarray:
 
 def neighbour_information(values: np.ndarray, labels: np.ndarray) -> float:
     """Mutual information by the three-nearest-neighbour estimator (Ross, 2014)."""
-    values = values / values.std() + 1e-10 * np.random.default_rng(0).normal(size=len(values))
+    values = values.astype(np.longdouble) / values.std() + 1e-9 * np.random.default_rng(0).normal(size=len(values))
     everyone, nearer = np.sort(values), []
     for label in (0, 1):
         own = np.sort(values[labels == label])
@@ -31,17 +32,24 @@ def neighbour_information(values: np.ndarray, labels: np.ndarray) -> float:
     return max(0.0, _digamma(len(values)) + _digamma(3) - spread)
 
 
-def test_mutual_information_is_near_the_neighbour_estimate(spark, medium_dir):
-    rows = run_sql(medium_dir, f"FROM {LABELLED}").to_pandas().dropna(subset=list(NUMERIC_FEATURES))
-    result = to_pandas(features.mutual_information(spark, medium_dir), "mi_rank")
-    assert set(result.customers) == {len(rows)} and result.mi_nats.is_monotonic_decreasing
+def assert_information_is_near_the_neighbour_estimate(result, data_dir: str) -> None:
+    statement = f"FROM {LABELLED} JOIN ({INTERACTION_POWER_FEATURES}) USING ({KEY}) ORDER BY {KEY}"
+    rows = run_sql(data_dir, statement).to_pandas().dropna(subset=list(NUMERIC_FEATURES))
     for row in result.itertuples():
         expected = neighbour_information(rows[row.feature].to_numpy(float), rows[LABEL].to_numpy())
         assert row.mi_nats == pytest.approx(expected, abs=0.005 + 2 / math.sqrt(len(rows)))
 
 
+def test_mutual_information_ranks_the_numeric_features(spark, medium_dir):
+    rows = run_sql(medium_dir, f"FROM {LABELLED}").to_pandas().dropna(subset=list(NUMERIC_FEATURES))
+    result = to_pandas(features.mutual_information(spark, medium_dir), "mi_rank")
+    assert set(result.customers) == {len(rows)} and result.mi_nats.is_monotonic_decreasing
+    assert_information_is_near_the_neighbour_estimate(result, medium_dir)
+
+
 def test_blended_importance_finds_the_signal(spark, medium_dir):
     result = to_pandas(features.blended_importance(spark, medium_dir), "importance_rank")
+    assert_information_is_near_the_neighbour_estimate(result, medium_dir)
     assert len(result) == 23 and result.selected.tolist() == [True] * 15 + [False] * 8
     assert result.feature[0] in ("age", "age_squared", "age_cubed", "is_active_member")
     assert result.forest_importance.sum() == pytest.approx(1) and result.f_scaled.max() == 1
