@@ -18,6 +18,9 @@ INTERCEPT = "intercept"
 PRODUCTION_VERSION = "2.0.0"
 MAX_SAVED_TERMS = 100_000
 
+# The fewest rows that are worth a task in each of the solver's passes.
+_ROWS_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class Term:
@@ -134,7 +137,7 @@ class Logistic:
             regParam=self.penalty / summaries[label].count,
             standardization=False,
             maxIter=self.max_iterations,
-        ).fit(with_vector(inputs, features))
+        ).fit(with_vector(inputs.coalesce(summaries[label].count // _ROWS_PER_TASK + 1), features))
         weights = zip(features, fitted.coefficients.toArray().tolist())
         terms = [Term(f, number, weight, *scaling[f]) for number, (f, weight) in enumerate(weights, start=1)]
         return LinearModel([Term(INTERCEPT, 0, fitted.intercept, constant=1.0), *terms])
