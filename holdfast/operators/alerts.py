@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.operators.frames import without_copies
+from holdfast.operators.joins import salted_join
 from holdfast.operators.running import running
+from holdfast.sources.storage import checkpointed
 
 SUBJECT = ("host_name", "title")
 ALERT = (*SUBJECT, "severity")
@@ -50,15 +52,18 @@ def episodes(calls: DataFrame) -> DataFrame:
 
 def live_calls(calls: DataFrame) -> DataFrame:
     """The calls that decide which alerts are open, now or after any late call: the last resolves and later creates."""
-    calls = effective_calls(calls)
+    calls = checkpointed(effective_calls(calls))
     last_resolves = calls.where("call_type = 'resolve'").groupBy(*ALERT).agg(*named(resolved=f"max({_MOMENT})"))
     sweeps = last_resolves.where("severity IS NULL").selectExpr(*SUBJECT, "resolved AS swept")
-    pending = (
-        calls.where("call_type = 'create'")
+    creates = calls.where("call_type = 'create'")
+    closings = (
+        creates.select(*ALERT)
+        .distinct()
         .join(last_resolves, list(ALERT), "left")
         .join(sweeps, list(SUBJECT), "left")
-        .where(f"({_MOMENT} < greatest(resolved, swept)) IS NOT TRUE")
+        .selectExpr(*ALERT, "greatest(resolved, swept) AS closed")
     )
+    pending = salted_join(creates, closings, ALERT).where(f"closed IS NULL OR {_MOMENT} > closed")
     resolves = last_resolves.selectExpr("*", "resolved.*", "'resolve' AS call_type", "string(NULL) AS message")
     return pending.select(calls.columns).union(resolves.select(calls.columns))
 

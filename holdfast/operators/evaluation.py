@@ -10,7 +10,9 @@ from holdfast.functions.numeric import bin_code, edges_below, label_of, ratio_or
 from holdfast.functions.sql import derived, double, named, record
 from holdfast.models.base import PROBABILITY
 from holdfast.operators.frames import aggregate_rows, melt, ranked
+from holdfast.operators.joins import broadcast_if_small, salted_join
 from holdfast.operators.running import running
+from holdfast.sources.storage import checkpointed
 
 # Models are judged at even odds, whatever threshold is used in production.
 EVALUATION_THRESHOLD = 0.5
@@ -46,13 +48,10 @@ def _row_confusion_counts(threshold: float) -> dict[str, str]:
 
 
 def with_outcomes(predictions: DataFrame, customers: DataFrame) -> DataFrame:
-    """The usable logged scores, each with its customer's latest known outcome.
-
-    Outcomes are reduced to one row per customer first; adaptive execution splits the join for a much scored customer.
-    """
+    """The usable logged scores, each with its customer's latest known outcome."""
     outcomes = labelled(customers).groupBy("customer_id").agg(F.max_by(LABEL, KEY).alias(LABEL))
     usable = predictions.where(f"model_version IS NOT NULL AND {PROBABILITY} BETWEEN 0 AND 1")
-    return usable.join(outcomes, "customer_id")
+    return salted_join(usable.where("customer_id IS NOT NULL"), outcomes, ["customer_id"])
 
 
 def _curve_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -94,7 +93,7 @@ def curves(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves of each group, with a point for every distinct score."""
     points = _curve_points(scored, groups)
     totals = points.groupBy(*groups).agg(*named(churners="sum(positives)", stayers="sum(negatives)"))
-    return points.join(totals, list(groups)).selectExpr(
+    return points.join(broadcast_if_small(checkpointed(totals)), list(groups)).selectExpr(
         *groups,
         "point_no",
         f"{PROBABILITY} AS threshold",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import finite, is_finite
 from holdfast.functions.sql import literal, named, quoted, record
 from holdfast.operators.frames import melt
+from holdfast.operators.joins import salted_join
 from holdfast.operators.running import running
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -228,5 +229,5 @@ def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFram
     counts = values.groupBy(*keys, "value").agg(*named(size="count(*)"))
     places = running(counts, keys, ["value"], sums={"reached": "size"})
     sizes = places.groupBy(*keys).agg(*named(n="sum(size)"))
-    middle = places.join(sizes, keys).where("2 * reached >= n AND 2 * (reached - size) <= n")
+    middle = salted_join(places, sizes, keys).where("2 * reached >= n AND 2 * (reached - size) <= n")
     return middle.groupBy(*keys).agg(*named(median="min(value) + (max(value) - min(value)) / 2"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import derived, named, text
 from holdfast.functions.time import MICROS_PER_SECOND, period_number
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.storage import checkpointed
 
 EXEMPT_PREFIX = "/health"
@@ -65,7 +66,8 @@ def client_verdicts(requests: DataFrame, limit: RateLimit = RateLimit()) -> Data
 
 def refused_requests(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """The requests that the limit refuses. Within one instant, smaller ids go first."""
-    contested = requests.join(_overfull_instants(requests, limit), ["client_id", "ts"]).distinct()
+    overfull = broadcast_if_small(_overfull_instants(requests, limit))
+    contested = requests.join(overfull, ["client_id", "ts"]).distinct()
     admitted = (
         contested.where("admitted > 0")
         .withColumns(derived(place="row_number() OVER (PARTITION BY client_id, ts ORDER BY request_id)"))
@@ -103,7 +105,7 @@ def _overfull_instants(requests: DataFrame, limit: RateLimit) -> DataFrame:
     sliced = checkpointed(_burst_periods(requests, limit))
     instants = (
         requests.withColumns(derived(period=period_number("ts", limit.seconds)))
-        .join(sliced, ["client_id", "period"])
+        .join(broadcast_if_small(sliced), ["client_id", "period"])
         .groupBy(*_SLICE, "period", *named(micros="unix_micros(ts)"))
         .agg(*named(arrived="count(DISTINCT request_id)"))
     )

@@ -12,6 +12,7 @@ from holdfast.models.base import PROBABILITY, ChurnModel, VersionedModel
 from holdfast.operators.cleaning import drop_identifiers
 from holdfast.operators.evaluation import report_card
 from holdfast.operators.frames import small_table
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.quality import split_valid
 from holdfast.operators.scoring import batch_summaries, decide, score_with_each
 from holdfast.session import concurrently
@@ -58,9 +59,9 @@ def screen_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
         first_invalid_line="min(line_no)",
         failed_fields=matching_names(failures),
     )
-    invalid = split_valid(records, SCORING_RULES)[1].groupBy("upload_id").agg(*findings)
+    invalid = checkpointed(split_valid(records, SCORING_RULES)[1].groupBy("upload_id").agg(*findings))
     rejected = skipped_uploads(uploads).unionByName(invalid, allowMissingColumns=True)
-    return records.join(invalid, "upload_id", "left_anti"), rejected
+    return records.join(broadcast_if_small(invalid.select("upload_id")), "upload_id", "left_anti"), rejected
 
 
 def score_uploads(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import named
 from holdfast.functions.time import shifted, utc_date
 from holdfast.operators import alerts, hosts, throttle
+from holdfast.operators.joins import salted_join
 from holdfast.sources import storage
 from holdfast.sources.stores import DatedTable, KeyedTable
 from holdfast.sources.workspace import Workspace
@@ -25,7 +26,7 @@ def _table(workspace: Workspace, name: str, keys: Sequence[str]) -> KeyedTable:
 
 def _earlier(table: KeyedTable, batch: int, touched: DataFrame) -> DataFrame | None:
     """The rows that the table had before this batch for the ``touched`` keys; ``None`` in the first batch."""
-    return table.read(batch - 1).join(touched, touched.columns, "left_semi") if batch else None
+    return salted_join(table.read(batch - 1), touched, touched.columns, "left_semi") if batch else None
 
 
 def heartbeat_gaps(samples: DataFrame, workspace: Workspace, silence: int = hosts.MAX_SILENCE_SECONDS) -> StreamJob:
@@ -89,13 +90,12 @@ def throttled_requests(
             refused.upsert(throttle.refused_requests(arrived, limit), batch)
             return
 
-        resume = arrived.groupBy("client_id").agg(*named(since="min(ts)", lead_in=shifted("min(ts)", -limit.seconds)))
+        starts = named(since="min(ts)", lead_in=shifted("min(ts)", -limit.seconds))
+        resume = storage.checkpointed(arrived.groupBy("client_id").agg(*starts))
         first_date = resume.selectExpr(utc_date("min(lead_in)")).first()[0]
-        verdicts = refused.read(batch - 1).join(resume, "client_id")
+        verdicts = salted_join(refused.read(batch - 1), resume, ["client_id"])
         replay = (
-            history.read()
-            .where(F.col("log_date") >= F.lit(first_date))
-            .join(resume, "client_id")
+            salted_join(history.read().where(F.col("log_date") >= F.lit(first_date)), resume, ["client_id"])
             .where("ts >= lead_in")
             .join(verdicts.where("ts >= lead_in AND ts < since").select("request_id"), "request_id", "left_anti")
         )

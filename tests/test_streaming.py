@@ -17,8 +17,8 @@ from holdfast.sources import stores
 from holdfast.sources.tables import read_table, stream_path
 from holdfast.streaming import aggregates, revisions
 from holdfast.streaming.serving import scoring_service
+from tests.rate_limit import crowded_log, refused_one_by_one
 from tests.support import arrow_table, assert_same, at, rows_of, run_sql, stored_rows
-from tests.test_throttle import crowded_log, refused_one_by_one
 
 
 @pytest.fixture

@@ -1,51 +1,13 @@
-"""The rate limit against a replay of one request at a time. All keys and addresses are made up."""
+"""The parallel replay of the rate limit against a sequential one."""
 
-from collections import Counter, defaultdict
-from datetime import timedelta
+from collections import Counter
 
-import numpy as np
 import pytest
 
 from holdfast.operators.throttle import RateLimit, client_requests, refused_requests
 from holdfast.queries import monitoring
-from tests.support import at, frame, rows_of, stored_rows
-
-
-def client_of(request: dict) -> str:
-    if request.get("api_key"):
-        return f"api_key:{request['api_key']}"
-    if request.get("forwarded_for"):
-        return "ip:" + request["forwarded_for"].partition(",")[0].strip()
-    return "ip:unknown" if request.get("client_host") is None else f"ip:{request['client_host']}"
-
-
-def limited_requests(log: list[dict]) -> list[tuple]:
-    requests = {(r["request_id"], client_of(r), r["ts"]) for r in log if not r["endpoint"].startswith("/health")}
-    return sorted(requests, key=lambda request: (request[2], request[0]))
-
-
-def refused_one_by_one(log: list[dict], limit: RateLimit = RateLimit()) -> list[tuple]:
-    admitted, refused = defaultdict(list), []
-    for request_id, client, ts in limited_requests(log):
-        recent = admitted[client][-limit.requests :]
-        if len(recent) == limit.requests and recent[0] >= ts - timedelta(seconds=limit.seconds):
-            refused.append((request_id, client, ts))
-        else:
-            admitted[client].append(ts)
-    return sorted(refused)
-
-
-def crowded_log(seed: int) -> list[dict]:
-    """One client that never pauses and three that come and go, with many equal times and some copies."""
-    random = np.random.default_rng(seed)
-    clients = [{"api_key": "hot"}] * 9 + [{"api_key": "HOT"}, {"api_key": "", "forwarded_for": "\t::1 , ::2"}, {}]
-    log = [
-        {"request_id": number, "ts": at(int(random.integers(100))), "endpoint": "/predict", **random.choice(clients)}
-        for number in random.permutation(500).tolist()
-    ]
-    crowd = [{"request_id": 900 - n, "ts": at(50), "endpoint": "/Health", "client_host": ""} for n in range(40)]
-    exempt = [{"request_id": 1000 + n, "ts": at(50), "endpoint": "/health/ready", "api_key": "HOT"} for n in range(9)]
-    return log + log[:50] + crowd * 2 + exempt
+from tests.rate_limit import crowded_log, limited_requests, refused_one_by_one
+from tests.support import frame, rows_of, stored_rows
 
 
 @pytest.mark.parametrize(
