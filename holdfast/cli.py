@@ -7,12 +7,15 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame
 
+from holdfast.customers import IDENTIFIERS
 from holdfast.functions.scores import DECISION_THRESHOLD
 from holdfast.models.base import VersionedModel
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.linear import PRODUCTION_VERSION, saved_model, saved_models
+from holdfast.operators.cleaning import fill_customers
 from holdfast.operators.hosts import gauge_metrics
 from holdfast.plans import analysis, logs, preparation, serving, training, workflows
 from holdfast.session import build_session
@@ -111,8 +114,10 @@ def clean(args: argparse.Namespace, workspace: Workspace) -> None:
 
 @_job("customers", "recipe")
 def features(args: argparse.Namespace, workspace: Workspace) -> None:
-    """Derive and rank features of filled customers, and publish the feature stage."""
+    """Derive and rank features, and publish the feature stage. Raw customers are filled first."""
     customers = _customers(args, workspace, "cleaned")
+    if set(IDENTIFIERS) <= set(customers.columns):
+        customers, _ = fill_customers(customers)
     preparation.derive_features(customers, workspace, workflows.row_keys(customers), args.full)
 
 
@@ -220,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.run(args, Workspace(build_session(), args.workspace))
-    except (preparation.ValidationError, FileNotFoundError, ValueError) as error:
+    except (preparation.ValidationError, FileNotFoundError, ValueError, IllegalArgumentException) as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import double, named, quoted, record
 from holdfast.operators.frames import as_matrix
 from holdfast.operators.sampling import SEED
+from holdfast.sources.storage import checkpointed
 
 SEEDING_POINTS = 8192
 MAX_ITERATIONS = 300
@@ -97,7 +98,8 @@ def weighted_points(df: DataFrame, columns: Sequence[str], seed: int = SEED) ->
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(as_matrix(batch, batch.schema.names)) for batch in batches)
 
-    blocks = points.mapInArrow(pack, "block binary").persist()
+    # After the loss of an executor, its cached blocks are read back rather than shuffled again.
+    blocks = checkpointed(points.mapInArrow(pack, "block binary")).persist()
     try:
         yield Points(blocks, len(columns))
     finally:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.sources import storage
 from holdfast.sources.stores import DatedTable, KeyedTable
 from holdfast.sources.workspace import Workspace
 
@@ -52,9 +53,13 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open while a stream starts and takes its own copy of them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if storage.is_local(spark):
+        # Adaptive execution cannot merge state partitions, and Spark's default would open 200 stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

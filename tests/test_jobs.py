@@ -188,3 +188,27 @@ def test_schema_report(spark, odd_dir):
         ("record_id", "extra", 0, False),
         ("tenure", "missing", None, True),
     ]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "published"),
+    [
+        (["features"], "bank_customers", "tables/selected_features"),
+        (["explore"], "bank_customers", "reports/insights"),
+        (["check-models", "--model-terms", "{}/model_terms.parquet"], "bank_customers", "reports/model_check"),
+        (["score-requests", "--model-terms", "{}/model_terms.parquet"], "score_requests", "tables/batch_log"),
+        (["log-metrics"], "host_samples", "tables/metric_log"),
+        (["watch", "resource-alerts", "--max-lateness", "7 days"], "host_samples", "tables/resource_alerts"),
+    ],
+)
+def test_commands_publish_from_raw_tables(run, odd_dir, workspace, command, table, published):
+    assert run(*(part.format(odd_dir) for part in command), "--input", f"{odd_dir}/{table}.parquet") == 0
+    assert any(Path(workspace.path(published)).rglob("part-*"))
+
+
+def test_segmenting_needs_a_key_but_no_label(spark, run, odd_dir, workspace, capsys):
+    assert run("segment", "--input", f"{odd_dir}/review_profiles.parquet") == 1
+    assert "need a key" in capsys.readouterr().err
+    customers = workspace.write_table("interim", read_customers(spark, odd_dir).drop(LABEL))
+    assert run("segment") == 0
+    assert workspace.read_table("segments").count() == customers.count()
