@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import double, named, quoted, record
-from holdfast.operators.frames import as_matrix
+from holdfast.operators.frames import as_matrix, cached
 from holdfast.operators.sampling import SEED
 from holdfast.sources.storage import checkpointed
 
@@ -92,18 +92,17 @@ class Points:
 @contextmanager
 def weighted_points(df: DataFrame, columns: Sequence[str], seed: int = SEED) -> Iterator[Points]:
     """The ``Points`` of gap-free ``columns``, cached for the block. Nothing but their values enters them."""
-    draw = f"pmod(xxhash64({seed}, {', '.join(map(quoted, columns))}), {1 << 53}) / {1 << 53}"
+    # Hashing in single precision keeps the draws the same when scaling differs in the last bit between runs.
+    hashed = ", ".join(f"float({quoted(column)})" for column in columns)
+    draw = f"pmod(xxhash64({seed}, {hashed}), {1 << 53}) / {1 << 53}"
     points = df.groupBy(*columns).agg(*named(_weight="count(*)", _draw=draw))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(as_matrix(batch, batch.schema.names)) for batch in batches)
 
     # After the loss of an executor, its cached blocks are read back rather than shuffled again.
-    blocks = checkpointed(points.mapInArrow(pack, "block binary")).persist()
-    try:
+    with cached(checkpointed(points.mapInArrow(pack, "block binary"))) as blocks:
         yield Points(blocks, len(columns))
-    finally:
-        blocks.unpersist()
 
 
 def _pack(matrix: np.ndarray) -> pa.RecordBatch:

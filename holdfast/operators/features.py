@@ -12,6 +12,7 @@ from holdfast.customers import AGE_EDGES, CREDIT_SCORE_EDGES, MEASURES
 from holdfast.functions.numeric import bin_code, edges_below, finite_only, label_of
 from holdfast.functions.sql import derived, double, text
 from holdfast.operators.summary import QUARTILES, Summary, summarize
+from holdfast.session import concurrently
 
 type Recipe = dict[str, str]
 
@@ -171,9 +172,10 @@ def logarithms(customers: DataFrame, columns: Sequence[str] = MEASURES, max_skew
 
 def standard_recipe(customers: DataFrame, full: bool = False) -> Recipe:
     """The feature job's recipe. The ``full`` one adds indicators, interactions and all squares and cubes."""
-    statistics = feature_statistics(customers)
+    fits = [lambda: feature_statistics(customers), lambda: logarithms(customers)]
+    statistics, logs = concurrently(customers.sparkSession, fits)
     recipe = ratios() | bins(statistics) | behavior(statistics) | zscores(statistics)
-    recipe |= powers(("age", "credit_score"), degree=2) | logarithms(customers)
+    recipe |= powers(("age", "credit_score"), degree=2) | logs
     if full:
         recipe |= age_bands() | balance_categories(customers) | interactions() | powers()
     return recipe

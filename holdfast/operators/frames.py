@@ -1,6 +1,7 @@
 """Reshaping steps that many operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of the block. Its lineage stays, so a lost part is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def data_lines(files: DataFrame, lines: str, keep: Sequence[str]) -> DataFrame:
     """One row of ``line_no`` and ``line`` for each element of the array formula ``lines`` after the first, the header.
 

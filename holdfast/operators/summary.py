@@ -177,8 +177,8 @@ def _moments(cells: pd.DataFrame) -> Summary:
     if low == high:
         # Summing can leave a constant column with a trace of variance, so its extremes decide.
         return Summary(count, rows - count, low, high, low)
-    mean = math.fsum(filled.total) / count
-    squares = math.fsum(filled.n * (filled.variance + (filled.total / filled.n - mean) ** 2))
+    mean = float(filled.total.sum()) / count
+    squares = float(filled.n @ (filled.variance + (filled.total / filled.n - mean) ** 2))
     return Summary(count, rows - count, low, high, mean, squares)
 
 

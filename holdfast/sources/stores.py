@@ -102,5 +102,8 @@ class KeyedTable:
         return f"{self.path}/batch={batch}"
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*changes.drop("batch").columns), "batch")
-        return changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        columns = changes.drop("batch").columns
+        newest = F.max_by(F.struct(*[column for column in columns if column not in self.keys]), "batch")
+        # Keys are taken from the grouping, so that a filter on them is applied before the merge.
+        merged = changes.groupBy(*self.keys).agg(newest.alias("newest"))
+        return merged.select(*[column if column in self.keys else f"newest.{column}" for column in columns])
