@@ -33,14 +33,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as clients other than Spark need it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -53,7 +60,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
@@ -64,13 +71,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in an existing folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small JSON document, such as fitted statistics."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
@@ -80,7 +87,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, path: str, what: str = "document") -> Any:
     """Load what ``write_document`` stored."""
-    file_system, location = _locate(spark, require(spark, path, what))
+    file_system, location = locate(spark, require(spark, path, what))
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

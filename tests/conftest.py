@@ -34,6 +34,11 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(small_dir, tmp_path_factory) -> str:
     """The small tables plus the odd rows, each table in three files."""
