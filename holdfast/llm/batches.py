@@ -34,6 +34,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batc
         yield waiting
 
 
+def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as a batch."""
+    return pa.record_batch([[row[place] for row in rows] for place in range(len(schema))], schema)
+
+
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """``run_bounds`` of numeric columns."""
     return run_bounds(*numbers(batch, *keys))

@@ -99,8 +99,8 @@ def _cut(vocabulary: Vocabulary, window: int, end_id: int, batches: Batches) ->
         rows = arrays.owners(firsts)
         starts = (np.arange(len(rows)) - firsts[rows]) * window
         lengths = np.minimum(totals[rows] - starts, window)
-        columns = [starts, lengths, arrays.binary_array(ids, arrays.offsets_of(lengths)), totals[rows]]
-        yield pa.record_batch([batch["doc_id"].take(rows), *columns], ["doc_id", "start", "length", "ids", "doc_tokens"])
+        pieces = {"start": starts, "length": lengths, "ids": arrays.binary_array(ids, arrays.offsets_of(lengths))}
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **pieces, "doc_tokens": totals[rows]})
 
 
 def _ranked(pieces: DataFrame, most_of_a_length: int) -> DataFrame:

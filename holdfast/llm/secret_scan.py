@@ -110,11 +110,8 @@ def peak_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
         of_entering = F.get(counts, entering) - entering.eqNullSafe(leaving).cast("int")
         lost = F.coalesce(weight(of_leaving) - weight(of_leaving - 1), F.lit(0.0))
         total = state["total"] - lost + weight(of_entering + 1) - weight(of_entering)
-        return fields(
-            counts=F.transform(counts, lambda c, n: c + (n == entering).cast("int") - n.eqNullSafe(leaving).cast("int")),
-            total=total,
-            least=F.least(state["least"], F.when(step["is_full"], total)),
-        )
+        moved = F.transform(counts, lambda c, n: c + (n == entering).cast("int") - n.eqNullSafe(leaving).cast("int"))
+        return fields(counts=moved, total=total, least=F.least(state["least"], F.when(step["is_full"], total)))
 
     def steps(symbols: Column) -> Column:
         return F.transform(

@@ -53,8 +53,8 @@ def count_tokens(
     """Count the tokens of each ``text`` before and after its ``edits``, an array of ``(start, end, replacement)``.
 
     Returns per row ``doc_id``, ``n_edits``, ``tokens_before``, ``n_tokens`` and ``reencoded_chars``. With
-    ``keep_state``, the edited ``text`` and its ``token_tree`` follow. Give that column as ``trees`` to a later call, and
-    it encodes nothing but the edited regions. Other columns are ignored.
+    ``keep_state``, the edited ``text`` and its ``token_tree`` follow. Give that column as ``trees`` to a later call,
+    and it encodes nothing but the edited regions. Other columns are ignored.
 
     Positions count code points of the given text, the end exclusive, and are clipped to it. Edits apply in order of
     position, ties as listed; one that overlaps an earlier one replaces only what that left. An edit that is null or

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
@@ -22,19 +23,19 @@ from holdfast.sources.storage import checkpointed
 MAX_LEARNED_WORDS = 20_000
 MAX_FIT_ROWS = 200_000
 
-# A word is tried as an insult if most documents with it are toxic, and a G-test finds that unlikely to be chance.
+# A word is taken for an insult if most of its uses are in toxic documents, and a G-test finds that unlikely by chance.
 MIN_TOXIC_SHARE = 0.6
-MIN_G_STATISTIC = 12.0
+MIN_G_STATISTIC = 15.0
 
-# A built-in word starts with a strength, which counts for as much as half a clause in the labelled documents.
-# Any other word must account for more toxic documents than the toll to get a strength at all.
-BUILT_IN_STRENGTH = 1.5
+# Every insult starts with a strength, which counts for as much as half a clause in a clean document.
+PRIOR_STRENGTH = 1.5
 PRIOR_CLAUSES = 0.5
-LEARNED_WORD_TOLL = 0.5
 MAX_STRENGTH = 3.0
 BASE_EVIDENCE = 0.01
 MAX_BASE_EVIDENCE = 0.5
-FIT_STEPS = 200
+FIT_STEPS = 100
+
+_USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "clean_holders": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -84,24 +85,28 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_fit_rows: int = M
 
 
 def _telling_words(labelled: DataFrame, toxic_share: float) -> list[str]:
+    """Toxic uses count once per preceding word, so the copies of one toxic document do not incriminate its words."""
+
     def count(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, max_bytes=4 * arrays.BATCH_BYTES):
-            holders = {True: Counter(), False: Counter()}
+            clean, toxic = Counter(), set()
             for text, is_toxic in zip(arrays.strings(batch["text"]), batch["is_toxic"].to_pylist()):
-                holders[is_toxic].update(set(tokens_of(text)))
-            for is_toxic, counts in holders.items():
-                if counts:
-                    columns = list(counts), np.full(len(counts), is_toxic), list(counts.values())
-                    yield pa.record_batch(list(columns), ["word", "is_toxic", "holders"])
+                words = tokens_of(text)
+                if is_toxic:
+                    toxic.update(dict(zip(words, ["", *words])).items())
+                else:
+                    clean.update(set(words))
+            uses = [(word, None, holders) for word, holders in clean.items()] + [(*use, 0) for use in toxic]
+            yield arrays.batch_of(uses, _USES)
 
     def surprise(observed: str, share: float) -> str:
         return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((toxic + clean) * {share}D)), 0)"
 
     telling = (
         spread(labelled)
-        .mapInArrow(count, "word string, is_toxic boolean, holders bigint")
+        .mapInArrow(count, from_arrow_schema(_USES))
         .groupBy("word")
-        .agg(F.expr("sum(if(is_toxic, holders, 0)) AS toxic"), F.expr("sum(if(is_toxic, 0, holders)) AS clean"))
+        .agg(F.count_distinct("toxic_after").alias("toxic"), F.sum("clean_holders").alias("clean"))
         .where(f"toxic > {max(MIN_TOXIC_SHARE, toxic_share)}D * (toxic + clean)")
         .selectExpr("word", f"{surprise('toxic', toxic_share)} + {surprise('clean', 1 - toxic_share)} AS g")
         .where(F.col("g") >= MIN_G_STATISTIC)
@@ -117,32 +122,29 @@ def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
             weights = pa.array([list(own.values()) for own in matches], pa.list_(pa.float64()))
             yield batch.select(["doc_id", "is_toxic"]).append_column("words", words).append_column("weights", weights)
 
-    return spread(labelled).mapInArrow(match, "doc_id long, is_toxic boolean, words array<string>, weights array<double>")
+    schema = "doc_id bigint, is_toxic boolean, words array<string>, weights array<double>"
+    return spread(labelled).mapInArrow(match, schema)
 
 
 def _fit_strengths(sample: pa.Table) -> ToxicityModel:
-    """Expectation maximization: a toxic document is credited to its clauses in proportion to their evidence.
+    """The most probable strengths, at which the pull of a word's toxic documents balances that of its clean ones.
 
-    The toll is phased in, so that of the words which explain the same documents the best ones are left.
+    A toxic document pulls the less, the more evidence it already has.
     """
-    built_in = Grammar.with_insults().triggers
     coded = sample["words"].combine_chunks().flatten().dictionary_encode()
     vocabulary, words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     weights, offsets = arrays.flat_values(sample["weights"].combine_chunks())
     rows, is_toxic = arrays.owners(offsets), sample["is_toxic"].to_numpy()
 
-    is_built_in = np.array([word in built_in for word in vocabulary], dtype=bool)
-    in_clean = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary)) + PRIOR_CLAUSES
-    strengths, base = np.full(len(vocabulary), 0.1), BASE_EVIDENCE
-    for step in range(FIT_STEPS):
+    in_clean = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary))
+    strengths, base = np.full(len(vocabulary), PRIOR_STRENGTH), BASE_EVIDENCE
+    for _ in range(FIT_STEPS):
         evidence = base + np.bincount(rows, weights * strengths[words], len(is_toxic))
         pull = is_toxic * np.exp(-evidence) / -np.expm1(-evidence)
-        wanted = strengths * np.bincount(words, weights * pull[rows], len(vocabulary))
-        wanted = (wanted + is_built_in * BUILT_IN_STRENGTH * PRIOR_CLAUSES) / in_clean
-        credit = strengths * np.bincount(words, weights * (is_toxic / evidence)[rows], len(vocabulary))
-        pays = is_built_in | (credit > LEARNED_WORD_TOLL * step / FIT_STEPS)
-        strengths = np.minimum(np.sqrt(strengths * wanted), MAX_STRENGTH) * pays
+        in_toxic = strengths * np.bincount(words, weights * pull[rows], len(vocabulary))
+        balanced = (in_toxic + PRIOR_STRENGTH * PRIOR_CLAUSES) / (in_clean + PRIOR_CLAUSES)
+        strengths = np.minimum(np.sqrt(strengths * balanced), MAX_STRENGTH)
         base = min(np.sqrt(base * (base * pull.sum() + BASE_EVIDENCE) / ((~is_toxic).sum() + 1)), MAX_BASE_EVIDENCE)
 
-    learned = {word: strength for word, strength in zip(vocabulary, strengths.tolist()) if strength}
-    return ToxicityModel(dict.fromkeys(built_in, BUILT_IN_STRENGTH) | learned, float(base))
+    built_in = dict.fromkeys(Grammar.with_insults().triggers, PRIOR_STRENGTH)
+    return ToxicityModel(built_in | dict(zip(vocabulary, strengths.tolist())), float(base))

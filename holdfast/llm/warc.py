@@ -60,9 +60,9 @@ class Archive:
         """Store a record for each ``page_id``, ``url`` and ``html``. A folder that holds an archive is refused.
 
         Of pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, the smallest id gets the response, and the others
-        revisit it. A null ``html`` is empty, and a null or empty ``url`` reads back as null. Rows without an id are left
-        out, and of rows that share one the greatest by ``html`` and ``url`` counts. Other columns are ignored. An empty
-        table gives an empty archive.
+        revisit it. A null ``html`` is empty, and a null or empty ``url`` reads back as null. Rows without an id are
+        left out, and of rows that share one the greatest by ``html`` and ``url`` counts. Other columns are ignored. An
+        empty table gives an empty archive.
         """
         if storage.exists(self.spark, self._index_path):
             raise FileExistsError(f"There is an archive at {self.folder}")
@@ -74,7 +74,7 @@ class Archive:
         bundle = partial(_write_bundles, self._bundles_uri, frame_bytes, bundle_bytes)
 
         def write(batches: Batches) -> Batches:
-            return (_as_batch(rows, INDEX) for rows in batched(bundle(records(batches)), INDEX_BATCH_ROWS))
+            return (arrays.batch_of(rows, INDEX) for rows in batched(bundle(records(batches)), INDEX_BATCH_ROWS))
 
         marked = payloads.join(broadcast_if_small(_revisits(payloads)), "page_id", "left")
         marked.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(self._index_path)
@@ -174,8 +174,4 @@ def _verified(records: Iterable[Record]) -> pa.RecordBatch:
     for record in records:
         if record.payload is not None and hashlib.sha256(record.payload).hexdigest() != record.payload_digest:
             raise ValueError(f"The payload of {record.record_id} does not have its digest")
-    return _as_batch(records, RECORDS)
-
-
-def _as_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows)], schema)
+    return arrays.batch_of(records, RECORDS)

@@ -14,6 +14,8 @@ from holdfast.operators.frames import small_table
 from tests.llm.texts import ODD_TEXTS, by_id, documents, mutated, prose, table
 from tests.support import assert_same, rows_of, run_sql
 
+SETS = st.sets(st.integers(0, 12), min_size=1)
+
 
 def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
     words = [(text or "").encode().lower().split() for text in texts]
@@ -29,13 +31,14 @@ def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=12), st.integers(1, 100), st.integers(1, 20))
+@given(st.lists(SETS, min_size=1, max_size=12), st.integers(1, 100), st.integers(1, 20))
 def test_prefix_tree_finds_exactly_the_similar_pairs(sets, percent, widening):
     sets = [{element * widening + n for element in own for n in range(widening)} for own in sets]
     sizes, everyone = np.array([len(own) for own in sets]), np.arange(len(sets))
     values = np.concatenate([sorted(own) for own in sets])
     found = similar_sets(values, offsets_of(sizes), sizes, everyone, everyone, percent)
-    wanted = [(a, b) for a, b in combinations(everyone, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = combinations(everyone, 2)
+    wanted = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     assert sorted((member, partner) for member, partners in found for partner in partners) == wanted
 
 
@@ -55,8 +58,8 @@ def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_ar
 
 
 def test_one_row_stays_of_each_class_and_the_threshold_is_inclusive(spark):
-    rows = [(1, "a b c d e f g h"), (2, "A b c d e f g"), (3, "p q r s t u v"), (4, "p q r s t u"), (5, None), (6, None)]
-    rows += [(None, "no id"), (7, "twice"), (7, "twice"), (8, "first"), (8, "second")]
+    rows = [(1, "a b c d e f g h"), (2, "A b c d e f g"), (3, "p q r s t u v"), (4, "p q r s t u")]
+    rows += [(5, None), (6, None), (None, "no id"), (7, "twice"), (7, "twice"), (8, "first"), (8, "second")]
     docs = table(spark, rows, "doc_id bigint, text string")
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -16,7 +16,8 @@ SYLLABLES = {"aa": "ka lo mi ne su", "bb": "ka ström zü ne ach", "cc": "да 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 30, parts), name) for name, parts in SYLLABLES.items() for n in range(400 if name == "aa" else 30)]
+    sizes = {"aa": 400, "bb": 30, "cc": 30}
+    rows = [(n, prose(n, 30, parts), name) for name, parts in SYLLABLES.items() for n in range(sizes[name])]
     rows += [(None, None, "aa"), (1, "123", "digits"), (2, "unlabelled", None), *rows[:1] * 300]
     return fit_language_model(table(spark, rows, LABELLED), max_fit_rows=150)
 

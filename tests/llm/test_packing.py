@@ -77,7 +77,8 @@ def test_query_packs_the_sample_corpus_tightly(spark, medium_dir, encode):
     pieces = queries.sequence_packing(spark, medium_dir).toArrow().to_pylist()
     for piece in pieces:
         own = ids[piece["doc_id"]]
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     assert filled(pieces, "doc_id", "start") == {doc_id: len(own) for doc_id, own in ids.items()}
     sizes = list(filled(pieces, "sequence_id", "offset").values())
     assert max(sizes) == 1024 and np.mean(sizes) > 0.995 * 1024

@@ -34,7 +34,7 @@ def spans_of(spark, texts: list[str | None], **options) -> list[list[tuple]]:
 
 
 def test_pattern_spans_equal_brute_force(spark):
-    parts = ["token", "API_KEY", "ſecret", "passwd", "=", ": ", "'", '"', " ", "AKIA", "QWERTY7", "0f0f0f0f", "😀", "x"]
+    parts = ["token", "API_KEY", "ſecret", "passwd", *"='\" ", ": ", "AKIA", "QWERTY7", "0f0f0f0f", "😀", "x"]
     draw = random.Random(0)
     texts = [*ODD_TEXTS, "token: secret = abcdefghijklmn", f"{prose(0, 50_000)} é {'0a' * 8} " + f"{'1b' * 9} " * 3000]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(1500)]
@@ -56,16 +56,16 @@ def test_incremental_entropy_equals_that_of_each_window(spark):
 
 def test_entropy_adds_unlabelled_keys_and_the_allow_list_spares_the_harmless(spark):
     keys = [RANDOM_KEY, "9F3A7C01B5E8D2469ACE73B1", "x" * 300 + RANDOM_KEY + "x" * 300]
-    harmless = ["3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a", "src/main/java/QuickBrownFox2/JumpsOver", f"sha512-{RANDOM_KEY}"]
-    harmless += [f"EXAMPLE{RANDOM_KEY}", "thequickbrownfoxjumpsoverdogs", "x1" * 20, prose(0, 500)]
+    harmless = ["3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a", "src/main/java/QuickBrownFox2/JumpsOver", prose(0, 500)]
+    harmless += [f"sha512-{RANDOM_KEY}", f"EXAMPLE{RANDOM_KEY}", "thequickbrownfoxjumpsoverdogs", "x1" * 20]
     assert spans_of(spark, [*keys, *harmless]) == [[("entropy", 0, len(key))] for key in keys] + [[]] * len(harmless)
     texts = [RANDOM_KEY, f"secret={RANDOM_KEY}"]
     assert spans_of(spark, texts, allow_list=[*ALLOW_LIST, "^q8Zr"]) == [[], [("assign", 0, 31)]]
 
 
 def test_redaction_masks_each_run_of_spans_and_keeps_every_row(spark):
-    hexadecimal = "5d41402abc4b2a76"
-    texts = [*ODD_TEXTS, f'😀 token = "{hexadecimal}" and {RANDOM_KEY}.', hexadecimal, f"{hexadecimal}AKIA{'Q' * 14} end"]
+    digest = "5d41402abc4b2a76"
+    texts = [*ODD_TEXTS, f'😀 token = "{digest}" and {RANDOM_KEY}.', digest, f"{digest}AKIA{'Q' * 14} end"]
     docs = documents(spark, texts)
     assert redact_secrets(docs).columns == docs.columns
     masked = ['😀 [REDACTED]" and [REDACTED].', "[REDACTED]", "[REDACTED] end"]

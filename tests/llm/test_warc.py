@@ -18,7 +18,8 @@ def contents(records) -> list[tuple]:
 
 
 def test_pages_survive_the_round_trip_and_equal_payloads_become_revisits(spark, tmp_path):
-    originals = [None, "", "é" * 50, "x" * 99, "x" * 99, "a\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 200_000)]
+    like_a_record = "a\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    originals = [None, "", "é" * 50, "x" * 99, "x" * 99, like_a_record, prose(0, 200_000)]
     rows = [(n, f"https://example.org/{n}", html) for n, html in enumerate([*originals, *["é" * 50] * 300])]
     rows += [(-1, None, "first"), (-1, None, "second"), (None, "https://example.org", "no id"), (-2, "a b\r\nü", "")]
     archive = Archive(spark, str(tmp_path / "with space"))
@@ -35,8 +36,8 @@ def test_pages_survive_the_round_trip_and_equal_payloads_become_revisits(spark,
 
 
 def test_bundles_are_plain_zstandard_and_a_fetch_reads_only_its_frames(spark, tmp_path):
-    archive = Archive(spark, str(tmp_path))
-    archive.write(table(spark, [(n, None, prose(n, 80)) for n in range(400)], PAGES), frame_bytes=4000, bundle_bytes=20_000)
+    archive, rows = Archive(spark, str(tmp_path)), [(n, None, prose(n, 80)) for n in range(400)]
+    archive.write(table(spark, rows, PAGES), frame_bytes=4000, bundle_bytes=20_000)
     bundles = list((tmp_path / "bundles").iterdir())
     whole = b"".join(path.read_bytes() for path in bundles)
     plain = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(whole), read_across_frames=True).read()
