@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
@@ -26,7 +27,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import one_row_per_id
 from holdfast.llm.prefix_tree import bit_rows, similar_sets
 from holdfast.llm.scratch import Scratch
-from holdfast.llm.shingles import FINGERPRINT_BITS, SHINGLE_WORDS, least_overlap, shingle_sets, word_hashes
+from holdfast.llm.shingles import FINGERPRINT_BITS, PLACE_FACTOR, SHINGLE_WORDS, least_overlap, shingle_sets, word_hashes
 from holdfast.operators.frames import spread
 from holdfast.operators.joins import broadcast_if_small, salted_join
 from holdfast.sources.storage import checkpointed
@@ -36,6 +37,9 @@ GRAMS_PER_BUCKET = 1_500_000
 SHARD_SETS = 512
 SHARD_GRAMS = 250_000
 TILE = ("block", "low_shard", "high_shard")
+ORDERED_SET = pa.schema(
+    dict.fromkeys(("doc_id", "size", "copies"), pa.int64()) | dict.fromkeys(("ranks", "blocks"), pa.list_(pa.int64()))
+)
 
 # An n-gram is hot if about this many documents hold it, judging by a thin slice. That affects speed only.
 HOT_HOLDERS = 10_000
@@ -73,8 +77,9 @@ def similarity_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
         )
-        shared = _shared_grams(texts, width, total=members.agg(F.sum("n_shingles")).first()[0] or 0)
-        tiles = _tiles(scratch.store(_ordered_sets(shared, sets, percent)), scratch)
+        buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / GRAMS_PER_BUCKET)
+        ordered = scratch.store(_ordered_sets(_shared_grams(texts, width, buckets), sets, buckets, percent))
+        tiles = _tiles(ordered, scratch)
         forests = scratch.store(tiles.mapInArrow(partial(_join_tiles, percent), "node long, root long, links long"))
 
         roots = connected_components(forests, scratch).withColumnRenamed("node", "doc_id")
@@ -127,34 +132,46 @@ def _hot_grams(texts: DataFrame, width: int) -> _HotGrams:
     return _HotGrams(*arrays.numbers(hottest.toArrow().sort_by("gram"), "gram", "holders", "block"))
 
 
-def _shared_grams(texts: DataFrame, width: int, total: int) -> DataFrame:
-    """Rows of a ``doc_id`` and some of the ``grams`` that it shares, each with its global ``rank`` and ``block``."""
-    hot, buckets = _hot_grams(texts, width), max(math.ceil(total / GRAMS_PER_BUCKET), 1)
+def _shared_grams(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Packets of the ``ids`` that share an n-gram, with its global rank and its block, in buckets by document."""
+    hot = _hot_grams(texts, width)
     return (
         texts.mapInArrow(partial(_deal_grams, width, hot, buckets), "bucket int, grams binary, ids binary")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_count_bucket, hot), "doc_id bigint, grams array<struct<rank: bigint, block: bigint>>")
+        .mapInArrow(partial(_count_bucket, hot, buckets), "bucket int, ids binary, ranks binary, blocks binary")
     )
 
 
+def _packets(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its part of each column as raw longs. Spark then moves few rows, not one per n-gram."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds = arrays.run_bounds(bucket[order])
+    packed = {name: arrays.binary_array(column[order], bounds) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **packed})
+
+
+def _unpacked(batches: list[pa.RecordBatch], *columns: str) -> list[np.ndarray]:
+    return [np.concatenate([arrays.flat_bytes(batch[name])[0] for batch in batches]).view(np.int64) for name in columns]
+
+
 def _deal_grams(width: int, hot: _HotGrams, buckets: int, batches: Batches) -> Batches:
-    """Pack a batch's n-grams and their holders into one row per bucket. A hot n-gram is dealt over all buckets."""
+    """Send each n-gram and its holder to the n-gram's bucket. A hot n-gram is dealt over all buckets."""
     for ids, grams, offsets in _sets(batches, width):
         ids, bucket = ids[arrays.owners(offsets)], grams % buckets
         salted, _ = arrays.find(hot.grams, grams)
-        bucket[salted] = (grams[salted] ^ ids[salted]) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bounds = arrays.run_bounds(bucket[order])
-        packed = {"grams": arrays.binary_array(grams[order], bounds), "ids": arrays.binary_array(ids[order], bounds)}
-        yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **packed})
+        bucket[salted] = _document_bucket(ids[salted], buckets)
+        yield _packets(bucket, grams=grams, ids=ids)
+
 
+def _document_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (ids.view(np.uint64) * np.uint64(PLACE_FACTOR) >> np.uint64(32)).view(np.int64) % buckets
 
-def _count_bucket(hot: _HotGrams, batches: Batches) -> Batches:
+
+def _count_bucket(hot: _HotGrams, buckets: int, batches: Batches) -> Batches:
     """Count the holders of each n-gram of one bucket, and send those with several back to their documents."""
-    packets = [[arrays.flat_bytes(batch[name])[0].view(np.int64) for name in ("grams", "ids")] for batch in batches]
-    if not packets:
+    if not (packets := list(batches)):
         return
-    grams, ids = map(np.concatenate, zip(*packets))
+    grams, ids = _unpacked(packets, "grams", "ids")
     order = np.argsort(grams)
     grams, ids = grams[order], ids[order]
     bounds = arrays.run_bounds(grams)
@@ -168,32 +185,34 @@ def _count_bucket(hot: _HotGrams, batches: Batches) -> Batches:
     order = np.argsort(ids)
     ids, gram = ids[order], gram[order]
     ranks = np.log2(holders[gram]).astype(np.int64) << FINGERPRINT_BITS | grams[gram]
-    bounds = arrays.run_bounds(ids)
-    entries = pa.StructArray.from_arrays([ranks, blocks[gram]], ["rank", "block"])
-    yield pa.record_batch({"doc_id": ids[bounds[:-1]], "grams": arrays.list_array(entries, bounds)})
+    yield _packets(_document_bucket(ids, buckets), ids=ids, ranks=ranks, blocks=blocks[gram])
 
 
-def _ordered_sets(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _ordered_sets(shared: DataFrame, sets: DataFrame, buckets: int, percent: int) -> DataFrame:
     """The sets that share enough to have a link, with their shared ``ranks`` in order and their ``blocks``."""
 
-    def order(batches: Batches) -> Batches:
+    def deal_sets(batches: Batches) -> Batches:
         for batch in batches:
-            entries = batch["grams"].flatten()
-            ranks, blocks = entries.field("rank").to_numpy(), entries.field("block").to_numpy()
-            offsets = arrays.offsets_of(batch["grams"].value_lengths().to_numpy())
-            prefixes = np.diff(offsets) - least_overlap(batch["size"].to_numpy(), percent) + 1
-            orders = [start + np.argsort(ranks[start:stop]) for start, stop in pairwise(offsets)]
-            joined = [np.unique(blocks[places[:prefix]]) for places, prefix in zip(orders, prefixes)]
-            ordered = arrays.list_array(ranks[np.concatenate(orders)], offsets)
-            yield batch.drop_columns("grams").append_column("ranks", ordered).append_column("blocks", pa.array(joined))
-
-    return (
-        shared.join(sets, "doc_id")
-        .groupBy("doc_id", "size", "copies")
-        .agg(F.flatten(F.collect_list("grams")).alias("grams"))
-        .where(f"100L * size(grams) >= {percent} * size")
-        .mapInArrow(order, "doc_id bigint, size bigint, copies bigint, ranks array<bigint>, blocks array<bigint>")
-    )
+            ids, sizes, copies = arrays.numbers(batch, "doc_id", "size", "copies")
+            yield _packets(_document_bucket(ids, buckets), set_ids=ids, sizes=sizes, copies=copies)
+
+    def assemble(batches: Batches) -> Batches:
+        if not (packets := list(batches)):
+            return
+        ids, ranks, blocks = _unpacked(packets, "ids", "ranks", "blocks")
+        set_ids, sizes, copies = _unpacked(packets, "set_ids", "sizes", "copies")
+        order = np.argsort(ids)
+        starts, stops = (np.searchsorted(ids, set_ids, side, order) for side in ("left", "right"))
+        prefixes, rows = stops - starts - least_overlap(sizes, percent) + 1, []
+        for n in np.flatnonzero(prefixes > 0):
+            own = order[starts[n] : stops[n]]
+            own = own[np.argsort(ranks[own])]
+            rows.append((set_ids[n], sizes[n], copies[n], ranks[own], np.unique(blocks[own[: prefixes[n]]])))
+        yield arrays.batch_of(rows, ORDERED_SET)
+
+    dealt = sets.mapInArrow(deal_sets, "bucket int, set_ids binary, sizes binary, copies binary")
+    both = shared.unionByName(dealt, allowMissingColumns=True).repartitionById(buckets, "bucket")
+    return both.mapInArrow(assemble, from_arrow_schema(ORDERED_SET))
 
 
 def _tiles(ordered: DataFrame, scratch: Scratch) -> DataFrame:
