@@ -27,9 +27,11 @@ MAX_FIT_ROWS = 200_000
 MIN_TOXIC_SHARE = 0.6
 MIN_G_STATISTIC = 15.0
 
-# Every insult starts with a strength, which counts for as much as half a clause in a clean document.
+# Every insult starts with a strength, which counts for as much as half a clause in a clean document. A learned word
+# starts with half of that strength if it was seen in so many toxic documents, and with more the more it was seen.
 PRIOR_STRENGTH = 1.5
 PRIOR_CLAUSES = 0.5
+HALF_TRUSTED_USES = 20
 MAX_STRENGTH = 3.0
 BASE_EVIDENCE = 0.01
 MAX_BASE_EVIDENCE = 0.5
@@ -137,14 +139,16 @@ def _fit_strengths(sample: pa.Table) -> ToxicityModel:
     rows, is_toxic = arrays.owners(offsets), sample["is_toxic"].to_numpy()
 
     in_clean = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary))
-    strengths, base = np.full(len(vocabulary), PRIOR_STRENGTH), BASE_EVIDENCE
+    uses, built_in = np.bincount(words, is_toxic[rows], len(vocabulary)), Grammar.with_insults().triggers
+    priors = PRIOR_STRENGTH * np.where([word in built_in for word in vocabulary], 1, uses / (uses + HALF_TRUSTED_USES))
+    strengths, base = priors, BASE_EVIDENCE
     for _ in range(FIT_STEPS):
         evidence = base + np.bincount(rows, weights * strengths[words], len(is_toxic))
         pull = is_toxic * np.exp(-evidence) / -np.expm1(-evidence)
         in_toxic = strengths * np.bincount(words, weights * pull[rows], len(vocabulary))
-        balanced = (in_toxic + PRIOR_STRENGTH * PRIOR_CLAUSES) / (in_clean + PRIOR_CLAUSES)
+        balanced = (in_toxic + priors * PRIOR_CLAUSES) / (in_clean + PRIOR_CLAUSES)
         strengths = np.minimum(np.sqrt(strengths * balanced), MAX_STRENGTH)
         base = min(np.sqrt(base * (base * pull.sum() + BASE_EVIDENCE) / ((~is_toxic).sum() + 1)), MAX_BASE_EVIDENCE)
 
-    built_in = dict.fromkeys(Grammar.with_insults().triggers, PRIOR_STRENGTH)
-    return ToxicityModel(built_in | dict(zip(vocabulary, strengths.tolist())), float(base))
+    fitted = dict(zip(vocabulary, strengths.tolist()))
+    return ToxicityModel(dict.fromkeys(built_in, PRIOR_STRENGTH) | fitted, float(base))
