@@ -6,6 +6,9 @@
    it, and a set joins the blocks of its rarest n-grams. Near copies thus meet in a few blocks, not once per n-gram.
 3. A block is joined in a prefix tree. A large one is cut into shards first, and each pair of shards is a *tile*.
 4. A tile returns a spanning forest and a count of links per set, never the pairs. The forests are merged.
+
+Counting links takes every tile, so its work grows with the square of a group of distinct near copies. Classes alone do
+not: the shards of a block are first joined along a tree, and only the sets outside its largest class meet all others.
 """
 
 import math
@@ -17,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,6 +49,9 @@ HOT_HOLDERS = 10_000
 PROBED_SHARE = 0.002
 MAX_HOT_GRAMS = 250_000
 
+_ALL_SHARDS = "sequence(0, shards - 1)"
+_TREE_NEIGHBOURS = "filter(array_distinct(array(shard, shard DIV 2, 2 * shard, 2 * shard + 1)), n -> n < shards)"
+
 
 class _HotGrams(NamedTuple):
     """N-grams with too many holders for one task, in ascending order. They are ordered by their estimated counts."""
@@ -55,11 +61,13 @@ class _HotGrams(NamedTuple):
     blocks: np.ndarray
 
 
-def similarity_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of ``width``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns per document ``n_shingles``, the size of its set,
-    ``component_id``, the smallest id that links lead to, and ``n_links``, the number of documents it is linked with.
+    ``component_id``, the smallest id that links lead to, and with ``count_links`` its number of links, ``n_links``.
 
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer than ``width`` words is one n-gram.
     A null text or one without words is linked with nothing. Rows without an id are left out, and rows that share one
@@ -79,28 +87,33 @@ def similarity_classes(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width
         )
         buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / GRAMS_PER_BUCKET)
         ordered = scratch.store(_ordered_sets(_shared_grams(texts, width, buckets), sets, buckets, percent))
-        tiles = _tiles(ordered, scratch)
-        forests = scratch.store(tiles.mapInArrow(partial(_join_tiles, percent), "node long, root long, links long"))
-
-        roots = connected_components(forests, scratch).withColumnRenamed("node", "doc_id")
-        links = forests.groupBy(F.col("node").alias("doc_id")).agg(F.sum("links").alias("links"))
+        placed = ordered.withColumn("block", F.explode("blocks"))
+        blocks = scratch.store(placed.groupBy("block").agg(F.count("*").alias("sets"), _shards()).where("sets > 1"))
+        sharded = salted_join(placed, blocks, ["block"]).withColumn("shard", F.expr("pmod(xxhash64(doc_id), shards)"))
+        forests = scratch.store(_forests(sharded, _ALL_SHARDS if count_links else _TREE_NEIGHBOURS, percent))
+        roots = connected_components(forests, scratch)
+        if not count_links and not (large := blocks.where("shards > 2").select("block")).isEmpty():
+            roots = _with_strays(salted_join(placed, large, ["block"]), roots, percent, scratch)
+
+        links = forests.groupBy("node").agg(F.sum("links").alias("links"))
         classes = (
-            sets.join(roots, "doc_id", "left")
-            .join(links, "doc_id", "left")
-            .selectExpr("digest", "coalesce(root, doc_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
+            sets.withColumnRenamed("doc_id", "node")
+            .join(roots, "node", "left")
+            .join(links, "node", "left")
+            .selectExpr("digest", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS links")
         )
-        return checkpointed(
-            salted_join(members, classes, ["digest"], "left").selectExpr(
-                "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
-            )
+        result = salted_join(members, classes, ["digest"], "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
         )
+        return checkpointed(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row, with all its columns, for the document with the smallest id in each of the ``similarity_classes``."""
     others = [f"`{name}`" for name in docs.columns if name not in ("doc_id", "text")]
     unique = one_row_per_id(docs, "doc_id", "text", *others)
-    later = similarity_classes(unique, percent, width).where("doc_id != component_id").select("doc_id")
+    classes = similarity_classes(unique, percent, width, count_links=False)
+    later = classes.where("doc_id != component_id").select("doc_id")
     return unique.join(broadcast_if_small(later), "doc_id", "left_anti").select([f"`{name}`" for name in docs.columns])
 
 
@@ -215,14 +228,32 @@ def _ordered_sets(shared: DataFrame, sets: DataFrame, buckets: int, percent: int
     return both.mapInArrow(assemble, from_arrow_schema(ORDERED_SET))
 
 
-def _tiles(ordered: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets of each tile as neighbouring rows, those of the lower shard first."""
-    placed = ordered.withColumn("block", F.explode("blocks"))
-    needed = f"greatest(count(*) / {SHARD_SETS}, sum(least(size(ranks), {SHARD_GRAMS // 2})) / {SHARD_GRAMS})"
-    blocks = placed.groupBy("block").agg(F.count("*").alias("sets"), F.expr(f"ceil({needed})").alias("shards"))
+def _shards(among: str = "true", name: str = "shards") -> Column:
+    """How many shards the sets of a block need."""
+    grams = f"sum(if({among}, least(size(ranks), {SHARD_GRAMS // 2}), 0))"
+    return F.expr(f"ceil(greatest(count_if({among}) / {SHARD_SETS}, {grams} / {SHARD_GRAMS})) AS {name}")
+
+
+def _with_strays(placed: DataFrame, roots: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The ``roots`` once each set outside the largest class of its block has met all other sets of the block."""
+    rooted = placed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    classes = rooted.groupBy("block", "root").count()
+    largest = classes.groupBy("block").agg(F.expr("max_by(root, struct(count, root)) AS largest"))
+    marked = salted_join(rooted, largest, ["block"]).withColumn("is_stray", F.expr("root != largest"))
+    blocks = marked.groupBy("block").agg(_shards("is_stray", "of_strays"), _shards("NOT is_stray", "of_class"))
+    sharded = salted_join(marked, scratch.store(blocks.where("of_strays > 0")), ["block"]).selectExpr(
+        "*",
+        "if(is_stray, pmod(xxhash64(doc_id), of_strays), of_strays + pmod(xxhash64(doc_id), of_class)) AS shard",
+        "if(is_stray, of_strays + of_class, of_strays) AS shards",
+    )
+    return connected_components(roots.unionByName(_forests(sharded, _ALL_SHARDS, percent).drop("links")), scratch)
+
+
+def _forests(sharded: DataFrame, partner_shards: str, percent: int) -> DataFrame:
+    """Join each ``shard`` of a ``block`` with the shards that an array formula names for it."""
     return (
-        salted_join(placed, scratch.store(blocks.where("sets > 1").drop("sets")), ["block"])
-        .selectExpr("*", "pmod(xxhash64(doc_id), shards) AS shard", "explode(sequence(0, shards - 1)) AS other")
+        sharded.withColumn("other", F.expr(f"explode({partner_shards})"))
         .selectExpr(
             "block",
             "least(shard, other) AS low_shard",
@@ -232,6 +263,7 @@ def _tiles(ordered: DataFrame, scratch: Scratch) -> DataFrame:
         )
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "shard")
+        .mapInArrow(partial(_join_tiles, percent), "node bigint, root bigint, links bigint")
     )
 
 

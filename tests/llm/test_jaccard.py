@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -42,8 +43,9 @@ def test_prefix_tree_finds_exactly_the_similar_pairs(sets, percent, widening):
     assert sorted((member, partner) for member, partners in found for partner in partners) == wanted
 
 
-def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_are_hot(spark, monkeypatch):
-    limits = {"SHARD_SETS": 16, "GRAMS_PER_BUCKET": 30_000, "PROBED_SHARE": 0.5, "HOT_HOLDERS": 50}
+@pytest.mark.parametrize("count_links", [True, False])
+def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_are_hot(spark, monkeypatch, count_links):
+    limits = {"SHARD_SETS": 4, "GRAMS_PER_BUCKET": 30_000, "PROBED_SHARE": 0.5, "HOT_HOLDERS": 50}
     for name, value in limits.items():
         monkeypatch.setattr(jaccard, name, value)
     base, passage, long, chain = prose(1, 120), prose(2, 60), prose(3, 60_000), [prose(4, 100)]
@@ -53,8 +55,8 @@ def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_ar
     texts += [mutated(base, seed, seed % 5) for seed in range(70)]
     texts += [f"{passage} {prose(seed, seed % 30)}" for seed in range(100, 160)]
     random.Random(0).shuffle(texts)
-    classes = jaccard.similarity_classes(documents(spark, texts))
-    assert by_id(classes, "n_shingles", "component_id", "n_links") == brute_force(texts)
+    classes = jaccard.similarity_classes(documents(spark, texts), count_links=count_links)
+    assert by_id(classes, *classes.columns[1:]) == [row if count_links else row[:2] for row in brute_force(texts)]
 
 
 def test_one_row_stays_of_each_class_and_the_threshold_is_inclusive(spark):

@@ -63,7 +63,10 @@ def test_learned_insults_take_part_in_the_grammar(spark):
 def test_query_finds_held_out_toxic_documents(spark, large_dir):
     found = by_id(queries.toxicity_scores(spark, large_dir), "held_out", "score", "predicted")
     assert [own[0] for own in found] == [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(len(found))]
-    held_out = [(row["toxic"], *found[row["doc_id"]]) for row in stored_rows(large_dir, "labels")]
-    labels, _, scores, predicted = np.array([row for row in held_out if row[1]]).T
-    assert auc(labels, scores) > 0.97
-    assert predicted[labels == 1].mean() > 0.93 and predicted[labels == 0].mean() < 0.01
+    held_out = [(row["toxic"], row["quality"], *found[row["doc_id"]]) for row in stored_rows(large_dir, "labels")]
+    labels, quality, _, scores, predicted = np.array([row for row in held_out if row[2]]).T
+    assert auc(labels, scores) > 0.95 and predicted[labels == 0].mean() < 0.01
+
+    # Some junk documents are labelled toxic although no abusive word is left in them.
+    is_intact = quality == 1
+    assert auc(labels[is_intact], scores[is_intact]) > 0.99 and predicted[is_intact & (labels == 1)].mean() > 0.93
