@@ -1,7 +1,10 @@
-"""Encoding with a byte-level BPE tokenizer, word by word through a cache.
+"""Encoding with a byte-level BPE tokenizer, each distinct word of a batch once.
 
 Such a tokenizer first splits a text into pre-tokens, and no merge crosses them. A space that is followed by a visible
 character always begins one. The text between two such *cuts*, a *word*, therefore has the same ids wherever it stands.
+
+Ordinary words are merged by ``tiktoken``, which gives the same ids for the same vocabulary several times faster. It is
+slow on very long pre-tokens, so all other words are left to ``tokenizers``.
 """
 
 import json
@@ -12,25 +15,31 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from holdfast.llm import batches as arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 400_000
-CACHED_WORD_BYTES = 64
-WORDS_PER_CALL = 256
+ORDINARY_WORD_BYTES = 128
 
 # The first bytes of all white space and control characters in UTF-8, and of some other characters.
 MAYBE_BLANK = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
+# The pre-tokens of a byte-level tokenizer, and the bytes that stand for themselves in its vocabulary. The other bytes
+# are spelt, in order, by the characters from U+0100 on.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The definition of a tokenizer. It travels with the job, so executors need no copy of the file."""
+    """A tokenizer's definition and the ids of its tokens. They travel with the job, so executors need no file."""
 
     definition: str
+    ranks: dict[bytes, int]
+    added: dict[str, int]
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -38,11 +47,18 @@ class Vocabulary:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
             definition = file.read()
         parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
         is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not is_byte_level or splitter["add_prefix_space"] or parts["normalizer"]:
             raise ValueError("Expected a byte-level tokenizer without a normalizer or a prefix space")
-        return cls(definition)
+        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+        if any(earlier >= later for earlier, later in pairwise(merged)):
+            raise ValueError("Expected the tokens to be numbered in the order of their merges")
+
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        stand_ins = dict(enumerate((byte for byte in range(0x100) if byte not in PRINTABLE_BYTES), start=0x100))
+        ranks = {t.translate(stand_ins).encode("latin-1"): n for t, n in model["vocab"].items() if t not in added}
+        return cls(definition, ranks, added)
 
 
 class Words(NamedTuple):
@@ -63,16 +79,16 @@ class Encoder:
     """A tokenizer for use inside one task. Its ids equal those of the whole texts without added special tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._general = Tokenizer.from_str(vocabulary.definition)
+        self._general.no_truncation()
+        self._general.no_padding()
+        self._fast = Encoding("", pat_str=PRE_TOKEN, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.added)
 
-        added = {n: token.content.encode() for n, token in self._tokenizer.get_added_tokens_decoder().items()}
-        spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
-        self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
-        self._begins_word = np.ones(256, dtype=bool)
-        self._begins_word[[*MAYBE_BLANK, *(token[0] for token in added.values())]] = False
+        added = {token.encode(): number for token, number in vocabulary.added.items()}
+        tokens = vocabulary.ranks | added
+        self._token_bytes = np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int64)
+        self._begins_word = np.ones(0x100, dtype=bool)
+        self._begins_word[[*MAYBE_BLANK, *(token[0] for token in added)]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and their offsets."""
@@ -83,34 +99,30 @@ class Encoder:
     def words(self, texts: pa.Array) -> Words:
         """Cut and encode the texts. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
         data, offsets = arrays.flat_bytes(arrays.valid_utf8(texts))
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces], is_cut[offsets] = self._begins_word[data[spaces + 1]], True
+        is_cut = self._cuts(data)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = arrays.binary_array(data, cuts).dictionary_encode()
-        ids = pa.array(self._look_up(arrays.byte_strings(coded.dictionary)), pa.binary())
-        return Words(data, cuts, np.searchsorted(cuts, offsets), ids.take(coded.indices))
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._cache.get, words))
-        new = [word for word, ids in zip(words, known) if ids is None]
-        # Words that begin with a cut can be strung together, which saves a call for each.
-        inner = [word for word in new if self._begins_with_cut(word)]
-        runs = [inner[start : start + WORDS_PER_CALL] for start in range(0, len(inner), WORDS_PER_CALL)]
-        encoded = self._encode_runs([*runs, *([word] for word in new if not self._begins_with_cut(word))])
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
-        self._cache.update(item for item in encoded.items() if len(item[0]) <= CACHED_WORD_BYTES)
-        return [ids or encoded[word] for word, ids in zip(words, known)]
-
-    def _begins_with_cut(self, word: bytes) -> bool:
-        return len(word) > 1 and word[0] == ord(" ") and self._begins_word[word[1]]
-
-    def _encode_runs(self, runs: list[list[bytes]]) -> dict[bytes, bytes]:
-        encodings = (self._tokenizer.encode(b"".join(run).decode(), add_special_tokens=False) for run in runs)
-        ids = np.array([number for encoding in encodings for number in encoding.ids], TOKEN_ID)
-        words = [word for run in runs for word in run]
-        word_bounds = arrays.offsets_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_bounds) * TOKEN_ID.itemsize
-        raw = ids.tobytes()
-        return {word: raw[start:stop] for word, (start, stop) in zip(words, pairwise(bounds.tolist()))}
+        return Words(data, cuts, np.searchsorted(cuts, offsets), self._ids_of(coded.dictionary).take(coded.indices))
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        return is_cut
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Ordinary words begin with a cut, so they can be strung together, encoded in one call, and parted again."""
+        data, offsets = arrays.flat_bytes(words)
+        lengths = np.diff(offsets)
+        is_ordinary = self._cuts(data)[offsets[:-1]] & (lengths > 1) & (lengths <= ORDINARY_WORD_BYTES)
+        strung, bounds = arrays.flat_bytes(words.filter(is_ordinary))
+        ids = self._fast.encode_to_numpy(strung.tobytes().decode(), allowed_special="all").astype(TOKEN_ID)
+        ordinary = arrays.binary_array(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), bounds))
+
+        others = [
+            np.array(self._general.encode(word, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+            for word in arrays.strings(words.filter(~is_ordinary))
+        ]
+        places = np.where(is_ordinary, np.cumsum(is_ordinary), len(ordinary) + np.cumsum(~is_ordinary)) - 1
+        return pa.concat_arrays([ordinary, pa.array(others, pa.binary())]).take(places)

@@ -29,6 +29,11 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, encode, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(encode, texts))
 
 
+def test_a_text_without_any_space_is_encoded_whole(encoder, encode):
+    text = "the " + "ab" * 600_000
+    assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
