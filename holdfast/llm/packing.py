@@ -4,7 +4,6 @@ Documents are encoded once and cut into full windows and a rest. Only the histog
 plan comes back as a table of *slots*, which tell the n-th piece of each length where it goes.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -28,7 +27,7 @@ WINDOW_TOKENS = 1024
 MAX_WINDOW_TOKENS = 8192
 MAX_PADDING = 0.01
 LANE_PIECES = 100_000
-MIN_LANES = 256
+MIN_LANES = 8192
 SLOT_SCHEMA = "slot_length bigint, first_rank bigint, pieces bigint, position bigint, stride bigint"
 
 
@@ -62,7 +61,7 @@ def pack_documents(
     histogram[lengths] = counts
     slots = small_table(spark, _slots(plan_patterns(histogram), window, max_padding), SLOT_SCHEMA)
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + pieces")
-    placed = _ranked(pieces, int(histogram.max())).join(F.broadcast(slots), in_slot)
+    placed = _ranked(pieces, histogram).join(F.broadcast(slots), in_slot)
     return _in_sequences(placed.withColumn("position", F.expr("position + (rank - first_rank) * stride")), window)
 
 
@@ -103,10 +102,11 @@ def _cut(vocabulary: Vocabulary, window: int, end_id: int, batches: Batches) ->
         yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **pieces, "doc_tokens": totals[rows]})
 
 
-def _ranked(pieces: DataFrame, most_of_a_length: int) -> DataFrame:
-    """Number the pieces of each length from 0. A length is split into lanes, so that no task sorts all of it."""
-    lanes = max(math.ceil(most_of_a_length / LANE_PIECES), MIN_LANES)
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)))
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0. A common length is split into lanes, so that no task sorts all of it."""
+    lanes = histogram // min(histogram.sum() // MIN_LANES + 1, LANE_PIECES) + 1
+    of_length = f"array({', '.join(map(str, lanes))})[int(length)]"
+    laned = pieces.withColumn("lane", F.expr(f"pmod(xxhash64(doc_id, start), {of_length})"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     before = checkpointed(laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier")))
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start"))
