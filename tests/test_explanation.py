@@ -66,6 +66,20 @@ def test_logistic_values_are_exact_and_add_up(spark, odd_dir, exact):
     np.testing.assert_allclose(totals.phi + totals.base_value, totals.churn_probability, atol=1e-9)
 
 
+@pytest.mark.parametrize("curve_points", [shapley.MAX_CURVE_POINTS, 1])
+def test_extreme_background_rows_do_not_change_the_method(spark, odd_dir, production, monkeypatch, curve_points):
+    model, background = production
+    customers = complete(read_customers(spark, odd_dir)).orderBy(KEY).limit(30)
+    extreme = F.expr("IF(background_id = min(background_id) OVER (), 1E12, balance)")
+    peers = background.orderBy("background_id").limit(6).withColumn("balance", extreme)
+    enumerated = to_pandas(shapley.explain(customers, [KEY], FEATURES, Opaque(model.score), peers, None), KEY)
+
+    monkeypatch.setattr(shapley, "MAX_CURVE_POINTS", curve_points)
+    monkeypatch.delattr(shapley, "_by_probes")
+    result = to_pandas(shapley.explain(customers, [KEY], FEATURES, model, peers), KEY)
+    np.testing.assert_allclose(result[PHI], enumerated[PHI], atol=0.0005)
+
+
 def test_any_model_is_explained_through_its_scores(spark, odd_dir, exact, production):
     model, background = production
     customers = complete(read_customers(spark, odd_dir))
