@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import quoted
+
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 
 # A key is hot if it is among the most frequent and has about this many rows, judging by a thin slice of the table.
 MAX_HOT_KEYS = 256
@@ -16,7 +19,10 @@ SALTS = 2048
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored or checkpointed table for broadcast if it proves small; a larger one is joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    texts = [f"sum(octet_length({quoted(name)}))" for name, kind in stored.dtypes if kind in ("string", "binary")]
+    rows, *sizes = stored.selectExpr("count(*)", *texts).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

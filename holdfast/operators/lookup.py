@@ -52,6 +52,10 @@ class Lookup:
     frequent: dict[str, float | None]
     rare: DataFrame | None = None
 
+    def size(self) -> int:
+        """The number of keys."""
+        return len(self.frequent) + (0 if self.rare is None else self.rare.count())
+
     def attach(self, df: DataFrame, key: str, name: str) -> DataFrame:
         """Add the double column ``name`` with the value of each row's ``key``; null if it has none."""
         keys = F.lit(list(self.frequent)).cast("array<string>")

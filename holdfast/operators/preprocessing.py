@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite_only
-from holdfast.functions.sql import derived, double, quoted
+from holdfast.functions.sql import derived, double, quoted, record
 from holdfast.operators.lookup import Categories, Lookup, frequent_categories
 from holdfast.operators.running import running
 from holdfast.operators.summary import Summary, group_medians, summarize, summarize_cohorts
@@ -60,7 +60,7 @@ class Preprocessor:
         return df
 
     def name_indicators(self, df: DataFrame) -> DataFrame:
-        """One-hot encoding in sparse form: ``<column>_indicator`` names the indicator that is set.
+        """One-hot encoding by name: ``<column>_indicator`` names the indicator that is set.
 
         The first category is the baseline and, like unseen ones, sets none.
         """
@@ -71,15 +71,15 @@ class Preprocessor:
         return self.encode(df).withColumns(indicators)
 
     def one_hot(self, df: DataFrame) -> DataFrame:
-        """One-hot encoding in dense form: ``<column>_one_hot`` has a 0 or 1 for each category after the first."""
-        if any(lookup.rare is not None for lookup in self.codes.values()):
-            raise ValueError("There are too many categories for dense indicators; use name_indicators")
-        formulas = {
-            f"{column}_one_hot": f"""transform(
-                array_repeat(0, {len(lookup.frequent) - 1}), (_, place) -> int({quoted(column + "_code")} <=> place + 1)
-            )"""
-            for column, lookup in self.codes.items()
-        }
+        """Add ``<column>_one_hot``: the ``size`` of a vector with a place per category, and the ``indices`` that are 1.
+
+        The first category is the baseline and has no place. It sets none, and neither does an unseen one.
+        """
+
+        def vector(code: str, categories: int) -> str:
+            return record(size=f"{max(categories - 1, 0)}L", indices=f"IF({code} > 0, array({code} - 1), array())")
+
+        formulas = {f"{c}_one_hot": vector(quoted(f"{c}_code"), lookup.size()) for c, lookup in self.codes.items()}
         return self.encode(df).withColumns(derived(**formulas))
 
     def with_scaling(self, summaries: Mapping[str, Summary]) -> Self:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.customers import KEY, LABEL, TEXT_FEATURES
-from holdfast.operators import summary
+from holdfast.operators import joins, summary
 from holdfast.operators.cleaning import fill_customers
 from holdfast.operators.frames import collect_at_most, top_rows
 from holdfast.operators.lookup import MAX_INLINE_KEYS
@@ -93,8 +93,21 @@ def test_codes_beyond_the_inline_limit(many_countries, many_partitions):
     preprocessor = fit_preprocessor(many_countries, [], TEXT_FEATURES)
     encoded = to_pandas(preprocessor.encode(preprocessor.fill(many_countries)), KEY)
     assert encoded.geography_code.tolist() == pd.Categorical(encoded.geography).codes.tolist()
-    with pytest.raises(ValueError, match="too many categories"):
-        preprocessor.one_hot(many_countries)
+
+
+def test_one_hot_vectors_have_one_form_for_any_number_of_categories(spark, many_countries):
+    few = customers_with(spark, geography=["Spain", "France", "Germany"])
+    for table in (few, many_countries.dropna(subset="geography")):
+        encoded = to_pandas(fit_preprocessor(table, [], TEXT_FEATURES).one_hot(table), KEY)
+        size, codes = encoded.geography.nunique() - 1, pd.Categorical(encoded.geography).codes
+        vectors = [(vector["size"], vector["indices"].tolist()) for vector in encoded.geography_one_hot]
+        assert vectors == [(size, [code - 1] if code else []) for code in codes]
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    short, long = (spark.range(3).selectExpr(f"repeat('x', {length}) AS client_id") for length in (10, 500))
+    assert joins.broadcast_if_small(short) is not short and joins.broadcast_if_small(long) is long
 
 
 @pytest.mark.parametrize(("stayers", "churners"), [(1, 2), (13, 7), (4003, 998)])
