@@ -4,20 +4,27 @@ A job that fails its validation, or lacks its input or model, says why and exits
 """
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame
 
-from holdfast.customers import IDENTIFIERS
+from holdfast.customers import IDENTIFIERS, NUMERIC_FEATURES
 from holdfast.functions.scores import DECISION_THRESHOLD
 from holdfast.models.base import VersionedModel
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.linear import PRODUCTION_VERSION, saved_model, saved_models
-from holdfast.operators.cleaning import fill_customers
+from holdfast.operators.cleaning import CUSTOMER_FILLS, fill_customers
 from holdfast.operators.hosts import gauge_metrics
-from holdfast.plans import analysis, logs, preparation, serving, training, workflows
+from holdfast.operators.preprocessing import fit_fills
+from holdfast.operators.selection import MAX_FOREST_ROWS
+from holdfast.operators.shapley import ORDERINGS
+from holdfast.operators.trends import daily_trend
+from holdfast.plans import analysis, logs, monitoring, preparation, serving, training, workflows
 from holdfast.session import build_session
 from holdfast.sources import storage
 from holdfast.sources.exports import exports_from_folder
@@ -53,15 +60,31 @@ OPTIONS = {
     "models": {"--model-terms": {"required": True, "help": "Parquet table of saved logistic models"}},
     "background": {"--background": {"required": True, "help": "Parquet table of comparison customers"}},
     "threshold": {"--threshold": {"type": float, "default": DECISION_THRESHOLD, "help": "flag from this probability"}},
-    "recipe": {"--full": {"action": "store_true", "help": "add indicator, interaction and power features"}},
+    "recipe": {
+        "--full": {"action": "store_true", "help": "add indicator, interaction and power features"},
+        "--forest-rows": {"type": int, "default": MAX_FOREST_ROWS, "help": "rows for the forest that ranks features"},
+    },
+    "axes": {
+        "--features": {"nargs": "+", "choices": NUMERIC_FEATURES, "default": NUMERIC_FEATURES, "help": "cluster by"},
+    },
+    "version": {"--version": {"default": training.NEW_VERSION, "help": "the version to save the models under"}},
+    "peers": {
+        "--background-rows": {"type": int, "default": workflows.BACKGROUND_ROWS, "help": "comparison customers"},
+        "--orderings": {"type": int, "default": ORDERINGS, "help": "feature orders per comparison customer"},
+    },
+    "look-back": {
+        "--days": {"type": int, "default": 7, "help": "how many days to look back"},
+        "--as-of": {"type": date.fromisoformat, "help": "the last date (default: the latest in the rollup)"},
+    },
+    "service": {
+        "--requests": {"required": True, "help": "Parquet table of the access log"},
+        "--host-samples": {"required": True, "help": "Parquet table of host samples"},
+    },
     "grids": {"--full-grids": {"action": "store_true", "help": "search all 27 forests and 243 boosted models"}},
     "restart": {"--from-start": {"action": "store_true", "help": "do not resume an interrupted run"}},
     "load": {"--load-id": {"type": int, "required": True, "help": "the number of this load"}},
     "stream": {"--every": {"help": "keep running at an interval like '1 minute' (default: stop when caught up)"}},
-    "monitor": {
-        "monitor": {"choices": list(MONITORS)},
-        "--max-lateness": {"help": "bound an aggregate's state by ignoring rows later than, say, '7 days'"},
-    },
+    "monitor": {"monitor": {"choices": list(MONITORS)}},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -115,16 +138,22 @@ def clean(args: argparse.Namespace, workspace: Workspace) -> None:
 @_job("customers", "recipe")
 def features(args: argparse.Namespace, workspace: Workspace) -> None:
     """Derive and rank features, and publish the feature stage. Raw customers are filled first."""
-    customers = _customers(args, workspace, "cleaned")
-    if set(IDENTIFIERS) <= set(customers.columns):
-        customers, _ = fill_customers(customers)
-    preparation.derive_features(customers, workspace, workflows.row_keys(customers), args.full)
+    if not args.input:
+        filled, fills = preparation.cleaned_stage(workspace)
+    elif set(IDENTIFIERS) <= set((customers := _customers(args, workspace)).columns):
+        filled, fills = fill_customers(customers)
+    else:
+        fills = fit_fills(customers, CUSTOMER_FILLS)
+        filled = fills.fill(customers)
+    keys = workflows.row_keys(filled)
+    preparation.derive_features(filled, fills, workspace, keys, args.full, max_forest_rows=args.forest_rows)
 
 
 @_job("csv", "restart")
 def prepare(args: argparse.Namespace, workspace: Workspace) -> None:
     """Run load, clean and features in order."""
-    workflows.prepare_data(lambda: exports_from_folder(workspace.spark, args.input), workspace, not args.from_start)
+    read_exports = partial(exports_from_folder, workspace.spark, args.input)
+    workflows.prepare_data(args.input, read_exports, workspace, not args.from_start)
 
 
 @_job("customers")
@@ -133,18 +162,39 @@ def explore(args: argparse.Namespace, workspace: Workspace) -> None:
     analysis.explore(_customers(args, workspace), workspace)
 
 
-@_job("customers")
+@_job("customers", "axes")
 def segment(args: argparse.Namespace, workspace: Workspace) -> None:
     """Find, profile and save customer segments."""
     customers = _customers(args, workspace)
-    analysis.segment(customers, workspace, workflows.row_keys(customers))
+    analysis.segment(customers, workspace, workflows.row_keys(customers), features=args.features)
 
 
-@_job("customers", "grids")
+@_job("customers")
+def assign_segments(args: argparse.Namespace, workspace: Workspace) -> None:
+    """Place customers, by default those loaded last, into the saved segments."""
+    newcomers = _customers(args, workspace, "interim")
+    analysis.assign_segments(newcomers, workspace, workflows.row_keys(newcomers))
+
+
+@_job("customers", "grids", "version")
 def train(args: argparse.Namespace, workspace: Workspace) -> None:
-    """Tune three model families, and calibrate and save the best."""
+    """Tune three model families on the ten raw features, and calibrate and save the best."""
     customers = _customers(args, workspace)
-    training.train_and_select(customers, workspace, workflows.row_keys(customers), _families(args))
+    keys = workflows.row_keys(customers)
+    training.train_and_select(customers, workspace, keys, _families(args), version=args.version)
+
+
+@_job("grids", "version")
+def train_selected(args: argparse.Namespace, workspace: Workspace) -> None:
+    """Train on the features that the feature job selected. The saved models derive them from raw customers."""
+    training.train_on_selected(workspace, _families(args), args.version)
+
+
+@_job()
+def model_info(args: argparse.Namespace, workspace: Workspace) -> None:
+    """Print the name, version, training time, features and metrics of the best saved model."""
+    bundle = ModelBundle.load(workspace.spark, workspace.path("models", training.BEST_MODEL))
+    print(json.dumps(bundle.describe(), indent=2))
 
 
 @_job("customers", "model", "background")
@@ -154,10 +204,11 @@ def explain(args: argparse.Namespace, workspace: Workspace) -> None:
     analysis.explain_model(customers, workspace, workflows.row_keys(customers), _model(args, workspace), background)
 
 
-@_job("grids", "restart")
+@_job("grids", "version", "peers", "restart")
 def train_all(args: argparse.Namespace, workspace: Workspace) -> None:
     """Run segment, train and explain in order on the most refined stage."""
-    workflows.build_models(workspace, _families(args), resume=not args.from_start)
+    settings = _families(args), args.version, args.background_rows, args.orderings
+    workflows.build_models(workspace, *settings, resume=not args.from_start)
 
 
 @_job("customers", "models")
@@ -186,7 +237,7 @@ def log_batches(args: argparse.Namespace, workspace: Workspace) -> None:
 
 @_job("table", "model", "threshold", "stream")
 def score_requests(args: argparse.Namespace, workspace: Workspace) -> None:
-    """Score and log requests as their files arrive."""
+    """Score and log requests as their files arrive, and keep the daily rollup current."""
     requests = stream_path(workspace.spark, args.input, "score_requests")
     _follow(scoring_service(requests, workspace, _model(args, workspace), args.threshold), args)
 
@@ -197,6 +248,20 @@ def load_predictions(args: argparse.Namespace, workspace: Workspace) -> None:
     logs.load_predictions(_table(args.input, workspace), workspace, args.load_id)
 
 
+@_job("look-back")
+def trend(args: argparse.Namespace, workspace: Workspace) -> None:
+    """Print and publish the daily prediction trend, from the rollup alone."""
+    report = workspace.write_report("daily_trend", daily_trend(logs.recent_metrics(workspace, args.days, args.as_of)))
+    report.orderBy("recency_rank").show(args.days + 1)
+
+
+@_job("table", "service")
+def weekly_report(args: argparse.Namespace, workspace: Workspace) -> None:
+    """Report each week's predictions, drift, accuracy and alerts, against the customer table given as input."""
+    tables = [_table(path, workspace) for path in (args.input, args.requests, args.host_samples)]
+    monitoring.weekly_report(workspace, *tables)
+
+
 @_job("table")
 def log_metrics(args: argparse.Namespace, workspace: Workspace) -> None:
     """Append the gauges of host samples to the metric log."""
@@ -207,8 +272,7 @@ def log_metrics(args: argparse.Namespace, workspace: Workspace) -> None:
 def watch(args: argparse.Namespace, workspace: Workspace) -> None:
     """Keep a monitoring table current as log files arrive."""
     table, monitor = MONITORS[args.monitor]
-    rows = stream_path(workspace.spark, args.input, table)
-    _follow(monitor(rows.withWatermark("ts", args.max_lateness) if args.max_lateness else rows, workspace), args)
+    _follow(monitor(stream_path(workspace.spark, args.input, table), workspace), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,10 +1,11 @@
 """K-means for many cluster counts and starts at once, and Euclidean silhouettes.
 
 MLlib fits one cluster count and one seed per series of scans, so nine counts with ten starts each cost thousands of
-scans; and its silhouette uses squared distances. Here all candidates share every scan, and they start from centres
-that were settled on a small weighted sample, so about a dozen scans of the whole table finish the search.
+scans; and its silhouette uses squared distances. Here all runs share every scan. A small weighted sample gives each
+its first centres, and every run is then iterated on all rows until it has converged.
 """
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import double, named, quoted, record
-from holdfast.operators.frames import as_matrix, cached
+from holdfast.functions.sql import double, quoted, record
+from holdfast.operators.frames import as_matrix, cached, spread
 from holdfast.operators.sampling import SEED
-from holdfast.sources.storage import checkpointed
 
 SEEDING_POINTS = 8192
 MAX_ITERATIONS = 300
@@ -50,19 +51,19 @@ class Clustering:
 
 @dataclass(frozen=True)
 class Points:
-    """Distinct points, each with its multiplicity and a random draw, packed into ``blocks`` of matrix rows."""
+    """Points, each with a random draw, packed into ``blocks`` of matrix rows."""
 
     blocks: DataFrame
     dimensions: int
 
-    def sum(self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """Add up ``size`` figures of coordinates and weights, first within tasks and then across them."""
+    def sum(self, statistic: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """Add up ``size`` figures of the coordinates, first within tasks and then across them."""
         dimensions = self.dimensions
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
-            for x, weights, _ in _unpack(batches, dimensions):
-                total += statistic(x, weights).ravel()
+            for x, _ in _unpack(batches, dimensions):
+                total += statistic(x).ravel()
             yield pa.record_batch({"slot": np.arange(size), "amount": total})
 
         sums = self.blocks.mapInArrow(task, "slot bigint, amount double").groupBy("slot").sum("amount").toArrow()
@@ -76,12 +77,12 @@ class Points:
         dimensions = self.dimensions
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for x, weights, draws in _unpack(batches, dimensions):
+            for x, draws in _unpack(batches, dimensions):
                 place, squared_distance = _nearest(x, clustering.centers)
                 share = 1 / clustering.sizes[place] + squared_distance / np.maximum(clustering.scatter[place], 1e-30)
-                chance = np.minimum(size * weights * share / 2, 1)
+                chance = np.minimum(size * share / 2, 1)
                 if (drawn := draws < chance).any():
-                    yield _pack(np.column_stack([x, weights / chance])[drawn])
+                    yield _pack(np.column_stack([x, 1 / chance])[drawn])
 
         drawn = b"".join(row.block for row in self.blocks.mapInArrow(task, self.blocks.schema).collect())
         rows = np.frombuffer(drawn).reshape(-1, dimensions + 1)
@@ -90,18 +91,14 @@ class Points:
 
 
 @contextmanager
-def weighted_points(df: DataFrame, columns: Sequence[str], seed: int = SEED) -> Iterator[Points]:
-    """The ``Points`` of gap-free ``columns``, cached for the block. Nothing but their values enters them."""
-    # Hashing in single precision keeps the draws the same when scaling differs in the last bit between runs.
-    hashed = ", ".join(f"float({quoted(column)})" for column in columns)
-    draw = f"pmod(xxhash64({seed}, {hashed}), {1 << 53}) / {1 << 53}"
-    points = df.groupBy(*columns).agg(*named(_weight="count(*)", _draw=draw))
+def packed_points(df: DataFrame, columns: Sequence[str], seed: int = SEED) -> Iterator[Points]:
+    """The ``Points`` of gap-free ``columns``, packed where they are read and cached for the block."""
+    points = spread(df.select(*map(quoted, columns), F.rand(seed).alias("_draw")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(as_matrix(batch, batch.schema.names)) for batch in batches)
 
-    # After the loss of an executor, its cached blocks are read back rather than shuffled again.
-    with cached(checkpointed(points.mapInArrow(pack, "block binary"))) as blocks:
+    with cached(points.mapInArrow(pack, "block binary")) as blocks:
         yield Points(blocks, len(columns))
 
 
@@ -109,10 +106,10 @@ def _pack(matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": [matrix.tobytes()]})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _unpack(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for block in (block for batch in batches for block in batch.column("block")):
-        rows = np.asfortranarray(np.frombuffer(block.as_buffer()).reshape(-1, dimensions + 2))
-        yield rows[:, :-2], rows[:, -2], rows[:, -1]
+        rows = np.asfortranarray(np.frombuffer(block.as_buffer()).reshape(-1, dimensions + 1))
+        yield rows[:, :-1], rows[:, -1]
 
 
 def nearest_center(columns: Sequence[str], centers: Sequence[Sequence[float]]) -> str:
@@ -128,7 +125,7 @@ def nearest_center(columns: Sequence[str], centers: Sequence[Sequence[float]]) -
 def fit_kmeans(
     points: Points, cluster_counts: Sequence[int], starts: int = 10, seed: int = SEED
 ) -> dict[int, Clustering]:
-    """The best of ``starts`` k-means++ runs for each count, on ``weighted_points`` in standard units.
+    """The best of ``starts`` converged k-means++ runs for each count, on ``packed_points`` in standard units.
 
     Clusters are numbered in the order of their centres. There are fewer only if there are too few distinct points.
     """
@@ -136,23 +133,23 @@ def fit_kmeans(
     if not whole.sizes.any():
         raise ValueError("There are no rows to cluster")
     runs = [(count, start) for count in cluster_counts for start in range(starts)]
-    best: dict[int, Clustering] = {}
-    for (count, _), clustering in zip(runs, measure(points, _seed_centers(points, whole, runs, seed))):
-        if count not in best or clustering.inertia < best[count].inertia:
-            best[count] = clustering
-
-    for _ in range(MAX_ITERATIONS):
-        moving = [count for count, clustering in best.items() if clustering.shift > TOLERANCE]
+    fits = dict(zip(runs, measure(points, _seed_centers(points, whole, runs, seed))))
+    for iteration in range(MAX_ITERATIONS + 1):
+        moving = [run for run, fit in fits.items() if fit.shift > TOLERANCE]
         if not moving:
             break
-        best.update(zip(moving, measure(points, [best[count].means for count in moving])))
-    return {count: _in_order(clustering) for count, clustering in best.items()}
+        if iteration == MAX_ITERATIONS:
+            warnings.warn(f"{len(moving)} k-means runs had not converged after {iteration} iterations", stacklevel=2)
+            break
+        fits.update(zip(moving, measure(points, [fits[run].means for run in moving])))
+    by_count = {count: [fits[count, start] for start in range(starts)] for count in cluster_counts}
+    return {count: _in_order(min(own, key=lambda fit: fit.inertia)) for count, own in by_count.items()}
 
 
 def measure(points: Points, candidates: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign every point under each candidate set of centres, in one scan."""
     ends, width = np.cumsum([len(centers) for centers in candidates]), points.dimensions + 2
-    totals = points.sum(lambda x, weights: np.vstack([_totals(x, weights, c) for c in candidates]), ends[-1] * width)
+    totals = points.sum(lambda x: np.vstack([_totals(x, 1.0, c) for c in candidates]), ends[-1] * width)
     return [_clustering(c, own) for c, own in zip(candidates, np.split(totals.reshape(-1, width), ends[:-1]))]
 
 
@@ -169,9 +166,9 @@ def silhouette_sums(points: Points, clusterings: Sequence[Clustering], anchors_p
     averaging = np.vstack([_anchor_shares(anchors, weights, own) for own in clusterings]).T.astype(np.float32)
     ends = np.cumsum([len(clustering.centers) for clustering in clusterings])[:-1]
 
-    def sums(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def sums(x: np.ndarray) -> np.ndarray:
         distances = np.split(_mean_distances(x, anchors, averaging), ends, axis=1)
-        return np.concatenate([_silhouettes(x, weights, c, own) for c, own in zip(clusterings, distances)])
+        return np.concatenate([_silhouettes(x, c, own) for c, own in zip(clusterings, distances)])
 
     return np.split(points.sum(sums, len(centers)), ends)
 
@@ -233,7 +230,7 @@ def _membership(place: np.ndarray, clusters: int) -> np.ndarray:
     return place == np.arange(clusters, dtype=place.dtype)[:, None]
 
 
-def _totals(x: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def _totals(x: np.ndarray, weights: np.ndarray | float, centers: np.ndarray) -> np.ndarray:
     """Per centre: the weight of its points, their summed squared distance, and their summed coordinates."""
     place, squared_distance = _nearest(x, centers)
     members = _membership(place, len(centers)) * weights
@@ -263,11 +260,11 @@ def _mean_distances(x: np.ndarray, anchors: np.ndarray, averaging: np.ndarray) -
     return means
 
 
-def _silhouettes(x: np.ndarray, weights: np.ndarray, clustering: Clustering, distances: np.ndarray) -> np.ndarray:
+def _silhouettes(x: np.ndarray, clustering: Clustering, distances: np.ndarray) -> np.ndarray:
     place = _nearest(x, clustering.centers)[0]
     own, size = _membership(place, len(clustering.centers)).T, clustering.sizes[place]
     within = distances[own] * size / np.maximum(size - 1, 1)
     between = np.where(own | (clustering.sizes == 0), np.inf, distances).min(axis=1)
     larger = np.maximum(within, between)
     defined = (size > 1) & (larger > 0) & np.isfinite(larger)
-    return (weights * np.divide(between - within, larger, out=np.zeros(len(x)), where=defined)) @ own
+    return np.divide(between - within, larger, out=np.zeros(len(x)), where=defined) @ own

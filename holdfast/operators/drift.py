@@ -9,7 +9,7 @@ from holdfast.functions.numeric import edges_below, finite_only
 from holdfast.functions.sql import derived, double, named, quoted
 from holdfast.operators.correlation import correlations
 from holdfast.operators.features import QUINTILES
-from holdfast.operators.frames import melt
+from holdfast.operators.frames import melt, with_totals
 from holdfast.operators.summary import summarize
 
 MIN_SHARE = 0.0001
@@ -32,8 +32,8 @@ def stability_index(
     def shares(df: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
         values = melt(finite_only(df).withColumns(derived(**bins)), list(bins), keep, "string", "feature", "bin")
         counts = values.where("bin IS NOT NULL").groupBy(*keep, "feature", "bin").agg(*named(size="count(*)"))
-        total = f"sum(size) OVER (PARTITION BY {', '.join([*keep, 'feature'])})"
-        return counts.withColumns(derived(**{name: f"greatest(size / {total}, {double(MIN_SHARE)})"}))
+        totals = with_totals(counts, [*keep, "feature"], total="sum(size)")
+        return totals.select(*counts.columns, *named(**{name: f"greatest(size / total, {double(MIN_SHARE)})"}))
 
     def term(now: str, before: str) -> str:
         return f"({now} - {before}) * ln({now} / {before})"

@@ -9,7 +9,7 @@ from holdfast.customers import KEY, LABEL, labelled
 from holdfast.functions.numeric import bin_code, edges_below, label_of, ratio_or_zero
 from holdfast.functions.sql import derived, double, named, record
 from holdfast.models.base import PROBABILITY
-from holdfast.operators.frames import aggregate_rows, melt, ranked
+from holdfast.operators.frames import aggregate_rows, melt, with_totals
 from holdfast.operators.joins import broadcast_if_small, salted_join
 from holdfast.operators.running import running
 from holdfast.sources.storage import checkpointed
@@ -86,7 +86,8 @@ def leaderboard(scored: DataFrame, model: str) -> DataFrame:
     """The metrics of each model, with ``auc_rank`` from the best AUC down."""
     metrics = classification_metrics(scored, [model])
     columns = (model, "cases", "churners", "accuracy", "precision_score", "recall_score", "f1_score", "roc_auc")
-    return ranked(metrics.select(*columns), "auc_rank", f"roc_auc DESC NULLS LAST, {model}")
+    places = running(metrics.select(*columns), [], [F.desc_nulls_last("roc_auc"), model], sums={"place": "1"})
+    return places.selectExpr(*columns, "int(place) AS auc_rank")
 
 
 def curves(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -180,9 +181,9 @@ def fairness_by_group(scored: DataFrame, max_gap: float = MAX_ACCURACY_GAP) -> D
         name="attribute",
         value="group_name",
     ).where("group_name IS NOT NULL")
-    gap = "max(accuracy) OVER (PARTITION BY attribute) - min(accuracy) OVER (PARTITION BY attribute)"
+    groups = classification_metrics(members, ["attribute", "group_name"])
     return (
-        classification_metrics(members, ["attribute", "group_name"])
+        with_totals(groups, ["attribute"], accuracy_gap="max(accuracy) - min(accuracy)")
         .selectExpr(
             "attribute",
             "group_name",
@@ -193,7 +194,7 @@ def fairness_by_group(scored: DataFrame, max_gap: float = MAX_ACCURACY_GAP) -> D
             "precision_score",
             "recall_score",
             "coalesce(roc_auc, 0D) AS roc_auc",
-            f"{gap} AS accuracy_gap",
+            "accuracy_gap",
         )
         .withColumns(derived(concern=f"accuracy_gap > {double(max_gap)}"))
     )

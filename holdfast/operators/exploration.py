@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from holdfast.customers import AGE_EDGES, LABEL
 from holdfast.functions.numeric import bin_code, finite_only, label_of, percent
 from holdfast.functions.sql import derived, double, named, quoted, text
-from holdfast.operators.frames import aggregate_rows, melt
+from holdfast.operators.frames import aggregate_rows, melt, with_totals
 from holdfast.operators.summary import summarize
 
 AGE_BAND = label_of(bin_code("age", AGE_EDGES), ("18-30", "31-40", "41-50", "51-60", "60+"))
@@ -24,12 +24,11 @@ def _churn_figures(members: str = "true") -> dict[str, str]:
 def category_shares(df: DataFrame, columns: Sequence[str], of_known: Sequence[str] = ()) -> DataFrame:
     """The count of each value and its share of all rows, or for the columns ``of_known`` of the non-null rows."""
     counted = " AND ".join(["true", *(f"column_name <> {text(column)}" for column in of_known)])
-    total = f"sum(IF(category IS NOT NULL OR {counted}, customers, 0)) OVER (PARTITION BY column_name)"
+    values = melt(df, columns, data_type="string", value="category")
+    counts = values.groupBy("column_name", "category").agg(*named(customers="count(*)"))
     return (
-        melt(df, columns, data_type="string", value="category")
-        .groupBy("column_name", "category")
-        .agg(*named(customers="count(*)"))
-        .withColumns(derived(share_pct=percent("customers", total)))
+        with_totals(counts, ["column_name"], total=f"sum(IF(category IS NOT NULL OR {counted}, customers, 0))")
+        .select(*counts.columns, *named(share_pct=percent("customers", "total")))
         .where("category IS NOT NULL")
     )
 
@@ -60,8 +59,9 @@ def group_profile(customers: DataFrame, group: str, measures: Mapping[str, str])
 
 def relative_to_largest(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``relative_<name>``: each group's ``avg_<name>`` divided by the largest, as on a radar chart."""
-    ratios = {f"relative_{name}": f"try_divide(avg_{name}, max(avg_{name}) OVER ())" for name in names}
-    return profiles.withColumns(derived(**ratios))
+    largest = with_totals(profiles, [], **{f"max_{name}": f"max(avg_{name})" for name in names})
+    ratios = {f"relative_{name}": f"try_divide(avg_{name}, max_{name})" for name in names}
+    return largest.select(*profiles.columns, *named(**ratios))
 
 
 def rule_cohorts(customers: DataFrame) -> DataFrame:

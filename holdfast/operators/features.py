@@ -5,14 +5,18 @@ into them, so any combination is applied as one projection, also to a stream.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.customers import AGE_EDGES, CREDIT_SCORE_EDGES, MEASURES
 from holdfast.functions.numeric import bin_code, edges_below, finite_only, label_of
 from holdfast.functions.sql import derived, double, text
+from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.summary import QUARTILES, Summary, summarize
 from holdfast.session import concurrently
+from holdfast.sources import storage
 
 type Recipe = dict[str, str]
 
@@ -52,6 +56,29 @@ def add_features(customers: DataFrame, recipe: Recipe) -> DataFrame:
     return finite_only(customers).withColumns(derived(**recipe))
 
 
+@dataclass(frozen=True)
+class Derivation:
+    """The way from raw customers to derived features: the fitted fills, then the fitted recipe."""
+
+    fills: Preprocessor
+    recipe: Recipe
+
+    def apply(self, customers: DataFrame) -> DataFrame:
+        """Fill the raw features and append the derived ones."""
+        return add_features(self.fills.fill(customers), self.recipe)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fills and the formulas in the folder ``path``."""
+        self.fills.save(spark, path)
+        storage.write_document(spark, f"{path}/recipe.json", self.recipe)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The derivation saved in the folder ``path``; an error if there is none."""
+        recipe = storage.read_document(spark, f"{path}/recipe.json", "saved feature recipe")
+        return cls(Preprocessor.load(spark, path), recipe)
+
+
 def feature_statistics(customers: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, Summary]:
     """The moments and quantiles that the fitted recipes draw on, from shared scans."""
     return summarize(customers, columns, (*TERTILES, *QUARTILES, *QUINTILES))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import quoted, record
+from holdfast.functions.sql import named, quoted, record
+from holdfast.sources.storage import checkpointed
 
 LINES_PER_BLOCK = 256
+LONG_FILE_BYTES = 1 << 18
 TOP_ROWS_SETS = 256
 
 
@@ -68,20 +70,40 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def data_lines(files: DataFrame, lines: str, keep: Sequence[str]) -> DataFrame:
     """One row of ``line_no`` and ``line`` for each element of the array formula ``lines`` after the first, the header.
 
-    Lines are dealt out in blocks, so that many cores can share the parsing of a long file.
+    The lines of a file whose ``content`` is long are dealt out in blocks, so that all cores share its parsing however
+    large the table is. Those of short files stay where they were read.
     """
     blocks = f"""transform(
         sequence(0, (size(lines) - 2) DIV {LINES_PER_BLOCK}),
         block -> slice(lines, block * {LINES_PER_BLOCK} + 2, {LINES_PER_BLOCK})
     )"""
-    dealt = files.selectExpr(*keep, f"{lines} AS lines").selectExpr(*keep, f"posexplode({blocks}) AS (block, lines)")
+    short, long = (
+        files.where(f"octet_length(content) {comparison} {LONG_FILE_BYTES}")
+        .selectExpr(*keep, f"{lines} AS lines")
+        .selectExpr(*keep, f"posexplode({blocks}) AS (block, lines)")
+        for comparison in ("<", ">=")
+    )
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.select("content").rdd.getNumPartitions())
     return (
-        spread(dealt)
+        spread(short)
+        .union(long.repartition(tasks))
         .selectExpr(*keep, "block", "posexplode(lines) AS (place, line)")
         .selectExpr(*keep, f"block * {LINES_PER_BLOCK}L + place + 1 AS line_no", "line")
     )
 
 
+def with_totals(df: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+    """Add aggregates over all rows of the same ``keys``, which must have few values, such as names of columns.
+
+    A window would take all rows of a key through one task. Here they are summed where they are, and joined back.
+    """
+    rows = checkpointed(df)
+    figures = rows.groupBy(*keys).agg(*named(**totals))
+    if not keys:
+        return rows.withColumn("_totals", figures.select(F.struct("*")).scalar()).select(*df.columns, "_totals.*")
+    return rows.join(F.broadcast(figures), list(keys)).select(*df.columns, *totals)
+
+
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group.
 
@@ -105,9 +127,5 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
 
 
 def without_copies(df: DataFrame, identity: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """The ``identity`` and ``columns`` of each event once, given that rows of equal identity are copies.
-
-    A batch drops copies within each task before it shuffles. A stream remembers only the identity.
-    """
-    events = df.select(*identity, *columns)
-    return events.dropDuplicates(list(identity)) if df.isStreaming else events.distinct()
+    """The ``identity`` and ``columns`` of each event once. Copies are dropped within each task before the shuffle."""
+    return df.select(*identity, *columns).distinct()

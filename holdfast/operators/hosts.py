@@ -14,12 +14,15 @@ CRITICAL_FROM_PCT = 95
 MAX_SILENCE_SECONDS = 60
 
 
+def breaching_samples(samples: DataFrame) -> DataFrame:
+    """The gauges of the samples in which any of them is over the limit."""
+    return finite_only(samples).where(f"greatest({', '.join(GAUGES)}) > {BREACH_ABOVE_PCT}").select(*SAMPLE, *GAUGES)
+
+
 def gauge_breaches(samples: DataFrame) -> DataFrame:
-    """One alert per host, gauge and severity, with its first and last breach. Also works on a stream."""
-    # Filtering first means that a stream has to remember only the samples that breach.
-    breaching = finite_only(samples).where(f"greatest({', '.join(GAUGES)}) > {BREACH_ABOVE_PCT}")
+    """One alert per host, gauge and severity, with its first and last breach."""
     return (
-        melt(without_copies(breaching, SAMPLE, GAUGES), GAUGES, SAMPLE)
+        melt(breaching_samples(samples).distinct(), GAUGES, SAMPLE)
         .where(f"value > {BREACH_ABOVE_PCT}")
         .groupBy(
             "host_name",

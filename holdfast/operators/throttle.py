@@ -21,6 +21,7 @@ from holdfast.functions.sql import derived, named, text
 from holdfast.functions.time import MICROS_PER_SECOND, period_number
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.storage import checkpointed
+from holdfast.sources.workspace import Workspace
 
 EXEMPT_PREFIX = "/health"
 
@@ -111,7 +112,10 @@ def _overfull_instants(requests: DataFrame, limit: RateLimit) -> DataFrame:
     )
     slices = sliced.selectExpr("max(slice)").first()[0] or 1
     if slices > 1:
-        instants = checkpointed(instants)
+        # With a folder per slice, each turn reads only its own instants.
+        path = Workspace.fresh(requests.sparkSession, "bursts").root
+        instants.write.parquet(path, partitionBy="slice")
+        instants = requests.sparkSession.read.schema(instants.schema).parquet(path).select(instants.columns)
 
     def replay(group: pa.Table) -> pa.Table:
         group = group.sort_by("micros")

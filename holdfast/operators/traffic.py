@@ -26,8 +26,23 @@ DURATION_EDGES = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500,
 BATCH_SIZE_EDGES = (1, 5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000)
 
 
+def counted_requests(log: DataFrame) -> DataFrame:
+    """The requests with the columns that ``event_counters`` reads."""
+    return log.select(*REQUEST, *ROUTE, "status_code", "batch_size", "model_version", "error_type")
+
+
+def scoring_statuses(log: DataFrame) -> DataFrame:
+    """The scoring requests with their status."""
+    return log.where(IS_SCORING).select(*REQUEST, *ROUTE, "status_code")
+
+
+def scoring_durations(log: DataFrame) -> DataFrame:
+    """The finished scoring requests with their duration."""
+    return log.where(f"{IS_SCORING} AND {DURATION} IS NOT NULL").select(*REQUEST, *ROUTE, "duration_ms")
+
+
 def event_counters(log: DataFrame) -> DataFrame:
-    """Counts of requests, scoring calls and errors by their labels. Also works on a stream."""
+    """Counts of requests, scoring calls and errors by their labels."""
     counters = {
         "requests": ("true", "http_method", "endpoint", "coalesce(string(status_code), 'unknown')"),
         "predictions": (
@@ -40,7 +55,8 @@ def event_counters(log: DataFrame) -> DataFrame:
     }
     events = ", ".join(", ".join([text(name), *parts]) for name, parts in counters.items())
     return (
-        without_copies(log, REQUEST, [*ROUTE, "status_code", "batch_size", "model_version", "error_type"])
+        counted_requests(log)
+        .distinct()
         .selectExpr(f"stack({len(counters)}, {events}) AS (counter_name, applies, label_1, label_2, label_3)")
         .where("applies")
         .groupBy("counter_name", "label_1", "label_2", "label_3")
@@ -84,9 +100,10 @@ def route_performance(log: DataFrame, recent: int = 1000) -> DataFrame:
 
 
 def sliding_error_rates(log: DataFrame) -> DataFrame:
-    """Scoring requests and server errors in five-minute windows that start every minute. Also works on a stream."""
+    """Scoring requests and server errors in five-minute windows that start every minute."""
     return (
-        without_copies(log.where(IS_SCORING), REQUEST, ["status_code"])
+        scoring_statuses(log)
+        .distinct()
         .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds", "1 minute"))
         .agg(*named(requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})"))
         .selectExpr(
@@ -101,10 +118,11 @@ def sliding_error_rates(log: DataFrame) -> DataFrame:
 
 
 def tail_latencies(log: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The graded, approximate 95th percentile of scoring latency per five minutes. Also works on a stream."""
+    """The graded, approximate 95th percentile of scoring latency per five minutes."""
     severity = f"CASE WHEN p95_ms > {VERY_SLOW_MS} THEN 'critical' WHEN p95_ms > {SLOW_MS} THEN 'warning' ELSE 'ok' END"
     return (
-        without_copies(log.where(f"{IS_SCORING} AND {DURATION} IS NOT NULL"), REQUEST, ["duration_ms"])
+        scoring_durations(log)
+        .distinct()
         .groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds"))
         .agg(*named(requests="count(*)", p95_ms=f"percentile_approx(duration_ms, 0.95, {accuracy})"))
         .selectExpr("window.start AS window_start", "requests", "p95_ms", f"{severity} AS severity")

@@ -1,6 +1,6 @@
 """Daily figures and trends of the prediction log. Windows here run over one row per date, never over predictions."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ _CHURNERS = "count_if(churn_prediction)"
 _MEANS = {f"avg_{column}": f"avg({finite(column)})" for column in ("churn_probability", "confidence")}
 
 
-def daily_rollup(log: DataFrame, **extra: str) -> DataFrame:
-    """The figures of each date that has predictions, and any ``extra`` aggregates. Also works on a stream."""
+def daily_rollup(log: DataFrame) -> DataFrame:
+    """The figures of each date that has predictions."""
     means = {name: f"coalesce({mean}, 0D)" for name, mean in _MEANS.items()}
     return log.groupBy(*named(log_date=utc_date("ts"))).agg(
-        *named(total_predictions="count(*)", total_churners=_CHURNERS, **means, **RISK_COUNTS, **extra)
+        *named(total_predictions="count(*)", total_churners=_CHURNERS, **means, **RISK_COUNTS)
     )
 
 
@@ -46,15 +46,9 @@ def every_day(rollup: DataFrame) -> DataFrame:
     )
 
 
-def recent_days(rollup: DataFrame, days: int, as_of: date | None = None) -> DataFrame:
-    """The rollup rows from ``days`` before ``as_of`` up to that date, by default the latest one."""
-    last = F.lit(as_of or rollup.agg(F.max("log_date")).first()[0]).cast("date")
-    return rollup.where(F.col("log_date").between(F.date_sub(last, days), last))
-
-
-def recent_trend(rollup: DataFrame, days: int = 7, as_of: date | None = None) -> DataFrame:
-    """The figures of the ``recent_days``, numbered from the newest."""
-    figures = _day_figures(recent_days(rollup, days, as_of)).drop("avg_confidence")
+def daily_trend(rollup: DataFrame) -> DataFrame:
+    """The figures of some dates of a rollup, numbered from the newest."""
+    figures = _day_figures(rollup).drop("avg_confidence")
     return ranked(figures, "recency_rank", "log_date DESC").select("log_date", "recency_rank", *figures.columns[1:])
 
 

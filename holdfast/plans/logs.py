@@ -1,52 +1,124 @@
-"""Jobs that maintain the stored prediction log, its daily rollup and the metric log."""
+"""The one prediction log of a workspace, its daily rollup, and the metric log.
 
-from pyspark.sql import DataFrame
+Loaded and served scores share the log. Each row of the rollup keeps the sums of its five-minute slots, so new scores
+cost a recount of their own slots, not of their whole date.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from holdfast.functions.sql import derived, text
-from holdfast.operators.trends import daily_rollup
-from holdfast.sources.stores import DatedTable, dates_in
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.numeric import finite, ratio_or_zero
+from holdfast.functions.sql import derived, named, text
+from holdfast.operators.frames import small_table
+from holdfast.operators.scoring import RISK_COUNTS
+from holdfast.sources.storage import checkpointed
+from holdfast.sources.stores import SLOT, DatedTable, TimeSlots, with_slot
+from holdfast.sources.tables import SCHEMAS
 from holdfast.sources.workspace import Workspace
 
 DEFAULT_MODEL_VERSION = "1.0.0"
 
+# A served score has the request that it answered and its position there, and a loaded one the number of its load. One
+# that came without a model version is logged under the default, marked as assumed.
+LOG_SCHEMA = (
+    SCHEMAS["prediction_log"].replace("prediction_id bigint", "prediction_id string")
+    + ", request_id string, item_no int, load_id int, version_assumed boolean"
+)
+LOG_KEYS = ("prediction_id", "request_id")
+
+_AVERAGED = ("churn_probability", "confidence")
+_COUNTS = {
+    "total_predictions": "count(*)",
+    "served_predictions": "count(request_id)",
+    "total_churners": "count_if(churn_prediction)",
+}
+_SLOT_FIGURES = {
+    **_COUNTS,
+    **RISK_COUNTS,
+    **{f"{column}_{figure}": f"{figure}({finite(column)})" for column in _AVERAGED for figure in ("sum", "count")},
+    "last_load": "max(load_id)",
+}
+_DAY_FIGURES = {
+    **{name: f"sum({name})" for name in _COUNTS},
+    "churn_rate": "sum(total_churners) / sum(total_predictions)",
+    **{f"avg_{column}": ratio_or_zero(f"sum({column}_sum)", f"sum({column}_count)") for column in _AVERAGED},
+    **{name: f"sum({name})" for name in RISK_COUNTS},
+    "last_load": "max(last_load)",
+    "slots": f"collect_list(struct({SLOT}, {', '.join(_SLOT_FIGURES)}))",
+}
+
 
 def prediction_log(workspace: Workspace) -> DatedTable:
-    """The stored predictions, each with the ``load_id`` that brought it."""
+    """The stored predictions, in the layout of ``LOG_SCHEMA``."""
     return DatedTable(workspace.spark, workspace.path("tables", "prediction_log"))
 
 
-def daily_metrics(workspace: Workspace) -> DatedTable:
+def metric_log(workspace: Workspace) -> DatedTable:
+    """The stored metrics."""
+    return DatedTable(workspace.spark, workspace.path("tables", "metric_log"))
+
+
+def rollup_table(workspace: Workspace) -> DatedTable:
     """The stored rollup, with one row per date."""
     return DatedTable(workspace.spark, workspace.path("tables", "daily_metrics"))
 
 
-def metric_log(workspace: Workspace) -> DatedTable:
-    """The stored metrics."""
-    return DatedTable(workspace.spark, workspace.path("tables", "metric_log"))
+def daily_metrics(workspace: Workspace, dates: Sequence[date] | None = None) -> DataFrame:
+    """The figures of all dates in the rollup, or of the given ones."""
+    return rollup_table(workspace).read(dates).drop("slots")
 
 
-def load_predictions(predictions: DataFrame, workspace: Workspace, load_id: int) -> None:
-    """Append a load to the prediction log and rebuild the rollup of just the dates it touches.
+def recent_metrics(workspace: Workspace, days: int, as_of: date | None = None) -> DataFrame:
+    """The figures from ``days`` before ``as_of`` up to that date, by default the latest one. No other date is read."""
+    last = as_of or max(rollup_table(workspace).dates(), default=date.max)
+    return daily_metrics(workspace, [last - timedelta(days=back) for back in range(days + 1)])
+
 
-    Repeating a load, also one that failed halfway, adds nothing twice.
+def log_predictions(predictions: DataFrame, workspace: Workspace, slots: TimeSlots | None = None) -> None:
+    """Append predictions to the log and replace the rollup rows of just the dates they touch.
+
+    They need a ``prediction_id`` and a ``ts``; other columns of the log that they lack are null. Repeating a call, also
+    one that failed halfway, adds nothing twice.
     """
-    log, rollup = prediction_log(workspace), daily_metrics(workspace)
-    version = f"coalesce(model_version, {text(DEFAULT_MODEL_VERSION)})"
-    log.append(predictions.withColumns(derived(model_version=version, load_id=str(load_id))), ["prediction_id"])
-    rollup.replace_dates(daily_rollup(log.read(dates_in(predictions)), last_load="max(load_id)"))
+    if missing := {"prediction_id", "ts"} - set(predictions.columns):
+        raise ValueError(f"The predictions lack {' and '.join(sorted(missing))}")
+    layout = small_table(workspace.spark, [], LOG_SCHEMA).dtypes
+    conformed = {name: f"CAST({name if name in predictions.columns else 'NULL'} AS {kind})" for name, kind in layout}
+    conformed["version_assumed"] = f"coalesce({conformed['version_assumed']}, {conformed['model_version']} IS NULL)"
+    conformed["model_version"] = f"coalesce({conformed['model_version']}, {text(DEFAULT_MODEL_VERSION)})"
+    slots = slots or TimeSlots.covering(predictions)
+    prediction_log(workspace).append(predictions.select(*named(**conformed)), LOG_KEYS, slots)
+    _refresh_rollup(workspace, slots)
+
+
+def load_predictions(predictions: DataFrame, workspace: Workspace, load_id: int) -> None:
+    """``log_predictions`` for a numbered load."""
+    log_predictions(predictions.withColumns(derived(load_id=str(load_id))), workspace)
 
 
-def refresh_rollup(log: DataFrame, workspace: Workspace) -> DataFrame:
-    """Publish the daily rollup of a prediction log that is kept elsewhere, and return the stored copy."""
-    return workspace.write_table("daily_rollup", daily_rollup(log))
+def _refresh_rollup(workspace: Workspace, slots: TimeSlots) -> None:
+    """Recount the slots. A date without a row, be it new or lost in a failed write, is counted in full."""
+    log, rollup = prediction_log(workspace), rollup_table(workspace)
+    counted = sorted(set(slots.dates).intersection(rollup.dates()))
+    rows = log.read([day for day in slots.dates if day not in counted])
+    if counted:
+        rows = rows.union(log.during(slots).where(F.col("log_date").isin(counted)))
+    sums = with_slot(rows).groupBy("log_date", SLOT).agg(*named(**_SLOT_FIGURES))
+    if counted:
+        sums = sums.unionByName(rollup.read(counted).selectExpr("log_date", "inline(slots)").where(~slots.hold()))
+    rollup.replace_dates(checkpointed(sums.groupBy("log_date").agg(*named(**_DAY_FIGURES))))
 
 
 def append_metrics(metrics: DataFrame, workspace: Workspace) -> DataFrame:
     """Add ``metric_name``, ``metric_value``, ``ts`` and a map of ``tags`` to the metric log, and return the log.
 
-    Tags are stored as JSON, or as null if there are none. A reading that is already there is not added again.
+    Tags are stored as JSON, or as null if there are none. A reading whose name, time and tags are already there is not
+    added again.
     """
     tags = "IF(cardinality(tags) > 0, to_json(map_from_entries(sort_array(map_entries(tags)))), NULL)"
     readings = metrics.selectExpr("metric_name", "metric_value", "ts", f"{tags} AS tags")
-    metric_log(workspace).append(readings, readings.columns)
+    metric_log(workspace).append(readings, ["metric_name", "ts", "tags"])
     return metric_log(workspace).read()

@@ -15,10 +15,11 @@ from holdfast.operators.frames import small_table
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.quality import split_valid
 from holdfast.operators.scoring import batch_summaries, decide, score_with_each
+from holdfast.plans import logs
 from holdfast.session import concurrently
 from holdfast.sources import payloads
 from holdfast.sources.storage import checkpointed
-from holdfast.sources.stores import DatedTable
+from holdfast.sources.stores import DatedTable, TimeSlots
 from holdfast.sources.uploads import skipped_uploads, upload_records
 from holdfast.sources.workspace import Workspace
 
@@ -92,11 +93,6 @@ def score_uploads(
     return concurrently(workspace.spark, publishing)[0]
 
 
-def scored_requests(workspace: Workspace) -> DatedTable:
-    """The service's prediction log: a row per scored customer, with the input as JSON."""
-    return DatedTable(workspace.spark, workspace.path("tables", "scored_requests"))
-
-
 def batch_log(workspace: Workspace) -> DatedTable:
     """The service's batch log: a summary per scored batch."""
     return DatedTable(workspace.spark, workspace.path("tables", "batch_log"))
@@ -107,9 +103,9 @@ def rejected_requests(workspace: Workspace) -> DatedTable:
     return DatedTable(workspace.spark, workspace.path("tables", "rejected_requests"))
 
 
-def _log_batches(decided: DataFrame, workspace: Workspace) -> None:
+def _log_batches(decided: DataFrame, workspace: Workspace, slots: TimeSlots | None = None) -> None:
     batches = decided.where("prediction_type = 'batch'").withColumnRenamed("request_id", "batch_id")
-    batch_log(workspace).append(batch_summaries(batches, ["batch_id", "ts"]), ["batch_id"])
+    batch_log(workspace).append(batch_summaries(batches, ["batch_id", "ts"]), ["batch_id"], slots)
 
 
 def log_batch_requests(
@@ -124,13 +120,22 @@ def log_batch_requests(
 def serve_requests(
     requests: DataFrame, workspace: Workspace, model: VersionedModel, threshold: float = DECISION_THRESHOLD
 ) -> None:
-    """Validate and score requests, and add what is new to the prediction log, the batch log and the quarantine."""
+    """Validate and score requests, and add what is new to the prediction log, the batch log and the quarantine.
+
+    A single score is logged under its request's id, and an item of a batch as ``<batch id>_<position>``.
+    """
     checked = checkpointed(payloads.check_requests(requests))
+    slots = TimeSlots.covering(checked)
     decided = decide(payloads.accepted_records(checked), model, threshold)
-    predictions = decided.withColumns(derived(customer_data=payloads.PAYLOAD)).drop(*FEATURES)
+    logged_as = derived(
+        prediction_id="IF(prediction_type = 'batch', concat(request_id, '_', item_no), request_id)",
+        batch_id="IF(prediction_type = 'batch', request_id, NULL)",
+        customer_data=payloads.PAYLOAD,
+        created_at="current_timestamp()",
+    )
     logging = [
-        lambda: scored_requests(workspace).append(predictions, ["request_id", "item_no"]),
-        lambda: _log_batches(decided, workspace),
-        lambda: rejected_requests(workspace).append(payloads.rejected_requests(checked), ["request_id"]),
+        lambda: logs.log_predictions(decided.withColumns(logged_as), workspace, slots),
+        lambda: _log_batches(decided, workspace, slots),
+        lambda: rejected_requests(workspace).append(payloads.rejected_requests(checked), ["request_id"], slots),
     ]
     concurrently(workspace.spark, logging)

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables. Each is a function of ``(spark, data_dir)``.
 
-Queries that publish something do so in a fresh workspace under the session's shared folder; call the jobs in
-``holdfast.plans`` and ``holdfast.streaming`` to publish to a place of your own. The ``*_sql`` modules state the same
+Queries that publish something do so in the workspace at ``root``, where a stream or a chain of jobs also resumes.
+Without a ``root`` they use a fresh workspace under the session's shared folder. The ``*_sql`` modules state the same
 results in DuckDB SQL, and the tests hold the queries to them.
 """

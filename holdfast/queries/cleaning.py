@@ -1,5 +1,7 @@
 """De-identifying, filling, scaling and encoding customers."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.customers import FEATURES, FLAGS, KEY, LABEL, MEASURES, TEXT_FEATURES, labelled
@@ -12,16 +14,19 @@ from holdfast.sources.payloads import sent_customers
 from holdfast.sources.tables import read_customers, read_table
 from holdfast.sources.workspace import Workspace
 
-# Spark hides settings named like secrets from its logs. The fallback is public, so it only serves to try things out.
+# Where the salt may be given, if not as an argument. Spark hides settings named like secrets from its logs.
 SALT_SETTING = "spark.holdfast.pseudonym.secret"
-TRIAL_SALT = "holdfast-trial"
+SALT_VARIABLE = "HOLDFAST_PSEUDONYM_SECRET"
 
 _SCALED = [f"{measure}_scaled" for measure in MEASURES]
 
 
 def pseudonymize_customers(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
-    """The customers without names or row numbers, and with a salted hash in place of their id."""
-    return pseudonymize(read_customers(spark, data_dir), salt or spark.conf.get(SALT_SETTING, TRIAL_SALT))
+    """The customers without names or row numbers, and with a salted hash in place of their id. A salt is required."""
+    salt = salt or spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"A salt is required: pass one, or set {SALT_SETTING} or {SALT_VARIABLE}")
+    return pseudonymize(read_customers(spark, data_dir), salt)
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +34,15 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_customers(read_customers(spark, data_dir))[0]
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cleaning job: filled, scaled and encoded customers, published if they pass the gate."""
-    cleaned = preparation.clean(read_customers(spark, data_dir), Workspace.fresh(spark, "clean")).rows
+    cleaned = preparation.clean(read_customers(spark, data_dir), Workspace.at(spark, root, "clean")).rows
     return cleaned.select(KEY, *_SCALED, "geography_germany", "geography_spain", "gender_male", *FLAGS, LABEL)
 
 
-def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_saved_preprocessor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Logged payloads, prepared by a preprocessor that was fitted on the customer table, saved and reloaded."""
-    path = Workspace.fresh(spark, "preprocess").path("models", "preprocessor")
+    path = Workspace.at(spark, root, "preprocess").path("models", "preprocessor")
     fit_preprocessor(read_customers(spark, data_dir), MEASURES, TEXT_FEATURES, FLAGS).save(spark, path)
     preprocessor = Preprocessor.load(spark, path)
     payloads = sent_customers(read_table(spark, data_dir, "prediction_log"), whole=FLAGS)
@@ -46,24 +51,24 @@ def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's country and gender as indicator vectors over the categories that the table holds."""
+    """Each customer's country and gender as sparse indicator vectors over the categories that the table holds."""
     customers = read_customers(spark, data_dir)
     preprocessor = fit_preprocessor(customers, [], TEXT_FEATURES)
     return preprocessor.one_hot(preprocessor.fill(customers)).select(KEY, *(f"{c}_one_hot" for c in TEXT_FEATURES))
 
 
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The labelled customers as numbers only; the fitted encodings are saved for reuse."""
     customers = labelled(read_customers(spark, data_dir))
     encoder = Encoder.fit(customers, FEATURES)
-    encoder.save(spark, Workspace.fresh(spark, "matrix").path("models", "encoder"))
+    encoder.save(spark, Workspace.at(spark, root, "matrix").path("models", "encoder"))
     encoded = encoder.preprocessor.encode(encoder.preprocessor.fill(customers))
     return encoded.select(KEY, *(f"{c}_code" if c in TEXT_FEATURES else c for c in FEATURES), LABEL)
 
 
-def align_features(spark: SparkSession, data_dir: str, version: str = "2.1.0") -> DataFrame:
+def align_features(spark: SparkSession, data_dir: str, version: str = "2.1.0", root: str | None = None) -> DataFrame:
     """Each customer's inputs as a saved model sees them; features that customers lack go to a report."""
     model = saved_model(read_table(spark, data_dir, "model_terms"), version)
     report = {"model_version": version, "absent_features": model.absent_features()}
-    Workspace.fresh(spark, "align").write_summary("feature_alignment", report)
+    Workspace.at(spark, root, "align").write_summary("feature_alignment", report)
     return model.aligned_inputs(read_customers(spark, data_dir), [KEY])

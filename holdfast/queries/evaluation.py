@@ -20,10 +20,10 @@ def _production_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(complete(labelled(read_customers(spark, data_dir))))
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The model check job: confusion counts, metrics, score ranges and grades of every saved model."""
     models = saved_models(read_table(spark, data_dir, "model_terms"))
-    return check_models(read_customers(spark, data_dir), Workspace.fresh(spark, "check"), models)
+    return check_models(read_customers(spark, data_dir), Workspace.at(spark, root, "check"), models)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

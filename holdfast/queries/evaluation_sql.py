@@ -2,8 +2,8 @@
 
 from holdfast.queries.shared_sql import COMPLETE, IS_VALID, each, metrics, scored, union
 
-_LOGGED = """(
-    SELECT model_version, churn_probability AS p, exited
+LOGGED_CASES = """(
+    SELECT model_version, ts, churn_probability AS p, exited
     FROM prediction_log JOIN (
         SELECT customer_id, arg_max(exited, record_id) AS exited FROM bank_customers WHERE exited IN (0, 1) GROUP BY 1
     ) USING (customer_id)
@@ -27,7 +27,7 @@ EVALUATE_SAVED_MODELS = f"""
 MODEL_LEADERBOARD = f"""
     SELECT * EXCLUDE (tp, fp, fn, tn),
         row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model_version)::INT AS auc_rank
-    FROM {metrics(_LOGGED, "model_version")}"""
+    FROM {metrics(LOGGED_CASES, "model_version")}"""
 
 ROC_PR_CURVES = f"""
     SELECT model_version, row_number() OVER down AS point_no, p AS threshold,
@@ -35,18 +35,18 @@ ROC_PR_CURVES = f"""
         tp / nullif(sum(sum(exited)) OVER whole, 0) AS true_positive_rate,
         fp / nullif(sum(sum(1 - exited)) OVER whole, 0) AS false_positive_rate, tp / (tp + fp) AS precision_score,
         sum(sum(exited)) OVER whole / sum(count(*)) OVER whole AS prevalence
-    FROM {_LOGGED} GROUP BY model_version, p
+    FROM {LOGGED_CASES} GROUP BY model_version, p
     WINDOW whole AS (PARTITION BY model_version), down AS (PARTITION BY model_version ORDER BY p DESC)"""
 
 CALIBRATION_CURVE = f"""
     SELECT model_version, len([edge FOR edge IN range(1, 10) IF edge / 10 < p])::INT AS bin_no, count(*) AS cases,
         avg(p) AS mean_probability, avg(exited) AS churn_fraction
-    FROM {_LOGGED} GROUP BY 1, 2"""
+    FROM {LOGGED_CASES} GROUP BY 1, 2"""
 
 CONFUSION_MATRICES = f"""
     SELECT model_version, actual, predicted, count(*) FILTER (exited = actual AND (p > 0.5)::INT = predicted) AS cases,
         cases / nullif(count(*) FILTER (exited = actual), 0) AS class_share
-    FROM {_LOGGED}, (VALUES (0), (1)) a(actual), (VALUES (0), (1)) b(predicted) GROUP BY 1, 2, 3"""
+    FROM {LOGGED_CASES}, (VALUES (0), (1)) a(actual), (VALUES (0), (1)) b(predicted) GROUP BY 1, 2, 3"""
 
 THRESHOLD_SWEEP = f"""
     SELECT threshold_pct, count(*) FILTER (is_flagged) AS flagged,

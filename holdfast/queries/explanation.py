@@ -40,9 +40,9 @@ def local_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.waterfalls(explained, ["profile_id"], FEATURES)
 
 
-def explain_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_model_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The explanation job: features ranked by influence and tagged, saved with attributions and a fairness audit."""
-    customers, workspace = read_customers(spark, data_dir), Workspace.fresh(spark, "explain")
+    customers, workspace = read_customers(spark, data_dir), Workspace.at(spark, root, "explain")
     return analysis.explain_model(customers, workspace, [KEY], *_production(spark, data_dir))
 
 

@@ -71,9 +71,9 @@ def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.rule_cohorts(labelled(read_customers(spark, data_dir)))
 
 
-def eda_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_insights_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The exploration job: headline churn rates, saved as a report."""
-    return analysis.explore(read_customers(spark, data_dir), Workspace.fresh(spark, "explore"))
+    return analysis.explore(read_customers(spark, data_dir), Workspace.at(spark, root, "explore"))
 
 
 def sample_customers(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED) -> DataFrame:

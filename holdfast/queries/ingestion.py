@@ -7,7 +7,7 @@ from holdfast.functions.sql import named
 from holdfast.operators.deliveries import daily_missing_rates
 from holdfast.plans import preparation, workflows
 from holdfast.sources.exports import RECORD_KEYS, Exports, exports_from_table
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.uploads import skipped_uploads, upload_records
 from holdfast.sources.workspace import Workspace
 
@@ -21,9 +21,9 @@ def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exports(spark, data_dir).records().drop("received_at")
 
 
-def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customer_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The load job: a verdict on each export, with only the accepted ones published."""
-    verdicts = preparation.load_exports(_exports(spark, data_dir), Workspace.fresh(spark, "load")).rows
+    verdicts = preparation.load_exports(_exports(spark, data_dir), Workspace.at(spark, root, "load")).rows
     column_counts = {f"{kind}_columns": f"bigint(cardinality({kind}))" for kind in ("missing", "extra", "mistyped")}
     return verdicts.select(
         "file_id",
@@ -43,10 +43,10 @@ def daily_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_missing_rates(_exports(spark, data_dir))
 
 
-def prepare_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_data_stages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load, cleaning and feature jobs in a row, shown by a few columns of the stages they publish."""
-    workspace = Workspace.fresh(spark, "prepare")
-    workflows.prepare_data(lambda: _exports(spark, data_dir), workspace)
+    workspace = Workspace.at(spark, root, "prepare")
+    workflows.prepare_data(table_path(spark, data_dir, "customer_files"), lambda: _exports(spark, data_dir), workspace)
     cleaned = workspace.read_table("cleaned").select(
         *RECORD_KEYS, LABEL, "credit_score_scaled", "balance_scaled", "geography_germany"
     )
@@ -56,8 +56,8 @@ def prepare_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.join(features, list(RECORD_KEYS))
 
 
-def coerce_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The lines of loosely formatted uploads as typed scoring records; skipped uploads go to a report."""
     uploads = read_table(spark, data_dir, "score_uploads")
-    Workspace.fresh(spark, "uploads").write_report("skipped_uploads", skipped_uploads(uploads))
+    Workspace.at(spark, root, "uploads").write_report("skipped_uploads", skipped_uploads(uploads))
     return upload_records(uploads)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import alert_rules, alerts, hosts, throttle, traffic
 from holdfast.plans import logs
+from holdfast.plans.monitoring import weekly_report
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming import aggregates, revisions
@@ -13,9 +14,9 @@ from holdfast.streaming.job import StreamJob
 
 
 def _streamed(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Workspace], StreamJob]
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Workspace], StreamJob], root: str | None
 ) -> DataFrame:
-    return job(stream_table(spark, data_dir, table), Workspace.fresh(spark, "monitor")).catch_up()
+    return job(stream_table(spark, data_dir, table), Workspace.at(spark, root, "monitor")).catch_up()
 
 
 def bucket_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,14 @@ def host_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_rules.host_alerts(read_table(spark, data_dir, "host_samples"))
 
 
+def weekly_monitoring_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The monitoring job: each week's predictions, payload quality, drift, accuracy and fired alerts."""
+    workspace = Workspace.at(spark, root, "weekly")
+    logs.load_predictions(read_table(spark, data_dir, "prediction_log"), workspace, load_id=1)
+    tables = [read_table(spark, data_dir, name) for name in ("bank_customers", "request_log", "host_samples")]
+    return weekly_report(workspace, *tables)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with its opening, its suppressed repeats and its resolution."""
     return alerts.episodes(read_table(spark, data_dir, "alert_calls"))
@@ -53,43 +62,43 @@ def throttle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return throttle.client_verdicts(throttle.client_requests(read_table(spark, data_dir, "request_log")))
 
 
-def append_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metric_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The metric log after the hosts' gauges have been appended to it."""
     metrics = hosts.gauge_metrics(read_table(spark, data_dir, "host_samples"))
-    log = logs.append_metrics(metrics, Workspace.fresh(spark, "metrics"))
+    log = logs.append_metrics(metrics, Workspace.at(spark, root, "metrics"))
     return log.selectExpr("get_json_object(tags, '$.host') AS host_name", "ts", "metric_name", "metric_value", "tags")
 
 
-def event_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_counters_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running counts of requests, scoring calls and errors by their labels."""
-    return _streamed(spark, data_dir, "request_log", aggregates.event_counters)
+    return _streamed(spark, data_dir, "request_log", aggregates.event_counters, root)
 
 
-def error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Request and error rates of the scoring endpoints in sliding five-minute windows."""
-    return _streamed(spark, data_dir, "request_log", aggregates.error_rates)
+    return _streamed(spark, data_dir, "request_log", aggregates.error_rates, root)
 
 
-def latency_p95_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_p95_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The graded 95th percentile of scoring latency per five minutes."""
-    return _streamed(spark, data_dir, "request_log", aggregates.tail_latencies)
+    return _streamed(spark, data_dir, "request_log", aggregates.tail_latencies, root)
 
 
-def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def throttle_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The requests over the per-client rate limit, marked as the access log streams in."""
-    return _streamed(spark, data_dir, "request_log", revisions.throttled_requests)
+    return _streamed(spark, data_dir, "request_log", revisions.throttled_requests, root)
 
 
-def system_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One alert per host, gauge and severity, raised as samples stream in."""
-    return _streamed(spark, data_dir, "host_samples", aggregates.resource_alerts)
+    return _streamed(spark, data_dir, "host_samples", aggregates.resource_alerts, root)
 
 
-def heartbeat_gaps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartbeat_gaps_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The periods in which a host gave no sign of life for over a minute."""
-    return _streamed(spark, data_dir, "host_samples", revisions.heartbeat_gaps)
+    return _streamed(spark, data_dir, "host_samples", revisions.heartbeat_gaps, root)
 
 
-def active_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_alerts_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The alerts that are open after a stream of create and resolve calls."""
-    return _streamed(spark, data_dir, "alert_calls", revisions.open_alerts)
+    return _streamed(spark, data_dir, "alert_calls", revisions.open_alerts, root)

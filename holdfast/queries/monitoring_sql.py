@@ -1,6 +1,8 @@
 """The monitoring queries in DuckDB SQL. The rate limit is tested against a request-by-request replay instead."""
 
-from holdfast.queries.shared_sql import union
+from holdfast.queries.evaluation_sql import LOGGED_CASES
+from holdfast.queries.predictions_sql import FEATURE_DRIFT
+from holdfast.queries.shared_sql import FEATURES, PAYLOADS, each, metrics, union
 
 _REQUESTS = "(SELECT DISTINCT * FROM request_log)"
 _SCORING = f"(FROM {_REQUESTS} WHERE http_method = 'POST' AND endpoint IN ('/predict', '/predict/batch'))"
@@ -107,6 +109,29 @@ HOST_ALERT_RULES = f"""
     FROM (SELECT *, min(ts) OVER (PARTITION BY host_name, rule_name, run) AS pending_at FROM runs)
     GROUP BY 1, 2, 3, 4 HAVING fired_at IS NOT NULL"""
 
+_WEEK = "date_trunc('week', {} AT TIME ZONE 'UTC')::DATE AS week_start"
+_FIRED = {"api": API_ALERT_RULES, "prediction": PREDICTION_ALERT_RULES, "host": HOST_ALERT_RULES}
+_WEEKLY_ALERTS = " ".join(
+    f"""FULL JOIN (
+        SELECT {_WEEK.format("fired_at")}, count(*) AS {source}_alerts FROM ({alerts}) GROUP BY 1) USING (week_start)"""
+    for source, alerts in _FIRED.items()
+)
+
+WEEKLY_MONITORING_REPORT = f"""
+    SELECT week_start, {each("coalesce(@, 0) AS @", ("predictions", "predicted_churners", "high_risk", "payloads"))},
+        missing_value_pct, drift_feature, max_psi, coalesce(cases, 0) AS cases, roc_auc,
+        {each("coalesce(@_alerts, 0) AS @_alerts", _FIRED)}
+    FROM (
+        SELECT {_WEEK.format("ts")}, count(*) AS predictions, count(*) FILTER (churn_prediction) AS predicted_churners,
+            count(*) FILTER (risk_level = 'High') AS high_risk, count(customer_data) AS payloads,
+            10 * avg({each("(@ IS NULL)::INT", FEATURES, " + ")}) FILTER (customer_data NOTNULL) AS missing_value_pct
+        FROM {PAYLOADS} GROUP BY 1)
+    LEFT JOIN (
+        SELECT week_start, first(feature ORDER BY psi DESC, feature) AS drift_feature, max(psi) AS max_psi
+        FROM ({FEATURE_DRIFT}) GROUP BY 1) USING (week_start)
+    LEFT JOIN {metrics(f"(SELECT *, {_WEEK.format('ts')} FROM {LOGGED_CASES})", "week_start")} USING (week_start)
+    {_WEEKLY_ALERTS}"""
+
 ALERT_EPISODES = """
     WITH calls AS (SELECT DISTINCT * FROM alert_calls),
     applied AS (

@@ -1,17 +1,16 @@
 """Listings, trends and drift from the prediction log."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.customers import FLAGS, MEASURES, NUMERIC_FEATURES, TEXT_FEATURES
-from holdfast.functions.sql import derived
-from holdfast.functions.time import utc_week_start
+from holdfast.customers import NUMERIC_FEATURES
+from holdfast.functions.time import utc_date
 from holdfast.models.base import PROBABILITY
 from holdfast.operators import distributions, drift, listings, trends
 from holdfast.operators.correlation import correlations
-from holdfast.plans import logs
+from holdfast.plans import logs, monitoring
 from holdfast.sources.payloads import sent_customers
 from holdfast.sources.tables import read_customers, read_table, stream_table
 from holdfast.sources.workspace import Workspace
@@ -19,13 +18,22 @@ from holdfast.streaming import aggregates
 
 FIRST_LOAD_CUTOFF = datetime(2025, 4, 1, 12, tzinfo=UTC)
 
+_SERVING_FIGURES = ("served_predictions", "churn_rate")
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 
 
-def _stored_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.refresh_rollup(_log(spark, data_dir), Workspace.fresh(spark, "rollup"))
+def _recent_rollup(spark: SparkSession, data_dir: str, days: int, as_of: date | None, root: str | None) -> DataFrame:
+    """The look-back of the rollup that a workspace maintains. One without a rollup is first loaded with those dates."""
+    workspace = Workspace.at(spark, root, "rollup")
+    if not logs.rollup_table(workspace).exists():
+        log = _log(spark, data_dir)
+        last = as_of or log.selectExpr(utc_date("max(ts)")).first()[0] or date.today()
+        start, end = datetime.combine(last - timedelta(days=days), time.min, UTC), datetime.combine(last, time.max, UTC)
+        logs.log_predictions(log.where(F.col("ts").between(start, end)), workspace)
+    return logs.recent_metrics(workspace, days, as_of)
 
 
 def page_scores(spark: SparkSession, data_dir: str, page: int = 3) -> DataFrame:
@@ -61,14 +69,19 @@ def day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.every_day(trends.daily_rollup(_log(spark, data_dir)))
 
 
-def daily_trend(spark: SparkSession, data_dir: str, days: int = 7, as_of: date | None = None) -> DataFrame:
+def daily_trend(
+    spark: SparkSession, data_dir: str, days: int = 7, as_of: date | None = None, root: str | None = None
+) -> DataFrame:
     """The last week's predictions by day, newest first, served from the stored rollup."""
-    return trends.recent_trend(_stored_rollup(spark, data_dir), days, as_of)
+    return trends.daily_trend(_recent_rollup(spark, data_dir, days, as_of, root))
 
 
-def rollup_range(spark: SparkSession, data_dir: str, days: int = 30, as_of: date | None = None) -> DataFrame:
+def rollup_range(
+    spark: SparkSession, data_dir: str, days: int = 30, as_of: date | None = None, root: str | None = None
+) -> DataFrame:
     """The stored rollup rows of the last 30 days, with their risk counts."""
-    return trends.recent_days(_stored_rollup(spark, data_dir), days, as_of).orderBy(F.desc("log_date"))
+    rollup = _recent_rollup(spark, data_dir, days, as_of, root)
+    return rollup.drop(*_SERVING_FIGURES, "last_load").orderBy(F.desc("log_date"))
 
 
 def period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,31 +99,33 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.period_over_period(trends.daily_rollup(_log(spark, data_dir)))
 
 
-def upsert_daily_metrics(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_LOAD_CUTOFF) -> DataFrame:
+def upsert_daily_metrics(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_LOAD_CUTOFF, root: str | None = None
+) -> DataFrame:
     """The stored rollup after two incremental loads: the predictions stored before a cutoff, then the rest."""
-    log, workspace = _log(spark, data_dir), Workspace.fresh(spark, "loads")
+    log, workspace = _log(spark, data_dir), Workspace.at(spark, root, "loads")
     is_early = (F.col("created_at") < F.lit(cutoff)).eqNullSafe(True)
     logs.load_predictions(log.where(is_early), workspace, load_id=1)
     logs.load_predictions(log.where(~is_early), workspace, load_id=2)
-    return logs.daily_metrics(workspace).read()
+    return logs.daily_metrics(workspace).drop(*_SERVING_FIGURES)
 
 
-def daily_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metrics_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The daily rollup as a stream of logged scores leaves it, however late they arrive."""
     predictions = stream_table(spark, data_dir, "prediction_log")
-    return aggregates.daily_metrics(predictions, Workspace.fresh(spark, "rollup")).catch_up()
+    rollup = aggregates.daily_metrics(predictions, Workspace.at(spark, root, "rollup")).catch_up()
+    return rollup.drop(*_SERVING_FIGURES, "last_load")
 
 
-def positive_share_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def positive_share_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The hourly share of predicted churners from a stream of logged scores, flagged if unusual or high."""
     predictions = stream_table(spark, data_dir, "prediction_log")
-    return aggregates.churn_shares(predictions, Workspace.fresh(spark, "shares")).catch_up()
+    return aggregates.churn_shares(predictions, Workspace.at(spark, root, "shares")).catch_up()
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far each feature sent for scoring has moved from the customer table."""
-    weekly = sent_customers(_log(spark, data_dir)).withColumns(derived(week_start=utc_week_start("ts")))
-    return drift.stability_index(read_customers(spark, data_dir), weekly, "week_start", MEASURES, FLAGS + TEXT_FEATURES)
+    return monitoring.weekly_drift(read_customers(spark, data_dir), monitoring.weekly_payloads(_log(spark, data_dir)))
 
 
 def correlation_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ _CHURNERS = "count(*) FILTER (churn_prediction)"
 _PROBABILITY = "avg(churn_probability) FILTER (isfinite(churn_probability))"
 _CONFIDENCE = "avg(confidence) FILTER (isfinite(confidence))"
 _MEANS = f"coalesce({_PROBABILITY}, 0) AS avg_churn_probability, coalesce({_CONFIDENCE}, 0) AS avg_confidence"
-_ROLLUP = f"""{LOG_DATE} AS log_date, count(*) AS total_predictions, {_CHURNERS} AS total_churners, {_MEANS},
+ROLLUP_FIGURES = f"""{LOG_DATE} AS log_date, count(*) AS total_predictions, {_CHURNERS} AS total_churners, {_MEANS},
     count(*) FILTER (risk_level = 'High') AS high_risk, count(*) FILTER (risk_level = 'Medium') AS medium_risk,
     count(*) FILTER (risk_level = 'Low') AS low_risk"""
 _LAST_30_DAYS = "(FROM prediction_log WHERE ts >= (SELECT max(ts) - INTERVAL 720 HOURS FROM prediction_log))"
@@ -44,10 +44,10 @@ SCORE_CORRELATIONS = f"WITH sent AS (FROM {PAYLOADS} WHERE isfinite(churn_probab
     f"SELECT '@' AS feature, count(@) AS pairs, {pearson('@', 'churn_probability')} AS correlation FROM sent", NUMERIC
 )
 
-DAILY_METRICS_STREAM = f"SELECT {_ROLLUP} FROM prediction_log GROUP BY 1"
+DAILY_METRICS_STREAM = f"SELECT {ROLLUP_FIGURES} FROM prediction_log GROUP BY 1"
 
 UPSERT_DAILY_METRICS = f"""
-    SELECT {_ROLLUP}, max(if(created_at < TIMESTAMPTZ '2025-04-01 12:00:00+00', 1, 2)) AS last_load
+    SELECT {ROLLUP_FIGURES}, max(if(created_at < TIMESTAMPTZ '2025-04-01 12:00:00+00', 1, 2)) AS last_load
     FROM prediction_log GROUP BY 1"""
 
 ROLLUP_RANGE = f"FROM ({DAILY_METRICS_STREAM}) QUALIFY log_date >= max(log_date) OVER () - 30"

@@ -39,9 +39,9 @@ def check_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_quality(_source_columns(spark, data_dir), LABEL, "customer_id")
 
 
-def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customers who cannot be scored, with every failing field; the others are published apart."""
-    _, quarantine = screen_customers(read_customers(spark, data_dir), Workspace.fresh(spark, "screening"))
+    _, quarantine = screen_customers(read_customers(spark, data_dir), Workspace.at(spark, root, "screening"))
     return quarantine.select(KEY, "failed_fields", "failures")
 
 

@@ -8,7 +8,7 @@ from holdfast.models.linear import PRODUCTION_VERSION, LinearModel, saved_model
 from holdfast.operators.listings import plan_campaign
 from holdfast.operators.quality import split_valid
 from holdfast.operators.scoring import batch_summaries, decide
-from holdfast.plans import serving
+from holdfast.plans import logs, serving
 from holdfast.sources.tables import read_customers, read_table, stream_table
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.serving import scoring_service
@@ -21,18 +21,22 @@ def _model(spark: SparkSession, data_dir: str, version: str = PRODUCTION_VERSION
 
 
 def score_customers(
-    spark: SparkSession, data_dir: str, version: str = PRODUCTION_VERSION, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    version: str = PRODUCTION_VERSION,
+    threshold: float = DECISION_THRESHOLD,
+    root: str | None = None,
 ) -> DataFrame:
     """The batch scoring job: a decision and a risk level for every valid customer."""
-    model, workspace = _model(spark, data_dir, version), Workspace.fresh(spark, "score")
+    model, workspace = _model(spark, data_dir, version), Workspace.at(spark, root, "score")
     scored = serving.score_table(read_customers(spark, data_dir), workspace, model, threshold)
     return scored.select(KEY, *_DECISION, "threshold_used", "model_version")
 
 
-def score_uploads_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_uploads_to_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The upload job: the customers of valid uploads with their scores, as exported to CSV."""
     uploads = read_table(spark, data_dir, "score_uploads")
-    return serving.score_uploads(uploads, Workspace.fresh(spark, "uploads"), _model(spark, data_dir))
+    return serving.score_uploads(uploads, Workspace.at(spark, root, "uploads"), _model(spark, data_dir))
 
 
 def upload_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +46,30 @@ def upload_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_stream(
-    spark: SparkSession, data_dir: str, version: str = PRODUCTION_VERSION, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    version: str = PRODUCTION_VERSION,
+    threshold: float = DECISION_THRESHOLD,
+    root: str | None = None,
 ) -> DataFrame:
     """The serving job: the prediction log after all scoring requests have streamed through."""
     requests, model = stream_table(spark, data_dir, "score_requests"), _model(spark, data_dir, version)
-    log = scoring_service(requests, Workspace.fresh(spark, "serve"), model, threshold).catch_up()
-    return log.select("request_id", "item_no", "ts", "prediction_type", *_DECISION, "model_version")
+    log = scoring_service(requests, Workspace.at(spark, root, "serve"), model, threshold).catch_up()
+    served = log.where("request_id IS NOT NULL")
+    return served.select("request_id", "item_no", "ts", "prediction_type", *_DECISION, "model_version")
 
 
-def log_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_and_roll_up_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The daily rollup of the one prediction log, after the service has added its scores to those logged earlier."""
+    workspace = Workspace.at(spark, root, "service")
+    logs.load_predictions(read_table(spark, data_dir, "prediction_log"), workspace, load_id=1)
+    scoring_service(stream_table(spark, data_dir, "score_requests"), workspace, _model(spark, data_dir)).catch_up()
+    return logs.daily_metrics(workspace).drop("last_load")
+
+
+def log_scored_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The batch log after the stored batch requests have been scored."""
-    requests, workspace = read_table(spark, data_dir, "score_requests"), Workspace.fresh(spark, "batches")
+    requests, workspace = read_table(spark, data_dir, "score_requests"), Workspace.at(spark, root, "batches")
     return serving.log_batch_requests(requests, workspace, _model(spark, data_dir)).drop("log_date")
 
 

@@ -1,6 +1,7 @@
 """The scoring queries in DuckDB SQL."""
 
 from holdfast.queries.ingestion_sql import COERCE_UPLOADS
+from holdfast.queries.predictions_sql import ROLLUP_FIGURES
 from holdfast.queries.shared_sql import IS_VALID, RISK_LEVEL, each, json_features, scored
 
 _GRADING = f"{RISK_LEVEL} AS risk_level, 2 * abs(p - 0.5) AS confidence"
@@ -40,6 +41,17 @@ SCORE_REQUEST_STREAM = f"""
         model_version
     FROM {_REQUESTS}"""
 
+_SCORE = "ts, churn_probability, churn_prediction, risk_level, confidence"
+
+SCORE_AND_ROLL_UP_STREAM = f"""
+    SELECT log_date, total_predictions, served_predictions, total_churners,
+        total_churners / total_predictions AS churn_rate, avg_churn_probability, avg_confidence, high_risk, medium_risk,
+        low_risk
+    FROM (
+        SELECT {ROLLUP_FIGURES}, count(request_id) AS served_predictions
+        FROM (SELECT {_SCORE}, request_id FROM ({SCORE_REQUEST_STREAM}) UNION ALL BY NAME FROM prediction_log)
+        GROUP BY 1)"""
+
 LOG_SCORED_BATCHES = f"""
     SELECT request_id AS batch_id, ts, {_SUMMARY} FROM {_REQUESTS} WHERE endpoint = '/predict/batch' GROUP BY ALL"""
 

@@ -1,5 +1,7 @@
 """Finding customer segments, and describing the saved ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from holdfast.customers import KEY, MEASURES, labelled
 from holdfast.models.linear import saved_model
 from holdfast.operators import distributions, segments
 from holdfast.operators.exploration import group_profile
-from holdfast.plans import analysis
+from holdfast.plans import analysis, preparation
+from holdfast.session import concurrently
+from holdfast.sources.exports import RECORD_KEYS, exports_from_table
 from holdfast.sources.tables import read_customers, read_table
 from holdfast.sources.workspace import Workspace
 
@@ -34,9 +38,31 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.trial_table(spark, segments.try_segment_counts(read_customers(spark, data_dir), range(2, 11)))
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The segmentation job: every customer's segment under the best count, with model and reports saved."""
-    return analysis.segment(read_customers(spark, data_dir), Workspace.fresh(spark, "segment"), [KEY])
+    return analysis.segment(read_customers(spark, data_dir), Workspace.at(spark, root, "segment"), [KEY])
+
+
+def segment_new_customers(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = MEASURES, root: str | None = None
+) -> DataFrame:
+    """Segments fitted on the customer table by the ``features``, and the accepted exports placed by the saved model."""
+    workspace = Workspace.at(spark, root, "segment")
+    exports = exports_from_table(read_table(spark, data_dir, "customer_files"))
+    jobs = [
+        lambda: preparation.load_exports(exports, workspace),
+        lambda: analysis.segment(read_customers(spark, data_dir), workspace, [KEY], features=features),
+    ]
+    load, _ = concurrently(spark, jobs)
+    newcomers = exports.records().limit(0) if load.failures else workspace.read_table("interim")
+
+    chosen_k = workspace.read_summary("segmentation")["segments"]
+    figures = "int(segment_id) AS segment_id", "squared_distance", f"{chosen_k} AS chosen_k"
+    fitted = workspace.read_table("segments")
+    delivered = analysis.assign_segments(newcomers, workspace, RECORD_KEYS)
+    return fitted.selectExpr("'fitted' AS origin", f"{KEY} AS origin_id", "0L AS line_no", *figures).union(
+        delivered.selectExpr("'delivered'", *RECORD_KEYS, *figures)
+    )
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     END"""
     return (
         requests.select("request_id", "ts", "endpoint", "body")
-        .distinct()
+        .dropDuplicates(["request_id"])
         .withColumns(
             derived(
                 prediction_type=f"decode(endpoint, '{SINGLE_ENDPOINT}', 'single', '{BATCH_ENDPOINT}', 'batch')",

@@ -1,7 +1,10 @@
 """Paths and small documents on whatever file system the cluster uses, and the session's shared folder."""
 
+import atexit
 import json
+import shutil
 import tempfile
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +18,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
+    """The folder that every executor can reach. A local session without one gets a temporary one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,14 +79,40 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document, such as fitted statistics."""
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    return file_system.makeQualified(location).depth()
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, from Spark's own listing: no file source has rows for an empty file."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of the files at a path. Their content is not read."""
+    files = spark.read.load(require(spark, path, "input"), "binaryFile", recursiveFileLookup=True)
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{full_uri(spark, path)}: {count} files, {digest}"
+
+
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small JSON document. It is written beside its place and renamed, so no reader sees half of it."""
+    content = json.dumps(document, indent=2).encode()
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, locate(spark, path)
+    draft = hadoop.Path(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
 
 
 def read_document(spark: SparkSession, path: str, what: str = "document") -> Any:

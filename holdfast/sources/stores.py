@@ -1,27 +1,58 @@
-"""Parquet tables that grow over time and take a repeated write without harm."""
+"""Parquet tables that grow over time, take a repeated write without harm, and read no more than a change concerns."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.time import utc_date
+from holdfast.functions.sql import derived
+from holdfast.functions.time import SECONDS_PER_DAY, period_number, shifted, utc_date
+from holdfast.operators.frames import small_table
+from holdfast.operators.joins import salted_join
 from holdfast.sources import storage
 
-SNAPSHOT_EVERY = 16
+SLOT = "log_slot"
+SLOT_SECONDS = 300
+MERGE_EVERY = 16
+MAX_PUSHED_KEYS = 1000
 
 
-def dates_in(rows: DataFrame) -> list[date]:
-    """The UTC dates of ``ts``. The calendar bounds their number, not the number of rows."""
-    return [row[0] for row in rows.selectExpr(utc_date("ts")).distinct().collect()]
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Add the number of the five-minute clock period that holds ``ts``."""
+    return rows.withColumn(SLOT, F.expr(period_number("ts", SLOT_SECONDS)))
+
+
+@dataclass(frozen=True)
+class TimeSlots:
+    """Some five-minute clock periods. The calendar bounds their number, not the number of rows."""
+
+    numbers: Sequence[int]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, before: int = 0, after: int = 0) -> Self:
+        """The slots from ``before`` seconds before each row's ``ts`` to ``after`` seconds after it."""
+        ends = [period_number(shifted("ts", seconds), SLOT_SECONDS) for seconds in (-before, after)]
+        spans = rows.selectExpr(*ends).toDF("first", "last").dropna().distinct().collect()
+        return cls(sorted({number for first, last in spans for number in range(first, last + 1)}))
+
+    @property
+    def dates(self) -> list[date]:
+        """The UTC dates that the slots lie in."""
+        days = {number * SLOT_SECONDS // SECONDS_PER_DAY for number in self.numbers}
+        return [date(1970, 1, 1) + timedelta(days=day) for day in sorted(days)]
+
+    def hold(self, slot: str = SLOT) -> Column:
+        """Whether a slot number is among them. On a stored column, Parquet skips the row groups and pages without."""
+        return F.expr(f"{slot} IN ({', '.join(f'{number}L' for number in self.numbers)})" if self.numbers else "false")
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per ``log_date``, so that readers and writers touch only the dates they need."""
+    """A table with one folder per ``log_date``. Appended rows are also ordered and marked by their time slot."""
 
     spark: SparkSession
     path: str
@@ -35,29 +66,60 @@ class DatedTable:
         """Whether a write has begun here."""
         return storage.exists(self.spark, self._schema_path)
 
+    def dates(self) -> list[date]:
+        """The dates that have a folder, in order."""
+        names = storage.children(self.spark, self.path) if self.exists() else []
+        return sorted(date.fromisoformat(name.removeprefix("log_date=")) for name in names if "=" in name)
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
-        """All stored rows, or those of the given dates."""
-        schema = StructType.fromJson(storage.read_document(self.spark, self._schema_path, "stored table"))
-        rows = self.spark.read.schema(schema).parquet(self.path).select(schema.names)
-        return rows if dates is None else rows.where(F.col("log_date").isin(list(dates)))
-
-    def append(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """File the rows under the date of their ``ts``, except those whose keys are already stored there."""
-        fresh = rows.withColumn("log_date", F.expr(utc_date("ts")))
-        if self.exists():
-            stored = self.read(dates_in(rows))
+        """All stored rows, or those of the given dates. The files of other dates are not even listed."""
+        return self._scan(dates).drop(SLOT)
+
+    def during(self, slots: TimeSlots) -> DataFrame:
+        """The appended rows whose ``ts`` lies in the slots."""
+        return self._scan(slots.dates).where(slots.hold()).drop(SLOT)
+
+    def append(self, rows: DataFrame, keys: Sequence[str], slots: TimeSlots | None = None) -> None:
+        """File the rows under the date of their ``ts``, except those whose keys are already stored.
+
+        A copy has the ``ts`` of its original, so only the rows' own ``slots`` are searched. Pass them if known.
+        """
+        if missing := set(keys) - set(rows.columns):
+            raise ValueError(f"The rows for {self.path} lack their key: {', '.join(sorted(missing))}")
+        fresh = with_slot(rows).withColumns(derived(log_date=utc_date("ts")))
+        if self._claim_layout(fresh):
+            stored = self.during(slots or TimeSlots.covering(rows))
             fresh = fresh.join(stored, [fresh[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        self._writer(fresh).mode("append").parquet(self.path)
+        # Rebalancing merges small dates into one task and splits a busy date over many.
+        ordered = fresh.hint("rebalance", "log_date").sortWithinPartitions("log_date", SLOT)
+        ordered.write.parquet(self.path, "append", "log_date")
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each ``log_date`` they mention; other dates are not touched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _writer(self, rows: DataFrame):
+        self._claim_layout(rows)
+        writer = rows.hint("rebalance", "log_date").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", "log_date")
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(storage.read_document(self.spark, self._schema_path, "stored table"))
+
+    def _scan(self, dates: Sequence[date] | None) -> DataFrame:
+        schema, folders = self._schema(), [self.path]
+        if dates is not None:
+            folders = [f"{self.path}/log_date={day}" for day in sorted(set(dates).intersection(self.dates()))]
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+
+    def _claim_layout(self, rows: DataFrame) -> bool:
+        """Record the columns of a new table, or check that an existing one has them. Returns whether it existed."""
         if not self.exists():
-            storage.write_document(self.spark, self._schema_path, rows.schema.jsonValue())
-        # Rebalancing merges small dates into one task and splits a busy date over many.
-        return rows.hint("rebalance", "log_date").write.partitionBy("log_date")
+            storage.write_document(self.spark, self._schema_path, rows.schema.toNullable().jsonValue())
+            return False
+        stored, given = self._schema().simpleString(), rows.schema.simpleString()
+        if stored != given:
+            raise ValueError(f"The table at {self.path} holds {stored}, not {given}")
+        return True
 
 
 @dataclass(frozen=True)
@@ -65,8 +127,8 @@ class KeyedTable:
     """One current row per key, kept as a folder of changed rows per micro-batch.
 
     Batch ``n`` reads the table as of batch ``n - 1`` and writes only its own folder, so repeating it after a failure
-    gives the same table. Every ``SNAPSHOT_EVERY``-th folder, the first included, holds all rows: no read merges more
-    folders than that, and those before the newest snapshot can be expired.
+    gives the same table. Every 16th folder takes in the changes of the 15 before it, every 256th those of the 255
+    before it, and so on. A row is thus rewritten, and a read opens folders, only by the logarithm of the history.
     """
 
     spark: SparkSession
@@ -75,25 +137,45 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after batch ``as_of``, by default after the last one that finished."""
-        last = self._last_finished() if as_of is None else as_of
-        folders = [self._folder(batch) for batch in range(last - last % SNAPSHOT_EVERY, last + 1)]
-        changes = self.spark.read.option("basePath", self.path).parquet(*folders)
-        return (self._newest(changes) if len(folders) > 1 else changes).where("NOT removed").drop("removed", "batch")
+        batches = _live_batches(self._last_finished() if as_of is None else as_of)
+        changes = self._changes(batches)
+        return (self._newest(changes) if len(batches) > 1 else changes).where("NOT removed").drop("removed", "batch")
+
+    def before(self, batch: int, touched: DataFrame) -> DataFrame | None:
+        """The rows before a batch for the distinct leading keys in ``touched``; ``None`` before the first batch."""
+        if not batch:
+            return None
+        rows = self.read(batch - 1)
+        leading = [row[0] for row in touched.select(self.keys[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(leading) <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(self.keys[0]).isin(leading))
+        return salted_join(rows, touched, touched.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, and remove those of the stored rows ``replacing`` that are not among them."""
-        changes = rows.withColumn("removed", F.lit(False))
+        older = []
         if replacing is not None:
-            gone = replacing.withColumns({"removed": F.lit(True), "batch": F.lit(batch - 1)})
-            changes = self._newest(changes.withColumn("batch", F.lit(batch)).unionByName(gone))
-        if batch and batch % SNAPSHOT_EVERY == 0:
-            kept = self.read(batch - 1).withColumns({"removed": F.lit(False), "batch": F.lit(batch - 1)})
-            changes = self._newest(changes.withColumn("batch", F.lit(batch)).unionByName(kept)).where("NOT removed")
-        changes.write.mode("overwrite").parquet(self._folder(batch))
+            older.append(replacing.withColumns({"removed": F.lit(True), "batch": F.lit(batch - 0.5)}))
+        if absorbed := set(_live_batches(batch - 1)) - set(_live_batches(batch)):
+            older.append(self._changes(sorted(absorbed)))
+        changes = rows.withColumns({"removed": F.lit(False), "batch": F.lit(batch)})
+        for part in older:
+            changes = changes.unionByName(part)
+        current = (self._newest(changes) if older else changes).drop("batch")
+        current.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._folder(batch))
+
+    def expired_folders(self) -> list[str]:
+        """The folders that neither a read nor a repeat of the last batch needs, for a retention job to remove."""
+        previous = self._last_finished() - 1
+        needed = _live_batches(previous)
+        return [self._folder(batch) for batch in self._begun() if batch < previous and batch not in needed]
+
+    def _begun(self) -> list[int]:
+        names = storage.children(self.spark, storage.require(self.spark, self.path, "stored table"))
+        return sorted(int(name.removeprefix("batch=")) for name in names if "=" in name)
 
     def _last_finished(self) -> int:
-        names = storage.children(self.spark, storage.require(self.spark, self.path, "stored table"))
-        for batch in sorted((int(name.removeprefix("batch=")) for name in names if "=" in name), reverse=True):
+        for batch in reversed(self._begun()):
             if storage.is_finished(self.spark, self._folder(batch)):
                 return batch
         raise FileNotFoundError(f"No batch has finished at {self.path}")
@@ -101,9 +183,23 @@ class KeyedTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
+    def _changes(self, batches: Sequence[int]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         columns = changes.drop("batch").columns
         newest = F.max_by(F.struct(*[column for column in columns if column not in self.keys]), "batch")
         # Keys are taken from the grouping, so that a filter on them is applied before the merge.
         merged = changes.groupBy(*self.keys).agg(newest.alias("newest"))
         return merged.select(*[column if column in self.keys else f"newest.{column}" for column in columns])
+
+
+def _live_batches(last: int) -> list[int]:
+    """The batches whose folders together hold the changes of all batches up to ``last``."""
+    batches, span = [], 1
+    while last >= 0:
+        while (last + 1) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        batches.append(last)
+        last -= span
+    return batches

@@ -33,18 +33,19 @@ SCHEMAS = {
 }
 
 
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies; an error if it is not there."""
     return storage.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the schema of its files, for jobs that must notice a missing column rather than see nulls."""
-    return spark.read.parquet(_table_path(spark, data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream."""
-    return stream_path(spark, _table_path(spark, data_dir, name), name)
+    return stream_path(spark, table_path(spark, data_dir, name), name)
 
 
 def stream_path(spark: SparkSession, path: str, name: str, max_batch_bytes: int = 1 << 38) -> DataFrame:

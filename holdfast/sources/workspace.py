@@ -29,6 +29,11 @@ class Workspace:
         """An empty workspace in the session's shared folder."""
         return cls(spark, f"{storage.shared_folder(spark)}/holdfast/{name}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None, name: str) -> Self:
+        """The workspace at ``root``, or a ``fresh`` one if that is not given."""
+        return cls(spark, root) if root else cls.fresh(spark, name)
+
     def path(self, *parts: str) -> str:
         """A path below the root."""
         return "/".join([self.root.rstrip("/"), *parts])

@@ -1,53 +1,112 @@
-"""Streaming aggregates: the batch operators in update mode, with each changed row stored by its key.
+"""Streaming aggregates in which a row counts once, however late it is and however often it is delivered.
 
-Rows count however late they are, so by default no state is dropped. To bound the state, pass a stream that has a
-watermark on ``ts``: copies and windows are then forgotten once they are older, and later rows are ignored.
+Stream state would have to hold every id for ever. The events are kept in a table by date and time slot instead, and a
+micro-batch reads only the slots of its own rows: to drop copies, and to recompute the windows that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.functions.sql import named
+from holdfast.functions.time import period_number, shifted
 from holdfast.operators import hosts, traffic, trends
-from holdfast.sources.stores import DatedTable, KeyedTable
+from holdfast.plans import logs
+from holdfast.sources.storage import checkpointed
+from holdfast.sources.stores import SLOT_SECONDS, DatedTable, KeyedTable, TimeSlots
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.job import StreamJob
 
-
-def _keyed(workspace: Workspace, name: str, rows: DataFrame, keys: Sequence[str]) -> StreamJob:
-    table = KeyedTable(workspace.spark, workspace.path("tables", name), keys)
-    return StreamJob(workspace, name, rows, table.upsert, table)
+type Aggregate = Callable[[DataFrame], DataFrame]
 
 
 def daily_metrics(predictions: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep the daily rollup of the prediction log. The state is one row per date."""
-    name = "live_daily_metrics"
-    table = DatedTable(workspace.spark, workspace.path("tables", name))
-    rollup = trends.daily_rollup(predictions)
-    return StreamJob(workspace, name, rollup, lambda changed_days, _: table.replace_dates(changed_days), table)
+    """Add logged scores to the workspace's prediction log as they arrive, and keep its daily rollup."""
+
+    def store(arrived: DataFrame, _: int) -> None:
+        logs.log_predictions(arrived, workspace)
+
+    return StreamJob(workspace, "daily_metrics", predictions, store, lambda: logs.daily_metrics(workspace))
 
 
 def churn_shares(predictions: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep the hourly share of predicted churners."""
-    return _keyed(workspace, "churn_shares", trends.hourly_churn_share(predictions), ["window_start"])
+    """Keep the hourly share of predicted churners. Repeats count here, so the state is one row per hour."""
+    table = KeyedTable(workspace.spark, workspace.path("tables", "churn_shares"), ["window_start"])
+    return StreamJob(workspace, "churn_shares", trends.hourly_churn_share(predictions), table.upsert, table.read)
 
 
 def event_counters(requests: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep the counts of requests, scoring calls and errors."""
-    keys = ["counter_name", "label_1", "label_2", "label_3"]
-    return _keyed(workspace, "event_counters", traffic.event_counters(requests), keys)
+    keys, events = ["counter_name", "label_1", "label_2", "label_3"], traffic.counted_requests(requests)
+    merge = {"total": "sum(total)"}
+    return _totals(workspace, "event_counters", events, traffic.REQUEST, traffic.event_counters, keys, merge)
 
 
 def error_rates(requests: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep the request and error rates of the scoring endpoints in sliding windows."""
-    return _keyed(workspace, "error_rates", traffic.sliding_error_rates(requests), ["window_start"])
+    return _windows(workspace, "error_rates", traffic.scoring_statuses(requests), traffic.sliding_error_rates)
 
 
 def tail_latencies(requests: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep the 95th percentile of scoring latency per window."""
-    return _keyed(workspace, "tail_latencies", traffic.tail_latencies(requests), ["window_start"])
+    return _windows(workspace, "tail_latencies", traffic.scoring_durations(requests), traffic.tail_latencies)
 
 
 def resource_alerts(samples: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep one alert per host, gauge and severity."""
-    return _keyed(workspace, "resource_alerts", hosts.gauge_breaches(samples), ["host_name", "gauge", "severity"])
+    merge = {
+        "raised_at": "min(raised_at)",
+        "raised_value": "min_by(raised_value, raised_at)",
+        "last_breach_at": "max(last_breach_at)",
+        "breaches": "sum(breaches)",
+    }
+    keys, events = ["host_name", "gauge", "severity"], hosts.breaching_samples(samples)
+    return _totals(workspace, "resource_alerts", events, hosts.SAMPLE, hosts.gauge_breaches, keys, merge)
+
+
+def _tables(workspace: Workspace, name: str, keys: Sequence[str]) -> tuple[DatedTable, KeyedTable]:
+    seen = DatedTable(workspace.spark, workspace.path("tables", f"{name}_events"))
+    return seen, KeyedTable(workspace.spark, workspace.path("tables", name), keys)
+
+
+def _windows(workspace: Workspace, name: str, requests: DataFrame, aggregate: Aggregate) -> StreamJob:
+    """Recompute each window that overlaps a slot with new requests."""
+    seen, table = _tables(workspace, name, ["window_start"])
+    length = traffic.WINDOW_SECONDS
+    first_slot, last_slot = (period_number(shifted("window_start", offset), SLOT_SECONDS) for offset in (0, length - 1))
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        seen.append(arrived.distinct(), traffic.REQUEST)
+        if not batch:
+            table.upsert(aggregate(arrived), batch)
+            return
+        touched, context = TimeSlots.covering(arrived), TimeSlots.covering(arrived, *[length + SLOT_SECONDS] * 2)
+        table.upsert(aggregate(seen.during(context)).where(touched.hold(first_slot) | touched.hold(last_slot)), batch)
+
+    return StreamJob(workspace, name, requests, store, table.read)
+
+
+def _totals(
+    workspace: Workspace,
+    name: str,
+    events: DataFrame,
+    identity: Sequence[str],
+    aggregate: Aggregate,
+    keys: Sequence[str],
+    merge: Mapping[str, str],
+) -> StreamJob:
+    """Aggregate the events that a batch is the first to bring, and ``merge`` that into the rows of the same keys."""
+    seen, table = _tables(workspace, name, keys)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        seen.append(arrived.select(*identity).distinct().withColumn("batch", F.lit(batch).cast("bigint")), identity)
+        if not batch:
+            table.upsert(aggregate(arrived), batch)
+            return
+        known = seen.during(TimeSlots.covering(arrived)).where(F.col("batch") < batch)
+        added = checkpointed(aggregate(arrived.join(known, list(identity), "left_anti")))
+        both = added.unionByName(table.before(batch, added.select(*keys)))
+        table.upsert(both.groupBy(*keys).agg(*named(**merge)), batch)
+
+    return StreamJob(workspace, name, events, store, table.read)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources import storage
-from holdfast.sources.stores import DatedTable, KeyedTable
 from holdfast.sources.workspace import Workspace
 
 # State on disk rather than on the heap, with checkpoints that upload only what changed.
@@ -22,7 +21,7 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the function that stores each of its micro-batches, and the table that this keeps current.
+    """A stream, the function that stores each of its micro-batches, and one that reads the table this keeps.
 
     Spark hands a batch over again if a run stops before it is confirmed, so ``store`` must be safe to repeat.
     """
@@ -31,7 +30,7 @@ class StreamJob:
     name: str
     rows: DataFrame
     store: Callable[[DataFrame, int], None]
-    table: DatedTable | KeyedTable
+    read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs until stopped at an interval like ``"1 minute"``, else until caught up."""
@@ -47,7 +46,7 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, then return the stored table."""
         self.start().awaitTermination()
-        return self.table.read()
+        return self.read()
 
 
 @contextmanager

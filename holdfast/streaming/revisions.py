@@ -8,30 +8,26 @@ their rows.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from holdfast.functions.sql import named
-from holdfast.functions.time import shifted, utc_date
+from holdfast.functions.sql import derived, named
+from holdfast.functions.time import period_number, shifted
 from holdfast.operators import alerts, hosts, throttle
 from holdfast.operators.joins import salted_join
 from holdfast.sources import storage
-from holdfast.sources.stores import DatedTable, KeyedTable
+from holdfast.sources.stores import SLOT, DatedTable, KeyedTable, TimeSlots, with_slot
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.job import StreamJob
 
+REACH_GROWTH = 8
+
 
 def _table(workspace: Workspace, name: str, keys: Sequence[str]) -> KeyedTable:
     return KeyedTable(workspace.spark, workspace.path("tables", name), keys)
 
 
-def _earlier(table: KeyedTable, batch: int, touched: DataFrame) -> DataFrame | None:
-    """The rows that the table had before this batch for the ``touched`` keys; ``None`` in the first batch."""
-    return salted_join(table.read(batch - 1), touched, touched.columns, "left_semi") if batch else None
-
-
 def heartbeat_gaps(samples: DataFrame, workspace: Workspace, silence: int = hosts.MAX_SILENCE_SECONDS) -> StreamJob:
     """Keep the periods in which a host was silent. The state is the spells in between, not the samples."""
-    spells = _table(workspace, "alive_spells", ["host_name", "first_beat"])
+    spells = _table(workspace, "alive_spells", ["host_name", "first_beat", "last_beat"])
     gaps = _table(workspace, "heartbeat_gaps", ["host_name", "last_seen_at"])
 
     def clock_path(batch: int) -> str:
@@ -45,32 +41,32 @@ def heartbeat_gaps(samples: DataFrame, workspace: Workspace, silence: int = host
         touched = arrived.select("host_name")
         if then is not None:
             # Hosts that were alive a batch ago may have fallen silent without sending anything.
-            alive = spells.read(batch - 1).where(f"{shifted('last_beat', silence)} >= timestamp_micros({then})")
+            alive = spells.read(batch - 1).where(f"last_beat >= {shifted(f'timestamp_micros({then})', -silence)}")
             touched = touched.union(alive.select("host_name"))
-        touched = touched.distinct()
+        touched = storage.checkpointed(touched.distinct())
 
-        earlier = _earlier(spells, batch, touched)
+        earlier = spells.before(batch, touched)
         merged = storage.checkpointed(hosts.alive_spells(arrived, earlier, silence))
         spells.upsert(merged, batch, replacing=earlier)
-        gaps.upsert(hosts.silences(merged, now or 0, silence), batch, replacing=_earlier(gaps, batch, touched))
+        gaps.upsert(hosts.silences(merged, now or 0, silence), batch, replacing=gaps.before(batch, touched))
         storage.write_document(workspace.spark, clock_path(batch), now)
 
-    return StreamJob(workspace, "heartbeat_gaps", samples.select(*hosts.SAMPLE, "is_up"), store, gaps)
+    return StreamJob(workspace, "heartbeat_gaps", samples.select(*hosts.SAMPLE, "is_up"), store, gaps.read)
 
 
 def open_alerts(calls: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep the list of open alerts. The state is the last resolves and the creates that came after them."""
-    live = _table(workspace, "live_alert_calls", ["call_id"])
+    live = _table(workspace, "live_alert_calls", [*alerts.SUBJECT, "call_id"])
     table = _table(workspace, "open_alerts", alerts.ALERT)
 
     def store(arrived: DataFrame, batch: int) -> None:
         touched = arrived.select(*alerts.SUBJECT).distinct()
-        earlier = _earlier(live, batch, touched)
+        earlier = live.before(batch, touched)
         current = storage.checkpointed(alerts.live_calls(arrived if earlier is None else arrived.unionByName(earlier)))
         live.upsert(current, batch, replacing=earlier)
-        table.upsert(alerts.open_alerts(current), batch, replacing=_earlier(table, batch, touched))
+        table.upsert(alerts.open_alerts(current), batch, replacing=table.before(batch, touched))
 
-    return StreamJob(workspace, "open_alerts", calls, store, table)
+    return StreamJob(workspace, "open_alerts", calls, store, table.read)
 
 
 def throttled_requests(
@@ -78,28 +74,52 @@ def throttled_requests(
 ) -> StreamJob:
     """Keep the requests that the rate limit refuses.
 
-    Each client is replayed from its earliest new request, starting from its admissions in the window before. For rows
-    that arrive in order, that is the new requests and at most one allowance of old ones.
+    A verdict depends only on the admissions of the minute before. So a client is replayed in the clock periods of its
+    new requests and as many periods on as verdicts keep changing, which is one unless a late request fell into a burst.
+    Only those time slots of the history and of the refusals are read.
     """
     history = DatedTable(workspace.spark, workspace.path("tables", "limited_requests"))
-    refused = _table(workspace, "refused_requests", ["request_id"])
+    refused = _table(workspace, "refused_requests", [SLOT, "request_id"])
+    period = derived(period=period_number("ts", limit.seconds))
+
+    def within(rows: DataFrame, periods: DataFrame) -> DataFrame:
+        return salted_join(rows.withColumns(period), periods.drop("ts"), ["client_id", "period"])
 
     def store(arrived: DataFrame, batch: int) -> None:
         history.append(arrived.distinct(), ["request_id"])
         if not batch:
-            refused.upsert(throttle.refused_requests(arrived, limit), batch)
+            refused.upsert(with_slot(throttle.refused_requests(arrived, limit)), batch)
             return
 
-        starts = named(since="min(ts)", lead_in=shifted("min(ts)", -limit.seconds))
-        resume = storage.checkpointed(arrived.groupBy("client_id").agg(*starts))
-        first_date = resume.selectExpr(utc_date("min(lead_in)")).first()[0]
-        verdicts = salted_join(refused.read(batch - 1), resume, ["client_id"])
-        replay = (
-            salted_join(history.read().where(F.col("log_date") >= F.lit(first_date)), resume, ["client_id"])
-            .where("ts >= lead_in")
-            .join(verdicts.where("ts >= lead_in AND ts < since").select("request_id"), "request_id", "left_anti")
-        )
-        revised = throttle.refused_requests(storage.checkpointed(replay.select(arrived.columns)), limit)
-        refused.upsert(revised, batch, replacing=verdicts.where("ts >= since").select(arrived.columns))
-
-    return StreamJob(workspace, "refused_requests", throttle.client_requests(log), store, refused)
+        touched = arrived.withColumns(period).selectExpr("client_id", "period", "1L AS reach").distinct()
+        while True:
+            periods = storage.checkpointed(_replayed_periods(touched, limit))
+            slots = TimeSlots.covering(periods, after=limit.seconds - 1)
+            earlier = storage.checkpointed(within(refused.read(batch - 1).where(slots.hold()), periods))
+            settled = earlier.where("is_lead_in").select("request_id")
+            replay = within(history.during(slots), periods).join(settled, "request_id", "left_anti")
+            requests = storage.checkpointed(replay.select(arrived.columns))
+            revised = storage.checkpointed(with_slot(throttle.refused_requests(requests, limit)))
+
+            closing = earlier.unionByName(within(revised, periods)).where("is_last")
+            unsettled = closing.groupBy("client_id", "request_id").count().where("count = 1")
+            if unsettled.isEmpty():
+                refused.upsert(revised, batch, replacing=earlier.where("NOT is_lead_in").select(revised.columns))
+                return
+            further = unsettled.selectExpr("client_id", f"{REACH_GROWTH} AS growth").distinct()
+            extended = touched.join(further, "client_id", "left").withColumns(derived(reach="reach * nvl(growth, 1)"))
+            touched = storage.checkpointed(extended.drop("growth"))
+
+    limited = throttle.client_requests(log)
+    return StreamJob(workspace, "refused_requests", limited, store, lambda: refused.read().drop(SLOT))
+
+
+def _replayed_periods(touched: DataFrame, limit: throttle.RateLimit) -> DataFrame:
+    """The touched periods of each client with ``reach`` more after them, led in by the one before."""
+    return (
+        touched.selectExpr("*", "explode(sequence(-1L, reach)) AS step")
+        .groupBy("client_id", *named(replayed="period + step"))
+        .agg(*named(is_lead_in="max(step) < 0", is_last="max(step) > 0 AND bool_and(step IN (-1, reach))"))
+        .withColumnRenamed("replayed", "period")
+        .withColumns(derived(ts=f"timestamp_seconds(period * {limit.seconds})"))
+    )

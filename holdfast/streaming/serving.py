@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.scores import DECISION_THRESHOLD
 from holdfast.models.base import VersionedModel
-from holdfast.plans.serving import scored_requests, serve_requests
+from holdfast.plans.logs import prediction_log
+from holdfast.plans.serving import serve_requests
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.job import StreamJob
 
@@ -12,7 +13,7 @@ from holdfast.streaming.job import StreamJob
 def scoring_service(
     requests: DataFrame, workspace: Workspace, model: VersionedModel, threshold: float = DECISION_THRESHOLD
 ) -> StreamJob:
-    """Validate, score and log arriving requests.
+    """Validate, score and log arriving requests, and keep the daily rollup of the log current.
 
     The logs recognize what they already hold, so neither a late copy nor a repeated micro-batch is logged twice, and
     the stream itself keeps no state.
@@ -21,4 +22,4 @@ def scoring_service(
     def store(arrived: DataFrame, _: int) -> None:
         serve_requests(arrived, workspace, model, threshold)
 
-    return StreamJob(workspace, "scoring_service", requests, store, scored_requests(workspace))
+    return StreamJob(workspace, "scoring_service", requests, store, prediction_log(workspace).read)

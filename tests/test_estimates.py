@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.customers import KEY, LABEL, NUMERIC_FEATURES, SOURCE_COLUMNS
+from holdfast.operators import selection
 from holdfast.queries import cleaning, exploration, features, monitoring, quality
 from holdfast.queries.features_sql import INTERACTION_POWER_FEATURES
 from holdfast.queries.shared_sql import CUSTOMERS, LABELLED
@@ -47,8 +49,28 @@ def test_mutual_information_ranks_the_numeric_features(spark, medium_dir):
     assert_information_is_near_the_neighbour_estimate(result, medium_dir)
 
 
-def test_blended_importance_finds_the_signal(spark, medium_dir):
-    result = to_pandas(features.blended_importance(spark, medium_dir), "importance_rank")
+def test_mutual_information_of_shifted_narrow_and_tied_features(spark):
+    random, size = np.random.default_rng(4), 8000
+    labels = (random.random(size) < 0.2).astype(int)
+    columns = {
+        "narrow": 99_950 + 50 * labels + 10 * random.random(size),
+        "shifted": 1e9 + random.normal(labels, 1),
+        "tied": np.where(random.random(size) < 0.7 - 0.3 * labels, 0, random.lognormal(10 + labels, 1)),
+        "noise": 5e6 + random.random(size),
+    }
+    table = spark.createDataFrame(pa.table({**columns, LABEL: labels}))
+    for row in selection.information_scores(table, list(columns)).collect():
+        expected = neighbour_information(columns[row.feature], labels)
+        assert row.mi_nats == pytest.approx(expected, abs=0.005 + 2 / math.sqrt(size))
+
+
+def test_the_ranking_forest_has_no_depth_limit():
+    assert (selection.IMPORTANCE_FOREST.trees, selection.IMPORTANCE_FOREST.max_depth) == (100, 30)
+
+
+def test_blended_importance_finds_the_signal(spark, medium_dir, workspace):
+    result = to_pandas(features.blended_importance(spark, medium_dir, root=workspace.root), "importance_rank")
+    assert workspace.read_table("selected_features").columns == [KEY, LABEL, *result.feature[:15]]
     assert_information_is_near_the_neighbour_estimate(result, medium_dir)
     assert len(result) == 23 and result.selected.tolist() == [True] * 15 + [False] * 8
     assert result.feature[0] in ("age", "age_squared", "age_cubed", "is_active_member")
@@ -128,3 +150,18 @@ def test_tokens_follow_the_id_and_the_salt(spark, odd_dir):
     assert not {"row_no", "customer_id", "surname"} & set(first.columns)
     assert tokens.factorize()[0].tolist() == ids.factorize()[0].tolist()
     assert set(tokens.dropna()).isdisjoint(second.customer_token)
+
+
+def test_a_salt_is_required_and_appears_in_no_plan(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.delenv(cleaning.SALT_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="A salt is required"):
+        cleaning.pseudonymize_customers(spark, odd_dir)
+
+    # The salt is made up for this test.
+    monkeypatch.setenv(cleaning.SALT_VARIABLE, "rosemary")
+    tokens = cleaning.pseudonymize_customers(spark, odd_dir).where("customer_token > '8'")
+    assert tokens.collect()
+    for mode in ("extended", "formatted"):
+        tokens.explain(mode)
+    plans = capsys.readouterr().out
+    assert "sha2" in plans and "rosemary" not in plans

@@ -1,5 +1,7 @@
 """What the batch jobs publish, when they refuse to, and what a second run does."""
 
+import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,8 @@ from holdfast.operators.listings import score_page
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.quality import schema_report
 from holdfast.plans import logs, preparation, serving, workflows
-from holdfast.queries import ingestion_sql, quality
+from holdfast.queries import cleaning, features, ingestion, ingestion_sql, predictions, quality
+from holdfast.sources import storage
 from holdfast.sources.exports import exports_from_folder, exports_from_table
 from holdfast.sources.tables import read_customers, read_table
 from tests.odd_rows import DAY, HEADER, line
@@ -61,6 +64,25 @@ def test_a_folder_reads_like_the_table_of_its_files(spark, odd_dir, inbox, works
         assert spark.read.json(workspace.path("reports", report)).count() == len(list(inbox.iterdir()))
 
 
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, workspace, tmp_path):
+    for day in (1, 2):
+        (tmp_path / "in box" / f"day={day}").mkdir(parents=True)
+        (tmp_path / "in box" / f"day={day}" / "export.csv").write_text("\n".join([HEADER, line(1), line(2)]))
+    verdicts = preparation.load_exports(exports_from_folder(spark, f"{tmp_path}/in box/"), workspace).rows
+    accepted = [("day=1/export.csv", 2, True), ("day=2/export.csv", 2, True)]
+    assert rows_of(verdicts.select("file_name", "records", "accepted")) == accepted
+    assert rows_of(workspace.read_table("interim").groupBy("line_no").count()) == [(1, 2), (2, 2)]
+
+
+def test_a_long_file_is_spread_even_if_partitions_outnumber_cores(spark):
+    contents = ["\n".join([HEADER, *map(line, range(20_000))]), *[f"{HEADER}\n{line(1)}"] * 99]
+    rows = [{"file_id": number, "content": content.encode()} for number, content in enumerate(contents)]
+    files = storage.checkpointed(frame(spark, "customer_files", rows).repartition(4 * os.cpu_count()))
+    per_task = exports_from_table(files).cells.where("file_id = 0").groupBy(F.spark_partition_id()).count()
+    total, largest = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert total == 20_000 and largest < total / 3
+
+
 def test_load_fails_without_input_or_accepted_files(run, workspace, tmp_path, capsys):
     assert run("load", "--input", tmp_path / "nowhere") == 1
     assert "No CSV input" in capsys.readouterr().err
@@ -86,7 +108,7 @@ def test_preparation_restarts_after_the_last_finished_stage(spark, run, inbox, w
             run("prepare", "--input", inbox)
     assert workspace.most_refined_stage() == "cleaned"
     monkeypatch.delattr(preparation, "clean")
-    workflows.prepare_data(lambda: pytest.fail("the exports were read again"), workspace)
+    workflows.prepare_data(str(inbox), lambda: pytest.fail("the exports were read again"), workspace)
     assert workspace.most_refined_stage() == "features"
 
     cleaned, selected = workspace.read_table("cleaned"), workspace.read_summary("selected_features")
@@ -99,9 +121,54 @@ def test_preparation_restarts_after_the_last_finished_stage(spark, run, inbox, w
     assert_same(again, cleaned.select(again.columns))
 
 
+def test_preparation_starts_afresh_when_its_input_has_changed(run, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "clean", lambda *_: 1 / 0)
+    for records in (2, 3):
+        (tmp_path / "export.csv").write_text("\n".join([HEADER, *map(line, range(1, records + 1))]))
+        with pytest.raises(ZeroDivisionError):
+            run("prepare", "--input", tmp_path / "export.csv")
+        assert workspace.read_table("interim").count() == records
+
+
+@pytest.mark.parametrize("chain", ["prepare_data", "build_models"])
+def test_an_empty_progress_file_means_starting_afresh(workspace, chain):
+    progress, ran = Path(workspace.path("progress", f"{chain}.json")), []
+    progress.parent.mkdir(parents=True)
+    progress.touch()
+    workflows.run_steps(workspace, chain, "input", {"first": lambda: ran.append(1), "second": lambda: ran.append(2)})
+    assert ran == [1, 2]
+
+
+def test_a_document_is_replaced_by_a_rename_and_never_truncated(spark, tmp_path):
+    path = tmp_path / "document.json"
+    storage.write_document(spark, str(path), "old")
+    with path.open() as reader:
+        storage.write_document(spark, str(path), ["new"])
+        assert reader.read() == '"old"'
+    assert storage.read_document(spark, str(path)) == ["new"]
+    assert storage.children(spark, str(tmp_path)) == ["document.json"]
+
+
+def test_side_reports_land_in_the_given_workspace(spark, odd_dir, workspace):
+    ranking = features.select_k_best(spark, odd_dir, keep=4, root=workspace.root)
+    best = {row.feature for row in ranking.collect() if row.f_rank <= 4}
+    reduced = workspace.read_table("selected_features").columns
+    assert reduced[:2] == [KEY, LABEL] and set(reduced[2:]) == best
+
+    ingestion.coerce_uploads(spark, odd_dir, workspace.root)
+    skipped = spark.read.json(workspace.path("reports", "skipped_uploads")).where("upload_id < 9")
+    reasons = ["empty", "empty", "no_records", "not_csv", "missing_columns"]
+    assert rows_of(skipped.select("upload_id", "reason")) == list(enumerate(reasons))
+
+    cleaning.align_features(spark, odd_dir, root=workspace.root)
+    listed = {row["feature"] for row in stored_rows(odd_dir, "model_terms") if row["model_version"] == "2.1.0"}
+    absent = workspace.read_summary("feature_alignment")["absent_features"]
+    assert absent and set(absent) == listed - {"intercept", *FEATURES}
+
+
 def test_full_recipe_copes_with_constant_columns(spark, workspace):
     customers = customers_with(spark, age=range(20, 60), exited=[0] * 25 + [1] * 15)
-    table = preparation.derive_features(customers, workspace, [KEY], full=True, keep=3)
+    table = preparation.derive_features(customers, Preprocessor({}), workspace, [KEY], full=True, keep=3)
     assert {"age_elder", "balance_category_code", "age_x_balance", "tenure_cubed", *FEATURES} <= set(table.columns)
     assert table.where("tenure_zscore IS NOT NULL").isEmpty()
     assert all("age" in name for name in workspace.read_summary("selected_features"))
@@ -146,7 +213,7 @@ def test_a_load_touches_only_its_dates_and_can_be_repeated(spark, workspace):
     def load(load_id: int, *days: int) -> list[tuple]:
         rows = [{"prediction_id": 10 * load_id + day, "ts": at(day * DAY)} for day in days]
         logs.load_predictions(frame(spark, "prediction_log", rows), workspace, load_id)
-        rollup = logs.daily_metrics(workspace).read()
+        rollup = logs.daily_metrics(workspace)
         return rows_of(rollup.selectExpr("day(log_date)", "total_predictions", "last_load"))
 
     first_day = Path(workspace.path("tables", "daily_metrics", "log_date=2025-03-01"))
@@ -158,6 +225,50 @@ def test_a_load_touches_only_its_dates_and_can_be_repeated(spark, workspace):
     assert rows_of(logs.prediction_log(workspace).read().groupBy("model_version").count()) == [("1.0.0", 4)]
 
 
+def test_the_rollup_recounts_only_touched_slots_and_restores_a_lost_date(spark, workspace, tmp_path):
+    def load(*scores: tuple[int, int, float]) -> list[tuple]:
+        rows = [{"prediction_id": n, "ts": at(second), "churn_probability": p} for n, second, p in scores]
+        logs.log_predictions(frame(spark, "prediction_log", rows), workspace)
+        return rows_of(logs.daily_metrics(workspace).select("total_predictions", "avg_churn_probability"))
+
+    assert load((1, 0, 0.25), (2, 7200, NAN)) == [(2, 0.25)]
+    assert load((3, 7201, 0.75), (4, 50_000, 0.5)) == [(4, 0.5)]
+    Path(logs.rollup_table(workspace).path, "log_date=2025-03-01").rename(tmp_path / "lost")
+    assert load((4, 50_000, 0.5)) == [(4, 0.5)]
+
+
+def test_a_table_refuses_rows_of_another_layout_from_the_first_write(spark, workspace):
+    table, rows = logs.metric_log(workspace), spark.sql("SELECT 1 AS id, timestamp_seconds(0) AS ts")
+    with pytest.raises(ValueError, match="lack their key: name"):
+        table.append(rows, ["name"])
+    table.append(rows, ["id"])
+    with pytest.raises(ValueError, match="holds struct<id:int"):
+        table.append(rows.withColumn("id", F.lit("1")), ["id"])
+
+
+def test_the_trend_reads_only_its_dates_of_the_rollup(spark, run, workspace, capsys):
+    rows = [{"prediction_id": n, "ts": at(n // 2 * DAY), "churn_prediction": n % 2 == 0} for n in range(20)]
+    logs.log_predictions(frame(spark, "prediction_log", rows), workspace)
+    trend = predictions.daily_trend(spark, "no tables are read", 2, date(2025, 3, 5), workspace.root)
+    assert rows_of(trend) == [(date(2025, 3, day), 6 - day, 2, 1, 0.5, 0.0) for day in (3, 4, 5)]
+    assert {Path(file).parent.name for file in trend.inputFiles()} == {f"log_date=2025-03-0{day}" for day in (3, 4, 5)}
+    assert run("trend", "--days", 1) == 0
+    assert capsys.readouterr().out.count("2025-03-") == 2
+
+
+def test_the_weekly_report_is_published_with_its_details(spark, run, odd_dir, workspace):
+    inputs = {"--input": "bank_customers", "--requests": "request_log", "--host-samples": "host_samples"}
+    command = ["weekly-report", *(f"{flag}={odd_dir}/{name}.parquet" for flag, name in inputs.items())]
+    assert run(*command) == 1
+    workspace.write_report("weekly_monitoring", spark.sql("SELECT -1 AS predictions"))
+    assert run("load-predictions", "--input", f"{odd_dir}/prediction_log.parquet", "--load-id", 1) == run(*command) == 0
+    reports = ("weekly_monitoring", "weekly_drift", "fired_alerts")
+    weeks, drift, fired = (spark.read.json(workspace.path("reports", name)) for name in reports)
+    totals = weeks.selectExpr("sum(predictions)", "max(max_psi)", "sum(api_alerts + prediction_alerts + host_alerts)")
+    logged = len(stored_rows(odd_dir, "prediction_log"))
+    assert rows_of(totals) == [(logged, drift.agg(F.max("psi")).first()[0], fired.count())]
+
+
 def test_metric_log_keeps_earlier_rows_and_nulls_empty_tags(spark, workspace):
     def metric(name: str, tags: str):
         return spark.sql(f"SELECT '{name}' metric_name, 1D metric_value, timestamp_seconds(0) ts, {tags} tags")
@@ -198,7 +309,7 @@ def test_schema_report(spark, odd_dir):
         (["check-models", "--model-terms", "{}/model_terms.parquet"], "bank_customers", "reports/model_check"),
         (["score-requests", "--model-terms", "{}/model_terms.parquet"], "score_requests", "tables/batch_log"),
         (["log-metrics"], "host_samples", "tables/metric_log"),
-        (["watch", "resource-alerts", "--max-lateness", "7 days"], "host_samples", "tables/resource_alerts"),
+        (["watch", "resource-alerts"], "host_samples", "tables/resource_alerts"),
     ],
 )
 def test_commands_publish_from_raw_tables(run, odd_dir, workspace, command, table, published):
@@ -210,5 +321,8 @@ def test_segmenting_needs_a_key_but_no_label(spark, run, odd_dir, workspace, cap
     assert run("segment", "--input", f"{odd_dir}/review_profiles.parquet") == 1
     assert "need a key" in capsys.readouterr().err
     customers = workspace.write_table("interim", read_customers(spark, odd_dir).drop(LABEL))
-    assert run("segment") == 0
-    assert workspace.read_table("segments").count() == customers.count()
+    assert run("assign-segments") == 1
+    assert run("segment", "--features", "age", "balance") == run("assign-segments") == 0
+    assigned = workspace.read_table("segment_assignments")
+    assert_same(workspace.read_table("segments").select(assigned.columns), assigned)
+    assert assigned.count() == customers.count()

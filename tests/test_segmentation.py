@@ -1,13 +1,16 @@
 """Clustering, silhouettes and principal components against brute-force versions."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from holdfast.customers import KEY, LABEL, NUMERIC_FEATURES
+from holdfast.customers import KEY, LABEL, MEASURES, NUMERIC_FEATURES
 from holdfast.operators import clustering, segments
 from holdfast.plans import analysis
 from holdfast.queries import segmentation
+from holdfast.queries.ingestion_sql import LOAD_CUSTOMER_FILES, READ_CUSTOMER_FILES
 from holdfast.queries.segmentation_sql import STANDARD_UNITS
+from holdfast.queries.shared_sql import CUSTOMERS
 from holdfast.sources.tables import read_customers
 from tests.support import customers_with, rows_of, run_sql, to_pandas
 
@@ -59,6 +62,43 @@ def test_kmeans_converges_on_all_rows_from_a_small_seeding_sample(spark, medium_
     assert result.squared_distance.sum() <= 1.03 * best_inertia(x, 5)
 
 
+def test_every_start_converges_on_all_rows_or_is_reported(spark, small_dir, monkeypatch):
+    scans, measure = [], clustering.measure
+    monkeypatch.setattr(clustering, "SEEDING_POINTS", 100)
+    monkeypatch.setattr(clustering, "measure", lambda *arguments: scans.append(measure(*arguments)) or scans[-1])
+    customers = read_customers(spark, small_dir)
+    segments.find_segments(customers, 3, starts=4)
+    converged = [fit for scan in scans[1:] for fit in scan if fit.shift <= clustering.TOLERANCE]
+    assert [fit.sizes.sum() for fit in converged] == [customers.count()] * 4
+
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.warns(UserWarning, match="had not converged"):
+        segments.find_segments(customers, 3, starts=4)
+
+
+def test_newcomers_join_the_segments_of_the_saved_model(spark, odd_dir, workspace):
+    with pytest.raises(FileNotFoundError, match="No saved segmentation"):
+        analysis.assign_segments(read_customers(spark, odd_dir), workspace, [KEY])
+    placed = segmentation.segment_new_customers(spark, odd_dir, root=workspace.root)
+    result = to_pandas(placed, "origin", "origin_id", "line_no")
+
+    accepted = f"SELECT file_id FROM ({LOAD_CUSTOMER_FILES}) WHERE accepted"
+    delivered = f"FROM ({READ_CUSTOMER_FILES}) WHERE file_id IN ({accepted}) ORDER BY file_id, line_no"
+    tables = [run_sql(odd_dir, statement) for statement in (delivered, f"FROM {CUSTOMERS} ORDER BY {KEY}")]
+    newcomers, fitted = (table.to_pandas()[list(MEASURES)] for table in tables)
+    filled = fitted.fillna(fitted.median())
+    x = (pd.concat([newcomers.fillna(fitted.median()), filled]) - filled.mean()) / filled.std(ddof=0)
+
+    saved = segments.Segmentation.load(spark, workspace.path("models", "segmentation"))
+    centers = np.array(list(saved.centers.values()))
+    distances, is_fitted = squared_distances(x.to_numpy(), centers), (result.origin == "fitted").to_numpy()
+    assert saved.space.features == list(MEASURES) and set(result.chosen_k) == {len(centers)} and len(newcomers)
+    assert result.segment_id.tolist() == distances.argmin(axis=1).tolist()
+    np.testing.assert_allclose(result.squared_distance, distances.min(axis=1), rtol=1e-6)
+    means = cluster_means(x.to_numpy()[is_fitted], result.segment_id[is_fitted].to_numpy())
+    assert np.linalg.norm(means - centers, axis=1).max() <= 0.05
+
+
 def test_cluster_counts_are_compared_fairly(spark, odd_dir):
     x, result = standard_units(odd_dir), to_pandas(segmentation.choose_cluster_count(spark, odd_dir), "k")
     assert result.k.tolist() == list(range(2, 11)) and set(result.customers) == {len(x)}

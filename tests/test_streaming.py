@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.models.linear import saved_model
-from holdfast.operators import traffic
+from holdfast.operators import traffic, trends
 from holdfast.operators.throttle import RateLimit
-from holdfast.plans import serving
+from holdfast.plans import logs, serving
 from holdfast.queries import monitoring_sql, predictions_sql, scoring_sql
 from holdfast.sources import stores
 from holdfast.sources.tables import read_table, stream_path
@@ -63,7 +63,8 @@ def shuffled(rows: list[dict], parts: int = 2) -> list[list[dict]]:
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_late_rows_copies_and_restarts_change_nothing(deliver, odd_dir, monitor, table, statement):
-    assert_same(deliver(monitor, table, shuffled(stored_rows(odd_dir, table))), run_sql(odd_dir, statement))
+    result, expected = deliver(monitor, table, shuffled(stored_rows(odd_dir, table))), run_sql(odd_dir, statement)
+    assert_same(result.drop("served_predictions", "churn_rate", "last_load"), expected)
 
 
 def test_tail_latencies_merge_across_batches(spark, deliver, odd_dir):
@@ -71,15 +72,6 @@ def test_tail_latencies_merge_across_batches(spark, deliver, odd_dir):
     assert_same(result, traffic.tail_latencies(read_table(spark, odd_dir, "request_log")))
 
 
-def test_a_watermark_bounds_the_state_and_ignores_older_rows(deliver):
-    def monitor(rows, workspace):
-        return aggregates.churn_shares(rows.withWatermark("ts", "1 hour"), workspace)
-
-    deliveries = [[{"ts": at(0)}, {"ts": at(36000)}], [{"ts": at(1)}, {"ts": at(36001)}]]
-    result = deliver(monitor, "prediction_log", deliveries)
-    assert [row[:2] for row in rows_of(result)] == [(at(0), 1), (at(36000), 2)]
-
-
 def test_a_host_falls_silent_while_only_others_report(deliver):
     def beats(host, *seconds):
         return [{"host_name": host, "ts": at(second), "is_up": True} for second in seconds]
@@ -102,6 +94,15 @@ def test_each_request_is_logged_or_quarantined_once(spark, deliver, odd_dir, wor
     expected = run_sql(odd_dir, scoring_sql.SCORE_REQUEST_STREAM)
     assert_same(log.select(expected.schema.names), expected)
     assert_same(serving.batch_log(workspace).read().drop("log_date"), run_sql(odd_dir, scoring_sql.LOG_SCORED_BATCHES))
+    named_as = "prediction_id = IF(batch_id IS NULL, request_id, concat(batch_id, '_', item_no))"
+    assert rows_of(log.selectExpr("prediction_type", "batch_id IS NULL", named_as).distinct()) == [
+        ("batch", False, True),
+        ("single", True, True),
+    ]
+    recounted = trends.daily_rollup(log)
+    assert_same(logs.daily_metrics(workspace).select(recounted.columns), recounted)
+    logs.load_predictions(log, workspace, load_id=1)
+    assert logs.prediction_log(workspace).read().count() == len(expected)
     assert '"Age":31' in log.where("request_id = 'odd-0'").first().customer_data
 
     reasons = rows_of(serving.rejected_requests(workspace).read().select("request_id", "reason"))
@@ -110,12 +111,23 @@ def test_each_request_is_logged_or_quarantined_once(spark, deliver, odd_dir, wor
     assert {reason for _, reason in reasons} == {"unknown_endpoint", "unreadable_body", "no_records", "invalid_records"}
 
 
-def test_keyed_table_merges_changes_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", 3)
+def test_a_late_request_in_a_long_burst_shifts_all_later_verdicts(deliver):
+    def request(number: int, second: float) -> dict:
+        return {"request_id": number, "ts": at(second), "endpoint": "/predict", "client_host": "peer"}
+
+    burst, limit = [request(second, second) for second in range(2, 120)], RateLimit(1, 10)
+    result = deliver(partial(revisions.throttled_requests, limit=limit), "request_log", [burst, [request(0, 0)]])
+    assert [row[0] for row in rows_of(result)] == [second for second in range(2, 120) if second % 11]
+
+
+def test_keyed_table_merges_ever_longer_runs_of_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGE_EVERY", 3)
     table, expected = stores.KeyedTable(spark, str(tmp_path), ["id"]), {}
-    for batch in range(5):
+    for batch in range(11):
         rows = spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS edition")
         table.upsert(rows, batch, replacing=table.read(batch - 1).where("id % 2 = 0") if batch else None)
         expected = {key: edition for key, edition in expected.items() if key % 2} | dict(rows.collect())
         assert rows_of(table.read()) == sorted(expected.items())
-    assert not any("batch=2" in path for path in table.read().inputFiles())
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=8", "batch=9", "batch=10"}
+    assert spark.read.parquet(f"{tmp_path}/batch=5").where("id = 1").isEmpty()
+    assert table.expired_folders() == [f"{tmp_path}/batch={batch}" for batch in range(8)]
