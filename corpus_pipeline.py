@@ -3,6 +3,8 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from holdfast.llm.language import fit_language_model
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.tokens import Vocabulary
+from holdfast.session import build_session
 from holdfast.sources.workspace import Workspace
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = workspace.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--workspace", required=True, help="folder for the tables of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.workspace)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import quoted
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -17,15 +19,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def one_row_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
-    """The ``key`` and ``values`` of rows that have a key. Of rows that share one, the greatest by ``values`` counts.
+def one_row_per_id(rows: DataFrame, key: str, value: str, *others: str) -> DataFrame:
+    """The named columns of the rows that have a key. Of rows that share one, that with the greatest ``value`` counts.
 
-    Only the keys are scanned to see whether any repeats, so a table of unique keys is not shuffled.
+    The ``others``, as text, break ties. Only the keys are scanned to see whether any repeats, so a table of unique keys
+    is not shuffled.
     """
-    keyed = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint"), *values)
+    kept = [quoted(name) for name in (value, *others)]
+    keyed = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint"), *kept)
     if keyed.groupBy(key).count().where("count > 1").isEmpty():
         return keyed
-    return keyed.groupBy(key).agg(F.max(F.struct(*values)).alias("greatest")).select(key, "greatest.*")
+    order = F.struct(kept[0], *[F.col(name).cast("string") for name in kept[1:]])
+    return keyed.groupBy(key).agg(F.max_by(F.struct(*kept), order).alias("greatest")).select(key, "greatest.*")
 
 
 def fold(key: str, folds: int) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from holdfast.functions.sql import quoted
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
 from holdfast.llm.components import connected_components
@@ -36,7 +37,7 @@ from holdfast.operators.joins import broadcast_if_small, salted_join
 from holdfast.sources.storage import checkpointed
 
 SIMILARITY_PERCENT = 75
-GRAMS_PER_BUCKET = 1_500_000
+BUCKET_GRAMS = 1_500_000
 SHARD_SETS = 512
 SHARD_GRAMS = 250_000
 TILE = ("block", "low_shard", "high_shard")
@@ -62,7 +63,11 @@ class _HotGrams(NamedTuple):
 
 
 def similarity_classes(
-    docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS, count_links: bool = True
+    docs: DataFrame,
+    percent: int = SIMILARITY_PERCENT,
+    width: int = SHINGLE_WORDS,
+    count_links: bool = True,
+    bucket_grams: int = BUCKET_GRAMS,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -72,6 +77,8 @@ def similarity_classes(
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer than ``width`` words is one n-gram.
     A null text or one without words is linked with nothing. Rows without an id are left out, and rows that share one
     are a single document with the greatest of their texts. An empty table gives an empty result.
+
+    A task counts about ``bucket_grams`` n-grams and needs some 100 bytes for each; the result does not depend on it.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be from 1 to 100 percent")
@@ -85,7 +92,7 @@ def similarity_classes(
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
         )
-        buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / GRAMS_PER_BUCKET)
+        buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / bucket_grams)
         ordered = scratch.store(_ordered_sets(_shared_grams(texts, width, buckets), sets, buckets, percent))
         placed = ordered.withColumn("block", F.explode("blocks"))
         blocks = scratch.store(placed.groupBy("block").agg(F.count("*").alias("sets"), _shards()).where("sets > 1"))
@@ -110,11 +117,10 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """One row, with all its columns, for the document with the smallest id in each of the ``similarity_classes``."""
-    others = [f"`{name}`" for name in docs.columns if name not in ("doc_id", "text")]
-    unique = one_row_per_id(docs, "doc_id", "text", *others)
+    unique = one_row_per_id(docs, "doc_id", "text", *docs.drop("doc_id", "text").columns)
     classes = similarity_classes(unique, percent, width, count_links=False)
     later = classes.where("doc_id != component_id").select("doc_id")
-    return unique.join(broadcast_if_small(later), "doc_id", "left_anti").select([f"`{name}`" for name in docs.columns])
+    return unique.join(broadcast_if_small(later), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def _sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -76,7 +76,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_fit_rows: int = M
     toxic. Without labels, the model has the built-in words alone.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS is_toxic"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
     labelled = texts.join(broadcast_if_small(checkpointed(verdicts)), "doc_id")
     total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
 
@@ -105,8 +105,7 @@ def _telling_words(labelled: DataFrame, toxic_share: float) -> list[str]:
         return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((toxic + clean) * {share}D)), 0)"
 
     telling = (
-        spread(labelled)
-        .mapInArrow(count, from_arrow_schema(_USES))
+        labelled.mapInArrow(count, from_arrow_schema(_USES))
         .groupBy("word")
         .agg(F.count_distinct("toxic_after").alias("toxic"), F.sum("clean_holders").alias("clean"))
         .where(f"toxic > {max(MIN_TOXIC_SHARE, toxic_share)}D * (toxic + clean)")
@@ -125,7 +124,7 @@ def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
             yield batch.select(["doc_id", "is_toxic"]).append_column("words", words).append_column("weights", weights)
 
     schema = "doc_id bigint, is_toxic boolean, words array<string>, weights array<double>"
-    return spread(labelled).mapInArrow(match, schema)
+    return labelled.mapInArrow(match, schema)
 
 
 def _fit_strengths(sample: pa.Table) -> ToxicityModel:

@@ -6,6 +6,7 @@ PyArrow, so the folder may be on a shared mount, HDFS, or an object store that P
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -120,7 +121,8 @@ class Archive:
 
     @property
     def _bundles_uri(self) -> str:
-        return storage.full_uri(self.spark, f"{self.folder}/bundles")
+        # Hadoop and PyArrow spell the scheme of S3 differently.
+        return re.sub(r"^s3a:", "s3:", storage.full_uri(self.spark, f"{self.folder}/bundles"))
 
 
 def _revisits(payloads: DataFrame) -> DataFrame:

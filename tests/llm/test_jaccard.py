@@ -45,7 +45,7 @@ def test_prefix_tree_finds_exactly_the_similar_pairs(sets, percent, widening):
 
 @pytest.mark.parametrize("count_links", [True, False])
 def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_are_hot(spark, monkeypatch, count_links):
-    limits = {"SHARD_SETS": 4, "GRAMS_PER_BUCKET": 30_000, "PROBED_SHARE": 0.5, "HOT_HOLDERS": 50}
+    limits = {"SHARD_SETS": 4, "PROBED_SHARE": 0.5, "HOT_HOLDERS": 50}
     for name, value in limits.items():
         monkeypatch.setattr(jaccard, name, value)
     base, passage, long, chain = prose(1, 120), prose(2, 60), prose(3, 60_000), [prose(4, 100)]
@@ -55,14 +55,14 @@ def test_classes_equal_brute_force_when_blocks_are_cut_into_tiles_and_n_grams_ar
     texts += [mutated(base, seed, seed % 5) for seed in range(70)]
     texts += [f"{passage} {prose(seed, seed % 30)}" for seed in range(100, 160)]
     random.Random(0).shuffle(texts)
-    classes = jaccard.similarity_classes(documents(spark, texts), count_links=count_links)
+    classes = jaccard.similarity_classes(documents(spark, texts), count_links=count_links, bucket_grams=30_000)
     assert by_id(classes, *classes.columns[1:]) == [row if count_links else row[:2] for row in brute_force(texts)]
 
 
 def test_one_row_stays_of_each_class_and_the_threshold_is_inclusive(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b c d e f g"), (3, "p q r s t u v"), (4, "p q r s t u")]
     rows += [(5, None), (6, None), (None, "no id"), (7, "twice"), (7, "twice"), (8, "first"), (8, "second")]
-    docs = table(spark, rows, "doc_id bigint, text string")
+    docs = table(spark, rows, "doc_id bigint, text string").selectExpr("*", "map('a', 1) AS `meta.data`")
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [rows[0], *rows[2:6], (7, "twice"), (8, "second")]
