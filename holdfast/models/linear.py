@@ -65,10 +65,11 @@ class Term:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A model whose log-odds are the sum of its terms."""
+    """A model whose log-odds are the sum of its terms. One that was just fitted knows its number of rows."""
 
     terms: Sequence[Term]
     version: str = "unreleased"
+    training_rows: int | None = None
 
     def score(self, df: DataFrame, output: str = PROBABILITY) -> DataFrame:
         return df.withColumns(derived(**{output: sigmoid(" + ".join(term.log_odds for term in self.terms))}))
@@ -144,4 +145,5 @@ class Logistic:
         ).fit(with_vector(inputs.coalesce(summaries[label].count // _ROWS_PER_TASK + 1), features))
         weights = zip(features, fitted.coefficients.toArray().tolist())
         terms = [Term(f, number, weight, *scaling[f]) for number, (f, weight) in enumerate(weights, start=1)]
-        return LinearModel([Term(INTERCEPT, 0, fitted.intercept, constant=1.0), *terms])
+        intercept = Term(INTERCEPT, 0, fitted.intercept, constant=1.0)
+        return LinearModel([intercept, *terms], training_rows=summaries[label].count)
