@@ -1,5 +1,6 @@
 """Parquet tables that grow over time, take a repeated write without harm, and read no more than a change concerns."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -33,12 +34,17 @@ class TimeSlots:
     numbers: Sequence[int]
 
     @classmethod
-    def covering(cls, rows: DataFrame, before: int = 0, after: int = 0) -> Self:
-        """The slots from ``before`` seconds before each row's ``ts`` to ``after`` seconds after it."""
-        ends = [period_number(shifted("ts", seconds), SLOT_SECONDS) for seconds in (-before, after)]
+    def covering(cls, rows: DataFrame, after: int = 0) -> Self:
+        """The slots from each row's ``ts`` to ``after`` seconds later."""
+        ends = [period_number(shifted("ts", seconds), SLOT_SECONDS) for seconds in (0, after)]
         spans = rows.selectExpr(*ends).toDF("first", "last").dropna().distinct().collect()
         return cls(sorted({number for first, last in spans for number in range(first, last + 1)}))
 
+    def widened(self, seconds: int) -> Self:
+        """These slots and all that lie within so many seconds of one."""
+        reach = math.ceil(seconds / SLOT_SECONDS)
+        return type(self)(sorted({number + step for number in self.numbers for step in range(-reach, reach + 1)}))
+
     @property
     def dates(self) -> list[date]:
         """The UTC dates that the slots lie in."""

@@ -5,6 +5,7 @@ micro-batch reads only the slots of its own rows: to drop copies, and to recompu
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from holdfast.functions.sql import named
 from holdfast.functions.time import period_number, shifted
 from holdfast.operators import hosts, traffic, trends
 from holdfast.plans import logs
+from holdfast.session import concurrently
 from holdfast.sources.storage import checkpointed
 from holdfast.sources.stores import SLOT_SECONDS, DatedTable, KeyedTable, TimeSlots
 from holdfast.sources.workspace import Workspace
@@ -77,12 +79,14 @@ def _windows(workspace: Workspace, name: str, requests: DataFrame, aggregate: Ag
     first_slot, last_slot = (period_number(shifted("window_start", offset), SLOT_SECONDS) for offset in (0, length - 1))
 
     def store(arrived: DataFrame, batch: int) -> None:
-        seen.append(arrived.distinct(), traffic.REQUEST)
-        if not batch:
-            table.upsert(aggregate(arrived), batch)
-            return
-        touched, context = TimeSlots.covering(arrived), TimeSlots.covering(arrived, *[length + SLOT_SECONDS] * 2)
-        table.upsert(aggregate(seen.during(context)).where(touched.hold(first_slot) | touched.hold(last_slot)), batch)
+        touched = TimeSlots.covering(arrived)
+        if batch:
+            context = seen.during(touched.widened(length)).select(arrived.columns)
+            windows = aggregate(arrived.union(context)).where(touched.hold(first_slot) | touched.hold(last_slot))
+        else:
+            windows = aggregate(arrived)
+        remember = partial(seen.append, arrived.distinct(), traffic.REQUEST, touched)
+        concurrently(workspace.spark, [remember, partial(table.upsert, windows, batch)])
 
     return StreamJob(workspace, name, requests, store, table.read)
 
@@ -100,13 +104,15 @@ def _totals(
     seen, table = _tables(workspace, name, keys)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        seen.append(arrived.select(*identity).distinct().withColumn("batch", F.lit(batch).cast("bigint")), identity)
-        if not batch:
-            table.upsert(aggregate(arrived), batch)
-            return
-        known = seen.during(TimeSlots.covering(arrived)).where(F.col("batch") < batch)
-        added = checkpointed(aggregate(arrived.join(known, list(identity), "left_anti")))
-        both = added.unionByName(table.before(batch, added.select(*keys)))
-        table.upsert(both.groupBy(*keys).agg(*named(**merge)), batch)
+        touched = TimeSlots.covering(arrived)
+        if batch:
+            known = seen.during(touched).where(F.col("batch") < batch)
+            added = checkpointed(aggregate(arrived.join(known, list(identity), "left_anti")))
+            totals = added.unionByName(table.before(batch, added.select(*keys))).groupBy(*keys).agg(*named(**merge))
+        else:
+            totals = aggregate(arrived)
+        stamped = arrived.select(*identity).distinct().withColumn("batch", F.lit(batch).cast("bigint"))
+        remember = partial(seen.append, stamped, identity, touched)
+        concurrently(workspace.spark, [remember, partial(table.upsert, totals, batch)])
 
     return StreamJob(workspace, name, events, store, table.read)
