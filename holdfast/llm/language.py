@@ -97,8 +97,10 @@ def fit_language_model(docs: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, learne
     kept back for the temperature.
     """
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    found = collect_at_most(counts, MAX_LANGUAGES, "languages")
+    idf = np.log((1 + sum(language.rows for language in found)) / (1 + _document_frequencies(labelled))) + 1
+    sizes = {language.lang: language.texts for language in found}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel(languages, idf, np.zeros(0, np.int64), np.zeros((0, 0)), 1.0)

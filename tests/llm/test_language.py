@@ -55,6 +55,12 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.select("doc_id").collect()) == [4, 5, 6]
 
 
+def test_a_language_of_one_much_copied_text_is_learned(spark):
+    rows = [(n, prose(0, 30, parts), name) for name, parts in SYLLABLES.items() for n in range(500)]
+    docs = table(spark, rows, LABELLED)
+    assert fit_language_model(docs, max_fit_rows=9).keep_identified(docs).count() == len(rows)
+
+
 def test_empty_tables_and_odd_ids(spark, model):
     assert model.identify(documents(spark, [])).count() == 0
     docs = table(spark, [(None, "kalo", None), (1, "kalo", None), (1, "kalo", None)], LABELLED)
