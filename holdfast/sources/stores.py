@@ -1,6 +1,7 @@
 """Parquet tables that grow over time, take a repeated write without harm, and read no more than a change concerns."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -75,7 +76,7 @@ class DatedTable:
     def dates(self) -> list[date]:
         """The dates that have a folder, in order."""
         names = storage.children(self.spark, self.path) if self.exists() else []
-        return sorted(date.fromisoformat(name.removeprefix("log_date=")) for name in names if "=" in name)
+        return sorted(date.fromisoformat(day[1]) for name in names if (day := re.fullmatch(r"log_date=([\d-]+)", name)))
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All stored rows, or those of the given dates. The files of other dates are not even listed."""
