@@ -74,6 +74,11 @@ class LinearModel:
     def score(self, df: DataFrame, output: str = PROBABILITY) -> DataFrame:
         return df.withColumns(derived(**{output: sigmoid(" + ".join(term.log_odds for term in self.terms))}))
 
+    def line(self) -> tuple[float, float]:
+        """The intercept and the slope, in the feature's own units, of a model that was fitted to a single feature."""
+        intercept, term = self.terms
+        return intercept.weight - term.weight * term.center / term.spread, term.weight / term.spread
+
     def absent_features(self) -> list[str]:
         """The features that the model lists but customers do not have, and that therefore count as 0."""
         return [term.feature for term in self.terms if term.constant is not None and term.feature != INTERCEPT]

@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.customers import FEATURES, KEY, complete
+from holdfast.models import tuning
+from holdfast.models.bundle import ModelBundle
 from holdfast.models.linear import saved_model
+from holdfast.models.trees import BoostedTrees
 from holdfast.operators import shapley
 from holdfast.plans import analysis
 from holdfast.queries import explanation
 from holdfast.queries.evaluation_sql import FAIRNESS_AUDIT
 from holdfast.queries.shared_sql import COMPLETE, IS_COMPLETE, TERM_VALUE, finite
 from holdfast.sources.tables import read_customers, read_table
-from tests.support import run_sql, to_pandas
+from tests.support import assert_same, run_sql, to_pandas
 
 PHI = [shapley.phi_column(feature) for feature in FEATURES]
 
@@ -89,6 +92,19 @@ def test_any_model_is_explained_through_its_scores(spark, odd_dir, exact, produc
     np.testing.assert_allclose(result.churn_probability, to_pandas(model.score(customers), KEY).churn_probability)
 
 
+def test_leaf_masks_give_the_values_of_scored_mixtures(spark, small_dir, production, monkeypatch):
+    customers, background = read_customers(spark, small_dir), production[1]
+    with tuning.training_set(customers, [KEY]) as data:
+        validation = tuning.cross_validate(data, BoostedTrees(rounds=3, max_depth=6))
+        classifiers = [validation.models[0], tuning.calibrate(validation)]
+    rows = complete(customers).orderBy(KEY).limit(25)
+    for bundle in (ModelBundle(data.encoder, classifier, "boosted", "1") for classifier in classifiers):
+        expected = shapley.explain(rows, [KEY], FEATURES, Opaque(bundle.score), background)
+        with monkeypatch.context() as patch:
+            patch.delattr(shapley, "_by_probes")
+            assert_same(shapley.explain(rows, [KEY], FEATURES, bundle, background), expected)
+
+
 def test_a_three_way_interaction_is_shared_equally(spark):
     model = Opaque(lambda df, output: df.withColumn(output, F.expr("0.9D * a * b * c")))
     rows = spark.sql("SELECT 1 AS id, 1D AS a, 1D AS b, 1D AS c, 1D AS idle")
