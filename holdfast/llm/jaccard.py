@@ -31,7 +31,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.corpus import one_row_per_id
 from holdfast.llm.prefix_tree import bit_rows, similar_sets
 from holdfast.llm.scratch import Scratch
-from holdfast.llm.shingles import FINGERPRINT_BITS, PLACE_FACTOR, SHINGLE_WORDS, least_overlap, shingle_sets, word_hashes
+from holdfast.llm.shingles import FINGERPRINT_BITS, HASH_FACTOR, SHINGLE_WORDS, least_overlap, shingle_sets, word_hashes
 from holdfast.operators.frames import spread
 from holdfast.operators.joins import broadcast_if_small, salted_join
 from holdfast.sources.storage import checkpointed
@@ -94,15 +94,7 @@ def similarity_classes(
         )
         buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / bucket_grams)
         ordered = scratch.store(_ordered_sets(_shared_grams(texts, width, buckets), sets, buckets, percent))
-        placed = ordered.withColumn("block", F.explode("blocks"))
-        blocks = scratch.store(placed.groupBy("block").agg(F.count("*").alias("sets"), _shards()).where("sets > 1"))
-        sharded = salted_join(placed, blocks, ["block"]).withColumn("shard", F.expr("pmod(xxhash64(doc_id), shards)"))
-        forests = scratch.store(_forests(sharded, _ALL_SHARDS if count_links else _TREE_NEIGHBOURS, percent))
-        roots = connected_components(forests, scratch)
-        if not count_links and not (large := blocks.where("shards > 2").select("block")).isEmpty():
-            roots = _with_strays(salted_join(placed, large, ["block"]), roots, percent, scratch)
-
-        links = forests.groupBy("node").agg(F.sum("links").alias("links"))
+        roots, links = _joined_blocks(ordered, percent, count_links, scratch)
         classes = (
             sets.withColumnRenamed("doc_id", "node")
             .join(roots, "node", "left")
@@ -183,7 +175,7 @@ def _deal_grams(width: int, hot: _HotGrams, buckets: int, batches: Batches) -> B
 
 
 def _document_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
-    return (ids.view(np.uint64) * np.uint64(PLACE_FACTOR) >> np.uint64(32)).view(np.int64) % buckets
+    return (ids.view(np.uint64) * np.uint64(HASH_FACTOR) >> np.uint64(32)).view(np.int64) % buckets
 
 
 def _count_bucket(hot: _HotGrams, buckets: int, batches: Batches) -> Batches:
@@ -234,6 +226,18 @@ def _ordered_sets(shared: DataFrame, sets: DataFrame, buckets: int, percent: int
     return both.mapInArrow(assemble, from_arrow_schema(ORDERED_SET))
 
 
+def _joined_blocks(ordered: DataFrame, percent: int, all_tiles: bool, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each linked set, and its number of ``links``, which is complete only with ``all_tiles``."""
+    placed = ordered.withColumn("block", F.explode("blocks"))
+    blocks = scratch.store(placed.groupBy("block").agg(F.count("*").alias("sets"), _shards()).where("sets > 1"))
+    sharded = salted_join(placed, blocks, ["block"]).withColumn("shard", F.expr("pmod(xxhash64(doc_id), shards)"))
+    forests = scratch.store(_forests(sharded, _ALL_SHARDS if all_tiles else _TREE_NEIGHBOURS, percent))
+    roots = connected_components(forests, scratch)
+    if not all_tiles and not (large := blocks.where("shards > 2").select("block")).isEmpty():
+        roots = _with_strays(salted_join(placed, large, ["block"]), roots, percent, scratch)
+    return roots, forests.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _shards(among: str = "true", name: str = "shards") -> Column:
     """How many shards the sets of a block need."""
     grams = f"sum(if({among}, least(size(ranks), {SHARD_GRAMS // 2}), 0))"

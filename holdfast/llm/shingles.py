@@ -14,7 +14,7 @@ SHINGLE_WORDS = 5
 
 # The bits of a long above these stay free for an n-gram's frequency class.
 FINGERPRINT_BITS = 57
-PLACE_FACTOR = 0x9E3779B97F4A7C15
+HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
 def word_hashes(texts: pa.Array, normalize: Callable[[bytes], bytes] = bytes.lower) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +42,7 @@ def shingle_sets(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np
     padded = np.insert(words, np.repeat(offsets[1:], padding), 0)
     grams = np.zeros(len(padded) - width + 1, np.uint64)
     for place in range(width):
-        grams += padded[place : place + len(grams)] * np.uint64(pow(PLACE_FACTOR, place + 1, 1 << 64))
+        grams += padded[place : place + len(grams)] * np.uint64(pow(HASH_FACTOR, place + 1, 1 << 64))
 
     counts = np.where(lengths > 0, lengths + padding - width + 1, 0)
     grams = grams[ranges(offsets_of(lengths + padding)[:-1], counts)]
