@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.customers import AGE_EDGES, LABEL
 from holdfast.functions.numeric import bin_code, finite_only, label_of, percent
-from holdfast.functions.sql import derived, double, named, quoted, text
+from holdfast.functions.sql import double, named, quoted, text
 from holdfast.operators.frames import aggregate_rows, melt, with_totals
 from holdfast.operators.summary import summarize
 
