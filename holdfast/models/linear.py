@@ -21,8 +21,8 @@ MAX_SAVED_TERMS = 100_000
 # The fewest rows that are worth a task in each of the solver's passes.
 _ROWS_PER_TASK = 25_000
 
-# Derived features are nearly collinear, so the loss flattens long before the coefficients have settled.
-_TOLERANCE = 1e-8
+# Several features may be nearly collinear, and the loss then flattens long before the coefficients have settled.
+_TOLERANCE, _COLLINEAR_TOLERANCE = 1e-6, 1e-8
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ class Logistic:
             regParam=self.penalty / summaries[label].count,
             standardization=False,
             maxIter=self.max_iterations,
-            tol=_TOLERANCE,
+            tol=_COLLINEAR_TOLERANCE if len(features) > 1 else _TOLERANCE,
         ).fit(with_vector(inputs.coalesce(summaries[label].count // _ROWS_PER_TASK + 1), features))
         weights = zip(features, fitted.coefficients.toArray().tolist())
         terms = [Term(f, number, weight, *scaling[f]) for number, (f, weight) in enumerate(weights, start=1)]
