@@ -54,10 +54,13 @@ APPLY_SAVED_PREPROCESSOR = f"""
     FROM (SELECT prediction_id, {_FILLS} FROM {PAYLOADS} WHERE customer_data IS NOT NULL)"""
 
 _CLASSES = each("list(DISTINCT @ ORDER BY @) FILTER (@ IS NOT NULL) AS @_classes", _OTHERS[2:])
+_SPARSE_VECTOR = """struct_pack(
+    size := len(@_classes) - 1, indices := [n FOR n IN range(len(@_classes) - 1) IF @_classes[n + 2] = @]
+) AS @_one_hot"""
 
 ONE_HOT_CUSTOMERS = f"""
     WITH c AS {CUSTOMERS}
-    SELECT record_id, {each("[(name = @)::INT FOR name IN @_classes[2:]] AS @_one_hot", _OTHERS[2:])}
+    SELECT record_id, {each(_SPARSE_VECTOR, _OTHERS[2:])}
     FROM (SELECT record_id, {_FILLS} FROM c), (SELECT {_CLASSES} FROM c)"""
 
 TRAINING_MATRIX = f"""
