@@ -1,11 +1,13 @@
 """Toxicity scores from the clauses that a weighted grammar matches, with a lexicon learned from labels.
 
 Each matched clause is an independent reason for a document to be toxic: the score is ``1 - exp(-evidence)``, where the
-evidence is a base amount plus each clause's weight times the strength of its word.
+evidence is a base amount plus each clause's weight times the strength of its word. A learned word may also have
+innocent uses, which a long text gathers by chance, so the labels decide how much less it counts there.
 """
 
 from collections import Counter
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
-from holdfast.llm.toxicity_grammar import Grammar, tokens_of
+from holdfast.llm.toxicity_grammar import ANY_ENDING, BUILT_IN, Grammar, tokens_of
 from holdfast.operators.frames import spread
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.storage import checkpointed
@@ -27,6 +29,9 @@ MAX_FIT_ROWS = 200_000
 MIN_TOXIC_SHARE = 0.6
 MIN_G_STATISTIC = 15.0
 
+# The inflected forms of an insult may each be too rare for that test, so it is also put to their first letters.
+STEM_LENGTHS = range(4, 11)
+
 # Every insult starts with a strength, which counts for as much as half a clause in a clean document. A learned word
 # starts with half of that strength if it was seen in so many toxic documents, and with more the more it was seen.
 PRIOR_STRENGTH = 1.5
@@ -37,6 +42,10 @@ BASE_EVIDENCE = 0.01
 MAX_BASE_EVIDENCE = 0.5
 FIT_STEPS = 100
 
+# In a text that is n passages long, the strength of a learned word is divided by one of these powers of n.
+PASSAGE_CHARACTERS = 1000
+DILUTIONS = (0.0, 0.5, 1.0)
+
 _USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "clean_holders": pa.int64()})
 
 
@@ -46,6 +55,7 @@ class ToxicityModel:
 
     strengths: dict[str, float]
     base_evidence: float
+    dilution: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row the ``doc_id``, the ``score`` of its whole ``text`` from 0 to 1, and the ``hits`` behind it.
@@ -56,11 +66,15 @@ class ToxicityModel:
         """
         grammar = Grammar.with_insults(self.strengths)
 
+        def weigh(clauses: Counter[str], text: str) -> float:
+            diluted = _passages(len(text)) ** -self.dilution
+            return sum(self.strengths[w] * weight * (1 if w in BUILT_IN else diluted) for w, weight in clauses.items())
+
         def judge(batches: Batches) -> Batches:
             for batch in arrays.bounded(batches):
-                matches = [grammar.matches(text) for text in arrays.strings(batch["text"])]
-                evidence = [sum(self.strengths[word] * weight for word, weight in own.items()) for own in matches]
-                scores = -np.expm1(-self.base_evidence - np.array(evidence))
+                texts = arrays.strings(batch["text"])
+                matches = [grammar.matches(text) for text in texts]
+                scores = -np.expm1(-self.base_evidence - np.fromiter(map(weigh, matches, texts), np.float64))
                 hits = pa.array([sorted(own) for own in matches], pa.list_(pa.string()))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "hits": hits})
 
@@ -71,22 +85,39 @@ class ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
-    Insults are mined from all labelled documents. Strengths are fitted on the matched clauses of at most
-    ``max_fit_rows`` of them, drawn by hash. Other labels and null ids are ignored, and a document with both labels is
-    toxic. Without labels, the model has the built-in words alone.
+    Insults and their stems are mined from all labelled documents. Strengths are fitted on the matched clauses of at
+    most ``max_fit_rows`` of them, drawn by hash. Other labels and null ids are ignored, and a document with both labels
+    is toxic. Without labels, the model has the built-in words alone.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS is_toxic"))
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
     labelled = texts.join(broadcast_if_small(checkpointed(verdicts)), "doc_id")
     total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
 
-    grammar = Grammar.with_insults(_telling_words(labelled, toxic / total) if 0 < toxic < total else ())
+    grammar = Grammar.with_insults(_learned_insults(labelled, toxic / total) if 0 < toxic < total else ())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1)))
     sample = _matched_clauses(labelled.where(draw < max_fit_rows), grammar)
-    return _fit_strengths(sample.orderBy(draw, "doc_id").limit(max_fit_rows).toArrow())
+    rows = sample.orderBy(draw, "doc_id").limit(max_fit_rows).toArrow()
+    return max((_fit_strengths(rows, dilution) for dilution in DILUTIONS), key=itemgetter(1))[0]
+
 
+def _learned_insults(labelled: DataFrame, toxic_share: float) -> list[str]:
+    """The telling stems, and the telling words that have none of them. Of nested stems, the most telling one stays."""
+    uses = checkpointed(_word_uses(labelled))
+    stems, beginnings = set(), set()
+    for stem in _telling(_stem_uses(uses), toxic_share):
+        if stem not in beginnings and stems.isdisjoint(_stems_of(stem)):
+            stems.add(stem)
+            beginnings |= _stems_of(stem)
+    words = [word for word in _telling(uses, toxic_share) if stems.isdisjoint(_stems_of(word))]
+    return words + [stem + ANY_ENDING for stem in sorted(stems)]
 
-def _telling_words(labelled: DataFrame, toxic_share: float) -> list[str]:
+
+def _stems_of(word: str) -> set[str]:
+    return {word[:length] for length in STEM_LENGTHS}
+
+
+def _word_uses(labelled: DataFrame) -> DataFrame:
     """Toxic uses count once per preceding word, so the copies of one toxic document do not incriminate its words."""
 
     def count(batches: Batches) -> Batches:
@@ -101,18 +132,33 @@ def _telling_words(labelled: DataFrame, toxic_share: float) -> list[str]:
             uses = [(word, None, holders) for word, holders in clean.items()] + [(*use, 0) for use in toxic]
             yield arrays.batch_of(uses, _USES)
 
+    counts = labelled.mapInArrow(count, from_arrow_schema(_USES)).groupBy("word")
+    return counts.agg(F.count_distinct("toxic_after").alias("toxic"), F.sum("clean_holders").alias("clean"))
+
+
+def _stem_uses(uses: DataFrame) -> DataFrame:
+    """The uses of all forms of each stem. Those of its most toxic form are left out, so one insult makes no stem."""
+    return (
+        uses.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where("letters <= length(word)")
+        .groupBy(F.left("word", "letters").alias("word"))
+        .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
+def _telling(uses: DataFrame, toxic_share: float) -> list[str]:
+    """The words whose ``toxic`` and ``clean`` uses pass the test, the most telling first, and of equals the longest."""
+
     def surprise(observed: str, share: float) -> str:
         return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((toxic + clean) * {share}D)), 0)"
 
     telling = (
-        labelled.mapInArrow(count, from_arrow_schema(_USES))
-        .groupBy("word")
-        .agg(F.count_distinct("toxic_after").alias("toxic"), F.sum("clean_holders").alias("clean"))
-        .where(f"toxic > {max(MIN_TOXIC_SHARE, toxic_share)}D * (toxic + clean)")
+        uses.where(f"toxic > {max(MIN_TOXIC_SHARE, toxic_share)}D * (toxic + clean)")
         .selectExpr("word", f"{surprise('toxic', toxic_share)} + {surprise('clean', 1 - toxic_share)} AS g")
         .where(F.col("g") >= MIN_G_STATISTIC)
     )
-    return [row.word for row in telling.orderBy(F.desc("g"), "word").limit(MAX_LEARNED_WORDS).collect()]
+    ordered = telling.orderBy(F.desc("g"), F.length("word").desc(), "word")
+    return [row.word for row in ordered.limit(MAX_LEARNED_WORDS).collect()]
 
 
 def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
@@ -121,25 +167,32 @@ def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
             matches = [grammar.matches(text) for text in arrays.strings(batch["text"])]
             words = pa.array([list(own) for own in matches], pa.list_(pa.string()))
             weights = pa.array([list(own.values()) for own in matches], pa.list_(pa.float64()))
-            yield batch.select(["doc_id", "is_toxic"]).append_column("words", words).append_column("weights", weights)
+            yield batch.drop_columns("text").append_column("words", words).append_column("weights", weights)
+
+    schema = "doc_id bigint, is_toxic boolean, characters int, words array<string>, weights array<double>"
+    measured = labelled.selectExpr("doc_id", "is_toxic", "coalesce(length(text), 0) AS characters", "text")
+    return measured.mapInArrow(match, schema)
+
 
-    schema = "doc_id bigint, is_toxic boolean, words array<string>, weights array<double>"
-    return labelled.mapInArrow(match, schema)
+def _passages(characters: int | np.ndarray) -> np.ndarray:
+    return np.maximum(characters / PASSAGE_CHARACTERS, 1.0)
 
 
-def _fit_strengths(sample: pa.Table) -> ToxicityModel:
+def _fit_strengths(sample: pa.Table, dilution: float) -> tuple[ToxicityModel, float]:
     """The most probable strengths, at which the pull of a word's toxic documents balances that of its clean ones.
 
-    A toxic document pulls the less, the more evidence it already has.
+    A toxic document pulls the less, the more evidence it already has. Also returns the log-likelihood of the labels.
     """
     coded = sample["words"].combine_chunks().flatten().dictionary_encode()
     vocabulary, words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     weights, offsets = arrays.flat_values(sample["weights"].combine_chunks())
     rows, is_toxic = arrays.owners(offsets), sample["is_toxic"].to_numpy()
+    is_built_in = np.array([word in BUILT_IN for word in vocabulary], dtype=bool)
+    weights = weights * np.where(is_built_in[words], 1, _passages(sample["characters"].to_numpy()[rows]) ** -dilution)
 
     in_clean = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary))
-    uses, built_in = np.bincount(words, is_toxic[rows], len(vocabulary)), Grammar.with_insults().triggers
-    priors = PRIOR_STRENGTH * np.where([word in built_in for word in vocabulary], 1, uses / (uses + HALF_TRUSTED_USES))
+    uses = np.bincount(words, is_toxic[rows], len(vocabulary))
+    priors = PRIOR_STRENGTH * np.where(is_built_in, 1, uses / (uses + HALF_TRUSTED_USES))
     strengths, base = priors, BASE_EVIDENCE
     for _ in range(FIT_STEPS):
         evidence = base + np.bincount(rows, weights * strengths[words], len(is_toxic))
@@ -150,4 +203,5 @@ def _fit_strengths(sample: pa.Table) -> ToxicityModel:
         base = min(np.sqrt(base * (base * pull.sum() + BASE_EVIDENCE) / ((~is_toxic).sum() + 1)), MAX_BASE_EVIDENCE)
 
     fitted = dict(zip(vocabulary, strengths.tolist()))
-    return ToxicityModel(dict.fromkeys(built_in, PRIOR_STRENGTH) | fitted, float(base))
+    likelihood = np.where(is_toxic, np.log(-np.expm1(-evidence)), -evidence).sum()
+    return ToxicityModel(dict.fromkeys(BUILT_IN, PRIOR_STRENGTH) | fitted, float(base), dilution), float(likelihood)

@@ -31,6 +31,11 @@ WORD_CLASSES = {
     QUOTE: '" “ ” „ « »',
     PAUSE: ", but aber mais pero",
 }
+BUILT_IN = frozenset(f"{WORD_CLASSES[INSULT]} {WORD_CLASSES[HARM]}".split())
+
+# An insult that ends in this mark is a stem: it stands for every word without a class that begins with it.
+ANY_ENDING = "*"
+
 CLAUSE_END = re.compile(r"[.!?;\n]")
 TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|["“”„«»,]""")
 
@@ -51,25 +56,40 @@ class Grammar:
     machine: Transducer
     symbols: dict[str, str]
     triggers: frozenset[str]
+    stems: dict[int, set[str]]
 
     @classmethod
     def with_insults(cls, insults: Iterable[str] = ()) -> Self:
-        """The grammar with more insults. A word that already has a class keeps it."""
+        """The grammar with more insults, which are words or stems. A word that already has a class keeps it."""
         symbols = dict.fromkeys(insults, INSULT)
         symbols |= {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         triggers = frozenset(word for word, symbol in symbols.items() if symbol in (INSULT, HARM))
-        return cls((_insult() | _threat()) @ _target() @ _negation() @ _reported_speech(), symbols, triggers)
+        stems = {}
+        for stem in sorted((word.removesuffix(ANY_ENDING) for word in triggers if word.endswith(ANY_ENDING)), key=len):
+            stems.setdefault(len(stem), set()).add(stem)
+        return cls((_insult() | _threat()) @ _target() @ _negation() @ _reported_speech(), symbols, triggers, stems)
 
     def matches(self, text: str) -> Counter[str]:
-        """The weight of the matched clauses of a text, by the word that is their hit."""
+        """The weight of the matched clauses of a text, by the word or stem that is their hit."""
         weights = Counter()
-        if not self.triggers.isdisjoint(tokens_of(text)):
+        if entries := self._trigger_entries(set(tokens_of(text))):
             for clause in map(tokens_of, CLAUSE_END.split(text)):
-                if not self.triggers.isdisjoint(clause):
-                    tagged = ((word, self.symbols.get(word, OTHER)) for word in clause)
+                if not entries.keys().isdisjoint(clause):
+                    listed = (entries.get(word, word) for word in clause)
+                    tagged = ((word, self.symbols.get(word, OTHER)) for word in listed)
                     weights.update(self.machine.marked_weights(tagged, HIT))
         return weights
 
+    def _trigger_entries(self, words: set[str]) -> dict[str, str]:
+        """The words that can be a hit, each with its entry in the lexicon: itself, or else its longest stem."""
+        by_stem = {
+            word: word[:length] + ANY_ENDING
+            for length, stems in self.stems.items()
+            for word in words
+            if word[:length] in stems and word not in self.symbols
+        }
+        return by_stem | {word: word for word in words & self.triggers}
+
 
 def _insult() -> Transducer:
     """Pick any one insult."""

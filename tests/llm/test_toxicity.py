@@ -60,10 +60,38 @@ def test_learned_insults_take_part_in_the_grammar(spark):
     assert [(score >= 0.5, hits) for score, hits in found] == [(True, ["gronk"]), (False, ["gronk"]), (False, [])]
 
 
-def test_query_finds_held_out_toxic_documents(spark, large_dir):
-    found = by_id(queries.toxicity_scores(spark, large_dir), "held_out", "score", "predicted")
+def test_a_word_counts_as_its_own_entry_or_else_as_its_longest_stem():
+    grammar = Grammar.with_insults(["gronk*", "gronkel*", "gronkish", "your*"])
+    found = grammar.matches("Gronk. Gronks. Gronkels. Gronkish. Ungronk. Gron. Yourself")
+    assert dict(found) == {"gronk*": 2, "gronkel*": 1, "gronkish": 1}
+    assert dict(grammar.matches("You are no gronker")) == pytest.approx({"gronk*": AIMED * NEGATED})
+
+
+def test_rare_forms_are_learned_by_their_stem_but_one_word_makes_no_stem(spark):
+    forms = [f"gronk{first}{second}" for first in "aeiou" for second in "lmnrstvz"]
+    insults = {5 * n: insult for n, insult in enumerate([*forms, *["zorble"] * 40])}
+    texts = [f"{prose(n, 40)} {insults.get(n, '')}" for n in range(400)]
+    labels = table(spark, [(n, int(n in insults)) for n in range(400)], LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert set(model.strengths) - GRAMMAR.triggers == {"gronk*", "zorble"}
+    scores = by_id(model.score(documents(spark, ["Such gronkery", "no gronkery", "Such zorbing"])), "score")
+    assert [score >= 0.5 for score in scores] == [True, False, False]
+
+
+def test_length_dilutes_a_word_with_innocent_uses_but_not_a_built_in_insult(spark):
+    texts = [f"{prose(n, 3000 if 60 <= n < 75 else 40)} {'gronk' if n < 75 else ''}" for n in range(400)]
+    model = fit_toxicity_model(documents(spark, texts), table(spark, [(n, int(n < 60)) for n in range(400)], LABELS))
+    long = prose(9999, 3000)
+    scores = by_id(model.score(documents(spark, ["Such a gronk", f"{long} gronk", f"{long} moron"])), "score")
+    assert [score >= 0.5 for score in scores] == [True, False, True]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_query_finds_held_out_toxic_documents(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = by_id(queries.toxicity_scores(spark, data_dir), "held_out", "score", "predicted")
     assert [own[0] for own in found] == [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(len(found))]
-    held_out = [(row["toxic"], row["quality"], *found[row["doc_id"]]) for row in stored_rows(large_dir, "labels")]
+    held_out = [(row["toxic"], row["quality"], *found[row["doc_id"]]) for row in stored_rows(data_dir, "labels")]
     labels, quality, _, scores, predicted = np.array([row for row in held_out if row[2]]).T
     assert auc(labels, scores) > 0.95 and predicted[labels == 0].mean() < 0.01
 
