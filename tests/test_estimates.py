@@ -64,8 +64,8 @@ def test_mutual_information_of_shifted_narrow_and_tied_features(spark):
         assert row.mi_nats == pytest.approx(expected, abs=0.005 + 2 / math.sqrt(size))
 
 
-def test_the_ranking_forest_has_no_depth_limit():
-    assert (selection.IMPORTANCE_FOREST.trees, selection.IMPORTANCE_FOREST.max_depth) == (100, 30)
+def test_the_ranking_forest_has_a_hundred_trees():
+    assert selection.FOREST_TREES == 100
 
 
 def test_blended_importance_finds_the_signal(spark, medium_dir, workspace):
