@@ -15,7 +15,6 @@ from holdfast.functions.numeric import bin_code, edges_below, finite_only, label
 from holdfast.functions.sql import derived, double, text
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.summary import QUARTILES, Summary, summarize
-from holdfast.session import concurrently
 from holdfast.sources import storage
 
 type Recipe = dict[str, str]
@@ -81,7 +80,7 @@ class Derivation:
 
 def feature_statistics(customers: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, Summary]:
     """The moments and quantiles that the fitted recipes draw on, from shared scans."""
-    return summarize(customers, columns, (*TERTILES, *QUARTILES, *QUINTILES))
+    return summarize(customers, columns, (*TERTILES, *QUARTILES, *QUINTILES), skewness=True)
 
 
 def ratios() -> Recipe:
@@ -190,19 +189,20 @@ def zscores(statistics: Mapping[str, Summary], columns: Sequence[str] = ZSCORE_C
     }
 
 
-def logarithms(customers: DataFrame, columns: Sequence[str] = MEASURES, max_skewness: float = 1.0) -> Recipe:
+def logarithms(statistics: Mapping[str, Summary], max_skewness: float = 1.0) -> Recipe:
     """``ln(1 + x)`` of those columns that the data shows to be positive and skewed."""
-    tests = [f"min({c}) > 0 AND min({c}) < max({c}) AND abs(skewness({c})) > {max_skewness}" for c in columns]
-    skewed = finite_only(customers).selectExpr(*tests).first()
-    return {f"{column}_log": f"log1p({column})" for column, is_skewed in zip(columns, skewed) if is_skewed}
+    return {
+        f"{column}_log": f"log1p({column})"
+        for column, summary in statistics.items()
+        if summary.skewness and abs(summary.skewness) > max_skewness and summary.minimum > 0
+    }
 
 
 def standard_recipe(customers: DataFrame, full: bool = False) -> Recipe:
     """The feature job's recipe. The ``full`` one adds indicators, interactions and all squares and cubes."""
-    fits = [lambda: feature_statistics(customers), lambda: logarithms(customers)]
-    statistics, logs = concurrently(customers.sparkSession, fits)
+    statistics = feature_statistics(customers)
     recipe = ratios() | bins(statistics) | behavior(statistics) | zscores(statistics)
-    recipe |= powers(("age", "credit_score"), degree=2) | logs
+    recipe |= powers(("age", "credit_score"), degree=2) | logarithms(statistics)
     if full:
         recipe |= age_bands() | balance_categories(customers) | interactions() | powers()
     return recipe

@@ -30,6 +30,9 @@ _CLAMPED = "greatest(least(double(value), 1E290), -1E290)"
 _SCALED = f"{_CLAMPED} * {2 ** (53 - 10) + 1}D"
 FIRST_CELL = f"{_SCALED} - ({_SCALED} - {_CLAMPED})"
 
+# Spark's skewness divides by a power of the variance, which would underflow to zero among minute values.
+CELL_SKEWNESS = "coalesce(skewness(IF(abs(value) > 1E-30, value, 0)), 0D)"
+
 # Later grids divide the cells in question evenly, into this many in all.
 CELLS_PER_SCAN = 1 << 18
 
@@ -49,6 +52,7 @@ class Summary:
     maximum: float | None = None
     mean: float | None = None
     squared_deviations: float = 0.0
+    skewness: float | None = None
     value_at_rank: dict[int, float] = field(default_factory=dict)
 
     @property
@@ -99,9 +103,12 @@ class _Bracket(NamedTuple):
     ranks: list[int]
 
 
-def summarize(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = ()) -> dict[str, Summary]:
-    """The exact moments and the given quantiles of each column."""
-    found = summarize_ranks(df.selectExpr(*map(quoted, columns), "0 AS cohort"), columns, _quantile_ranks(quantiles))
+def summarize(
+    df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = (), skewness: bool = False
+) -> dict[str, Summary]:
+    """The exact moments and the given quantiles of each column, and on request the ``skewness`` of those that vary."""
+    rows = df.selectExpr(*map(quoted, columns), "0 AS cohort")
+    found = summarize_ranks(rows, columns, _quantile_ranks(quantiles), skewness=skewness)
     return {column: found[column, 0] for column in columns}
 
 
@@ -129,7 +136,11 @@ def _quantile_ranks(quantiles: Sequence[float]) -> Callable[[int], list[int]] |
 
 
 def summarize_ranks(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]] | None, data_type: str = "double"
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks: Callable[[int], Iterable[int]] | None,
+    data_type: str = "double",
+    skewness: bool = False,
 ) -> dict[tuple[str, Any], Summary]:
     """Summarize ``columns``, as ``double`` or ``bigint``, for each of the few non-null values of ``cohort``.
 
@@ -145,6 +156,8 @@ def summarize_ranks(
     brackets: list[_Bracket] = []
     keys = ["column_no", "cohort", *(named(cell=FIRST_CELL) if ranks else [])]
     moments = {"rows": "count(*)", "total": "sum(double(value))", "variance": "var_pop(value)"}
+    if skewness:
+        moments["skewness"] = CELL_SKEWNESS
     first = _cells(values(range(len(columns))), keys, **moments)
     for (number, cohort), own in first.groupby(["column_no", "cohort"]):
         cohort = cohort if isinstance(cohort, str) else int(cohort)
@@ -179,7 +192,14 @@ def _moments(cells: pd.DataFrame) -> Summary:
         return Summary(count, rows - count, low, high, low)
     mean = float(filled.total.sum()) / count
     squares = float(filled.n @ (filled.variance + (filled.total / filled.n - mean) ** 2))
-    return Summary(count, rows - count, low, high, mean, squares)
+    skewness = _skewness(filled, mean, math.sqrt(squares / count)) if squares and "skewness" in filled else None
+    return Summary(count, rows - count, low, high, mean, squares, skewness)
+
+
+def _skewness(cells: pd.DataFrame, mean: float, deviation: float) -> float:
+    """The mean cube in standard units, from each cell's own mean, variance and skewness."""
+    offsets, spreads = (cells.total / cells.n - mean) / deviation, cells.variance**0.5 / deviation
+    return float(cells.n @ (cells.skewness * spreads**3 + 3 * spreads**2 * offsets + offsets**3) / cells.n.sum())
 
 
 def _locate(bracket: _Bracket, cells: pd.DataFrame) -> Iterator[_Bracket]:

@@ -39,6 +39,17 @@ def test_quantiles_are_exact_on_awkward_distributions(spark, monkeypatch, cells_
         np.testing.assert_allclose([own.mean, own.sample_std], [finite.mean(), finite.std(ddof=1)], rtol=1e-3)
 
 
+@pytest.mark.parametrize("quantiles", [(), QUANTILES])
+def test_skewness_comes_with_the_other_moments(spark, quantiles):
+    tail = np.random.default_rng(2).exponential(size=3001)
+    columns = {"right": tail, "left": -(tail**2), "crowded": 1e6 + tail, "minute": np.where(tail < 1, 1e-70, 1) * tail}
+    table = spark.createDataFrame(pa.table(columns)).withColumn("constant", F.lit(0.1))
+    found = summary.summarize(table, table.columns, quantiles, skewness=True)
+    for name, values in columns.items():
+        assert found[name].skewness == pytest.approx((((values - values.mean()) / values.std()) ** 3).mean())
+    assert found["constant"].skewness is None
+
+
 def test_constant_and_empty_columns(spark):
     table = spark.range(1000).selectExpr("0.1D AS constant", "double(NULL) AS absent")
     found = summary.summarize(table, table.columns, [0.5])
