@@ -33,8 +33,17 @@ def melt(
 
 def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """A fixed-size report from a single scan: each mapping of aggregate formulas becomes one row."""
-    report = ", ".join(record(**row) for row in rows)
-    return df.selectExpr(f"array({report}) AS report").selectExpr("inline(report)")
+    return df.selectExpr(f"{_as_array(rows)} AS report").selectExpr("inline(report)")
+
+
+def aggregate_reports(df: DataFrame, *reports: Iterable[Mapping[str, str]]) -> list[DataFrame]:
+    """Like ``aggregate_rows``, for several reports that share one scan."""
+    figures = checkpointed(df.selectExpr(*(f"{_as_array(rows)} AS report_{n}" for n, rows in enumerate(reports))))
+    return [figures.selectExpr(f"inline({report})") for report in figures.columns]
+
+
+def _as_array(rows: Iterable[Mapping[str, str]]) -> str:
+    return f"array({', '.join(record(**row) for row in rows)})"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import finite_only, percent
+from holdfast.functions.numeric import finite, finite_only, percent
 from holdfast.functions.sql import derived, double, named, quoted, text
 from holdfast.operators.frames import aggregate_rows, melt
-from holdfast.operators.summary import QUARTILES, summarize
+from holdfast.operators.summary import QUARTILES, Summary, summarize
 
 # Scales a median absolute deviation to the standard deviation of normal data (Iglewicz and Hoaglin, 1993).
 MAD_SCALE = 0.6745
@@ -15,13 +15,18 @@ MAD_SCALE = 0.6745
 
 def outlier_counts(df: DataFrame, columns: Sequence[str], reach: float = 1.5, max_z: float = 3.0) -> DataFrame:
     """Per column, and under ``*`` for any column, the rows beyond the fences, beyond ``max_z``, and beyond either."""
-    summaries = summarize(df, columns, QUARTILES)
+    return aggregate_rows(df, outlier_figures(summarize(df, columns, QUARTILES), reach, max_z))
+
+
+def outlier_figures(summaries: Mapping[str, Summary], reach: float = 1.5, max_z: float = 3.0) -> list[dict[str, str]]:
+    """The aggregate formulas of ``outlier_counts``, given the moments and quartiles of its columns."""
+    columns, values = list(summaries), {column: finite(quoted(column)) for column in summaries}
     fences = {column: tuple(map(double, summary.fences(reach))) for column, summary in summaries.items()}
 
     def row(name: str, members: Sequence[str]) -> dict[str, str]:
-        by_fence = " OR ".join("{} NOT BETWEEN {} AND {}".format(quoted(c), *fences[c]) for c in members)
+        by_fence = " OR ".join("{} NOT BETWEEN {} AND {}".format(values[c], *fences[c]) for c in members)
         by_z = " OR ".join(
-            f"abs(try_divide({quoted(c)} - {double(summaries[c].mean)}, {double(summaries[c].sample_std)})) > {max_z}"
+            f"abs(try_divide({values[c]} - {double(summaries[c].mean)}, {double(summaries[c].sample_std)})) > {max_z}"
             for c in members
         )
         lower, upper = fences.get(name, (double(None), double(None)))
@@ -35,7 +40,7 @@ def outlier_counts(df: DataFrame, columns: Sequence[str], reach: float = 1.5, ma
             "outlier_pct": percent(f"count_if({by_fence} OR {by_z})", "count(*)"),
         }
 
-    return aggregate_rows(finite_only(df), [*(row(column, [column]) for column in columns), row("*", columns)])
+    return [*(row(column, [column]) for column in columns), row("*", columns)]
 
 
 def fence_outliers(df: DataFrame, keys: Sequence[str], columns: Sequence[str], reach: float = 0.5) -> DataFrame:

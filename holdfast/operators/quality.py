@@ -83,7 +83,12 @@ def _with_finite_rules(df: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Nulls and NaNs per column that has any, with advice, and under ``*`` for the table as a whole."""
-    gaps = {column: f"{quoted(column)} IS NULL" for column in df.columns}
+    return with_advice(aggregate_rows(nan_as_null(df), missing_figures(df.columns)))
+
+
+def missing_figures(columns: Sequence[str]) -> list[dict[str, str]]:
+    """The aggregate formulas of ``missing_values``, for a table whose NaNs have become nulls."""
+    gaps = {column: f"{quoted(column)} IS NULL" for column in columns}
 
     def row(name: str, conditions: Sequence[str]) -> dict[str, str]:
         rows = f"count_if({' OR '.join(conditions)})"
@@ -94,14 +99,17 @@ def missing_values(df: DataFrame) -> DataFrame:
             "missing_pct": f"coalesce({percent(rows, 'count(*)')}, 0D)",
         }
 
+    return [*(row(column, [gap]) for column, gap in gaps.items()), row("*", list(gaps.values()))]
+
+
+def with_advice(report: DataFrame) -> DataFrame:
+    """Of the ``missing_figures``, the total and the columns that have gaps, with what to do about each."""
     advice = f"""CASE
         WHEN column_name = '*' THEN NULL
         WHEN missing_pct > {DROP_ABOVE_PCT} THEN 'drop'
         WHEN missing_pct > {INVESTIGATE_ABOVE_PCT} THEN 'investigate'
         ELSE 'impute'
     END"""
-    rows = [*(row(column, [gap]) for column, gap in gaps.items()), row("*", list(gaps.values()))]
-    report = aggregate_rows(nan_as_null(df), rows)
     return report.where("missing_rows > 0 OR column_name = '*'").withColumns(derived(advice=advice))
 
 

@@ -12,7 +12,7 @@ from holdfast.customers import FEATURES, IDENTIFIERS, KEY, LABEL, TYPES
 from holdfast.models.linear import saved_model
 from holdfast.operators.listings import score_page
 from holdfast.operators.preprocessing import Preprocessor
-from holdfast.operators.quality import schema_report
+from holdfast.operators.quality import missing_values, schema_report
 from holdfast.plans import logs, preparation, serving, workflows
 from holdfast.queries import cleaning, features, ingestion, ingestion_sql, predictions, quality
 from holdfast.sources import storage
@@ -166,6 +166,14 @@ def test_side_reports_land_in_the_given_workspace(spark, odd_dir, workspace):
     assert absent and set(absent) == listed - {"intercept", *FEATURES}
 
 
+def test_the_cleaning_job_reports_the_same_gaps_and_outliers_as_the_single_reports(spark, odd_dir, workspace):
+    customers = read_customers(spark, odd_dir)
+    preparation.clean(customers, workspace)
+    gaps, outliers = missing_values(customers.select(*FEATURES, LABEL)), quality.outlier_report(spark, odd_dir)
+    for name, expected in (("missing_values", gaps), ("outliers", outliers)):
+        assert_same(spark.read.schema(expected.schema).json(workspace.path("reports", name)), expected)
+
+
 def test_full_recipe_copes_with_constant_columns(spark, workspace):
     customers = customers_with(spark, age=range(20, 60), exited=[0] * 25 + [1] * 15)
     table = preparation.derive_features(customers, Preprocessor({}), workspace, [KEY], full=True, keep=3)
