@@ -1,6 +1,6 @@
 """Logistic models. Whether fitted here or loaded from a table of terms, they score as one SQL expression."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -132,11 +132,15 @@ class Logistic:
     balanced: bool = True
     max_iterations: int = 1000
 
-    def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-        summaries = summarize(rows, [*features, label])
+    def fit(
+        self, rows: DataFrame, features: Sequence[str], label: str, known: Mapping[str, Sequence[float]] | None = None
+    ) -> LinearModel:
+        """Features whose mean and population deviation on these rows are ``known`` are not measured again."""
+        known = known or {}
+        summaries = summarize(rows, [*(feature for feature in features if feature not in known), label])
         weight = balancing_weight(label, summaries[label].mean)
         # MLlib would standardize by the sample deviation, and the penalty is defined on the population's.
-        scaling = {f: (summaries[f].mean, summaries[f].population_std or 1.0) for f in features}
+        scaling = {f: known.get(f) or (summaries[f].mean, summaries[f].population_std or 1.0) for f in features}
         scaled = {f: f"({quoted(f)} - {double(center)}) / {double(spread)}" for f, (center, spread) in scaling.items()}
         inputs = rows.select(label, *named(**scaled, **{WEIGHT: weight if self.balanced else "1D"}))
         fitted = LogisticRegression(
