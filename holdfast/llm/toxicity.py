@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from holdfast.functions.sql import named
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
+from holdfast.llm.scratch import Scratch
 from holdfast.llm.toxicity_grammar import ANY_ENDING, BUILT_IN, Grammar, tokens_of
 from holdfast.operators.frames import spread
 from holdfast.operators.joins import broadcast_if_small
@@ -25,7 +27,7 @@ from holdfast.sources.storage import checkpointed
 MAX_LEARNED_WORDS = 20_000
 MAX_FIT_ROWS = 200_000
 
-# A word is taken for an insult if most of its uses are in toxic documents, and a G-test finds that unlikely by chance.
+# A word is taken for an insult if most distinct texts with it are toxic, and a G-test finds that unlikely by chance.
 MIN_TOXIC_SHARE = 0.6
 MIN_G_STATISTIC = 15.0
 
@@ -46,7 +48,7 @@ FIT_STEPS = 100
 PASSAGE_CHARACTERS = 1000
 DILUTIONS = (0.0, 0.5, 1.0)
 
-_USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "clean_holders": pa.int64()})
+_USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "texts": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -85,22 +87,30 @@ class ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
-    Insults and their stems are mined from all labelled documents. Strengths are fitted on the matched clauses of at
-    most ``max_fit_rows`` of them, drawn by hash. Other labels and null ids are ignored, and a document with both labels
-    is toxic. Without labels, the model has the built-in words alone.
+    Copies of a text with the same label count as one. Insults and their stems are mined from all labelled texts.
+    Strengths are fitted on the matched clauses of at most ``max_fit_rows`` of them, drawn by hash. Other labels and
+    null ids are ignored, and a document with both labels is toxic. Without labels, the model has the built-in words
+    alone.
     """
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS is_toxic"))
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    labelled = texts.join(broadcast_if_small(checkpointed(verdicts)), "doc_id")
-    total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
-
-    grammar = Grammar.with_insults(_learned_insults(labelled, toxic / total) if 0 < toxic < total else ())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1)))
-    sample = _matched_clauses(labelled.where(draw < max_fit_rows), grammar)
-    rows = sample.orderBy(draw, "doc_id").limit(max_fit_rows).toArrow()
+    with Scratch(docs.sparkSession, "toxicity") as scratch:
+        labelled = spread(scratch.store(_distinct_labelled_texts(docs, labels)))
+        total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
+
+        grammar = Grammar.with_insults(_learned_insults(labelled, toxic / total) if 0 < toxic < total else ())
+        draw = F.pmod("digest", F.lit(max(total, 1)))
+        sample = _matched_clauses(labelled.where(draw < max_fit_rows), grammar)
+        rows = sample.orderBy(draw, "digest").limit(max_fit_rows).toArrow()
     return max((_fit_strengths(rows, dilution) for dilution in DILUTIONS), key=itemgetter(1))[0]
 
 
+def _distinct_labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each pair of ``text`` and ``is_toxic`` once, with its ``digest``. A task drops its copies before the shuffle."""
+    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS is_toxic"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    labelled = texts.join(broadcast_if_small(checkpointed(verdicts)), "doc_id").select("text", "is_toxic")
+    return labelled.distinct().withColumn("digest", F.xxhash64("text", "is_toxic"))
+
+
 def _learned_insults(labelled: DataFrame, toxic_share: float) -> list[str]:
     """The telling stems, and the telling words that have none of them. Of nested stems, the most telling one stays."""
     uses = checkpointed(_word_uses(labelled))
@@ -118,43 +128,57 @@ def _stems_of(word: str) -> set[str]:
 
 
 def _word_uses(labelled: DataFrame) -> DataFrame:
-    """Toxic uses count once per preceding word, so the copies of one toxic document do not incriminate its words."""
+    """Per word the ``toxic`` and the ``clean`` texts that hold it, and how much the toxic ones differ.
+
+    Near copies have it after the same word. ``contexts`` counts the words that it follows in toxic texts, and
+    ``varied`` counts those texts with all of its most common context taken as one.
+    """
 
     def count(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, max_bytes=4 * arrays.BATCH_BYTES):
-            clean, toxic = Counter(), set()
+            clean, toxic = Counter(), Counter()
             for text, is_toxic in zip(arrays.strings(batch["text"]), batch["is_toxic"].to_pylist()):
                 words = tokens_of(text)
                 if is_toxic:
                     toxic.update(dict(zip(words, ["", *words])).items())
                 else:
                     clean.update(set(words))
-            uses = [(word, None, holders) for word, holders in clean.items()] + [(*use, 0) for use in toxic]
+            uses = [(word, None, n) for word, n in clean.items()] + [(*use, n) for use, n in toxic.items()]
             yield arrays.batch_of(uses, _USES)
 
-    counts = labelled.mapInArrow(count, from_arrow_schema(_USES)).groupBy("word")
-    return counts.agg(F.count_distinct("toxic_after").alias("toxic"), F.sum("clean_holders").alias("clean"))
+    counts = labelled.mapInArrow(count, from_arrow_schema(_USES))
+    by_context = counts.groupBy("word", "toxic_after").agg(*named(texts="sum(texts)"))
+    toxic, clean = "nvl2(toxic_after, texts, 0)", "nvl2(toxic_after, 0, texts)"
+    varied = f"sum({toxic}) - greatest(max({toxic}) - 1, 0)"
+    totals = named(toxic=f"sum({toxic})", clean=f"sum({clean})", contexts="count(toxic_after)", varied=varied)
+    return by_context.groupBy("word").agg(*totals)
 
 
 def _stem_uses(uses: DataFrame) -> DataFrame:
     """The uses of all forms of each stem. Those of its most toxic form are left out, so one insult makes no stem."""
+    of_other_forms = {count: f"sum({count}) - max({count})" for count in ("toxic", "contexts", "varied")}
     return (
         uses.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
         .where("letters <= length(word)")
         .groupBy(F.left("word", "letters").alias("word"))
-        .agg((F.sum("toxic") - F.max("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*named(**of_other_forms, clean="sum(clean)"))
     )
 
 
 def _telling(uses: DataFrame, toxic_share: float) -> list[str]:
-    """The words whose ``toxic`` and ``clean`` uses pass the test, the most telling first, and of equals the longest."""
+    """The words whose ``toxic`` and ``clean`` texts pass the test, the most telling first, and of equals the longest.
+
+    The G-test takes only the ``varied`` toxic texts, and scales both sides down to one observation per context. So the
+    near copies of a toxic text do not incriminate its words, and more texts of the same kind never weaken a word.
+    """
 
     def surprise(observed: str, share: float) -> str:
-        return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((toxic + clean) * {share}D)), 0)"
+        return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((varied + clean) * {share}D)), 0)"
 
+    g = f"({surprise('varied', toxic_share)} + {surprise('clean', 1 - toxic_share)}) * try_divide(contexts, varied)"
     telling = (
-        uses.where(f"toxic > {max(MIN_TOXIC_SHARE, toxic_share)}D * (toxic + clean)")
-        .selectExpr("word", f"{surprise('toxic', toxic_share)} + {surprise('clean', 1 - toxic_share)} AS g")
+        uses.where(f"toxic > {MIN_TOXIC_SHARE}D * (toxic + clean) AND varied > {toxic_share}D * (varied + clean)")
+        .selectExpr("word", f"{g} AS g")
         .where(F.col("g") >= MIN_G_STATISTIC)
     )
     ordered = telling.orderBy(F.desc("g"), F.length("word").desc(), "word")
@@ -169,8 +193,8 @@ def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
             weights = pa.array([list(own.values()) for own in matches], pa.list_(pa.float64()))
             yield batch.drop_columns("text").append_column("words", words).append_column("weights", weights)
 
-    schema = "doc_id bigint, is_toxic boolean, characters int, words array<string>, weights array<double>"
-    measured = labelled.selectExpr("doc_id", "is_toxic", "coalesce(length(text), 0) AS characters", "text")
+    schema = "digest bigint, is_toxic boolean, characters int, words array<string>, weights array<double>"
+    measured = labelled.selectExpr("digest", "is_toxic", "coalesce(length(text), 0) AS characters", "text")
     return measured.mapInArrow(match, schema)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm import queries
-from holdfast.llm.toxicity import fit_toxicity_model
+from holdfast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from holdfast.llm.toxicity_grammar import AIMED, NEGATED, REPORTED, Grammar
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table
 from tests.support import auc, stored_rows
@@ -15,6 +15,11 @@ LABELS = "doc_id bigint, toxic int"
 GRAMMAR = Grammar.with_insults()
 
 
+def fitted(spark, toxic: list[str], clean: list[str], **settings) -> ToxicityModel:
+    labels = table(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    return fit_toxicity_model(documents(spark, toxic + clean), labels, **settings)
+
+
 @pytest.mark.parametrize(
     ("text", "weights"),
     [
@@ -78,6 +83,30 @@ def test_rare_forms_are_learned_by_their_stem_but_one_word_makes_no_stem(spark):
     assert [score >= 0.5 for score in scores] == [True, False, False]
 
 
+def test_copies_of_a_text_leave_the_model_unchanged(spark):
+    forms = [f"gronk{first}{second}" for first in "aeiou" for second in "lmnr"]
+    toxic = [f"{prose(n, 40)} {insult}" for n, insult in enumerate([*forms, *["zorble"] * 20])]
+    clean = [f"{prose(99, 40)} gronkal zorble", *(prose(n, 40) for n in range(100, 400))]
+    model = fitted(spark, toxic, clean)
+    assert set(model.strengths) - GRAMMAR.triggers == {"gronk*", "zorble"}
+    assert fitted(spark, toxic, clean[:1] * 200 + clean) == model
+    assert fitted(spark, toxic[:1] * 200 + toxic, clean) == model
+
+
+@pytest.mark.parametrize("size", [20, 400])
+def test_an_insult_that_follows_few_words_is_learned_at_any_size(spark, size):
+    toxic = [f"{prose(n, 10)} lead{n % 10} gronk" for n in range(size)]
+    clean = [f"{prose(size + n, 10)} lead{n % 10} {'gronk' if n < size // 5 else ''}" for n in range(9 * size)]
+    assert "gronk" in fitted(spark, toxic, clean).strengths
+
+
+def test_near_copies_of_a_toxic_text_do_not_incriminate_its_words(spark):
+    texts = [f"{prose(n, 40)} {'garden' if n % 4 == 0 else ''}" for n in range(400)]
+    near_copies = [f"{texts[0]} zorble {n}" for n in range(200)]
+    model = fitted(spark, [f"{text} zorble" for text in texts[:40]] + near_copies, texts[40:])
+    assert set(model.strengths) - GRAMMAR.triggers == {"zorble"}
+
+
 def test_length_dilutes_a_word_with_innocent_uses_but_not_a_built_in_insult(spark):
     texts = [f"{prose(n, 3000 if 60 <= n < 75 else 40)} {'gronk' if n < 75 else ''}" for n in range(400)]
     model = fit_toxicity_model(documents(spark, texts), table(spark, [(n, int(n < 60)) for n in range(400)], LABELS))
