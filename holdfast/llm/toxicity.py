@@ -2,11 +2,11 @@
 
 Each matched clause is an independent reason for a document to be toxic: the score is ``1 - exp(-evidence)``, where the
 evidence is a base amount plus each clause's weight times the strength of its word. A learned word may also have
-innocent uses, which a long text gathers by chance, so the labels decide how much less it counts there.
+innocent uses, which a long text gathers by chance, so its own rate in clean text decides how much less it counts there.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from operator import itemgetter
 
 import numpy as np
@@ -44,20 +44,25 @@ BASE_EVIDENCE = 0.01
 MAX_BASE_EVIDENCE = 0.5
 FIT_STEPS = 100
 
-# In a text that is n passages long, the strength of a learned word is divided by one of these powers of n.
+# A learned word's chance is the share of its uses in a single passage that are innocent. In a text of n passages, its
+# strength is divided by 1 + (n - 1) * min(chance * dilution, 1), with the dilution that suits the labels best.
 PASSAGE_CHARACTERS = 1000
-DILUTIONS = (0.0, 0.5, 1.0)
+DILUTIONS = (0.0, 1.0, 4.0, 16.0, 64.0)
 
 _USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "texts": pa.int64()})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The strength of each insult and verb of harm, and the evidence that a document has without any."""
+    """The strength of each insult and verb of harm, and the evidence that a document has without any.
+
+    Only the words in ``chances``, which are the learned ones that clean texts use too, count less in a long text.
+    """
 
     strengths: dict[str, float]
     base_evidence: float
     dilution: float = 0.0
+    chances: dict[str, float] = field(default_factory=dict)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row the ``doc_id``, the ``score`` of its whole ``text`` from 0 to 1, and the ``hits`` behind it.
@@ -69,8 +74,10 @@ class ToxicityModel:
         grammar = Grammar.with_insults(self.strengths)
 
         def weigh(clauses: Counter[str], text: str) -> float:
-            diluted = _passages(len(text)) ** -self.dilution
-            return sum(self.strengths[w] * weight * (1 if w in BUILT_IN else diluted) for w, weight in clauses.items())
+            return sum(
+                self.strengths[word] * weight * _diluted(len(text), self.chances.get(word, 0.0), self.dilution)
+                for word, weight in clauses.items()
+            )
 
         def judge(batches: Batches) -> Batches:
             for batch in arrays.bounded(batches):
@@ -198,8 +205,9 @@ def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:
     return measured.mapInArrow(match, schema)
 
 
-def _passages(characters: int | np.ndarray) -> np.ndarray:
-    return np.maximum(characters / PASSAGE_CHARACTERS, 1.0)
+def _diluted(characters: int | np.ndarray, chance: float | np.ndarray, dilution: float) -> np.ndarray:
+    """The share of its strength that a word keeps in a text of that length."""
+    return 1 / (1 + np.maximum(characters / PASSAGE_CHARACTERS - 1, 0.0) * np.minimum(chance * dilution, 1.0))
 
 
 def _fit_strengths(sample: pa.Table, dilution: float) -> tuple[ToxicityModel, float]:
@@ -212,10 +220,16 @@ def _fit_strengths(sample: pa.Table, dilution: float) -> tuple[ToxicityModel, fl
     weights, offsets = arrays.flat_values(sample["weights"].combine_chunks())
     rows, is_toxic = arrays.owners(offsets), sample["is_toxic"].to_numpy()
     is_built_in = np.array([word in BUILT_IN for word in vocabulary], dtype=bool)
-    weights = weights * np.where(is_built_in[words], 1, _passages(sample["characters"].to_numpy()[rows]) ** -dilution)
+    characters = sample["characters"].to_numpy()
+    uses = np.bincount(words, is_toxic[rows], len(vocabulary))
+
+    # Innocent uses come at a rate per passage, abusive ones at a rate per text.
+    clean_passages = max(characters[~is_toxic].sum(), 1) / PASSAGE_CHARACTERS
+    innocent = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary)) / clean_passages
+    chances = np.where(is_built_in, 0.0, innocent / (innocent + uses / len(is_toxic)))
+    weights = weights * _diluted(characters[rows], chances[words], dilution)
 
     in_clean = np.bincount(words, weights * ~is_toxic[rows], len(vocabulary))
-    uses = np.bincount(words, is_toxic[rows], len(vocabulary))
     priors = PRIOR_STRENGTH * np.where(is_built_in, 1, uses / (uses + HALF_TRUSTED_USES))
     strengths, base = priors, BASE_EVIDENCE
     for _ in range(FIT_STEPS):
@@ -226,6 +240,7 @@ def _fit_strengths(sample: pa.Table, dilution: float) -> tuple[ToxicityModel, fl
         strengths = np.minimum(np.sqrt(strengths * balanced), MAX_STRENGTH)
         base = min(np.sqrt(base * (base * pull.sum() + BASE_EVIDENCE) / ((~is_toxic).sum() + 1)), MAX_BASE_EVIDENCE)
 
-    fitted = dict(zip(vocabulary, strengths.tolist()))
+    fitted = dict.fromkeys(BUILT_IN, PRIOR_STRENGTH) | dict(zip(vocabulary, strengths.tolist()))
+    by_chance = {word: chance for word, chance in zip(vocabulary, chances.tolist()) if chance}
     likelihood = np.where(is_toxic, np.log(-np.expm1(-evidence)), -evidence).sum()
-    return ToxicityModel(dict.fromkeys(BUILT_IN, PRIOR_STRENGTH) | fitted, float(base), dilution), float(likelihood)
+    return ToxicityModel(fitted, float(base), dilution, by_chance), float(likelihood)

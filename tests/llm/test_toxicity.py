@@ -115,6 +115,14 @@ def test_length_dilutes_a_word_with_innocent_uses_but_not_a_built_in_insult(spar
     assert [score >= 0.5 for score in scores] == [True, False, True]
 
 
+def test_length_does_not_dilute_a_learned_word_without_innocent_uses(spark):
+    toxic = [f"{prose(n, 40)} {'gronk' if n % 2 else 'zorble'}" for n in range(120)]
+    clean = [f"{prose(n, 3000)} gronk" for n in range(120, 135)] + [prose(n, 40) for n in range(135, 600)]
+    long = prose(9999, 20_000)
+    scores = by_id(fitted(spark, toxic, clean).score(documents(spark, [f"{long} gronk", f"{long} zorble"])), "score")
+    assert [score >= 0.5 for score in scores] == [False, True]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
 def test_query_finds_held_out_toxic_documents(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
