@@ -20,7 +20,7 @@ from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
 from holdfast.llm.scratch import Scratch
 from holdfast.llm.toxicity_grammar import ANY_ENDING, BUILT_IN, Grammar, tokens_of
-from holdfast.operators.frames import spread
+from holdfast.operators.frames import collect_at_most, spread
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.storage import checkpointed
 
@@ -91,21 +91,26 @@ class ToxicityModel:
         return spread(texts).mapInArrow(judge, "doc_id bigint, score double, hits array<string>")
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, max_learned_words: int = MAX_LEARNED_WORDS
+) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
     Copies of a text with the same label count as one. Insults and their stems are mined from all labelled texts.
     Strengths are fitted on the matched clauses of at most ``max_fit_rows`` of them, drawn by hash. Other labels and
     null ids are ignored, and a document with both labels is toxic. Without labels, the model has the built-in words
     alone.
+
+    Every task holds the whole lexicon. No insult is dropped to keep it small: more than ``max_learned_words`` telling
+    words, or telling stems before nested ones are merged, raise a ``ValueError``.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         labelled = spread(scratch.store(_distinct_labelled_texts(docs, labels)))
         total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
 
-        grammar = Grammar.with_insults(_learned_insults(labelled, toxic / total) if 0 < toxic < total else ())
+        insults = _learned_insults(labelled, toxic / total, max_learned_words) if 0 < toxic < total else ()
         draw = F.pmod("digest", F.lit(max(total, 1)))
-        sample = _matched_clauses(labelled.where(draw < max_fit_rows), grammar)
+        sample = _matched_clauses(labelled.where(draw < max_fit_rows), Grammar.with_insults(insults))
         rows = sample.orderBy(draw, "digest").limit(max_fit_rows).toArrow()
     return max((_fit_strengths(rows, dilution) for dilution in DILUTIONS), key=itemgetter(1))[0]
 
@@ -118,15 +123,15 @@ def _distinct_labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.distinct().withColumn("digest", F.xxhash64("text", "is_toxic"))
 
 
-def _learned_insults(labelled: DataFrame, toxic_share: float) -> list[str]:
+def _learned_insults(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The telling stems, and the telling words that have none of them. Of nested stems, the most telling one stays."""
     uses = checkpointed(_word_uses(labelled))
     stems, beginnings = set(), set()
-    for stem in _telling(_stem_uses(uses), toxic_share):
+    for stem in _telling(_stem_uses(uses), toxic_share, limit):
         if stem not in beginnings and stems.isdisjoint(_stems_of(stem)):
             stems.add(stem)
             beginnings |= _stems_of(stem)
-    words = [word for word in _telling(uses, toxic_share) if stems.isdisjoint(_stems_of(word))]
+    words = [word for word in _telling(uses, toxic_share, limit) if stems.isdisjoint(_stems_of(word))]
     return words + [stem + ANY_ENDING for stem in sorted(stems)]
 
 
@@ -172,7 +177,7 @@ def _stem_uses(uses: DataFrame) -> DataFrame:
     )
 
 
-def _telling(uses: DataFrame, toxic_share: float) -> list[str]:
+def _telling(uses: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The words whose ``toxic`` and ``clean`` texts pass the test, the most telling first, and of equals the longest.
 
     The G-test takes only the ``varied`` toxic texts, and scales both sides down to one observation per context. So the
@@ -189,7 +194,7 @@ def _telling(uses: DataFrame, toxic_share: float) -> list[str]:
         .where(F.col("g") >= MIN_G_STATISTIC)
     )
     ordered = telling.orderBy(F.desc("g"), F.length("word").desc(), "word")
-    return [row.word for row in ordered.limit(MAX_LEARNED_WORDS).collect()]
+    return [row.word for row in collect_at_most(ordered, limit, "telling words or stems; raise max_learned_words")]
 
 
 def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:

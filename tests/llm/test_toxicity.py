@@ -83,6 +83,14 @@ def test_rare_forms_are_learned_by_their_stem_but_one_word_makes_no_stem(spark):
     assert [score >= 0.5 for score in scores] == [True, False, False]
 
 
+def test_more_insults_than_the_limit_are_refused_and_not_dropped(spark):
+    insults = ["gronk", "zorble", "fnarg"]
+    toxic, clean = [f"{prose(n, 40)} {insults[n % 3]}" for n in range(60)], [prose(n, 40) for n in range(60, 400)]
+    assert set(fitted(spark, toxic, clean, max_learned_words=3).strengths) - GRAMMAR.triggers == set(insults)
+    with pytest.raises(ValueError, match="at most 2 .* max_learned_words"):
+        fitted(spark, toxic, clean, max_learned_words=2)
+
+
 def test_copies_of_a_text_leave_the_model_unchanged(spark):
     forms = [f"gronk{first}{second}" for first in "aeiou" for second in "lmnr"]
     toxic = [f"{prose(n, 40)} {insult}" for n, insult in enumerate([*forms, *["zorble"] * 20])]
