@@ -13,6 +13,7 @@ from holdfast.models.linear import saved_model
 from holdfast.operators.listings import score_page
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.quality import missing_values, schema_report
+from holdfast.operators.selection import blended_ranking
 from holdfast.plans import logs, preparation, serving, workflows
 from holdfast.queries import cleaning, features, ingestion, ingestion_sql, predictions, quality
 from holdfast.sources import storage
@@ -182,6 +183,43 @@ def test_full_recipe_copes_with_constant_columns(spark, workspace):
     assert all("age" in name for name in workspace.read_summary("selected_features"))
 
 
+@pytest.mark.parametrize("has_a_task_per_core", [False, True])
+def test_the_feature_job_reads_its_input_once_and_ranks_what_it_published(spark, workspace, has_a_task_per_core):
+    # Made-up customers with repeated and null keys, gaps, a NaN, a zero divisor and constant columns.
+    customers = customers_with(
+        spark,
+        record_id=[None, 1, *range(1, 39)],
+        age=[*range(20, 58), 0, None],
+        balance=[*map(float, range(39)), NAN],
+        geography=["Spain", None] * 20,
+        exited=[0] * 25 + [1] * 15,
+    )
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    tasks = spark.sparkContext.defaultParallelism if has_a_task_per_core else 1
+    source = spark.sparkContext.parallelize(customers.collect(), tasks).map(counted).toDF(customers.schema)
+    table = preparation.derive_features(source, Preprocessor({}), workspace, [KEY], keep=5)
+    assert rows_read.value == table.count() == 40
+
+    report = spark.read.json(workspace.path("reports", "feature_importance"))
+    ranked = {row.feature for row in report.collect()}
+    candidates = [name for name in table.columns if name in ranked]
+    assert "tenure_to_age" in candidates and "tenure_zscore" not in candidates
+    expected = blended_ranking(table.dropna(subset=candidates), [KEY], candidates, 5)
+    assert_same(report.select("feature", "importance"), expected.select("feature", "importance"))
+    selected = workspace.read_summary("selected_features")
+    assert_same(workspace.read_table("selected_features"), table.select(KEY, LABEL, *selected))
+
+
+def test_the_feature_job_publishes_empty_tables_without_customers(spark, workspace):
+    table = preparation.derive_features(frame(spark, "bank_customers", []), Preprocessor({}), workspace, [KEY])
+    assert table.isEmpty() and workspace.read_table("selected_features").isEmpty()
+
+
 def test_every_customer_is_valid_or_quarantined(spark, odd_dir, workspace):
     customers = read_customers(spark, odd_dir)
     valid, quarantined = serving.screen_customers(customers, workspace)
