fairness_audit: shuffle scores once for all attributes

Symptom: The audit wrote 107 MB and read 156 MB of shuffle for 0.03 GB of customers.
Evidence: Each customer was repeated per attribute before the first shuffle. About 2.6 million rows then crossed three exchanges, one of which was read a second time to sample range bounds.
Fix: Count the cases per score, deal the counts into score bands of about 50,000 rows, and repeat them per attribute only inside a band. Just the band totals go on to the running sums, and the AUC stays exact.
Effect: at 1 GB of input CPU 426 -> 336 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1865 -> 1061 s, shuffle 6.14 -> 2.35 GB, spill 1.75 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 440 -> 363 s, shuffle 1.02 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -1,7 +1,9 @@
 """Classification metrics for any table with a 0/1 ``exited`` and a ``churn_probability``, by optional groups."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ FAIRNESS_AGE_GROUP = label_of(bin_code("age", (0, 35, 50, 65, 100)), ("young", "
 ACCURACY_GRADES = {"excellent": 0.8, "good": 0.7, "fair": 0.6}
 DETECTION_GRADES = {"excellent": 0.7, "good": 0.5}
 
+# A band of neighbouring scores is sorted in one task, so larger tables get more bands and not larger ones.
+ROWS_PER_BAND = 50_000
+
 _CLASS_COUNTS = {"positives": f"count_if({LABEL} = 1)", "negatives": f"count_if({LABEL} = 0)"}
+_BAND_SUMS = {name: f"sum({name})" for name in (*_CLASS_COUNTS, "extra_wins")}
 _RATES = {
     "accuracy": ratio_or_zero("tp + tn", "tp + fp + fn + tn"),
     "precision_score": ratio_or_zero("tp", "tp + fp"),
@@ -54,22 +60,53 @@ def with_outcomes(predictions: DataFrame, customers: DataFrame) -> DataFrame:
     return salted_join(usable.where("customer_id IS NOT NULL"), outcomes, ["customer_id"])
 
 
-def _curve_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def score_bands(scored: DataFrame, attributes: Sequence[str], threshold: float = EVALUATION_THRESHOLD) -> DataFrame:
+    """The ``positives`` and ``negatives`` per score and mix of ``attributes``, partitioned by ``band``.
+
+    Bands are ranges of scores with similar numbers of rows, and none spans the ``threshold``. Where their other edges
+    lie affects speed only.
+    """
+    counts = checkpointed(scored.groupBy(*attributes, PROBABILITY).agg(*named(**_CLASS_COUNTS)))
+    bands = counts.count() // ROWS_PER_BAND + 1
+    quantiles = [band / bands for band in range(1, bands)]
+    edges = counts.approxQuantile(PROBABILITY, quantiles, relativeError=0.1 / bands) if quantiles else []
+    splits = sorted({-math.inf, *edges, math.nextafter(threshold, math.inf), math.inf})
+    banded = Bucketizer(splits=splits, inputCol=PROBABILITY, outputCol="band", handleInvalid="keep").transform(counts)
+    return banded.withColumns(derived(band="coalesce(int(band), -1)")).repartitionById(len(splits) - 1, "band")
+
+
+def _merged_bands(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's part of a band as if tied at its highest score, with the ``extra_wins`` of its true order."""
+    so_far = f"OVER (PARTITION BY {', '.join(['band', *groups])} ORDER BY {PROBABILITY} DESC)"
+    # Pairs with equal scores are in both products, and cancel out.
+    extra_wins = f"negatives / 2 * sum(positives) {so_far} - positives / 2 * sum(negatives) {so_far}"
+    merged = named(**{PROBABILITY: f"max({PROBABILITY})"}, **_BAND_SUMS)
+    return counts.withColumns(derived(extra_wins=extra_wins)).groupBy("band", *groups).agg(*merged)
+
+
+def _curve_points(scored: DataFrame, groups: Sequence[str], tallies: Mapping[str, str] = _CLASS_COUNTS) -> DataFrame:
     """Per distinct score, highest first: its ``positives`` and ``negatives``, and their running totals."""
-    counts = scored.groupBy(*groups, PROBABILITY).agg(*named(**_CLASS_COUNTS))
+    counts = scored.groupBy(*groups, PROBABILITY).agg(*named(**tallies))
     totals = {"point_no": "1", "positives_so_far": "positives", "negatives_so_far": "negatives"}
     return running(counts, groups, [F.desc(PROBABILITY)], sums=totals)
 
 
 def classification_metrics(
-    scored: DataFrame, groups: Sequence[str] = (), threshold: float = EVALUATION_THRESHOLD
+    scored: DataFrame, groups: Sequence[str] = (), threshold: float = EVALUATION_THRESHOLD, banded: bool = False
 ) -> DataFrame:
-    """Confusion counts, their rates (0 if undefined), and the exact ``roc_auc`` (null for a single class)."""
+    """Confusion counts, their rates (0 if undefined), and the exact ``roc_auc`` (null for a single class).
+
+    If ``banded``, the rows are not single cases but the counts that ``score_bands`` gives for the same threshold.
+    """
     wins = "sum(negatives * (positives_so_far - positives / 2))"
+    if banded:
+        points = _curve_points(_merged_bands(scored, groups), groups, _BAND_SUMS)
+        wins += " + sum(extra_wins)"
+    else:
+        points = _curve_points(scored, groups)
     roc_auc = f"try_divide({wins}, double(sum(positives)) * sum(negatives))"
     return (
-        _curve_points(scored, groups)
-        .groupBy(*groups)
+        points.groupBy(*groups)
         .agg(
             *named(
                 cases="sum(positives + negatives)",
@@ -173,15 +210,18 @@ def sweep_thresholds(scored: DataFrame, percents: Sequence[int] = (50, 60, 70, 8
 
 def fairness_by_group(scored: DataFrame, max_gap: float = MAX_ACCURACY_GAP) -> DataFrame:
     """Metrics per gender, country and age group. An attribute is a ``concern`` if its accuracies lie far apart."""
+    attributes = ["gender", "geography", "age_group"]
+    # Rows are repeated per attribute only once they are in their band, so all attributes share the shuffles.
     members = melt(
-        scored.withColumns(derived(age_group=FAIRNESS_AGE_GROUP)),
-        ["gender", "geography", "age_group"],
-        keep=[LABEL, PROBABILITY],
+        score_bands(scored.withColumns(derived(age_group=FAIRNESS_AGE_GROUP)), attributes),
+        attributes,
+        keep=["band", PROBABILITY, *_CLASS_COUNTS],
         data_type="string",
         name="attribute",
         value="group_name",
+        keep_partitioning=True,
     ).where("group_name IS NOT NULL")
-    groups = classification_metrics(members, ["attribute", "group_name"])
+    groups = classification_metrics(members, ["attribute", "group_name"], banded=True)
     return (
         with_totals(groups, ["attribute"], accuracy_gap="max(accuracy) - min(accuracy)")
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import named, quoted, record
+from holdfast.functions.sql import named, quoted, record, text
 from holdfast.sources.storage import checkpointed
 
 LINES_PER_BLOCK = 256
@@ -25,10 +25,20 @@ def melt(
     data_type: str = "double",
     name: str = "column_name",
     value: str = "value",
+    keep_partitioning: bool = False,
 ) -> DataFrame:
-    """One row per input row and column, with the values cast to a common type."""
+    """One row per input row and column, with the values cast to a common type.
+
+    Spark forgets how unpivoted rows are partitioned. With ``keep_partitioning`` they are stacked instead, so that a
+    window or aggregate within a kept column needs no new shuffle.
+    """
     values = [f"CAST({quoted(column)} AS {data_type}) AS {quoted(column)}" for column in columns]
-    return df.selectExpr(*map(quoted, keep), *values).unpivot(list(keep), list(map(quoted, columns)), name, value)
+    wide = df.selectExpr(*map(quoted, keep), *values)
+    if keep_partitioning:
+        pairs = ", ".join(f"{text(column)}, {quoted(column)}" for column in columns)
+        stacked = f"stack({len(columns)}, {pairs}) AS ({quoted(name)}, {quoted(value)})"
+        return wide.selectExpr(*map(quoted, keep), stacked)
+    return wide.unpivot(list(keep), list(map(quoted, columns)), name, value)
 
 
 def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
