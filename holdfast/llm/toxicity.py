toxicity_scores: sift rows before they are shuffled

Symptom: Fitting the toxicity model shuffled 408 MB for 0.51 GB of documents.
Evidence: Every labelled text was shuffled to drop a few copies (179 MB), and every word with all its contexts and stems (226 MB), though only a few dozen become insults.
Fix: Shuffle only the texts whose digest may repeat, and count contexts and clean forms only for words and stems that can pass the test. The filter broadcasts at most 500,000 hash slots; as it fills it saves less, but never changes the model.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 522 -> 581 s, shuffle 0.48 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.73 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 88 -> 72 MB; at 6 GB of input CPU 2899 -> 2748 s, shuffle 3.58 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 14.58 -> 17.54 GB, longest task 56 -> 41 s, peak JVM execution memory of a task 369 -> 169 MB; with hot keys, at 0.6 GB of input CPU 336 -> 366 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from holdfast.functions.sql import named
+from holdfast.functions.sql import derived, named
 from holdfast.llm import batches as arrays
 from holdfast.llm.batches import Batches
+from holdfast.llm.key_filter import KeyFilter
 from holdfast.llm.scratch import Scratch
 from holdfast.llm.toxicity_grammar import ANY_ENDING, BUILT_IN, Grammar, tokens_of
 from holdfast.operators.frames import collect_at_most, spread
@@ -49,7 +50,8 @@ FIT_STEPS = 100
 PASSAGE_CHARACTERS = 1000
 DILUTIONS = (0.0, 1.0, 4.0, 16.0, 64.0)
 
-_USES = pa.schema({"word": pa.string(), "toxic_after": pa.string(), "texts": pa.int64()})
+_COUNTS = pa.schema({"word": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+_CONTEXTS = pa.schema({"word": pa.string(), "after": pa.string(), "texts": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def fit_toxicity_model(
     words, or telling stems before nested ones are merged, raise a ``ValueError``.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        labelled = spread(scratch.store(_distinct_labelled_texts(docs, labels)))
+        labelled = spread(_distinct_labelled_texts(docs, labels, scratch))
         total, toxic = labelled.agg(F.count("*"), F.count_if("is_toxic")).first()
 
         insults = _learned_insults(labelled, toxic / total, max_learned_words) if 0 < toxic < total else ()
@@ -115,19 +117,24 @@ def fit_toxicity_model(
     return max((_fit_strengths(rows, dilution) for dilution in DILUTIONS), key=itemgetter(1))[0]
 
 
-def _distinct_labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each pair of ``text`` and ``is_toxic`` once, with its ``digest``. A task drops its copies before the shuffle."""
+def _distinct_labelled_texts(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each pair of ``text`` and ``is_toxic`` once, with its ``digest``.
+
+    Only texts whose digest may repeat are shuffled to be compared. A task drops its copies before that shuffle.
+    """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS is_toxic"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     labelled = texts.join(broadcast_if_small(checkpointed(verdicts)), "doc_id").select("text", "is_toxic")
-    return labelled.distinct().withColumn("digest", F.xxhash64("text", "is_toxic"))
+    stored = scratch.store(labelled.withColumn("digest", F.xxhash64("text", "is_toxic")))
+    repeated = KeyFilter(stored.groupBy("digest").count().where("count > 1"), "digest")
+    return repeated.absent(stored, "digest").union(scratch.store(repeated.possible(stored, "digest").distinct()))
 
 
 def _learned_insults(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The telling stems, and the telling words that have none of them. Of nested stems, the most telling one stays."""
-    uses = checkpointed(_word_uses(labelled))
+    uses, stem_uses = _promising_uses(labelled, toxic_share)
     stems, beginnings = set(), set()
-    for stem in _telling(_stem_uses(uses), toxic_share, limit):
+    for stem in _telling(stem_uses, toxic_share, limit):
         if stem not in beginnings and stems.isdisjoint(_stems_of(stem)):
             stems.add(stem)
             beginnings |= _stems_of(stem)
@@ -139,46 +146,80 @@ def _stems_of(word: str) -> set[str]:
     return {word[:length] for length in STEM_LENGTHS}
 
 
-def _word_uses(labelled: DataFrame) -> DataFrame:
-    """Per word the ``toxic`` and the ``clean`` texts that hold it, and how much the toxic ones differ.
+def _promising_uses(labelled: DataFrame, toxic_share: float) -> tuple[DataFrame, DataFrame]:
+    """The exact uses of the words, and of the stems, that can be telling.
 
-    Near copies have it after the same word. ``contexts`` counts the words that it follows in toxic texts, and
-    ``varied`` counts those texts with all of its most common context taken as one.
+    Most fail the test even at best: with a new context in each toxic text, and for a stem without the forms that only
+    clean texts have. Their contexts and those forms are never shuffled.
     """
+    counts = checkpointed(_word_counts(labelled))
+    at_best = counts.where("toxic > 0").withColumns(derived(contexts="toxic", varied="toxic"))
+    stems = KeyFilter(_passing(_stem_uses(at_best), toxic_share), "word")
+    forms = stems.possible(_with_stems(counts), "stem").select(counts.columns)
+    words = checkpointed(_passing(at_best, toxic_share).select(counts.columns).union(forms))
+    uses = checkpointed(_word_uses(labelled, words))
+    return uses, stems.possible(_stem_uses(uses), "word")
+
+
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """Per word the ``toxic`` and the ``clean`` texts that hold it."""
 
     def count(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, max_bytes=4 * arrays.BATCH_BYTES):
             clean, toxic = Counter(), Counter()
             for text, is_toxic in zip(arrays.strings(batch["text"]), batch["is_toxic"].to_pylist()):
-                words = tokens_of(text)
-                if is_toxic:
-                    toxic.update(dict(zip(words, ["", *words])).items())
-                else:
-                    clean.update(set(words))
-            uses = [(word, None, n) for word, n in clean.items()] + [(*use, n) for use, n in toxic.items()]
-            yield arrays.batch_of(uses, _USES)
-
-    counts = labelled.mapInArrow(count, from_arrow_schema(_USES))
-    by_context = counts.groupBy("word", "toxic_after").agg(*named(texts="sum(texts)"))
-    toxic, clean = "nvl2(toxic_after, texts, 0)", "nvl2(toxic_after, 0, texts)"
-    varied = f"sum({toxic}) - greatest(max({toxic}) - 1, 0)"
-    totals = named(toxic=f"sum({toxic})", clean=f"sum({clean})", contexts="count(toxic_after)", varied=varied)
-    return by_context.groupBy("word").agg(*totals)
+                (toxic if is_toxic else clean).update(set(tokens_of(text)))
+            uses = [(word, 0, n) for word, n in clean.items()] + [(word, n, 0) for word, n in toxic.items()]
+            yield arrays.batch_of(uses, _COUNTS)
+
+    counts = labelled.mapInArrow(count, from_arrow_schema(_COUNTS))
+    return counts.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
+
+
+def _word_uses(labelled: DataFrame, words: DataFrame) -> DataFrame:
+    """Each of the ``words`` once, with its counts and how much the toxic texts that hold it differ.
+
+    Near copies have it after the same word. ``contexts`` counts the words that it follows in toxic texts, and
+    ``varied`` counts those texts with all of its most common context taken as one.
+    """
+
+    def count(batches: Batches) -> Batches:
+        for batch in arrays.bounded(batches):
+            uses = Counter()
+            for tokens in map(tokens_of, arrays.strings(batch["text"])):
+                uses.update(dict(zip(tokens, ["", *tokens])).items())
+            yield arrays.batch_of([(*use, n) for use, n in uses.items()], _CONTEXTS)
+
+    counts = labelled.where("is_toxic").mapInArrow(count, from_arrow_schema(_CONTEXTS))
+    wanted = KeyFilter(words.where("toxic > 0"), "word").possible(counts, "word")
+    by_context = wanted.groupBy("word", "after").agg(*named(texts="sum(texts)"))
+    varied = "coalesce(sum(texts) - max(texts) + 1, 0)"
+    totals = named(toxic="max(toxic)", clean="max(clean)", contexts="count(texts)", varied=varied)
+    uses = words.unionByName(by_context, allowMissingColumns=True).groupBy("word").agg(*totals)
+    # A word without counts only slipped through the filter.
+    return uses.where("toxic IS NOT NULL")
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each word once per ``stem`` that it has."""
+    lengths = words.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS)))).where("letters <= length(word)")
+    return lengths.withColumn("stem", F.left("word", "letters"))
 
 
 def _stem_uses(uses: DataFrame) -> DataFrame:
     """The uses of all forms of each stem. Those of its most toxic form are left out, so one insult makes no stem."""
     of_other_forms = {count: f"sum({count}) - max({count})" for count in ("toxic", "contexts", "varied")}
-    return (
-        uses.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
-        .where("letters <= length(word)")
-        .groupBy(F.left("word", "letters").alias("word"))
-        .agg(*named(**of_other_forms, clean="sum(clean)"))
-    )
+    return _with_stems(uses).groupBy(F.col("stem").alias("word")).agg(*named(**of_other_forms, clean="sum(clean)"))
 
 
 def _telling(uses: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words whose ``toxic`` and ``clean`` texts pass the test, the most telling first, and of equals the longest.
+    """The words that pass the test, the most telling first, and of equals the longest."""
+    ordered = _passing(uses, toxic_share).select("word", "g").orderBy(F.desc("g"), F.length("word").desc(), "word")
+    return [row.word for row in collect_at_most(ordered, limit, "telling words or stems; raise max_learned_words")]
+
+
+def _passing(uses: DataFrame, toxic_share: float) -> DataFrame:
+    """The words whose ``toxic`` and ``clean`` texts pass the test, with their statistic ``g``.
 
     The G-test takes only the ``varied`` toxic texts, and scales both sides down to one observation per context. So the
     near copies of a toxic text do not incriminate its words, and more texts of the same kind never weaken a word.
@@ -188,13 +229,11 @@ def _telling(uses: DataFrame, toxic_share: float, limit: int) -> list[str]:
         return f"if({observed} > 0, 2 * {observed} * ln({observed} / ((varied + clean) * {share}D)), 0)"
 
     g = f"({surprise('varied', toxic_share)} + {surprise('clean', 1 - toxic_share)}) * try_divide(contexts, varied)"
-    telling = (
+    return (
         uses.where(f"toxic > {MIN_TOXIC_SHARE}D * (toxic + clean) AND varied > {toxic_share}D * (varied + clean)")
-        .selectExpr("word", f"{g} AS g")
+        .withColumns(derived(g=g))
         .where(F.col("g") >= MIN_G_STATISTIC)
     )
-    ordered = telling.orderBy(F.desc("g"), F.length("word").desc(), "word")
-    return [row.word for row in collect_at_most(ordered, limit, "telling words or stems; raise max_learned_words")]
 
 
 def _matched_clauses(labelled: DataFrame, grammar: Grammar) -> DataFrame:

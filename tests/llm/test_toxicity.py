@@ -5,11 +5,12 @@ import zlib
 import numpy as np
 import pytest
 
-from holdfast.llm import queries
+from holdfast.llm import key_filter, queries, toxicity
+from holdfast.llm.scratch import Scratch
 from holdfast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from holdfast.llm.toxicity_grammar import AIMED, NEGATED, REPORTED, Grammar
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table
-from tests.support import auc, stored_rows
+from tests.support import assert_same, auc, rows_of, stored_rows
 
 LABELS = "doc_id bigint, toxic int"
 GRAMMAR = Grammar.with_insults()
@@ -101,6 +102,42 @@ def test_copies_of_a_text_leave_the_model_unchanged(spark):
     assert fitted(spark, toxic[:1] * 200 + toxic, clean) == model
 
 
+@pytest.mark.parametrize(("slots", "compared"), [(500_000, 3), (1, 108)])
+def test_only_texts_that_may_repeat_are_shuffled_to_drop_copies(spark, monkeypatch, slots, compared):
+    monkeypatch.setattr(key_filter, "SLOTS", slots)
+    odd = [(0, None), (1, None), (2, ""), (3, "a"), (3, "a"), (3, "b"), (4, "c"), (5, "c"), (6, "c"), (None, "d")]
+    texts = [*odd, (6, None), (7, " "), *((n, prose(n, 9)) for n in range(10, 110))]
+    docs = table(spark, texts, "doc_id bigint, text string")
+    labels = table(spark, [(n, int(n == 6)) for n in range(110)] + [(6, 0), (None, 1)], LABELS)
+    expected = docs.where("doc_id IS NOT NULL").selectExpr("text", "doc_id = 6 AS is_toxic").distinct()
+    sizes = []
+
+    class Watched(Scratch):
+        def store(self, rows):
+            stored = super().store(rows)
+            sizes.append(stored.count())
+            return stored
+
+    with Watched(spark, "copies") as scratch:
+        assert_same(toxicity._distinct_labelled_texts(docs, labels, scratch).drop("digest"), expected)
+    assert sizes == [111, compared]
+
+
+def test_contexts_and_clean_forms_are_counted_only_for_what_can_be_telling(spark, monkeypatch):
+    toxic = [f"the garden lead{n % 10} zap gronk{n}" for n in range(20)]
+    clean = [*ODD_TEXTS, "gronky", "gronkish zap", *(f"the garden lead{n % 10} {prose(n, 3)}" for n in range(170))]
+    labelled = table(spark, [(text, text in toxic) for text in toxic + clean], "text string, is_toxic boolean")
+    words, stems = toxicity._promising_uses(labelled, 0.1)
+    forms = [(f"gronk{n}", 1, 0, 1, 1) for n in range(20)] + [("gronkish", 0, 1, 0, 0), ("gronky", 0, 1, 0, 0)]
+    assert rows_of(words) == sorted([*forms, ("zap", 20, 1, 10, 19)])
+    assert ("gronk", 19, 2, 19, 19) in rows_of(stems.select(words.columns))
+
+    monkeypatch.setattr(key_filter, "SLOTS", 1)
+    for sifted, unsifted in zip((words, stems), toxicity._promising_uses(labelled, 0.1)):
+        assert unsifted.count() > 10 * sifted.count()
+        assert toxicity._telling(sifted, 0.1, 100) == toxicity._telling(unsifted, 0.1, 100) != []
+
+
 @pytest.mark.parametrize("size", [20, 400])
 def test_an_insult_that_follows_few_words_is_learned_at_any_size(spark, size):
     toxic = [f"{prose(n, 10)} lead{n % 10} gronk" for n in range(size)]
